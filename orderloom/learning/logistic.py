@@ -6,8 +6,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +36,11 @@ class LogisticModel:
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0) -> LogisticModel:
-    """Fit the 0/1 ``label`` on finite, non-null ``features`` by iteratively reweighted least squares.
+    """Fit the 0/1 ``label`` on non-null ``features``.
 
     Equal examples are merged into one weighted row first, so the iterations pass over the distinct
-    combinations only. Without both labels there is nothing to learn, and the model is a constant.
+    combinations only. A feature that is constant or unbounded gets no weight, and without both
+    labels the model is a constant.
 
     Args:
         penalty: The strength of the ridge penalty; 0 gives the maximum-likelihood fit.
@@ -48,7 +49,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     summary = merged.agg(
         F.zeroifnull(F.sum("weight")),
         F.zeroifnull(F.sum(F.col("weight") * F.col(label))),
-        *(F.min(name) < F.max(name) for name in features),
+        *((F.min(name) < F.max(name)) & (F.var_pop(name) < math.inf) for name in features),
     )
     count, positives, *varies = summary.first()
     varying = [name for name, flag in zip(features, varies) if flag]
@@ -56,9 +57,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     if not varying or positives in (0, count):
         return LogisticModel(math.log((positives + 0.5) / (count - positives + 0.5)), weights, count)
 
-    learner = GeneralizedLinearRegression(
-        family="binomial", labelCol=label, weightCol="weight", regParam=penalty, tol=1e-6
-    )
+    learner = LogisticRegression(family="binomial", labelCol=label, weightCol="weight", regParam=penalty, tol=1e-9)
     fitted = learner.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(merged))
     weights.update((name, round(float(value), COEFFICIENT_DIGITS)) for name, value in zip(varying, fitted.coefficients))
     return LogisticModel(round(fitted.intercept, COEFFICIENT_DIGITS), weights, count)

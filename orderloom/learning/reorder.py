@@ -15,11 +15,11 @@ from orderloom.plans.model import LABEL
 from orderloom.sources.scratch import materialize
 
 HISTORY_DAYS = 30
-REORDER_FEATURES = ("is_late", "has_recent_order", "order_habit", "late_with_habit")
-REORDER_PENALTY = 1e-3
+REORDER_FEATURES = ("is_late", "has_recent_order", "recent_orders")
+REORDER_PENALTY = 1e-4
 
 # From this many orders in HISTORY_DAYS on, more of them say nothing new about a customer.
-_FULL_HABIT = 20
+_DAILY_HABIT = 30
 
 
 def odds_ratios(orders: DataFrame, origin: date) -> DataFrame:
@@ -48,13 +48,8 @@ def with_history_features(orders: DataFrame) -> DataFrame:
     history = daily.select("customer_id", "order_date", F.sum("count").over(month_before).alias("recent_orders"))
     known = lookup(orders, history.where(F.col("recent_orders") > 0), ["customer_id", "order_date"])
     recent = F.zeroifnull("recent_orders")
-    habit = F.least(recent, F.lit(_FULL_HABIT)) / _FULL_HABIT
     return known.withColumns(
-        {
-            "has_recent_order": (recent > 0).cast("int"),
-            "order_habit": habit * habit,
-            "late_with_habit": F.col("is_late") * habit * habit,
-        }
+        {"has_recent_order": (recent > 0).cast("int"), "recent_orders": F.least(recent, F.lit(_DAILY_HABIT))}
     )
 
 
