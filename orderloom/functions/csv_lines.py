@@ -20,12 +20,11 @@ _FIELD = r'(?:"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|[^",\r\n]*+)'
 def line_kind(line: Column, header: Sequence[str]) -> Column:
     """One of ``LINE_KINDS``. A good line has as many fields as the header, each bare or wholly quoted."""
     well_formed = rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z"
-    return (
-        F.when(line == "", EMPTY)
-        .when(line == ",".join(header), HEADER)
-        .when(line.rlike(well_formed), GOOD)
-        .otherwise(REJECTED)
-    )
+    # Most lines have neither quotes nor breaks, and counting their commas is much cheaper than matching.
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    is_good = F.when(is_plain, commas == len(header) - 1).otherwise(line.rlike(well_formed))
+    return F.when(line == "", EMPTY).when(line == ",".join(header), HEADER).when(is_good, GOOD).otherwise(REJECTED)
 
 
 def split_fields(line: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -25,6 +24,7 @@ RESPONSE_SHAPES = {
     "ollama": ResponseShape("response", "prompt_eval_count", "eval_count", ""),
 }
 
+_VALUES = ("reply", "tokens_in", "tokens_out")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The marks that a reply puts around reasoning and code, and the words that open a query.
@@ -46,47 +46,49 @@ def _split_path(path: str) -> tuple[str, str]:
     return field, "$" + path.removeprefix(field)
 
 
-def parse_envelope(body: Column) -> Column:
-    """Parse a response body once, for ``response_fields`` to read.
+def parse_body(body: Column) -> Column:
+    """Parse a response body once, for ``pick_values`` to read. Only the fields of the shapes are kept.
 
     Spark's JSON parser stops after the first value and ignores what follows. So the body is parsed
     as the first item of a list whose second item is a checksum of the body: the checksum is found
     in that place only if the body was one complete value.
     """
-    fields = {_split_path(path)[0] for shape in RESPONSE_SHAPES.values() for path in shape[:3]}
-    item = ", ".join(f"{field}: variant" for field in [*sorted(fields), "_checksum"])
+    fields = {_split_path(getattr(shape, name))[0] for shape in RESPONSE_SHAPES.values() for name in _VALUES}
+    item = ", ".join(f"{field}: variant" for field in sorted(fields))
     listed = F.concat(F.lit("["), body, F.lit(',{"_checksum":'), F.xxhash64(body).cast("string"), F.lit("}]"))
-    return F.from_json(listed, f"array<struct<{item}>>", _STRICT_JSON)
+    return F.from_json(listed, f"array<struct<{item}, _checksum: bigint>>", _STRICT_JSON)
 
 
-def response_fields(backend: Column, body: Column, envelope: Column) -> dict[str, Column]:
-    """``reply``, ``tokens_in`` and ``tokens_out`` from the result of ``parse_envelope``.
+def pick_values(backend: Column, body: Column, parsed: Column) -> Column:
+    """A struct with the fields of ``ResponseShape``, holding the JSON values found at the backend's paths.
 
-    A count that is not a JSON integer is 0. An unknown backend, or a body that is not exactly one
-    JSON object, has a null reply and no tokens.
+    It is null for an unknown backend, and for a body that is not exactly one JSON object.
     """
-    response = F.get(envelope, 0)
-    complete = response.isNotNull() & (F.get(envelope, 1)["_checksum"].try_cast("bigint") == F.xxhash64(body))
+    response = F.get(parsed, 0)
 
     def value(path: str) -> Column:
         field, below = _split_path(path)
-        return F.try_variant_get(response[field], below, "variant")
+        return response[field] if below == "$" else F.try_variant_get(response[field], below, "variant")
 
-    def text(shape: ResponseShape) -> Column:
-        return F.coalesce(value(shape.reply).try_cast("string"), F.lit(shape.missing_reply))
+    def values(shape: ResponseShape) -> Column:
+        found = (value(getattr(shape, name)).alias(name) for name in _VALUES)
+        return F.struct(*found, F.lit(shape.missing_reply).alias("missing_reply"))
 
-    def count(path: str) -> Column:
-        return F.when(F.schema_of_variant(value(path)) == "BIGINT", value(path).try_cast("bigint"))
+    complete = response.isNotNull() & F.get(parsed, 1)["_checksum"].eqNullSafe(F.xxhash64(body))
+    picked = F.when(~complete, None)
+    for name, shape in RESPONSE_SHAPES.items():
+        picked = picked.when(backend == name, values(shape))
+    return picked
 
-    def by_backend(read: Callable[[ResponseShape], Column]) -> Column:
-        readings = (F.when(backend == name, read(shape)) for name, shape in RESPONSE_SHAPES.items())
-        return F.when(complete, F.coalesce(*readings))
 
-    return {
-        "reply": by_backend(text),
-        "tokens_in": F.coalesce(by_backend(lambda shape: count(shape.tokens_in)), F.lit(0)),
-        "tokens_out": F.coalesce(by_backend(lambda shape: count(shape.tokens_out)), F.lit(0)),
-    }
+def reply_text(picked: Column) -> Column:
+    """The reply among the values from ``pick_values``."""
+    return F.coalesce(picked["reply"].try_cast("string"), picked["missing_reply"])
+
+
+def token_count(value: Column) -> Column:
+    """A JSON value as a count: itself if it is a 64-bit integer, else 0."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).otherwise(0)
 
 
 def _narrow_to(text: Column, pattern: str) -> Column:

@@ -20,10 +20,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, which follows from the sizes of the files that are read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +38,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", traffic: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
 ) -> DataFrame:
     """Join each fact to the one dimension row with its key; null matches null.
 
@@ -43,11 +47,12 @@ def lookup(
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        traffic: Rows whose keys are about as common as in ``facts`` but cheaper to count.
+        key_counts: The keys with roughly their ``count`` of facts, where that is cheaper to get than
+            by counting ``facts``.
     """
     if fits_in_broadcast(dimension):
         return join_null_safe(facts, F.broadcast(dimension), on, how)
-    return spread_join(facts, dimension, on, how, traffic)
+    return spread_join(facts, dimension, on, how, key_counts)
 
 
 def spread_join(
@@ -55,7 +60,7 @@ def spread_join(
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    traffic: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
     """A shuffle join that salts the common keys only.
@@ -64,7 +69,9 @@ def spread_join(
     lane. A fact's lane follows from the partition it is in, which separates even identical rows and
     stays the same when a lost task is run again.
     """
-    busy = F.broadcast(_busy_keys(facts if traffic is None else traffic, on, rows_per_lane))
+    if key_counts is None:
+        key_counts = facts.groupBy(*on).count()
+    busy = F.broadcast(_busy_keys(key_counts, on, rows_per_lane))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
@@ -76,10 +83,10 @@ def spread_join(
     return join_null_safe(spread, copied, [*on, "_lane"], how).drop("_lane")
 
 
-def _busy_keys(rows: DataFrame, key: Sequence[str], rows_per_lane: int) -> DataFrame:
+def _busy_keys(key_counts: DataFrame, key: Sequence[str], rows_per_lane: int) -> DataFrame:
     """The hash and number of lanes of each key that needs more than one."""
-    most_lanes = 4 * shuffle_partitions(rows)
-    lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes)).cast("int")
-    counts = rows.groupBy(F.xxhash64(*key).alias("_busy_hash")).count().where(F.col("count") > rows_per_lane)
-    busiest = counts.orderBy(F.desc("count"), "_busy_hash").limit(MAX_SPREAD_KEYS)
-    return busiest.select("_busy_hash", lanes.alias("_lanes"))
+    lanes = F.least(F.ceil(F.max("count") / rows_per_lane), F.lit(4 * shuffle_partitions(key_counts)))
+    busy = key_counts.where(F.col("count") > rows_per_lane)
+    hashed = busy.select(F.xxhash64(*key).alias("_busy_hash"), "count")
+    busiest = hashed.orderBy(F.desc("count"), "_busy_hash").limit(MAX_SPREAD_KEYS)
+    return busiest.groupBy("_busy_hash").agg(lanes.cast("int").alias("_lanes"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import join_null_safe, shuffle_partitions
 from orderloom.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], w
         .where(F.col("_before").isNotNull())
     )
     so_far = F.sum(weight).over(_in_slice(group, order).rowsBetween(Window.unboundedPreceding, 0))
-    stitched = _stitch(sliced.withColumn(name, so_far), seams, group)
+    stitched = _stitch(_task_per_slice(sliced).withColumn(name, so_far), seams, group)
     return stitched.select(*rows.columns, (F.col(name) + F.coalesce("_before", F.lit(0))).alias(name))
 
 
@@ -57,8 +57,8 @@ def position_and_lead(
     )
     window = _in_slice(group, order)
     # The struct tells the end of a slice from a following row whose value is null.
-    local = sliced.withColumns({"_place": F.row_number().over(window), "_next": F.lead(F.struct(value)).over(window)})
-    return _stitch(local, seams, group).select(
+    local = {"_place": F.row_number().over(window), "_next": F.lead(F.struct(value)).over(window)}
+    return _stitch(_task_per_slice(sliced).withColumns(local), seams, group).select(
         *rows.columns,
         (F.col("_place") + F.coalesce("_before", F.lit(0))).alias(position_name),
         F.when(F.col("_next").isNull(), F.col("_after")).otherwise(F.col("_next")[value]).alias(lead_name),
@@ -70,6 +70,10 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataF
     return materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()), "slices")
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(shuffle_partitions(sliced), "_slice")
+
+
 def _in_slice(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group, "_slice").orderBy(*order)
 

@@ -1,0 +1,125 @@
+"""The queries that the assistant is allowed to answer.
+
+To extend the list, take the most frequent SQL among the calls marked ``needs_review``, add its
+template and its DataFrame version here, and add an example to the test that runs both.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.measures import flag_pct, sum_rupees
+from orderloom.operators.ordered import running_total
+from orderloom.plans.answers import MAX_LISTED_ROWS, ApprovedQuery
+from orderloom.plans.model import LABEL
+
+
+def _figure(orders: DataFrame, asked: DataFrame, measure: Column) -> DataFrame:
+    """One figure over the orders that equal the asked values in the columns of the same names."""
+    keys = asked.drop("sql_text").columns
+    figures = orders.groupBy(*keys).agg(measure)
+    return asked.join(figures, keys, "left").withColumn("rows", F.array(F.struct(figures.columns[-1])))
+
+
+def _leaders(orders: DataFrame, asked: DataFrame, key: str, measure: Column) -> DataFrame:
+    """The first ``limit`` groups by a measure, highest first; ties go to the earlier key."""
+    totals = orders.groupBy(key).agg(measure)
+    ranking = totals.select(F.struct(-F.col(totals.columns[-1]), F.struct("*").alias("row")).alias("entry"))
+    leaders = ranking.orderBy("entry").limit(MAX_LISTED_ROWS).agg(F.sort_array(F.collect_list("entry"))["row"])
+    return asked.withColumn("rows", F.slice(leaders.scalar(), 1, "limit"))
+
+
+def _breakdown(orders: DataFrame, asked: DataFrame, key: str, measure: Column) -> DataFrame:
+    """A measure for each value of a key that has few, such as a flag or the month."""
+    listing = orders.groupBy(key).agg(measure).agg(F.sort_array(F.collect_list(F.struct("*"))))
+    return asked.withColumn("rows", listing.scalar())
+
+
+def most_late_areas(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """Where are deliveries late most often?"""
+    return _leaders(orders, asked, "area", F.sum("is_late").alias("missed"))
+
+
+def busiest_restaurants(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """Which restaurants get the most orders?"""
+    return _leaders(orders, asked, "restaurant", F.count("*").alias("n"))
+
+
+def revenue_by_month(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """What did each month bring in?"""
+    return _breakdown(orders, asked, "order_month", F.round(sum_rupees("amount_inr"), 1).alias("takings"))
+
+
+def reorders_by_lateness(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """Do customers come back after a late delivery?"""
+    return _breakdown(orders, asked, "is_late", F.round(flag_pct(LABEL), 1).alias("back_pct"))
+
+
+def area_delivery_time(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """How long did deliveries take in an area and month?"""
+    return _figure(orders, asked, F.round(F.avg("delivery_minutes"), 1).alias("wait"))
+
+
+def restaurant_revenue(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """What did a restaurant sell in a month?"""
+    return _figure(orders, asked, F.round(sum_rupees("amount_inr"), 1).alias("sold"))
+
+
+def last_order(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """When did a customer last order? An unknown customer gives no row."""
+    last = F.array(F.struct(F.max("order_date").alias("order_date")))
+    found = asked.join(orders.groupBy("customer_id").agg(last.alias("last")), "customer_id", "left")
+    return found.withColumn("rows", F.coalesce("last", F.array()))
+
+
+def orders_above_amount(orders: DataFrame, asked: DataFrame) -> DataFrame:
+    """How many of an area's orders are above an amount?
+
+    The asked amounts are sorted in among the area's own, highest first, and read off a running count.
+    """
+    priced = orders.where(F.col("amount_inr").isNotNull())
+    levels = priced.groupBy("area", (-F.col("amount_inr")).alias("negated")).count()
+    probes = asked.select("area", (-F.col("amount")).alias("negated"), F.lit(0).alias("count"), "sql_text")
+    merged = levels.unionByName(probes, allowMissingColumns=True)
+    counted = running_total(merged, ["area"], ["negated", "count", "sql_text"], "count", "baskets")
+    return counted.where(F.col("sql_text").isNotNull()).withColumn("rows", F.array(F.struct("baskets")))
+
+
+APPROVED_QUERIES = (
+    ApprovedQuery(
+        most_late_areas,
+        "SELECT area, SUM(is_late) AS missed FROM orders_clean GROUP BY area ORDER BY missed DESC LIMIT {limit:rows}",
+    ),
+    ApprovedQuery(
+        busiest_restaurants,
+        "SELECT restaurant, COUNT(*) AS n FROM orders_clean GROUP BY restaurant ORDER BY n DESC LIMIT {limit:rows}",
+    ),
+    ApprovedQuery(
+        revenue_by_month,
+        "SELECT order_month, ROUND(SUM(amount_inr), 1) AS takings FROM orders_clean GROUP BY 1 ORDER BY 1",
+    ),
+    ApprovedQuery(
+        reorders_by_lateness,
+        "WITH known AS (SELECT is_late, reordered_within_30_days AS back FROM orders_clean) "
+        "SELECT is_late, ROUND(AVG(back) * 100, 1) AS back_pct FROM known GROUP BY is_late",
+    ),
+    ApprovedQuery(
+        area_delivery_time,
+        "SELECT ROUND(AVG(delivery_minutes), 1) AS wait FROM orders_clean "
+        "WHERE area = {area:text} AND order_month = {order_month:text}",
+    ),
+    ApprovedQuery(
+        restaurant_revenue,
+        "SELECT ROUND(SUM(amount_inr), 1) AS sold FROM orders_clean "
+        "WHERE restaurant = {restaurant:text} AND order_month = {order_month:text}",
+    ),
+    ApprovedQuery(
+        last_order,
+        "SELECT order_date FROM orders_clean WHERE customer_id = {customer_id:text} ORDER BY 1 DESC LIMIT 1",
+    ),
+    ApprovedQuery(
+        orders_above_amount,
+        "SELECT COUNT(*) AS baskets FROM orders_clean WHERE amount_inr > {amount:number} AND area = {area:text}",
+    ),
+)

@@ -25,16 +25,20 @@ def read_responses(log: DataFrame, prices: TokenPrices = DEFAULT_PRICES) -> Data
 
     A call is costed whatever became of it.
     """
-    body = F.col("body")
-    parsed = log.withColumn("envelope", replies.parse_envelope(body))
-    read = parsed.withColumns(replies.response_fields(F.col("backend"), body, F.col("envelope")))
+    body, picked = F.col("body"), F.col("picked")
+    read = (
+        log.withColumn("parsed", replies.parse_body(body))
+        .withColumn("picked", replies.pick_values(F.col("backend"), body, F.col("parsed")))
+        .withColumn("reply", replies.reply_text(picked))
+        .withColumns({name: replies.token_count(picked[name]) for name in ("tokens_in", "tokens_out")})
+    )
     tokens_in, tokens_out = F.col("tokens_in"), F.col("tokens_out")
     status = (
         F.when(F.col("reply").isNull(), NO_REPLY)
         .when(F.col("query_error").isNotNull(), QUERY_FAILED)
         .otherwise(ANSWERED)
     )
-    return read.drop("envelope", "body").withColumns(
+    return read.drop("body", "parsed", "picked").withColumns(
         {
             "status": status,
             "sql_text": replies.sql_in_reply(F.col("reply")),

@@ -23,11 +23,21 @@ from orderloom.sources.scratch import materialize
 REORDER_HORIZONS = (7, 14, 30, 60)
 
 
+def _customer_hash() -> Column:
+    """A leading key that sorts much faster than ids with a long common prefix."""
+    return F.xxhash64("customer_id").alias("hash")
+
+
+def _is_attributed() -> Column:
+    return F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+
+
 def next_order_gaps(orders: DataFrame) -> DataFrame:
     """Each order's place in its customer's history and the days to the next. Undated orders come last."""
-    slim = orders.select("customer_id", F.col("order_date").isNull().alias("undated"), "order_date", *SAME_DAY_ORDER)
+    undated = F.col("order_date").isNull().alias("undated")
+    slim = orders.select(_customer_hash(), "customer_id", undated, "order_date", *SAME_DAY_ORDER)
     order = ["undated", "order_date", *SAME_DAY_ORDER]
-    placed = position_and_lead(slim, ["customer_id"], order, "order_date", "order_seq", "next_order_date")
+    placed = position_and_lead(slim, ["hash", "customer_id"], order, "order_date", "order_seq", "next_order_date")
     gap = F.datediff("next_order_date", "order_date").alias("gap_days")
     return placed.select("source_id", "customer_id", "order_date", "order_seq", "next_order_date", gap)
 
@@ -38,7 +48,7 @@ def gap_counts(orders: DataFrame) -> DataFrame:
     All but the last of a customer's orders on a day have a gap of zero, so single orders need not be
     sequenced. The result's size depends on the calendar alone.
     """
-    days = orders.groupBy(F.xxhash64("customer_id").alias("hash"), "customer_id", "order_date").agg(
+    days = orders.groupBy(_customer_hash(), "customer_id", "order_date").agg(
         F.count("order_date").alias("orders"),
         F.sum("is_late").alias("late"),
         F.max(F.struct(*SAME_DAY_ORDER, "is_late"))["is_late"].alias("last_late"),
@@ -108,12 +118,14 @@ def time_to_reorder(orders: DataFrame, last_day: int = 60) -> DataFrame:
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """The share of each month's new customers who order in each later month, by their first delivery."""
     month = F.trunc("order_date", "month").alias("month")
-    visits = orders.groupBy(F.xxhash64("customer_id").alias("hash"), "customer_id", month).agg(
-        F.min(F.when(_is_attributed(), F.struct("order_date", *SAME_DAY_ORDER, "is_late")))["is_late"].alias("opened_late")
-    )
+    opening = F.min(F.struct("order_date", *SAME_DAY_ORDER, "is_late")).alias("opening")
+    known = orders.where(F.col("customer_id").isNotNull())
+    visits = known.groupBy(_customer_hash(), "customer_id", month).agg(opening)
     history = Window.partitionBy("hash", "customer_id").orderBy("month")
-    since_first = visits.where(F.col("opened_late").isNotNull()).select(
-        "month", F.first("month").over(history).alias("cohort"), F.first("opened_late").over(history).alias("first_late")
+    since_first = visits.where(F.col("opening.order_date").isNotNull()).select(
+        "month",
+        F.first("month").over(history).alias("cohort"),
+        F.first("opening.is_late").over(history).alias("first_late"),
     )
     active = since_first.groupBy("cohort", "first_late", "month").agg(F.count("*").alias("active_customers"))
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort", "first_late"))
@@ -126,10 +138,6 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     ).withColumn("retention_pct", percent("active_customers", "cohort_customers"))
 
 
-def _is_attributed() -> Column:
-    return F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
-
-
 def lapsed_after_late(orders: DataFrame, quiet_since: date) -> DataFrame:
     """The customers whose last order came late, no later than ``quiet_since``, with their past spend.
 
@@ -138,7 +146,7 @@ def lapsed_after_late(orders: DataFrame, quiet_since: date) -> DataFrame:
     last = F.struct("order_date", *SAME_DAY_ORDER, "is_late", "area", "restaurant", "delivery_minutes")
     customers = (
         orders.where(_is_attributed())
-        .groupBy(F.xxhash64("customer_id"), "customer_id")
+        .groupBy(_customer_hash(), "customer_id")
         .agg(
             F.max(last).alias("last"),
             F.count("*").alias("orders"),

@@ -45,7 +45,8 @@ def dirty_cells(typed: DataFrame, seed: int = DEFAULT_SEED, blanks: bool = True)
     def printed(number: str) -> Callable[[str], Column]:
         return lambda form: F.when(F.col(number).isNotNull(), F.format_string(form, number))
 
-    areas = {"upper": F.upper("area"), "lower_padded": F.concat(F.lower("area"), F.lit(" ")), "unchanged": F.col("area")}
+    area = F.col("area")
+    areas = {"upper": F.upper(area), "lower_padded": F.concat(F.lower(area), F.lit(" ")), "unchanged": area}
     writers = {
         "order_id": (ID_FORMS, printed("order_no")),
         "order_date": (DATE_FORMS, lambda form: F.date_format("order_date", form)),

@@ -7,94 +7,98 @@ batch changes goes into one upsert, so a stop leaves the model either before or
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.dedup import KEY_HASH, nulls_last_key
-from orderloom.operators.joins import lookup
+from orderloom.functions.parsing import parse_date
+from orderloom.operators.dedup import KEY_HASH
+from orderloom.operators.joins import estimated_bytes, fits_in_broadcast, lookup
 from orderloom.plans import mastering, model
 from orderloom.plans.model import COMPARED_CELLS, LABEL, MODEL_COLUMNS, MODEL_SCHEMA
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize
 from orderloom.sources.stored import StoredTable
+from orderloom.sources.tables import RAW_CELLS
 from orderloom.sources.warehouse import Warehouse
 
 CELLS_TYPE = "struct<{}>".format(", ".join(f"{name}: string" for name in COMPARED_CELLS))
-_STORED_COLUMNS = ("source_id", *MODEL_COLUMNS, "cells")
 _ORDER_VALUES = tuple(name for name in MODEL_COLUMNS if name != LABEL)
 
+# Picking out the affected orders pays off for a batch under this share of the stored table.
+SMALL_SHARE = 0.05
+
 
 def merged_table(warehouse: Warehouse, name: str = "orders_merged") -> StoredTable:
     """A stored model that batches can be merged into."""
     return warehouse.table(name, f"source_id string, {MODEL_SCHEMA}, cells {CELLS_TYPE}", key=["source_id"])
 
 
-def new_winners(challengers: DataFrame, stored: DataFrame, remember: Sequence[str]) -> DataFrame:
-    """The parsed orders that are new or beat the stored load of their id.
-
-    The struct ``replaced`` holds the ``remember`` columns of the beaten order, and is null for a new one.
-    """
-    holders = stored.select("source_id", F.col("cells").alias("held_cells"), F.struct(*remember).alias("replaced"))
-    # Narrowing to the batch's ids first lets Spark filter the stored rows in place when the batch is small.
-    contested = holders.join(challengers.select("source_id"), "source_id", "left_semi")
-
-    def precedence(cells: str) -> Column:
-        return nulls_last_key([F.col(cells)[name] for name in COMPARED_CELLS])
-
-    wins = F.col("replaced").isNull() | (precedence("cells") < precedence("held_cells"))
-    return challengers.join(contested, "source_id", "left").where(wins).drop("held_cells")
-
-
 def merge_loads(
-    table: StoredTable, loads: DataFrame, aliases: DataFrame | None, rules: ModelRules = DEFAULT_RULES
+    table: StoredTable,
+    loads: DataFrame,
+    aliases: DataFrame | None,
+    rules: ModelRules = DEFAULT_RULES,
+    small_batch: bool | None = None,
 ) -> None:
     """Merge raw rows into a stored model, so that it equals the clean model of all rows merged so far.
 
-    ``aliases`` and ``rules`` must be the same for all batches. Without aliases, each restaurant keeps
-    its own trimmed spelling.
+    The stored loads compete with the batch under the model's own rules, and only the orders that
+    come out new, replaced or relabelled are written.
+
+    Args:
+        aliases: The same rules for every batch. Without them a restaurant keeps its trimmed spelling.
+        small_batch: Whether to pick out the stored orders that the batch can affect, and leave the
+            rest unshuffled. By default this is done when the batch can be broadcast and is much
+            smaller than the table. The result is the same either way.
     """
     if rules.label_cutoff is None:
         raise ValueError("a merged model needs a fixed label cutoff")
-
-    def named(orders: DataFrame) -> DataFrame:
-        if aliases is None:
-            return orders.withColumn("restaurant", F.trim("restaurant_name"))
-        return mastering.name_orders(orders, aliases, traffic=loads)
-
-    if not table.exists():
-        table.replace(named(model.labelled_orders(loads, rules)).select(*_STORED_COLUMNS))
-        return
-    stored = table.read()
-    winners = named(new_winners(model.parsed_orders(loads, rules), stored, ["customer_id", "order_date"]))
-    winners = materialize(winners.select("source_id", *_ORDER_VALUES, "cells", "replaced"), "winners")
-    if not winners.isEmpty():
-        table.upsert(_relabel(stored, winners, rules).select(*_STORED_COLUMNS))
+    contenders = loads.where(model.is_usable()).select(*RAW_CELLS, F.lit(True).alias("is_new"))
+    changed = F.col("is_new")
+    if table.exists():
+        stored = table.read()
+        if small_batch is None:
+            small_batch = fits_in_broadcast(loads) and estimated_bytes(loads) < SMALL_SHARE * estimated_bytes(stored)
+        rivals = _within_reach(stored, contenders, rules) if small_batch else stored.withColumn("is_open", F.lit(True))
+        contenders = contenders.unionByName(_as_loads(rivals), allowMissingColumns=True)
+        changed |= F.col("is_open") & ~F.col(LABEL).eqNullSafe(F.col("stored_label"))
+
+    # Among equal loads the stored one wins, because is_new is the first tie-breaker.
+    changes = model.labelled_orders(contenders, rules).where(changed)
+    if aliases is None:
+        named = changes.withColumn("restaurant", F.trim("restaurant_name"))
+    else:
+        named = mastering.name_orders(changes, aliases, traffic=loads)
+    table.upsert(named.select("source_id", *MODEL_COLUMNS, "cells"))
+
+
+def _as_loads(stored: DataFrame) -> DataFrame:
+    return stored.select(
+        F.col("source_id").alias("order_id"),
+        "cells.*",
+        F.lit(False).alias("is_new"),
+        F.col(LABEL).alias("stored_label"),
+        "is_open",
+    )
 
 
-def _relabel(stored: DataFrame, winners: DataFrame, rules: ModelRules) -> DataFrame:
-    """The winners with their labels, and the stored orders whose label they change.
+def _within_reach(stored: DataFrame, batch: DataFrame, rules: ModelRules) -> DataFrame:
+    """The stored orders that ``is_open`` to change by the batch, and those that their labels depend on.
 
     An order that appears on a day or leaves it can change labels up to the horizon before that day,
-    and those labels depend on orders up to the horizon after it. Only that stretch of each touched
-    customer's history is labelled again.
+    and those labels depend on orders up to the horizon after it.
     """
-    day = F.col("order_date")
-    touched = winners.select(F.inline(F.array(F.struct("customer_id", "order_date"), "replaced"))).where(day.isNotNull())
-    spans = touched.groupBy("customer_id").agg(F.min(day).alias("span_start"), F.max(day).alias("span_end"))
-    in_reach = day.between(F.date_sub("span_start", rules.reorder_days), F.date_add("span_end", rules.reorder_days))
-    neighbours = (
-        lookup(stored, spans, ["customer_id"], "inner")
-        .where(in_reach)
-        .join(winners.select("source_id"), "source_id", "left_anti")
-        .withColumnRenamed(LABEL, "stored_label")
-        .drop("span_start")
+    day, contested = F.col("order_date"), F.col("contested")
+    ids = batch.select(F.col("order_id").alias("source_id"), F.lit(True).alias("contested")).distinct()
+    marked = lookup(stored, ids, ["source_id"])
+    touched = marked.where(contested).select("customer_id", day).union(batch.select("customer_id", parse_date(day)))
+    spans = touched.groupBy("customer_id").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    start = F.date_sub("first_day", rules.reorder_days)
+    return (
+        lookup(marked, materialize(spans, "spans"), ["customer_id"])
+        .where(contested | day.between(start, F.date_add("last_day", rules.reorder_days)))
+        .withColumn("is_open", day.between(start, F.col("last_day")))
     )
-    affected = materialize(neighbours.unionByName(winners.drop("replaced"), allowMissingColumns=True), "affected")
-    is_winner = F.col("span_end").isNull()
-    label_moved = (day <= F.col("span_end")) & ~F.col(LABEL).eqNullSafe(F.col("stored_label"))
-    return model.with_reorder_label(affected, rules).where(is_winner | label_moved)
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -110,5 +114,5 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(~F.col("old_label").eqNullSafe(F.col("new_label")), "relabelled")
     )
     compared = version(new, "new").join(version(old, "old"), key, "left")
-    changes = compared.select("source_id", change_kind.alias("change_kind"), "new.order_month", "old_label", "new_label")
-    return changes.where(F.col("change_kind").isNotNull())
+    changes = compared.withColumn("change_kind", change_kind).where(F.col("change_kind").isNotNull())
+    return changes.select("source_id", "change_kind", "new.order_month", "old_label", "new_label")

@@ -48,8 +48,9 @@ def name_orders(orders: DataFrame, aliases: DataFrame, traffic: DataFrame | None
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("match_key", match_key("restaurant_name"))
 
-    counted = keyed(orders if traffic is None else traffic)
-    ruled = lookup(keyed(orders), winning_rules(aliases), ["match_key"], traffic=counted)
+    spellings = (orders if traffic is None else traffic).groupBy("restaurant_name").count()
+    counts = keyed(spellings).groupBy("match_key").agg(F.sum("count").alias("count"))
+    ruled = lookup(keyed(orders), winning_rules(aliases), ["match_key"], key_counts=counts)
     return ruled.select(*orders.columns, _golden_name("restaurant_name").alias("restaurant"))
 
 

@@ -53,9 +53,14 @@ def is_usable() -> Column:
 
 
 def kept_loads(raw: DataFrame) -> DataFrame:
-    """The one raw row that stands for each untrimmed order id, whatever order the loads came in."""
+    """The one raw row that stands for each untrimmed order id, whatever order the loads came in.
+
+    Further columns, other than the load time, travel along and break remaining ties. Being part of
+    the order they are never pruned, so all readers of the result share one and the same shuffle.
+    """
     usable = raw.where(is_usable()).drop("loaded_at")
-    return first_per_key(usable, ["order_id"], [F.asc_nulls_last(cell) for cell in COMPARED_CELLS])
+    further = [name for name in usable.columns if name not in RAW_CELLS]
+    return first_per_key(usable, ["order_id"], [F.asc_nulls_last(name) for name in (*COMPARED_CELLS, *further)])
 
 
 def parse_cells(loads: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFrame:

@@ -60,7 +60,9 @@ def publish_untested(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     return model_table(warehouse).replace(orders.select(*MODEL_COLUMNS))
 
 
-def publish(orders: DataFrame, warehouse: Warehouse, rules: ModelRules = DEFAULT_RULES, gate: bool = True) -> Publication:
+def publish(
+    orders: DataFrame, warehouse: Warehouse, rules: ModelRules = DEFAULT_RULES, gate: bool = True
+) -> Publication:
     """Write the model as a draft, test the written files, and make them the published version.
 
     The model is computed and written once, and what was tested is exactly what readers get. With

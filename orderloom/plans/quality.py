@@ -9,6 +9,7 @@ from orderloom.operators.dedup import repeat_rows
 from orderloom.operators.joins import lookup
 from orderloom.plans import model
 from orderloom.settings import DEFAULT_RULES, ModelRules
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import RAW_CELLS
 
 
@@ -31,51 +32,66 @@ def failing_orders(orders: DataFrame, served_areas: DataFrame) -> DataFrame:
     def finding(check: str, failed: Column, raw_value: str) -> Column:
         return F.when(failed, F.struct(F.lit(check).alias("failed_check"), F.col(raw_value).alias("raw_value")))
 
+    is_unknown = F.col("area").isNotNull() & F.col("served").isNull()
     checked = lookup(orders, served, ["area"]).select(
         "source_id",
         "order_id",
         finding("unparsed_date", F.col("order_date").isNull(), "cells.order_date").alias("date_finding"),
-        finding("unknown_area", F.col("area").isNotNull() & F.col("served").isNull(), "cells.area").alias("area_finding"),
+        finding("unknown_area", is_unknown, "cells.area").alias("area_finding"),
     )
     findings = F.array(finding("duplicate_id", sharing > 1, "source_id"), "date_finding", "area_finding")
     listed = checked.withColumn("findings", findings).select("source_id", F.inline("findings"))
     return listed.where(F.col("failed_check").isNotNull())
 
 
-def dropped_loads(raw: DataFrame) -> DataFrame:
-    """Every raw row that the clean model does not keep, with the ``reason``.
+def repeated_loads(raw: DataFrame) -> DataFrame:
+    """The rows whose order id occurs more than once, and on a hash collision a few others.
+
+    Double loads are a small part of a feed. Finding them by the hashes of the ids first spares the
+    other rows the costlier comparison of their cells.
+    """
+    hashed = raw.where(F.col("order_id").isNotNull()).withColumn("id_hash", F.xxhash64("order_id"))
+    repeated = materialize(hashed.groupBy("id_hash").count().where(F.col("count") > 1), "repeats")
+    return lookup(hashed, repeated.select("id_hash"), ["id_hash"], "left_semi", key_counts=repeated).drop("id_hash")
+
+
+def dropped_copies(raw: DataFrame) -> DataFrame:
+    """The distinct usable rows that lose to a load of the same id, with ``reason`` and number of ``copies``.
 
     Each kept row cancels one equal raw row. Doing that in an aggregation, and not in a join on the
     order id, keeps an order that was loaded millions of times from piling up in one task.
     """
-    loaded = raw.select(*RAW_CELLS, F.lit(1).alias("copies"))
-    kept = model.kept_loads(raw).select(*RAW_CELLS, F.lit(-1).alias("copies"))
-    reason = (
-        F.when(F.col("order_id").isNull(), "missing_id")
-        .when(F.col("restaurant_name").isNull(), "missing_restaurant")
-        .when(F.min("copies") < 0, "exact_copy")
-        .otherwise("conflicting_copy")
-    )
-    versions = loaded.unionByName(kept).groupBy(*RAW_CELLS).agg(reason.alias("reason"), F.sum("copies").alias("left"))
-    return repeat_rows(versions, "left")
+    repeated = repeated_loads(raw.where(model.is_usable()).select(*RAW_CELLS))
+    kept = model.kept_loads(repeated).select(*RAW_CELLS, F.lit(-1).alias("sign"))
+    reason = F.when(F.min("sign") < 0, "exact_copy").otherwise("conflicting_copy")
+    entries = repeated.withColumn("sign", F.lit(1)).unionByName(kept)
+    versions = entries.groupBy(*RAW_CELLS).agg(reason.alias("reason"), F.sum("sign").alias("copies"))
+    return versions.where(F.col("copies") > 0)
+
+
+def dropped_loads(raw: DataFrame) -> DataFrame:
+    """Every raw row that the clean model does not keep, with the ``reason``."""
+    missing = F.when(F.col("order_id").isNull(), "missing_id").otherwise("missing_restaurant")
+    unusable = raw.where(~model.is_usable()).select(*RAW_CELLS, missing.alias("reason"))
+    return unusable.unionByName(repeat_rows(dropped_copies(raw), "copies"))
 
 
 def audit_double_loads(raw: DataFrame) -> DataFrame:
-    """The ids that were loaded more than once, and the columns in which their copies disagree.
+    """The ids that were loaded more than once, and the columns in which their copies disagree."""
 
-    Cells are only compared within one id, so 64-bit hashes stand in for them in both shuffles.
-    """
-    cells = model.COMPARED_CELLS
-    prints = raw.where(F.col("order_id").isNotNull()).select(
-        F.col("order_id").alias("source_id"), *(F.xxhash64(cell).alias(cell) for cell in cells), "loaded_at"
-    )
-    versions = prints.groupBy("source_id", *cells).agg(
-        F.count("*").alias("loads"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")
+    def if_differing(cell: str) -> Column:
+        partly_null = F.count(cell).between(1, F.count("*") - 1)
+        return F.when(partly_null | (F.min(cell) != F.max(cell)), cell)
+
+    versions = (
+        repeated_loads(raw)
+        .groupBy(*RAW_CELLS)
+        .agg(F.count("*").alias("loads"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
     )
-    orders = versions.groupBy("source_id").agg(
+    orders = versions.groupBy(F.col("order_id").alias("source_id")).agg(
         F.sum("loads").alias("loads"),
         F.count("*").alias("versions"),
-        F.concat_ws(",", *(F.when(F.min(cell) != F.max(cell), cell) for cell in cells)).alias("differing_columns"),
+        F.concat_ws(",", *map(if_differing, model.COMPARED_CELLS)).alias("differing_columns"),
         F.min("first").alias("first_loaded_at"),
         F.max("last").alias("last_loaded_at"),
     )

@@ -15,9 +15,17 @@ from orderloom.functions.measures import sum_rupees, to_paise
 from orderloom.functions.parsing import parse_money
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import running_total
-from orderloom.plans import mastering, model
+from orderloom.plans import mastering, quality
 from orderloom.sources.scratch import materialize
 
+# The kinds of load in a reconciliation, each with the title of its count.
+_LOAD_KINDS = {
+    "raw": "raw_loads",
+    "missing_id": "missing_id_loads",
+    "double_load": "double_loads",
+    "clean": "clean_loads",
+}
+
 
 def _paise_sum() -> Column:
     return F.sum("paise").alias("paise")
@@ -95,35 +103,33 @@ def _revenue_ranks(entries: DataFrame) -> DataFrame:
 def reconcile(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per golden name, the raw loads and rupees split into missing ids, double loads and clean orders.
 
-    Double loads are what remains of the loads with an id once the kept ones are taken away. That is
-    settled in whole counts per name and amount, so no raw row is joined to its order.
+    Clean orders are what remains of the loads with an id once the dropped copies are taken away. That
+    is settled in whole counts per name and amount, before any rupees are added up.
     """
-    has_id = F.col("order_id").isNotNull().cast("int")
-    named = raw.where(F.col("restaurant_name").isNotNull())
-    entries = named.select("restaurant_name", "amount", (1 - has_id).alias("missing_id"), F.lit(0).alias("clean"))
-    kept = model.kept_loads(raw).select("restaurant_name", "amount", F.lit(0), F.lit(1), F.lit(0))
+    loaded = raw.where(F.col("restaurant_name").isNotNull()).select(
+        "restaurant_name", "amount", F.lit(1).alias("raw"), F.col("order_id").isNull().cast("int").alias("missing_id")
+    )
+    dropped = quality.dropped_copies(raw).select("restaurant_name", "amount", F.col("copies").alias("double_load"))
     counts = (
-        entries.withColumn("raw", F.lit(1))
-        .union(kept)
+        loaded.unionByName(dropped, allowMissingColumns=True)
         .groupBy(F.col("restaurant_name").alias("source_name"), "amount")
-        .agg(*(F.sum(kind).alias(kind) for kind in ("raw", "missing_id", "clean")))
-        .withColumn("double_load", F.col("raw") - F.col("missing_id") - F.col("clean"))
+        .agg(*(F.zeroifnull(F.sum(kind)).alias(kind) for kind in ("raw", "missing_id", "double_load")))
+        .withColumn("clean", F.col("raw") - F.col("missing_id") - F.col("double_load"))
     )
-    loads = {"raw": "raw_loads", "missing_id": "missing_id_loads", "double_load": "double_loads", "clean": "clean_loads"}
     spellings = (
         _with_paise(counts)
         .groupBy("source_name")
         .agg(
-            *(F.sum(kind).alias(kind) for kind in loads),
-            *(F.sum(F.when(F.col(kind) > 0, F.col(kind) * F.col("paise"))).alias(f"{kind}_paise") for kind in loads),
+            *(F.sum(kind).alias(kind) for kind in _LOAD_KINDS),
+            *(F.sum(F.nullifzero(kind) * F.col("paise")).alias(f"{kind}_paise") for kind in _LOAD_KINDS),
         )
     )
     return (
         mastering.name_spellings(spellings, aliases)
         .groupBy(F.col("golden_name").alias("restaurant"))
         .agg(
-            *(F.sum(kind).alias(title) for kind, title in loads.items()),
-            *(F.coalesce(F.sum(f"{kind}_paise") / 100, F.lit(0.0)).alias(f"{kind}_inr") for kind in loads),
+            *(F.sum(kind).alias(title) for kind, title in _LOAD_KINDS.items()),
+            *(F.zeroifnull(F.sum(f"{kind}_paise") / 100).alias(f"{kind}_inr") for kind in _LOAD_KINDS),
         )
     )
 

@@ -94,7 +94,7 @@ def model_scorecard(log: DataFrame, prices: TokenPrices = DEFAULT_PRICES) -> Dat
         return F.min(F.when(reached, F.col("latency_ms"))).alias(f"p{share}_latency_ms")
 
     return (
-        lookup(counted, sizes, group, "inner", traffic=latencies)
+        lookup(counted, sizes, group, "inner", key_counts=latencies.groupBy(*group).count())
         .groupBy(*group)
         .agg(
             F.sum("calls").alias("calls"),

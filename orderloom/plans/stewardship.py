@@ -46,7 +46,8 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     ``final_name`` and ``hops`` are null.
     """
     rules = materialize(mastering.winning_rules(aliases).select("match_key", "ruled_name"), "rules")
-    steps = lookup(rules.withColumn("next_key", match_key("ruled_name")), rules.toDF("next_key", "next_name"), ["next_key"])
+    pointing = rules.withColumn("next_key", match_key("ruled_name"))
+    steps = lookup(pointing, rules.toDF("next_key", "next_name"), ["next_key"])
     # A node carries its name, so the end of a chain needs no further join.
     node = F.struct("match_key", "ruled_name")
     onward = F.struct(F.col("next_key").alias("match_key"), F.col("next_name").alias("ruled_name"))

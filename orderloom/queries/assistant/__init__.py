@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans import adhoc, calls, model, publishing, spend
+from orderloom.plans import adhoc, answers, calls, model, publishing, spend
+from orderloom.plans.approved_queries import APPROVED_QUERIES
 from orderloom.settings import DEFAULT_PRICES, DEFAULT_USAGE, TokenPrices, UsagePlan
 from orderloom.sources.tables import read_orders_and_aliases, read_table
 from orderloom.sources.warehouse import Warehouse
@@ -28,6 +29,17 @@ def run_saved_queries(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return adhoc.run_saved(read_table(spark, data_dir, "saved_queries")).drop("error")
 
 
+def answer_questions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, prices: TokenPrices = DEFAULT_PRICES
+) -> DataFrame:
+    """Each logged question with the SQL that a model wrote, its answer on the published model, and its cost.
+
+    No model is contacted and no logged SQL is executed. SQL that is not an approved query gets no answer.
+    """
+    orders = _published_model(spark, data_dir, warehouse_dir)
+    return answers.answer_calls(_log(spark, data_dir), orders, APPROVED_QUERIES, prices)
+
+
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's reply and token counts, from whichever backend it came."""
     return calls.ledger(_log(spark, data_dir), ["reply", "tokens_in", "tokens_out"])

@@ -6,13 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
+    # A join whose smaller side is measured to fit in a task hashes that side instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Deduplicating streams remember every id, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -20,7 +29,7 @@ def build_session(
     app_name: str = "orderloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. ``settings`` and the cluster's own values win over ``SQL_DEFAULTS``."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**START_DEFAULTS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -6,12 +6,13 @@ stored table instead, and work out from it what each batch adds and removes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.measures import percent
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.dedup import nulls_last_key
+from orderloom.operators.joins import fits_in_broadcast, join_null_safe
 from orderloom.plans import incremental, model
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize
@@ -73,7 +74,7 @@ def start_area_lateness(
     def count(batch: DataFrame, number: int) -> None:
         winners = model.parsed_orders(batch, rules).select("source_id", *_DELIVERY, "cells")
         if deliveries.exists():
-            winners = incremental.new_winners(winners, deliveries.read(), _DELIVERY)
+            winners = _new_winners(winners, deliveries.read())
         winners = materialize(winners, "winners")
         windows.upsert(_add_to_stored(_window_changes(winners), windows, number))
         deliveries.upsert(winners.drop("replaced"))
@@ -81,6 +82,20 @@ def start_area_lateness(
     return sinks.for_each_batch(loads, count, warehouse, AREA_WINDOWS, every)
 
 
+def _new_winners(challengers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The orders that are new or beat the stored load of their id, with the beaten one in ``replaced``."""
+    holders = stored.select("source_id", F.col("cells").alias("held_cells"), F.struct(*_DELIVERY).alias("replaced"))
+    ids = challengers.select("source_id")
+    if fits_in_broadcast(ids):
+        holders = holders.join(F.broadcast(ids), "source_id", "left_semi")
+
+    def precedence(cells: str) -> Column:
+        return nulls_last_key([F.col(cells)[name] for name in model.COMPARED_CELLS])
+
+    wins = F.col("replaced").isNull() | (precedence("cells") < precedence("held_cells"))
+    return challengers.join(holders, "source_id", "left").where(wins).drop("held_cells")
+
+
 def _window_changes(winners: DataFrame) -> DataFrame:
     """What the winners add to each window, less what the orders that they replace had added."""
     entries = winners.select(*_DELIVERY, F.lit(1).alias("sign"))

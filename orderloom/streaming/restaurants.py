@@ -25,7 +25,9 @@ def master_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table(LIVE_MASTER, schema, key=["source_name"])
 
 
-def start_master(loads: DataFrame, aliases: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_master(
+    loads: DataFrame, aliases: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Upsert each spelling with its golden name and the times of its first and last load."""
     table = master_table(warehouse)
     sightings = loads.groupBy(F.col("restaurant_name").alias("source_name")).agg(
