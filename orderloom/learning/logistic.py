@@ -1,4 +1,9 @@
-"""Logistic regression by Spark ML, turned into a column expression for scoring."""
+"""Logistic regression on a few features, fitted by Newton's method and scored as a column expression.
+
+Each step is one Spark aggregation that returns the gradient and the curvature. Newton's method is
+used in place of Spark ML's L-BFGS because it converges to full precision, so that the same rows give
+the same scores however they are partitioned.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +19,15 @@ from orderloom.functions.measures import clamp
 from orderloom.sources.scratch import materialize
 
 # Partial sums arrive in any order, which stirs the last bits of a fit. Rounding hides that from the scores.
-COEFFICIENT_DIGITS = 9
+COEFFICIENT_DIGITS = 10
 
 # Beyond this, a probability would be rounded to exactly 0 or 1.
 MAX_LOG_ODDS = 30.0
 
+# The error left after a step is about its square. Only separable examples use up all the steps.
+FINAL_STEP_SIZE = 1e-7
+MAX_STEPS = 25
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -45,22 +53,64 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     Args:
         penalty: The strength of the ridge penalty; 0 gives the maximum-likelihood fit.
     """
-    merged = materialize(examples.groupBy(*features, label).agg(F.count("*").alias("weight")), "examples")
-    summary = merged.agg(
-        F.zeroifnull(F.sum("weight")),
-        F.zeroifnull(F.sum(F.col("weight") * F.col(label))),
-        *((F.min(name) < F.max(name)) & (F.var_pop(name) < math.inf) for name in features),
+    merged = examples.groupBy(*features).agg(F.count("*").alias("_cases"), F.sum(label).alias("_positives"))
+    merged = materialize(merged, "examples")
+    moments = (F.array(F.avg(name), F.stddev_pop(name)) for name in features)
+    count, positives, *found = merged.agg(*(F.zeroifnull(F.sum(n)) for n in ("_cases", "_positives")), *moments).first()
+    scales = {name: (mean, spread) for name, (mean, spread) in zip(features, found) if 0 < (spread or 0) < math.inf}
+    intercept, weights = math.log((positives + 0.5) / (count - positives + 0.5)), dict.fromkeys(features, 0.0)
+
+    if 0 < positives < count:
+        standard = merged.withColumns({name: (F.col(name) - mean) / spread for name, (mean, spread) in scales.items()})
+        intercept, *slopes = _minimize(standard, list(scales), intercept, penalty * count).tolist()
+        for (name, (mean, spread)), slope in zip(scales.items(), slopes):
+            weights[name] = round(slope / spread, COEFFICIENT_DIGITS)
+            intercept -= slope * mean / spread
+    return LogisticModel(round(intercept, COEFFICIENT_DIGITS), weights, count)
+
+
+def _minimize(merged: DataFrame, features: Sequence[str], intercept: float, ridge: float) -> np.ndarray:
+    """The intercept and slopes with the least penalized loss. A step that makes the loss worse is halved."""
+    derivatives = _loss_derivatives(merged, features)
+    shrinkage = np.diag([0.0] + [ridge] * len(features))
+    best, least_loss = np.array([intercept] + [0.0] * len(features)), math.inf
+    step = np.zeros_like(best)
+    for _ in range(MAX_STEPS):
+        trial = best + step
+        loss, gradient, curvature = derivatives(trial)
+        loss += trial @ shrinkage @ trial / 2
+        if loss > least_loss and not math.isclose(loss, least_loss):
+            step /= 2
+            continue
+        best, least_loss = trial, loss
+        step = -np.linalg.pinv(curvature + shrinkage) @ (gradient + shrinkage @ best)
+        if np.abs(step).max() < FINAL_STEP_SIZE:
+            return best + step
+    return best
+
+
+def _loss_derivatives(merged: DataFrame, features: Sequence[str]) -> Callable[[np.ndarray], tuple]:
+    """A function from coefficients to the log loss, its gradient and its Hessian, in one pass."""
+    terms = [F.lit(1.0), *map(F.col, features)]
+    cases, positives, log_odds = F.col("_cases"), F.col("_positives"), F.col("_log_odds")
+    chance = 1 / (1 + F.exp(-log_odds))
+    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    factors = {"_excess": cases * chance - positives, "_variance": cases * chance * (1 - chance)}
+    upper = np.triu_indices(len(terms))
+    sums = (
+        F.sum(cases * softplus - positives * log_odds),
+        F.array(*(F.sum(F.col("_excess") * term) for term in terms)),
+        F.array(*(F.sum(F.col("_variance") * terms[row] * terms[column]) for row, column in zip(*upper))),
     )
-    count, positives, *varies = summary.first()
-    varying = [name for name, flag in zip(features, varies) if flag]
-    weights = dict.fromkeys(features, 0.0)
-    if not varying or positives in (0, count):
-        return LogisticModel(math.log((positives + 0.5) / (count - positives + 0.5)), weights, count)
-
-    learner = LogisticRegression(family="binomial", labelCol=label, weightCol="weight", regParam=penalty, tol=1e-9)
-    fitted = learner.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(merged))
-    weights.update((name, round(float(value), COEFFICIENT_DIGITS)) for name, value in zip(varying, fitted.coefficients))
-    return LogisticModel(round(fitted.intercept, COEFFICIENT_DIGITS), weights, count)
+
+    def at(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        scored = merged.withColumn("_log_odds", sum(term * value for term, value in zip(terms, coefficients.tolist())))
+        loss, gradient, triangle = scored.withColumns(factors).agg(*sums).first()
+        hessian = np.zeros((len(terms), len(terms)))
+        hessian[upper] = hessian.T[upper] = triangle
+        return loss, np.array(gradient), hessian
+
+    return at
 
 
 def log_loss(label: Column, probability: Column) -> Column:

@@ -38,4 +38,6 @@ def read_feed(spark: SparkSession, folder: str, mode: str = "FAILFAST", line_end
     Quoted fields may span lines, so each file is read by one task. Naming ``line_end`` keeps
     carriage returns inside fields as they are; ``None`` detects each file's line end.
     """
-    return spark.read.csv(folder, RAW_CELLS_SCHEMA, multiLine=True, mode=mode, lineSep=line_end, **_DIALECT)
+    # Left unset, the parser takes NUL for the character that escapes an escape, and drops it before a quote.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(folder, RAW_CELLS_SCHEMA, multiLine=True, mode=mode, lineSep=line_end)
