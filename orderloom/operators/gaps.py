@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def gap_period(day: Column | str, gap_days: int) -> Column:
+    """The number of the day's period. Days of one period are never more than ``gap_days`` apart."""
+    return F.floor(F.unix_date(day) / (gap_days + 1))
+
+
 def last_before_gap(events: DataFrame, entity: str, day: str, tiebreak: Sequence[str], gap_days: int) -> DataFrame:
     """The ``tiebreak`` columns of each dated event that no other follows within ``gap_days``.
 
     Events are ordered by day and then ``tiebreak``; null is one entity.
 
-    Time is cut into periods of ``gap_days + 1`` days. Two events of one period are always close
-    enough, so only a period's last event can qualify, and only the first day of the next occupied
+    Only the last event of a ``gap_period`` can qualify, and only the first day of the next occupied
     period decides. Both are plain aggregates, which leaves the window one row per period even for
     an entity that owns most of the events.
     """
-    period = F.floor(F.unix_date(day) / (gap_days + 1))
+    period = gap_period(day, gap_days)
     # The hash leads both sorts, which compare it far faster than ids with a long common prefix.
     periods = events.groupBy(F.xxhash64(entity).alias("_hash"), entity, period.alias("_period")).agg(
         F.min(day).alias("_first_day"), F.max(F.struct(day, *tiebreak)).alias("_last")

@@ -22,25 +22,26 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns:
         ``node``, ``root`` and ``hops``. The last two are null for nodes in or leading into a loop.
     """
-    at_root = F.col("node") == F.col("target")
-    start = pointers.select("node", "target", (~at_root).cast("bigint").alias("hops"), at_root.alias("finished"))
-    state = materialize(start, "pointers")
-    before, waiting = None, state.where(~F.col("finished")).count()
-    while waiting not in (0, before):
-        state = materialize(_jump(state), "pointers")
-        before, waiting = waiting, state.where(~F.col("finished")).count()
-    finished = F.col("finished")
-    return state.select(
+    at_root, finished = F.col("node") == F.col("target"), F.col("finished")
+    state = pointers.select("node", "target", (~at_root).cast("bigint").alias("hops"), at_root.alias("finished"))
+    settled, waiting_before = state.limit(0), None
+    while True:
+        state = materialize(state, "pointers")
+        waiting = state.where(~finished).count()
+        if waiting in (0, waiting_before):
+            break
+        jumped = _jump(state.where(~finished), settled.union(state))
+        state, settled, waiting_before = jumped, settled.union(state.where(finished)), waiting
+    return settled.union(state).select(
         "node", F.when(finished, F.col("target")).alias("root"), F.when(finished, F.col("hops")).alias("hops")
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    ahead = state.toDF("target", "onward_target", "onward_hops", "onward_finished")
-    jumped = lookup(state.where(~F.col("finished")), ahead, ["target"], "inner").select(
-        "node", "onward_target", F.col("hops") + F.col("onward_hops"), "onward_finished"
-    )
-    return state.where("finished").union(jumped)
+def _jump(waiting: DataFrame, everyone: DataFrame) -> DataFrame:
+    ahead = everyone.toDF("target", "onward_target", "onward_hops", "onward_finished")
+    hops = F.col("hops") + F.col("onward_hops")
+    jumped = lookup(waiting, ahead, ["target"], "inner").select("node", "onward_target", hops, "onward_finished")
+    return jumped.toDF(*waiting.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

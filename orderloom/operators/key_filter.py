@@ -1,0 +1,61 @@
+"""Picking the rows with certain keys out of a much larger table without shuffling that table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.operators.joins import estimated_bytes, fits_in_broadcast, join_null_safe
+
+# The filter has at most 2**22 words of 64 bits, however many keys go in. That bounds its broadcast.
+_WORD_NUMBER_BITS = 22
+_BITS_PER_KEY = 4
+
+# With this many keys, about 3% of the other rows pass the filter too.
+FILTER_CAPACITY = 2**25
+
+# Filtering pays off for keys from a table under this share of the size of the filtered one.
+SMALL_SHARE = 0.05
+
+
+def worth_filtering(rows: DataFrame, keys: DataFrame) -> bool:
+    """Whether ``keys`` is so much smaller than ``rows`` that a filter would leave few of them."""
+    return estimated_bytes(keys) < SMALL_SHARE * estimated_bytes(rows) and keys.count() <= FILTER_CAPACITY
+
+
+def mark_candidates(rows: DataFrame, key: Sequence[Column | str], keys: DataFrame, name: str) -> DataFrame:
+    """Add the boolean ``name``: true wherever ``key`` is a row of ``keys``, and for a few other keys.
+
+    This is a blocked Bloom filter kept as a table. Equal keys always get the same mark. The columns
+    of ``keys`` must have the order and types of ``key``.
+    """
+    word, mask = _word_and_mask(keys.columns)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    word, mask = _word_and_mask(key)
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.withColumn(name, F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)).drop("_word", "_bits")
+
+
+def _word_and_mask(key: Sequence[Column | str]) -> tuple[Column, Column]:
+    """The top bits of the key's hash choose a word, and each six of its low bits a bit in that word."""
+    hashed = F.xxhash64(*key)
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.shiftrightunsigned(hashed, 64 - _WORD_NUMBER_BITS), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``others``; null matches null.
+
+    If ``others`` is too large to broadcast but still small beside ``rows``, only the rows that may
+    match it are shuffled, at the price of a second scan.
+    """
+    keys = others.select(*key)
+    if fits_in_broadcast(keys) or not worth_filtering(rows, others):
+        return join_null_safe(rows, keys, key, "left_anti")
+    marked, may_match = mark_candidates(rows, key, keys, "_may_match"), F.col("_may_match")
+    cleared = join_null_safe(marked.where(may_match), keys, key, "left_anti")
+    return marked.where(~may_match).union(cleared).drop("_may_match")

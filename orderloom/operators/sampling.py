@@ -13,7 +13,7 @@ from orderloom.operators.dedup import first_per_key
 # The tickets of ``sample_rows`` pass through one task and a broadcast.
 MAX_SAMPLE_ROWS = 10_000
 
-_DIGIT_BITS = 16
+_DIGIT_BITS = 12
 
 
 def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -47,7 +47,7 @@ def flag_one_in(rows: DataFrame, key: Sequence[str], one_in: int, seed: int, nam
     """Add the boolean ``name``, true for exactly ``count // one_in`` random rows. ``key`` must be unique.
 
     The rows with the lowest draws are flagged. The draw that closes the sample is found digit by
-    digit from histograms of at most 65,536 counts, so the table is neither sorted nor shuffled.
+    digit from histograms of at most 4,096 counts, so the table is neither sorted nor shuffled.
     """
     if one_in < 1:
         raise ValueError("one_in must be at least 1")
@@ -55,14 +55,14 @@ def flag_one_in(rows: DataFrame, key: Sequence[str], one_in: int, seed: int, nam
     ticket = F.struct(draw.alias("_draw"), *key)
     undecided, wanted = rows, None
     for shift in range(64 - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        prefix = F.shiftright(draw, shift)
-        histogram = sorted(undecided.groupBy(prefix).count().collect())
+        bucket = F.shiftright(draw, shift)
+        histogram = sorted(undecided.groupBy(bucket).count().collect())
         if wanted is None:
             wanted = sum(count for _, count in histogram) // one_in
         if wanted == 0:
             return rows.withColumn(name, F.lit(False))
-        closing_prefix, wanted = _locate(histogram, wanted)
-        undecided = rows.where(prefix == closing_prefix)
+        closing_bucket, wanted = _locate(histogram, wanted)
+        undecided = rows.where(bucket == closing_bucket)
         if wanted <= MAX_SAMPLE_ROWS:
             break
     closing = undecided.select(ticket.alias("ticket")).orderBy("ticket").limit(wanted).agg(F.max("ticket"))

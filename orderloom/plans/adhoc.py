@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,15 +48,24 @@ def checked_query(spark: SparkSession, sql_text: str | None) -> DataFrame:
     """The query as a lazy DataFrame. Raises ``QueryRefused``, or Spark's own parse or analysis error."""
     if sql_text is None:
         raise QueryRefused("there is no SQL text")
-    # DESCRIBE QUERY takes nothing but one query, with comments and closing semicolons.
-    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(f"DESCRIBE QUERY {sql_text}")
-    if parsed.nodeName() != "DescribeQueryCommand":
-        raise QueryRefused("the text is not a query")
+    if not _is_one_query(spark, sql_text):
+        raise QueryRefused("only a read-only query may be run")
     query = spark.sql(sql_text)
     _check_plan(query._jdf.queryExecution().analyzed())
     return query
 
 
+def _is_one_query(spark: SparkSession, sql_text: str) -> bool:
+    """Whether a statement is a query. Only the parser sees the text; a syntax error is raised as it is."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    parser.parsePlan(sql_text)
+    try:
+        # DESCRIBE QUERY takes nothing but one query, with comments and closing semicolons.
+        return parser.parsePlan(f"DESCRIBE QUERY {sql_text}").nodeName() == "DescribeQueryCommand"
+    except ParseException:
+        return False
+
+
 def _items(sequence) -> Iterator:
     return (sequence.apply(place) for place in range(sequence.size()))
 

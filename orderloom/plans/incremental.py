@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.parsing import parse_date
 from orderloom.operators.dedup import KEY_HASH
-from orderloom.operators.joins import estimated_bytes, fits_in_broadcast, lookup
+from orderloom.operators.gaps import gap_period
+from orderloom.operators.key_filter import mark_candidates, worth_filtering
 from orderloom.plans import mastering, model
 from orderloom.plans.model import COMPARED_CELLS, LABEL, MODEL_COLUMNS, MODEL_SCHEMA
 from orderloom.settings import DEFAULT_RULES, ModelRules
@@ -24,9 +25,6 @@ from orderloom.sources.warehouse import Warehouse
 CELLS_TYPE = "struct<{}>".format(", ".join(f"{name}: string" for name in COMPARED_CELLS))
 _ORDER_VALUES = tuple(name for name in MODEL_COLUMNS if name != LABEL)
 
-# Picking out the affected orders pays off for a batch under this share of the stored table.
-SMALL_SHARE = 0.05
-
 
 def merged_table(warehouse: Warehouse, name: str = "orders_merged") -> StoredTable:
     """A stored model that batches can be merged into."""
@@ -48,8 +46,7 @@ def merge_loads(
     Args:
         aliases: The same rules for every batch. Without them a restaurant keeps its trimmed spelling.
         small_batch: Whether to pick out the stored orders that the batch can affect, and leave the
-            rest unshuffled. By default this is done when the batch can be broadcast and is much
-            smaller than the table. The result is the same either way.
+            rest unshuffled. By default their sizes decide. The result is the same either way.
     """
     if rules.label_cutoff is None:
         raise ValueError("a merged model needs a fixed label cutoff")
@@ -58,7 +55,7 @@ def merge_loads(
     if table.exists():
         stored = table.read()
         if small_batch is None:
-            small_batch = fits_in_broadcast(loads) and estimated_bytes(loads) < SMALL_SHARE * estimated_bytes(stored)
+            small_batch = worth_filtering(stored, loads)
         rivals = _within_reach(stored, contenders, rules) if small_batch else stored.withColumn("is_open", F.lit(True))
         contenders = contenders.unionByName(_as_loads(rivals), allowMissingColumns=True)
         changed |= F.col("is_open") & ~F.col(LABEL).eqNullSafe(F.col("stored_label"))
@@ -83,22 +80,29 @@ def _as_loads(stored: DataFrame) -> DataFrame:
 
 
 def _within_reach(stored: DataFrame, batch: DataFrame, rules: ModelRules) -> DataFrame:
-    """The stored orders that ``is_open`` to change by the batch, and those that their labels depend on.
+    """The stored orders that the batch can change, marked ``is_open``, and those that their labels depend on.
 
-    An order that appears on a day or leaves it can change labels up to the horizon before that day,
-    and those labels depend on orders up to the horizon after it.
+    The batch contests the orders with its ids. An order that enters or leaves one of a customer's
+    periods can change labels in that period and the one before, and labels depend on the period
+    after. Of the uncontested orders in those periods only the first and the last matter: the others
+    are repeated whatever happens. So even the guest account adds just a few rows.
     """
-    day, contested = F.col("order_date"), F.col("contested")
-    ids = batch.select(F.col("order_id").alias("source_id"), F.lit(True).alias("contested")).distinct()
-    marked = lookup(stored, ids, ["source_id"])
-    touched = marked.where(contested).select("customer_id", day).union(batch.select("customer_id", parse_date(day)))
-    spans = touched.groupBy("customer_id").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-    start = F.date_sub("first_day", rules.reorder_days)
-    return (
-        lookup(marked, materialize(spans, "spans"), ["customer_id"])
-        .where(contested | day.between(start, F.date_add("last_day", rules.reorder_days)))
-        .withColumn("is_open", day.between(start, F.col("last_day")))
+    marked = mark_candidates(stored, ["source_id"], batch.select("order_id"), "is_open")
+    row = ("order_date", *model.SAME_DAY_ORDER, "customer_id", "cells", LABEL, "is_open")
+    contested = materialize(marked.where("is_open").select(*row), "contested")
+
+    period = gap_period("order_date", rules.reorder_days)
+    touched = contested.select("customer_id", "order_date").union(batch.select("customer_id", parse_date("order_date")))
+    open_periods = touched.select("customer_id", F.explode(F.array(period - 1, period)))
+    others = marked.where(~F.col("is_open") & F.col("order_date").isNotNull())
+    others = mark_candidates(others, ["customer_id", period], open_periods, "is_open")
+    others = mark_candidates(others, ["customer_id", period - 1], open_periods, "follows_open")
+    ends = (
+        others.where(F.col("is_open") | F.col("follows_open"))
+        .groupBy("customer_id", period)
+        .agg(F.array(F.min(F.struct(*row)), F.max(F.struct(*row))).alias("ends"))
     )
+    return contested.unionByName(ends.select(F.inline("ends")))
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from orderloom.functions.measures import threshold_flag
 from orderloom.functions.parsing import RUPEE_SIGN, date_form, month_key, parse_date, parse_money, parse_quantity
 from orderloom.functions.sketches import distinct_sketch
 from orderloom.functions.text import standard_area
+from orderloom.operators.edit_distance import one_edit_pairs
 from orderloom.settings import DEFAULT_RULES, ModelRules
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import RAW_CELLS
 
 
@@ -92,6 +94,21 @@ def area_readings(raw: DataFrame, served_areas: DataFrame) -> DataFrame:
     )
 
 
+def area_corrections(raw: DataFrame, served_areas: DataFrame) -> DataFrame:
+    """Each area that is not served, with its loads and the served area that it is one typo away from.
+
+    ``suggested_area`` is null unless there is exactly one such area.
+    """
+    served = served_areas.select("area")
+    folded = _distinct_texts(raw, "area").groupBy(standard_area("raw_text").alias("area"))
+    unknown = folded.agg(F.sum("loads").alias("loads")).join(served, "area", "left_anti")
+    unknown = materialize(unknown, "areas").where(F.col("area").isNotNull())
+    pairs = one_edit_pairs(unknown.select("area").union(served).toDF("text"))
+    near = pairs.union(pairs.select("b", "a")).toDF("area", "near").join(served.toDF("near"), "near", "left_semi")
+    suggestions = near.groupBy("area").agg(F.when(F.count("*") == 1, F.min("near")).alias("suggested_area"))
+    return unknown.join(suggestions, "area", "left")
+
+
 def profile_columns(raw: DataFrame, columns: Sequence[str] = RAW_CELLS) -> DataFrame:
     """Per text column: nulls, padded cells, the longest value and an estimate of the distinct values.
 

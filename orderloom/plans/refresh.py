@@ -14,47 +14,41 @@ from orderloom.concurrency import run_together
 from orderloom.plans import delivery, landing, mastering, model, profiling, publishing, reorders, revenue
 from orderloom.plans.publishing import Publication
 from orderloom.settings import DEFAULT_RULES, ModelRules
-from orderloom.sources.stored import StoredTable
 from orderloom.sources.warehouse import Warehouse
 
 
-def report_table(warehouse: Warehouse, name: str) -> StoredTable:
-    """A stored report."""
-    return warehouse.table(f"reports/{name}")
-
-
 def refresh(
     feed_dir: str, aliases: DataFrame, warehouse: Warehouse, rules: ModelRules = DEFAULT_RULES, gate: bool = True
 ) -> Publication:
     """Land, profile, master, clean, test, publish and report.
 
-    If the gate withholds the model, the published model and the reports on it stay as they were.
-    The raw table, the master and the reports on raw rows are replaced either way, since they show
+    If the gate withholds the model, the published model and the tables under ``reports`` stay as they
+    were. The raw table, the master and the ``diagnostics`` are replaced either way, since they show
     what is wrong with the feed.
     """
     raw = landing.land_feed(feed_dir, warehouse).raw()
     master = mastering.master_table(warehouse).replace(mastering.build_master(raw, aliases))
-    _store_reports(
+    _store(
         warehouse,
         {
-            "raw_profile": profiling.profile_defects(raw),
-            "revenue_by_raw_name": revenue.by_raw_name(raw),
-            "revenue_by_golden_name": revenue.by_golden_name(raw, aliases),
+            "diagnostics/raw_profile": profiling.profile_defects(raw),
+            "diagnostics/revenue_by_raw_name": revenue.by_raw_name(raw),
+            "diagnostics/revenue_by_golden_name": revenue.by_golden_name(raw, aliases),
         },
     )
     outcome = publishing.publish(model.clean_orders_from_master(raw, master, rules), warehouse, rules, gate)
     if outcome.published:
         published = publishing.open_model(warehouse)
-        _store_reports(
+        _store(
             warehouse,
             {
-                "reorder_trend": reorders.trend(published),
-                "reorder_by_lateness": reorders.by_lateness(published, rules),
-                "lateness_by_area": delivery.lateness_by_area(published),
+                "reports/reorder_trend": reorders.trend(published),
+                "reports/reorder_by_lateness": reorders.by_lateness(published, rules),
+                "reports/lateness_by_area": delivery.lateness_by_area(published),
             },
         )
     return outcome
 
 
-def _store_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> None:
-    run_together(warehouse.spark, lambda name: report_table(warehouse, name).replace(reports[name]), reports)
+def _store(warehouse: Warehouse, outputs: Mapping[str, DataFrame]) -> None:
+    run_together(warehouse.spark, lambda name: warehouse.table(name).replace(outputs[name]), outputs)

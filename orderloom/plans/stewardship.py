@@ -61,10 +61,14 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
-def _golden_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Each golden name in use, with its ``loads`` and its ``core``."""
+def _named_spellings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each non-null ``source_name`` with the ``count`` of its loads and its ``golden_name``."""
     named = raw.where(F.col("restaurant_name").isNotNull())
-    spellings = mastering.name_spellings(named.groupBy(F.col("restaurant_name").alias("source_name")).count(), aliases)
+    return mastering.name_spellings(named.groupBy(F.col("restaurant_name").alias("source_name")).count(), aliases)
+
+
+def _golden_names(spellings: DataFrame) -> DataFrame:
+    """Each golden name in use, with its ``loads`` and its ``core``."""
     names = spellings.groupBy("golden_name").agg(F.sum("count").alias("loads"))
     return materialize(names.withColumn("core", name_core("golden_name")), "names")
 
@@ -77,7 +81,7 @@ def similar_pairs(raw: DataFrame, aliases: DataFrame, names_per_tile: int = NAME
     so that those result rows are written by many tasks. ``cluster_names`` gives the same advice in
     one row per name.
     """
-    names = _golden_names(raw, aliases).where(F.col("core") != "")
+    names = _golden_names(_named_spellings(raw, aliases)).where(F.col("core") != "")
     cores = names.groupBy("core").agg(F.ceil(F.count("*") / names_per_tile).alias("tiles"), F.count("*").alias("names"))
     cores = materialize(cores, "cores")
     alike = cores.where(F.col("names") > 1).select(F.col("core").alias("a"), F.col("core").alias("b"))
@@ -106,7 +110,10 @@ def cluster_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     The pairs themselves are never listed: names of one core stay together, and cores are joined
     through the few links that are enough to connect them.
     """
-    names = _golden_names(raw, aliases)
+    return _cluster(_golden_names(_named_spellings(raw, aliases)))
+
+
+def _cluster(names: DataFrame) -> DataFrame:
     cores = names.where(F.col("core") != "").select(F.col("core").alias("text")).distinct()
     components = connected_components(one_edit_links(cores)).withColumnRenamed("node", "core")
     # A name without a core stands alone. It cannot equal a core, for it has no letter or number.
@@ -119,3 +126,23 @@ def cluster_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         F.sum("loads").alias("cluster_loads"),
     )
     return lookup(members, clusters, ["cluster"], "inner").drop("cluster")
+
+
+def propose_rules(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The alias rules that would send each spelling straight to the name proposed for its cluster.
+
+    Rules apply only once, so each match key in the feed needs its own. ``replaces_rule_id`` is the rule
+    to edit where the key has one, and ``loads`` counts the rows that would move to another name.
+    """
+    spellings = materialize(_named_spellings(raw, aliases), "spellings")
+    clusters = _cluster(_golden_names(spellings)).select("golden_name", "proposed_name")
+    moved = lookup(spellings, clusters.where(F.col("golden_name") != F.col("proposed_name")), ["golden_name"], "inner")
+    keys = moved.groupBy(match_key("source_name").alias("match_key")).agg(
+        F.min("proposed_name").alias("golden_name"), F.sum("count").alias("loads")
+    )
+    return keys.join(mastering.winning_rules(aliases), "match_key", "left").select(
+        F.col("match_key").alias("alias_name"),
+        "golden_name",
+        F.col("winning_rule_id").alias("replaces_rule_id"),
+        "loads",
+    )

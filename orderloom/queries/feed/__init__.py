@@ -58,6 +58,12 @@ def normalize_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.area_readings(read_table(spark, data_dir, "orders_raw"), served)
 
 
+def suggest_area_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown areas that make the area test fail, each with the served area that was probably meant."""
+    served = read_table(spark, data_dir, "delivery_areas")
+    return profiling.area_corrections(read_table(spark, data_dir, "orders_raw"), served)
+
+
 def audit_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered CSV file: does a header open it, and how many lines can be loaded?"""
     return landing.audit_files(read_table(spark, data_dir, "order_feed_lines"))

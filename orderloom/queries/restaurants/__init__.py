@@ -79,3 +79,8 @@ def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_golden_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar golden names gathered into clusters, each with the name proposed for all its members."""
     return stewardship.cluster_names(*read_orders_and_aliases(spark, data_dir))
+
+
+def propose_alias_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that a steward would add or edit to adopt the proposed names, with the loads that each moves."""
+    return stewardship.propose_rules(*read_orders_and_aliases(spark, data_dir))

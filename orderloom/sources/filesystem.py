@@ -38,3 +38,10 @@ def create_until_exit(spark: SparkSession, folder: str) -> None:
     if not system.mkdirs(location):
         raise OSError(f"cannot create {folder}")
     system.deleteOnExit(location)
+
+
+def remove_early(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from ``create_until_exit`` now. Any other path is left alone."""
+    system, location = _resolve(spark, folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)

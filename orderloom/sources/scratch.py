@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources import filesystem
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -23,12 +28,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
+    """A new, empty shared folder that lasts until its ``scratch_scope`` or the application ends."""
     folder = f"{shared_root(spark)}/orderloom-{purpose}-{uuid.uuid4().hex}"
     filesystem.create_until_exit(spark, folder)
+    if scope := _open_scope.get():
+        scope.callback(filesystem.remove_early, spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside, so that a long-running job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 

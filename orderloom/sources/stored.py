@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import first_per_key
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.key_filter import without_keys
 from orderloom.sources import filesystem
 
 RELEASE_MARKER = "_RELEASED"
@@ -160,5 +160,4 @@ class StoredTable:
         numbered = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets)]
         changes = reduce(DataFrame.unionByName, numbered)
         latest = changes if len(numbered) == 1 else first_per_key(changes, self.key, [F.desc("_version")])
-        unchanged = join_null_safe(full, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(latest.select(*full.columns))
+        return without_keys(full, changes, self.key).unionByName(latest.select(*full.columns))

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.measures import percent
 from orderloom.operators.dedup import nulls_last_key
-from orderloom.operators.joins import fits_in_broadcast, join_null_safe
+from orderloom.operators.joins import join_null_safe
+from orderloom.operators.key_filter import mark_candidates, worth_filtering
 from orderloom.plans import incremental, model
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize
@@ -74,7 +75,10 @@ def start_area_lateness(
     def count(batch: DataFrame, number: int) -> None:
         winners = model.parsed_orders(batch, rules).select("source_id", *_DELIVERY, "cells")
         if deliveries.exists():
-            winners = _new_winners(winners, deliveries.read())
+            stored = deliveries.read()
+            if worth_filtering(stored, batch):
+                stored = mark_candidates(stored, ["source_id"], batch.select("order_id"), "rival").where("rival")
+            winners = _new_winners(winners, stored)
         winners = materialize(winners, "winners")
         windows.upsert(_add_to_stored(_window_changes(winners), windows, number))
         deliveries.upsert(winners.drop("replaced"))
@@ -85,9 +89,6 @@ def start_area_lateness(
 def _new_winners(challengers: DataFrame, stored: DataFrame) -> DataFrame:
     """The orders that are new or beat the stored load of their id, with the beaten one in ``replaced``."""
     holders = stored.select("source_id", F.col("cells").alias("held_cells"), F.struct(*_DELIVERY).alias("replaced"))
-    ids = challengers.select("source_id")
-    if fits_in_broadcast(ids):
-        holders = holders.join(F.broadcast(ids), "source_id", "left_semi")
 
     def precedence(cells: str) -> Column:
         return nulls_last_key([F.col(cells)[name] for name in model.COMPARED_CELLS])

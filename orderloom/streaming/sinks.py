@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderloom.sources.scratch import scratch_scope
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -40,4 +41,9 @@ def for_each_batch(
     The batch of an aggregation holds the changed groups with their new totals. Upserting those is
     safe to repeat.
     """
-    return _writer(stream, warehouse, name, every).outputMode("update").foreachBatch(apply).start()
+
+    def apply_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, number)
+
+    return _writer(stream, warehouse, name, every).outputMode("update").foreachBatch(apply_and_tidy).start()

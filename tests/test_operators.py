@@ -13,6 +13,7 @@ from orderloom.operators.edit_distance import one_edit_pairs
 from orderloom.operators.gaps import last_before_gap
 from orderloom.operators.graphs import connected_components, follow_pointers
 from orderloom.operators.joins import lookup, spread_join
+from orderloom.operators.key_filter import mark_candidates, without_keys
 from orderloom.operators.ordered import position_and_lead, running_total
 from orderloom.operators.sampling import flag_one_in, sample_rows
 from tests.support import assert_rows, final_plan, frame, rows_of
@@ -61,6 +62,20 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
     assert "SortMergeJoin" in plan(10**9)
 
 
+def test_the_key_filter_misses_no_key_and_passes_few_others(spark):
+    marked = mark_candidates(spark.range(400_000), ["id"], spark.range(200_000), "passed")
+    passed = dict(marked.groupBy(F.col("id") < 200_000).agg(F.count_if("passed")).collect())
+    assert passed[True] == 200_000 and passed[False] < 20
+
+
+def test_without_keys_is_exact_even_when_the_filter_is_crowded(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.key_filter._WORD_NUMBER_BITS", 2)
+    rows, others = (spark.range(count).select(F.nullifzero("id").alias("key")) for count in (3_000, 100))
+    remaining = without_keys(rows, others, ["key"])
+    assert_rows(remaining, zip(range(100, 3_000)))
+    assert "bit_or" in final_plan(remaining)
+
+
 def test_repeat_rows_spreads_a_large_count(spark, fixed_partitions):
     counts = {"many": 5_000, "exact": 20, "one": 1, "none": 0}
     repeated = repeat_rows(frame(spark, "name string, copies bigint", counts.items()), "copies", chunk=10)
@@ -152,10 +167,11 @@ def test_sample_gives_each_copy_of_a_row_its_own_chance(spark):
 
 
 @pytest.mark.parametrize(("count", "one_in"), [(0, 50), (49, 50), (50, 50), (149, 50), (7, 1), (400_003, 3)])
-def test_flag_one_in_is_exact_and_repeatable(spark, count, one_in):
+def test_flag_one_in_is_exact_and_repeatable(spark, monkeypatch, count, one_in):
     def chosen(partitions):
         flagged = flag_one_in(spark.range(count, numPartitions=partitions), ["id"], one_in, 42, "chosen")
         return flagged.where("chosen").agg(F.count("*"), F.sum("id")).first()
 
     first = chosen(1)
+    monkeypatch.setattr("orderloom.operators.sampling.MAX_SAMPLE_ROWS", 1)
     assert first[0] == count // one_in and chosen(7) == first

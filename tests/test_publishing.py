@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from orderloom import cli
-from orderloom.plans import incremental, mastering, publishing, refresh
+from orderloom.plans import incremental, mastering, publishing
 from orderloom.queries import orders
 from orderloom.sources.csv_feed import FEED_HEADER
 from orderloom.sources.stored import Draft
@@ -29,7 +29,11 @@ def run_refresh(spark, tmp_path, warehouse):
 
 
 def report(warehouse, name):
-    return refresh.report_table(warehouse, name).read()
+    return warehouse.table(f"reports/{name}").read()
+
+
+def diagnostic(warehouse, name):
+    return warehouse.table(f"diagnostics/{name}").read()
 
 
 def test_a_bad_feed_never_reaches_readers(run_refresh, warehouse):
@@ -37,15 +41,15 @@ def test_a_bad_feed_never_reaches_readers(run_refresh, warehouse):
     published = rows_of(publishing.open_model(warehouse))
     assert len(published) == 8
     assert_rows(mastering.master_table(warehouse).read(), [("figtree", "Fig Tree")])
-    assert_rows(report(warehouse, "raw_profile"), [(0, 1, 0, 9, 0, 0, 8)])
-    assert_rows(report(warehouse, "revenue_by_golden_name"), [("Fig Tree", 9, 900.0)])
+    assert_rows(diagnostic(warehouse, "raw_profile"), [(0, 1, 0, 9, 0, 0, 8)])
+    assert_rows(diagnostic(warehouse, "revenue_by_golden_name"), [("Fig Tree", 9, 900.0)])
     assert_rows(report(warehouse, "reorder_by_lateness"), [("On time", 4, 100.0), ("Late (over 45 min)", 4, 0.0)])
     assert report(warehouse, "lateness_by_area").count() == 8
 
     assert run_refresh([*GOOD_LINES, UNDATED_LINE]) == cli.TESTS_FAILED
     assert_rows(publishing.open_model(warehouse), published)
     assert_rows(report(warehouse, "reorder_trend"), [("2026-01", 50.0)])
-    assert_rows(report(warehouse, "revenue_by_raw_name"), [("figtree", 8, 800.0), ("Clay Oven", 1, 50.0)])
+    assert_rows(diagnostic(warehouse, "revenue_by_raw_name"), [("figtree", 8, 800.0), ("Clay Oven", 1, 50.0)])
 
 
 def test_a_stopped_refresh_is_repaired_by_running_it_again(spark, run_refresh, warehouse, monkeypatch, capsys):

@@ -70,3 +70,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.create_until_exit(spark, str(tmp_path))
+    filesystem.remove_early(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    before = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope():
+        inside = scratch.scratch_folder(spark, "test")
+    after = scratch.scratch_folder(spark, "test")
+    assert [filesystem.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]

@@ -52,6 +52,13 @@ def test_result_is_current_after_every_delivery(spark, tmp_path, warehouse, job)
         assert_matches_sql(result, data_dir, plain_sql.load(job.__name__))
 
 
+@pytest.mark.parametrize("job", [streams.stream_area_lateness, streams.stream_reorder_labels])
+def test_result_is_the_same_when_batches_count_as_small(spark, tmp_path, warehouse, monkeypatch, no_broadcasts, job):
+    monkeypatch.setattr("orderloom.operators.key_filter.SMALL_SHARE", 1_000)
+    for data_dir, result in run_in_deliveries(spark, job, tmp_path, warehouse):
+        assert_matches_sql(result, data_dir, plain_sql.load(job.__name__))
+
+
 def test_each_order_id_is_passed_on_once(spark, tmp_path, warehouse):
     passed_before = set()
     for data_dir, result in run_in_deliveries(spark, streams.stream_dedup_loads, tmp_path, warehouse):
