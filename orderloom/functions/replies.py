@@ -28,7 +28,8 @@ _VALUES = ("reply", "tokens_in", "tokens_out")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The marks that a reply puts around reasoning and code, and the words that open a query.
-_REASONING = r"(?s)<think>.*?</think>"
+_REASONING = r"<think>.*?</think>"
+_UNCLOSED_REASONING = r"<think>.*"
 _FENCED_CODE = r"```(?iu:sql)?(.*?)```"
 _FROM_FIRST_KEYWORD = r"(?:\A|[^\p{L}\p{N}_])((?iu:WITH|SELECT)(?![\p{L}\p{N}_]).*)"
 
@@ -98,7 +99,8 @@ def _narrow_to(text: Column, pattern: str) -> Column:
 
 def sql_in_reply(reply: Column) -> Column:
     """The SQL of a reply, without reasoning blocks, code fences, leading prose and closing semicolons."""
-    answer = F.regexp_replace(reply, _REASONING, "")
+    # An unclosed tag is put back with all that follows, so that later tags do not each search to the end.
+    answer = F.regexp_replace(reply, f"(?s){_REASONING}|({_UNCLOSED_REASONING})", "$1")
     statement = _narrow_to(_narrow_to(answer, _FENCED_CODE), _FROM_FIRST_KEYWORD)
     blanks = F.lit(_WHITE_SPACE)
     return F.trim(F.rtrim(F.trim(statement, blanks), F.lit(";")), blanks)

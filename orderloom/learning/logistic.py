@@ -8,7 +8,7 @@ the same scores however they are partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import clamp
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_scope
 
 # Partial sums arrive in any order, which stirs the last bits of a fit. Rounding hides that from the scores.
 COEFFICIENT_DIGITS = 10
@@ -43,6 +43,7 @@ class LogisticModel:
         return 1 / (1 + F.exp(-clamp(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS)))
 
 
+@scratch_scope()
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penalty: float = 0.0) -> LogisticModel:
     """Fit the 0/1 ``label`` on non-null ``features``.
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import materialize
 
+BLOCK_LENGTH = 512
+
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """Each pair ``a < b`` of the distinct values of the column ``text`` that are one edit apart."""
@@ -28,11 +30,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b"))
 
 
-def _head_and_tail() -> tuple[Column, Column]:
-    """The pattern numbered ``slot``. Even slots are the gaps, odd slots the characters."""
-    head_length = F.shiftright("slot", 1)
-    tail_start = F.shiftright(F.col("slot") + 1, 1) + 1
-    return F.left("text", head_length), F.substr("text", tail_start)
+def _wildcard_span() -> tuple[Column, Column]:
+    """The characters before the wildcard of pattern ``slot``, and before its tail. Even slots are the gaps."""
+    return F.shiftright("slot", 1), F.shiftright(F.col("slot") + 1, 1)
 
 
 def _shared_patterns(texts: DataFrame) -> DataFrame:
@@ -41,9 +41,39 @@ def _shared_patterns(texts: DataFrame) -> DataFrame:
     Patterns cross the shuffle as hashes, so a long text costs bytes in proportion to its length. The
     few shared ones are then spelled out again, which makes hash collisions harmless.
     """
-    head, tail = _head_and_tail()
     numbered = texts.withColumn("text_id", F.xxhash64("text"))
-    slots = numbered.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
-    patterns = slots.select("text_id", "slot", F.xxhash64(head, tail).alias("pattern"))
-    shared = patterns.withColumn("fits", F.count("*").over(Window.partitionBy("pattern"))).where(F.col("fits") > 1)
-    return shared.join(numbered, "text_id").select("text", head.alias("head"), tail.alias("tail"))
+    counted = _pattern_hashes(numbered).withColumn("fits", F.count("*").over(Window.partitionBy("pattern")))
+    shared = counted.where(F.col("fits") > 1).join(numbered, "text_id")
+    start, end = _wildcard_span()
+    return shared.select("text", F.left("text", start).alias("head"), F.substr("text", end + 1).alias("tail"))
+
+
+def _pattern_hashes(numbered: DataFrame) -> DataFrame:
+    """``text_id``, ``slot`` and the hash ``pattern`` for every pattern of every text.
+
+    Hashing each head and tail in full would take time in the square of a text's length. Instead the
+    whole blocks at the start of a head and at the end of a tail are hashed once for all the slots of
+    a block, and each slot adds only the characters near its wildcard.
+    """
+    size, length, offset = BLOCK_LENGTH, F.col("length"), F.col("offset")
+    blocks = numbered.withColumn("length", F.length("text")).withColumn(
+        "offset", F.explode(F.sequence(F.lit(0), length, F.lit(size)))
+    )
+    odd_end = (length - offset) % size
+    whole_end = length - offset - odd_end
+    slots = blocks.withColumns(
+        {
+            "opening": F.xxhash64(F.left("text", offset)),
+            "nearby": F.substr("text", offset + 1, F.lit(2 * size)),
+            "ending": F.xxhash64(F.right("text", whole_end)),
+            "shorter_ending": F.xxhash64(F.right("text", whole_end - size)),
+        }
+    ).withColumn("slot", F.explode(F.sequence(2 * offset, F.least(2 * (offset + size) - 1, 2 * length))))
+    start, end = _wildcard_span()
+    pattern = F.xxhash64(
+        "opening",
+        F.left("nearby", start - offset),
+        F.substr("nearby", end - offset + 1, (length - end) % size),
+        F.when(end - offset <= odd_end, F.col("ending")).otherwise(F.col("shorter_ending")),
+    )
+    return slots.select("text_id", "slot", pattern.alias("pattern"))

@@ -12,7 +12,7 @@ from orderloom.functions.parsing import month_key
 from orderloom.functions.text import standard_area
 
 # Percentiles are off by at most one part in this many of a group's rows.
-PERCENTILE_ACCURACY = 2_000
+PERCENTILE_ACCURACY = 1_000
 
 
 def lateness_by_area(orders: DataFrame) -> DataFrame:

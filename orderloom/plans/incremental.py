@@ -17,7 +17,7 @@ from orderloom.operators.key_filter import mark_candidates, worth_filtering
 from orderloom.plans import mastering, model
 from orderloom.plans.model import COMPARED_CELLS, LABEL, MODEL_COLUMNS, MODEL_SCHEMA
 from orderloom.settings import DEFAULT_RULES, ModelRules
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import RAW_CELLS
 from orderloom.sources.warehouse import Warehouse
@@ -31,6 +31,7 @@ def merged_table(warehouse: Warehouse, name: str = "orders_merged") -> StoredTab
     return warehouse.table(name, f"source_id string, {MODEL_SCHEMA}, cells {CELLS_TYPE}", key=["source_id"])
 
 
+@scratch_scope()
 def merge_loads(
     table: StoredTable,
     loads: DataFrame,

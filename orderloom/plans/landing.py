@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from orderloom.functions import csv_lines
 from orderloom.sources.csv_feed import FEED_HEADER
 from orderloom.sources.stored import StoredTable
-from orderloom.sources.tables import RAW_CELLS, RAW_CELLS_SCHEMA
+from orderloom.sources.tables import RAW_CELLS, SCHEMAS
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-LANDED_SCHEMA = f"{RAW_CELLS_SCHEMA}, file_name string, rejected_text string, line_kind string"
+LANDED_SCHEMA = f"{SCHEMAS['orders_raw']}, file_name string, rejected_text string, line_kind string"
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,13 @@ class LandedFeed:
 
     lines: DataFrame
 
+    def loads(self) -> DataFrame:
+        """The good lines as raw rows. ``loaded_at`` is the time stamp of the line's file."""
+        return self.lines.where(F.col("line_kind") == csv_lines.GOOD).select(*RAW_CELLS, "loaded_at")
+
     def raw(self) -> DataFrame:
-        """The seven text columns of each good line."""
-        return self.lines.where(F.col("line_kind") == csv_lines.GOOD).select(*RAW_CELLS)
+        """Only the seven text columns of each good line."""
+        return self.loads().select(*RAW_CELLS)
 
     def rejected(self) -> DataFrame:
         """Each line that could not be loaded, with its file and the reason."""
@@ -43,8 +47,12 @@ def raw_table(warehouse: Warehouse) -> StoredTable:
 
 
 def file_lines(text_files: DataFrame) -> DataFrame:
-    """``file_name`` and ``line_text`` from a batch or streaming read of text files."""
-    return text_files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+    """``file_name``, ``loaded_at`` and ``line_text`` from a batch or streaming read of text files."""
+    return text_files.select(
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def _with_kind(lines: DataFrame) -> DataFrame:
@@ -58,7 +66,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     content = _with_kind(lines).where(F.col("line_kind").isin(csv_lines.GOOD, csv_lines.REJECTED))
     split = content.withColumn("fields", F.when(good, csv_lines.split_fields(text)))
     cells = (csv_lines.field_value(F.get("fields", place)).alias(name) for place, name in enumerate(RAW_CELLS))
-    return split.select(*cells, "file_name", F.when(~good, text).alias("rejected_text"), "line_kind")
+    return split.select(*cells, "loaded_at", "file_name", F.when(~good, text).alias("rejected_text"), "line_kind")
 
 
 def land_feed(feed_dir: str, warehouse: Warehouse) -> LandedFeed:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import threshold_flag
@@ -17,6 +17,8 @@ from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import RAW_CELLS
 
+MERGE_GROUPS = 512
+
 
 def count_rows(raw: DataFrame) -> DataFrame:
     """One row with ``rows_loaded``."""
@@ -115,17 +117,27 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = RAW_CELLS) -> DataF
     It takes one scan, and each task hands on a few sketches in place of its values.
     """
 
-    def profile(name: str) -> Column:
+    def partial(name: str) -> Column:
         cell = F.col(name)
+        return F.struct(
+            F.count_if(cell.isNull()).alias("nulls"),
+            F.count_if(cell.startswith(" ") | cell.endswith(" ")).alias("padded"),
+            F.max(F.length(cell)).alias("longest"),
+            distinct_sketch(cell).alias("values"),
+        ).alias(name)
+
+    def merged(name: str) -> Column:
+        part = F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(cell.isNull()).alias("null_cells"),
-            F.count_if(cell.startswith(" ") | cell.endswith(" ")).alias("padded_cells"),
-            F.max(F.length(cell)).alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(cell)).alias("approx_distinct"),
+            F.zeroifnull(F.sum(part["nulls"])).alias("null_cells"),
+            F.zeroifnull(F.sum(part["padded"])).alias("padded_cells"),
+            F.max(part["longest"]).alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg(part["values"])).alias("approx_distinct"),
         )
 
-    return raw.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
+    parts = _in_merge_groups(raw).agg(*map(partial, columns))
+    return parts.agg(F.array(*map(merged, columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def frequent_values(raw: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -134,13 +146,21 @@ def frequent_values(raw: DataFrame, columns: Sequence[str], share: float = 0.01)
     One scan feeds a frequent-items sketch per column. Its error is bounded, not merely probable: with
     ``20 / share`` counters it stays under a quarter of ``share``, so the line is drawn at three quarters.
     """
-    reported, counters = math.ceil(2 / share) + 1, math.ceil(20 / share)
-
-    def leaders(name: str) -> Column:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(counters))
-        return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
-
-    sketched = raw.agg(F.count("*").alias("all_rows"), F.array(*map(leaders, columns)).alias("leaders"))
-    values = sketched.select("all_rows", F.inline("leaders")).select("all_rows", "column_name", F.inline("top"))
+    reported, counters = F.lit(math.ceil(2 / share) + 1), F.lit(math.ceil(20 / share))
+    sketches = (F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name) for name in columns)
+    parts = _in_merge_groups(raw).agg(F.count("*").alias("all_rows"), *sketches)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
+    values = (
+        parts.unpivot("all_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("all_rows").alias("all_rows"), top.alias("top"))
+        .select("all_rows", "column_name", F.inline("top"))
+    )
     frequent = values.where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("all_rows")))
     return frequent.select("column_name", F.col("item").alias("raw_value"), F.col("count").alias("approx_loads"))
+
+
+def _in_merge_groups(raw: DataFrame) -> GroupedData:
+    """Group whole tasks, so that the final task merges ``MERGE_GROUPS`` sketches and not one per task."""
+    return raw.withColumn("merge_group", F.pmod(F.spark_partition_id(), MERGE_GROUPS)).groupBy("merge_group")

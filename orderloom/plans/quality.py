@@ -61,12 +61,11 @@ def dropped_copies(raw: DataFrame) -> DataFrame:
     Each kept row cancels one equal raw row. Doing that in an aggregation, and not in a join on the
     order id, keeps an order that was loaded millions of times from piling up in one task.
     """
-    repeated = repeated_loads(raw.where(model.is_usable()).select(*RAW_CELLS))
-    kept = model.kept_loads(repeated).select(*RAW_CELLS, F.lit(-1).alias("sign"))
-    reason = F.when(F.min("sign") < 0, "exact_copy").otherwise("conflicting_copy")
-    entries = repeated.withColumn("sign", F.lit(1)).unionByName(kept)
-    versions = entries.groupBy(*RAW_CELLS).agg(reason.alias("reason"), F.sum("sign").alias("copies"))
-    return versions.where(F.col("copies") > 0)
+    versions = repeated_loads(raw.where(model.is_usable())).groupBy(*RAW_CELLS).count()
+    kept = model.kept_loads(versions).select(*RAW_CELLS, F.lit(-1).alias("count"))
+    reason = F.when(F.min("count") < 0, "exact_copy").otherwise("conflicting_copy")
+    left = versions.unionByName(kept).groupBy(*RAW_CELLS).agg(reason.alias("reason"), F.sum("count").alias("copies"))
+    return left.where(F.col("copies") > 0)
 
 
 def dropped_loads(raw: DataFrame) -> DataFrame:

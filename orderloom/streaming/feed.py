@@ -29,6 +29,12 @@ def landed_so_far(warehouse: Warehouse) -> LandedFeed:
     return LandedFeed(warehouse.spark.read.schema(landing.LANDED_SCHEMA).parquet(warehouse.path(LANDED)))
 
 
+def follow_landed(warehouse: Warehouse) -> DataFrame:
+    """The raw rows that ``start_landing`` commits, as a stream for the other jobs to read."""
+    lines = watch_files(warehouse.spark).schema(landing.LANDED_SCHEMA).parquet(warehouse.path(LANDED))
+    return LandedFeed(lines).loads()
+
+
 def start_dedup(loads: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the first usable load of each order id to a table."""
     usable = loads.where(model.is_usable()).select(*RAW_CELLS)

@@ -45,7 +45,7 @@ def test_sql_is_cut_out_of_the_reply(spark):
         "\u3000 no idea;\t": "no idea",
         "SELECT 6; ;": "SELECT 6;",
         "SELECT 9 ``````": "",
-        "<think>select a": "select a",
+        "<think>" * 100_000 + "select a": "select a",
         "𠮷select unselected; SELECT '$1\\'": "SELECT '$1\\'",
         "<think>" + "hmm " * 200_000 + "</think>" + "so " * 200_000 + "SELECT 10": "SELECT 10",
     }

@@ -138,7 +138,9 @@ def edit_distance(one, other):
     return min(replace, edit_distance(one[1:], other) + 1, edit_distance(one, other[1:]) + 1)
 
 
-def test_one_edit_pairs_are_exactly_the_pairs_at_distance_one(spark):
+@pytest.mark.parametrize("block_length", [1, 2, 3, 512])
+def test_one_edit_pairs_are_exactly_the_pairs_at_distance_one(spark, monkeypatch, block_length):
+    monkeypatch.setattr("orderloom.operators.edit_distance.BLOCK_LENGTH", block_length)
     words = ["".join(letters) for length in range(5) for letters in product("aé𠮷", repeat=length)]
     texts = sorted(random.Random(2).sample(words, 80))
     pairs = one_edit_pairs(frame(spark, "text string", zip(texts)))
@@ -146,6 +148,13 @@ def test_one_edit_pairs_are_exactly_the_pairs_at_distance_one(spark):
     assert "Cartesian" not in final_plan(pairs)
 
 
+def test_an_edit_is_found_anywhere_in_a_very_long_text(spark):
+    text = "".join(random.Random(1).choices("abcé", k=50_000))
+    edited = ["z" + text, text[:512] + text[513:], text[:30_000] + "z" + text[30_001:], text + "z"]
+    pairs = one_edit_pairs(frame(spark, "text string", zip([text, *edited])))
+    assert_rows(pairs, [sorted([text, other]) for other in edited])
+
+
 def test_sample_depends_on_rows_and_seed_only(spark):
     rows = frame(spark, "a int, b int", [(None, 1), (1, None), *((n, n) for n in range(200))])
     drawn = rows_of(sample_rows(rows, 10, seed=7))

@@ -48,7 +48,10 @@ def test_response_bodies_are_parsed_once(spark, small_dir):
 @pytest.mark.parametrize("job", [feed.approx_column_profile, feed.approx_frequent_values])
 def test_sketches_need_one_scan_and_no_shuffle_of_rows(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
-    assert len(raw_scans(plan)) == 1 and "hashpartitioning" not in plan
+    assert len(raw_scans(plan)) == 1
+    shuffled_keys = re.findall(r"Exchange .*\n.*ObjectHashAggregate\(keys=\[(\w*)[#\d]*\], functions=\[partial_", plan)
+    assert len(shuffled_keys) == plan.count("Exchange ")
+    assert set(shuffled_keys) <= {"", "merge_group", "column_name"}
 
 
 def test_tiling_a_crowded_name_loses_and_repeats_no_pair(spark):

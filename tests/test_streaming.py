@@ -108,3 +108,13 @@ def test_each_file_is_landed_once(tmp_path, warehouse):
     landed = feed.landed_so_far(warehouse)
     assert_rows(landed.raw(), [tuple("abcdefg"), tuple("abcdefg"), (" x", *[None] * 6)])
     assert_rows(landed.rejected(), [("1.csv", "short", "too_few_fields")])
+
+
+def test_landed_rows_flow_on_into_the_next_stream(tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, text in {"1.csv": "a,b,c,d,e,f,g\nshort", "2.csv": "a,x,x,x,x,x,x\nz,b,c,d,e,f,g"}.items():
+        (inbox / name).write_text(text)
+        feed.start_landing(str(inbox), warehouse).awaitTermination()
+        feed.start_dedup(feed.follow_landed(warehouse), warehouse).awaitTermination()
+    assert_rows(feed.unique_loads(warehouse), ["abcdefg", "zbcdefg"])
