@@ -55,9 +55,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
-    table = incremental.merged_table(Warehouse.open(spark, options.warehouse))
+    warehouse, rules = Warehouse.open(spark, options.warehouse), _rules(options)
     loads, aliases = _read(spark, options.loads, "orders_raw"), _read(spark, options.aliases, "restaurant_aliases")
-    incremental.merge_loads(table, loads, aliases, _rules(options))
+    table = incremental.merged_table(warehouse)
+    incremental.merge_loads(table, loads, aliases, rules)
+    if options.publish and not publishing.publish(table.read(), warehouse, rules).published:
+        return TESTS_FAILED
     return SUCCESS
 
 
@@ -119,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("merge", parents=[modelled], help="merge a batch of loads into the stored model")
     command.add_argument("--loads", required=True, help="Parquet table of raw rows")
+    command.add_argument("--publish", action="store_true", help="then publish the merged model if its tests pass")
     command.set_defaults(action=_merge)
 
     command = commands.add_parser("watch", parents=[stored], help="land CSV files as they arrive")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
 BLOCK_LENGTH = 512
@@ -41,7 +42,8 @@ def _shared_patterns(texts: DataFrame) -> DataFrame:
     Patterns cross the shuffle as hashes, so a long text costs bytes in proportion to its length. The
     few shared ones are then spelled out again, which makes hash collisions harmless.
     """
-    numbered = texts.withColumn("text_id", F.xxhash64("text"))
+    # The join below needs this shuffle anyway. Doing it first spreads the much larger work of hashing.
+    numbered = texts.withColumn("text_id", F.xxhash64("text")).repartition(shuffle_partitions(texts), "text_id")
     counted = _pattern_hashes(numbered).withColumn("fits", F.count("*").over(Window.partitionBy("pattern")))
     shared = counted.where(F.col("fits") > 1).join(numbered, "text_id")
     start, end = _wildcard_span()

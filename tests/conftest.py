@@ -8,12 +8,13 @@ import pytest
 from orderloom.session import build_session
 from orderloom.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import BROADCAST_LIMIT, session_setting, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -52,6 +53,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every dimension count as too large to broadcast, as it would on a large cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, BROADCAST_LIMIT, "-1"):
+        yield

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -19,6 +20,18 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@contextmanager
+def session_setting(spark, name, value):
+    """Change a setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def load(order_id, day="2026-01-10", customer="C1", area="North", name="Fig Tree", amount="100", time="30", at=None):

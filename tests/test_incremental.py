@@ -1,6 +1,7 @@
 """After every batch, the merged model must equal the model built from all loads so far."""
 
 import random
+from datetime import date, timedelta
 
 import pytest
 
@@ -52,6 +53,22 @@ def test_a_correction_moves_labels_between_customers(spark, warehouse, small_bat
     assert_rows(last_change(spark, table).select("source_id", LABEL), [("loses", 0), ("gains", 1), ("moved", 1)])
 
 
+def test_small_batches_stay_exact_when_the_key_filter_passes_strangers(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.key_filter._WORD_NUMBER_BITS", 4)
+    chance = random.Random(9)
+
+    def some_load():
+        day = date(2026, 1, 1) + timedelta(days=chance.randrange(170))
+        return load(f"K{chance.randrange(3_000)}", day.isoformat(), f"C{chance.randrange(chance.randint(1, 500))}")
+
+    data_dir, table = write_tables(tmp_path / "data"), incremental.merged_table(warehouse)
+    for size in (3_000, 100, 100):
+        batch = [some_load() for _ in range(size)]
+        incremental.merge_loads(table, frame(spark, "orders_raw", batch), None, small_batch=True)
+        add_file(data_dir, "orders_raw", batch)
+    assert_matches_sql(table.read().drop("cells"), data_dir, plain_sql.load("merge_new_loads"))
+
+
 def test_a_moving_cutoff_cannot_be_merged(spark, warehouse):
     table, loads = incremental.merged_table(warehouse), frame(spark, "orders_raw", [])
     with pytest.raises(ValueError, match="fixed label cutoff"):

@@ -16,15 +16,14 @@ from orderloom.operators.joins import lookup, spread_join
 from orderloom.operators.key_filter import mark_candidates, without_keys
 from orderloom.operators.ordered import position_and_lead, running_total
 from orderloom.operators.sampling import flag_one_in, sample_rows
-from tests.support import assert_rows, final_plan, frame, rows_of
+from tests.support import assert_rows, final_plan, frame, rows_of, session_setting
 
 
 @pytest.fixture
 def fixed_partitions(spark):
     """Keeps Spark from merging the small partitions of test data, so that their sizes can be seen."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 def largest_share(rows):

@@ -89,8 +89,11 @@ def test_run_passes_options_to_the_job(spark, small_dir, tmp_path):
 def test_merge_and_watch_commands(spark, tmp_path, warehouse):
     data_dir = write_tables(tmp_path / "data", orders_raw=[load("1"), load("1"), load("2")])
     tables = ["--loads", f"{data_dir}/orders_raw.parquet", "--aliases", f"{data_dir}/restaurant_aliases.parquet"]
-    assert cli.main(["merge", *tables, "--warehouse", warehouse.root], spark) == cli.SUCCESS
-    assert incremental.merged_table(warehouse).read().count() == 2
+    merge = ["merge", *tables, "--warehouse", warehouse.root, "--publish"]
+    assert cli.main(merge, spark) == cli.TESTS_FAILED
+    assert incremental.merged_table(warehouse).read().count() == 2 and not publishing.model_table(warehouse).exists()
+    assert cli.main([*merge, "--areas", "1"], spark) == cli.SUCCESS
+    assert publishing.open_model(warehouse).count() == 2
 
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.csv").write_text(UNDATED_LINE)
