@@ -56,9 +56,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     """
     merged = examples.groupBy(*features).agg(F.count("*").alias("_cases"), F.sum(label).alias("_positives"))
     merged = materialize(merged, "examples")
-    moments = (F.array(F.avg(name), F.stddev_pop(name)) for name in features)
-    count, positives, *found = merged.agg(*(F.zeroifnull(F.sum(n)) for n in ("_cases", "_positives")), *moments).first()
-    scales = {name: (mean, spread) for name, (mean, spread) in zip(features, found) if 0 < (spread or 0) < math.inf}
+    count, positives, scales = _summarize(merged, features)
     intercept, weights = math.log((positives + 0.5) / (count - positives + 0.5)), dict.fromkeys(features, 0.0)
 
     if 0 < positives < count:
@@ -70,6 +68,14 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     return LogisticModel(round(intercept, COEFFICIENT_DIGITS), weights, count)
 
 
+def _summarize(merged: DataFrame, features: Sequence[str]) -> tuple[int, int, dict[str, list[float]]]:
+    """The number of examples and of positive ones, and the mean and spread of each usable feature."""
+    totals = (F.zeroifnull(F.sum(name)) for name in ("_cases", "_positives"))
+    moments = (F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))) for name in features)
+    count, positives, *found = merged.agg(*totals, *moments).first()
+    return count, positives, {name: scale for name, scale in zip(features, found) if scale and 0 < scale[1] < math.inf}
+
+
 def _minimize(merged: DataFrame, features: Sequence[str], intercept: float, ridge: float) -> np.ndarray:
     """The intercept and slopes with the least penalized loss. A step that makes the loss worse is halved."""
     derivatives = _loss_derivatives(merged, features)

@@ -19,7 +19,7 @@ MATCHER_PENALTY = 1e-3
 _MAX_EDITS = 10
 
 
-def _words(name: str) -> Column:
+def _words(name: Column) -> Column:
     """The name in lower case with single spaces, without branch and punctuation, and ``&`` spelled out."""
     spelled_out = F.replace(without_branch(name), F.lit("&"), F.lit(" and "))
     spaced = F.regexp_replace(F.regexp_replace(spelled_out, r"(?U)[^\p{L}\p{M}\p{N}\s]+", ""), r"(?U)\s+", " ")
@@ -44,7 +44,8 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
             F.split(joined, "").alias("letters"),
         )
 
-    worded = pairs.withColumns({"_a": _words("name_a"), "_b": _words("name_b")})
+    names = ("name_a", "name_b")
+    worded = pairs.withColumns({"_a": _words(F.least(*names)), "_b": _words(F.greatest(*names))})
     a, b = F.col("_a"), F.col("_b")
 
     def shared(part: str) -> Column:

@@ -70,28 +70,29 @@ def _items(sequence) -> Iterator:
     return (sequence.apply(place) for place in range(sequence.size()))
 
 
-def _check_plan(node) -> None:
+def _check_plan(plan) -> None:
+    """Refuse an analyzed plan that reads another table or runs outside code, also in a subquery."""
+    steps, expressions = [plan], []
+    while steps:
+        step = steps.pop()
+        kind = _checked_kind(step)
+        if kind == "View" and step.desc().identifier().unquotedString().lower() == MODEL_VIEW:
+            continue
+        if kind == "View" or (step.children().isEmpty() and kind not in _GENERATED_ROWS):
+            raise QueryRefused(f"only {MODEL_VIEW} may be read")
+        steps += [*_items(step.children()), *_items(step.subqueries())]
+        expressions += _items(step.expressions())
+    while expressions:
+        expression = expressions.pop()
+        _checked_kind(expression)
+        expressions += _items(expression.children())
+
+
+def _checked_kind(node) -> str:
     kind = node.nodeName()
-    if kind == "View":
-        name = node.desc().identifier().unquotedString()
-        if name.lower() != MODEL_VIEW:
-            raise QueryRefused(f"only {MODEL_VIEW} may be read, not {name}")
-        return
     if kind in _OUTSIDE_CODE:
         raise QueryRefused("a query may not run outside code")
-    if node.children().isEmpty() and kind not in _GENERATED_ROWS:
-        raise QueryRefused(f"only {MODEL_VIEW} may be read")
-    for expression in _items(node.expressions()):
-        _check_expression(expression)
-    for source in (*_items(node.children()), *_items(node.subqueries())):
-        _check_plan(source)
-
-
-def _check_expression(expression) -> None:
-    if expression.nodeName() in _OUTSIDE_CODE:
-        raise QueryRefused("a query may not run outside code")
-    for argument in _items(expression.children()):
-        _check_expression(argument)
+    return kind
 
 
 def run_query(spark: SparkSession, sql_text: str | None) -> QueryOutcome:

@@ -17,6 +17,7 @@ from orderloom.functions.measures import percent, sum_rupees
 from orderloom.functions.parsing import month_key
 from orderloom.functions.sketches import distinct_sketch
 from orderloom.operators.ordered import position_and_lead
+from orderloom.plans.mastering import name_orders
 from orderloom.plans.model import SAME_DAY_ORDER
 from orderloom.sources.scratch import materialize
 
@@ -138,12 +139,9 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     ).withColumn("retention_pct", percent("active_customers", "cohort_customers"))
 
 
-def lapsed_after_late(orders: DataFrame, quiet_since: date) -> DataFrame:
-    """The customers whose last order came late, no later than ``quiet_since``, with their past spend.
-
-    ``orders`` needs golden names.
-    """
-    last = F.struct("order_date", *SAME_DAY_ORDER, "is_late", "area", "restaurant", "delivery_minutes")
+def lapsed_after_late(orders: DataFrame, aliases: DataFrame, quiet_since: date) -> DataFrame:
+    """The customers whose last order came late, no later than ``quiet_since``, with their past spend."""
+    last = F.struct("order_date", *SAME_DAY_ORDER, "is_late", "area", "restaurant_name", "delivery_minutes")
     customers = (
         orders.where(_is_attributed())
         .groupBy(_customer_hash(), "customer_id")
@@ -154,11 +152,13 @@ def lapsed_after_late(orders: DataFrame, quiet_since: date) -> DataFrame:
             sum_rupees("amount_inr").alias("spent_inr"),
         )
     )
-    return customers.where((F.col("last.is_late") == 1) & (F.col("last.order_date") <= quiet_since)).select(
+    has_lapsed = (F.col("last.is_late") == 1) & (F.col("last.order_date") <= quiet_since)
+    lapsed = materialize(customers.where(has_lapsed), "lapsed")
+    return name_orders(lapsed, aliases, spelling="last.restaurant_name").select(
         "customer_id",
         F.col("last.order_date").alias("last_order_date"),
         "last.area",
-        "last.restaurant",
+        "restaurant",
         "last.delivery_minutes",
         "orders",
         "late_orders",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.draws import uniform, weighted_choice
-from orderloom.functions.text import null_if_empty
+from orderloom.functions.text import null_if_empty, standard_area
 from orderloom.operators.sampling import flag_one_in
 from orderloom.plans import model
 from orderloom.sources import csv_feed
@@ -46,7 +46,11 @@ def dirty_cells(typed: DataFrame, seed: int = DEFAULT_SEED, blanks: bool = True)
         return lambda form: F.when(F.col(number).isNotNull(), F.format_string(form, number))
 
     area = F.col("area")
-    areas = {"upper": F.upper(area), "lower_padded": F.concat(F.lower(area), F.lit(" ")), "unchanged": area}
+    lower_padded = F.concat(F.lower(area), F.lit(" "))
+    if not blanks:
+        # A few letters, such as the dotted capital I, do not come back from lower case.
+        lower_padded = F.when(standard_area(lower_padded) == standard_area(area), lower_padded).otherwise(area)
+    areas = {"upper": F.upper(area), "lower_padded": lower_padded, "unchanged": area}
     writers = {
         "order_id": (ID_FORMS, printed("order_no")),
         "order_date": (DATE_FORMS, lambda form: F.date_format("order_date", form)),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import flag_pct
@@ -60,19 +60,22 @@ def area_month_lateness(orders: DataFrame) -> DataFrame:
 def slowing_areas(orders: DataFrame) -> DataFrame:
     """Per area, the least-squares growth of the delivery time in 30 days and how steady it is."""
     day, minutes = F.unix_date("order_date"), F.col("delivery_minutes")
+
+    def varies(value: Column) -> Column:
+        # Merging partial means leaves a constant with a tiny variance, so the extremes are compared instead.
+        paired = F.when(day.isNotNull() & minutes.isNotNull(), value)
+        return F.min(paired) < F.max(paired)
+
     # The regression aggregates skip rows in which either value is null.
-    moments = orders.groupBy("area").agg(
+    joint = F.when(varies(minutes), F.regr_sxy(minutes, day)).otherwise(0.0)
+    of_days = F.when(varies(day), F.regr_sxx(minutes, day))
+    of_minutes = F.when(varies(minutes), F.regr_syy(minutes, day))
+    areas = orders.groupBy("area").agg(
         F.regr_count(minutes, day).alias("orders"),
-        F.regr_sxy(minutes, day).alias("joint"),
-        F.regr_sxx(minutes, day).alias("of_days"),
-        F.regr_syy(minutes, day).alias("of_minutes"),
-    )
-    return moments.where(F.col("orders") > 0).select(
-        "area",
-        "orders",
-        (30 * F.try_divide("joint", "of_days")).alias("minutes_per_30_days"),
-        F.try_divide("joint", F.sqrt(F.col("of_days") * F.col("of_minutes"))).alias("correlation"),
+        (30 * joint / of_days).alias("minutes_per_30_days"),
+        (joint / F.sqrt(of_days * of_minutes)).alias("correlation"),
     )
+    return areas.where(F.col("orders") > 0)
 
 
 def delivery_percentiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

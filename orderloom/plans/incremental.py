@@ -23,7 +23,6 @@ from orderloom.sources.tables import RAW_CELLS
 from orderloom.sources.warehouse import Warehouse
 
 CELLS_TYPE = "struct<{}>".format(", ".join(f"{name}: string" for name in COMPARED_CELLS))
-_ORDER_VALUES = tuple(name for name in MODEL_COLUMNS if name != LABEL)
 
 
 def merged_table(warehouse: Warehouse, name: str = "orders_merged") -> StoredTable:
@@ -106,18 +105,39 @@ def _within_reach(stored: DataFrame, batch: DataFrame, rules: ModelRules) -> Dat
     return contested.unionByName(ends.select(F.inline("ends")))
 
 
-def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The orders that a later model ``added``, ``corrected`` or only ``relabelled``, by ``source_id``."""
-    key = [KEY_HASH, "source_id"] if KEY_HASH in old.columns and KEY_HASH in new.columns else ["source_id"]
+def restatements(
+    earlier_raw: DataFrame, raw: DataFrame, aliases: DataFrame, rules: ModelRules = DEFAULT_RULES
+) -> DataFrame:
+    """The orders that the model of ``raw`` has ``added``, ``corrected`` or only ``relabelled``.
 
-    def version(orders: DataFrame, name: str) -> DataFrame:
-        return orders.select(*key, F.struct(*_ORDER_VALUES).alias(name), F.col(LABEL).alias(f"{name}_label"))
+    Both models come out partitioned by order, so comparing them takes no shuffle. Golden names are
+    looked up only for the few orders whose spelling changed.
+    """
+
+    def version(loads: DataFrame, side: str) -> DataFrame:
+        values = F.struct("order_date", "customer_id", "area", "amount_inr", "delivery_minutes").alias("values")
+        order = F.struct(values, "order_month", "restaurant_name", F.col(LABEL).alias("label"))
+        return model.labelled_orders(loads, rules).select(KEY_HASH, "source_id", order.alias(side))
 
     change_kind = (
         F.when(F.col("old").isNull(), "added")
-        .when(F.col("old") != F.col("new"), "corrected")
-        .when(~F.col("old_label").eqNullSafe(F.col("new_label")), "relabelled")
+        .when(F.col("old.values") != F.col("new.values"), "corrected")
+        .when(~F.col("old.label").eqNullSafe(F.col("new.label")), "relabelled")
+    )
+    compared = version(raw, "new").join(version(earlier_raw, "old").hint("merge"), [KEY_HASH, "source_id"], "left")
+    changed, respelled = F.col("change_kind").isNotNull(), F.col("respelled")
+    judged = compared.withColumns(
+        {
+            "change_kind": change_kind,
+            "respelled": (F.col("old.restaurant_name") != F.col("new.restaurant_name")).eqNullSafe(True),
+        }
     )
-    compared = version(new, "new").join(version(old, "old"), key, "left")
-    changes = compared.withColumn("change_kind", change_kind).where(F.col("change_kind").isNotNull())
-    return changes.select("source_id", "change_kind", "new.order_month", "old_label", "new_label")
+    differing = materialize(judged.where(changed | respelled), "restated")
+
+    named = differing.where(respelled)
+    for side in ("old", "new"):
+        named = mastering.name_orders(named, aliases, spelling=f"{side}.restaurant_name", name=f"{side}_name")
+    renamed = F.when(F.col("old_name") != F.col("new_name"), "corrected").otherwise(F.col("change_kind"))
+    changes = differing.where(~respelled).unionByName(named.withColumn("change_kind", renamed).select(*judged.columns))
+    labels = (F.col(f"{side}.label").alias(f"{side}_label") for side in ("old", "new"))
+    return changes.where(changed).select("source_id", "change_kind", "new.order_month", *labels)

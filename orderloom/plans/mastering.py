@@ -38,20 +38,26 @@ def name_spellings(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
     return ruled.select(*spellings.columns, _golden_name("source_name").alias("golden_name"))
 
 
-def name_orders(orders: DataFrame, aliases: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
-    """Add ``restaurant``, the golden name, to rows of any number that have a ``restaurant_name``.
-
-    The rules are applied directly, which spares building the master first. ``traffic`` may be the
-    raw table, in which common names are cheaper to count than in ``orders``.
+def name_orders(
+    orders: DataFrame,
+    aliases: DataFrame,
+    traffic: DataFrame | None = None,
+    spelling: str = "restaurant_name",
+    name: str = "restaurant",
+) -> DataFrame:
+    """Add ``name``, the golden name of the column ``spelling``, to any number of rows.
+
+    The rules are applied directly, which spares building the master first. If they are too large to
+    broadcast, common names are spread over tasks. They are counted in ``orders``, or in the raw rows
+    given as ``traffic`` where ``orders`` is costly to compute.
     """
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("match_key", match_key("restaurant_name"))
-
-    spellings = (orders if traffic is None else traffic).groupBy("restaurant_name").count()
-    counts = keyed(spellings).groupBy("match_key").agg(F.sum("count").alias("count"))
-    ruled = lookup(keyed(orders), winning_rules(aliases), ["match_key"], key_counts=counts)
-    return ruled.select(*orders.columns, _golden_name("restaurant_name").alias("restaurant"))
+    if traffic is None:
+        traffic = orders.select(F.col(spelling).alias("restaurant_name"))
+    spellings = traffic.groupBy("restaurant_name").count()
+    counts = spellings.groupBy(match_key("restaurant_name").alias("match_key")).agg(F.sum("count").alias("count"))
+    keyed = orders.withColumn("match_key", match_key(spelling))
+    ruled = lookup(keyed, winning_rules(aliases), ["match_key"], key_counts=counts)
+    return ruled.select(*orders.columns, _golden_name(spelling).alias(name))
 
 
 def _golden_name(spelling: str) -> Column:

@@ -4,8 +4,9 @@ It is built in steps, and a report that starts from raw rows takes only the step
 
     kept_loads -> parse_cells -> with_reorder_label -> mastering.name_orders
 
-Whole rows are shuffled once, by order id. The reorder label is worked out on ids and dates alone
-and joined back on that same partitioning, so no step gathers a customer's orders in one task.
+Whole rows are shuffled by order id, and once more if the alias rules are too large to broadcast.
+The reorder label is worked out on ids and dates alone and joined back on the first partitioning, so
+no step gathers a customer's orders in one task.
 """
 
 from __future__ import annotations
@@ -120,19 +121,9 @@ def labelled_orders(raw: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFr
     return with_reorder_label(parsed_orders(raw, rules), rules)
 
 
-def named_orders(raw: DataFrame, aliases: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
-    """One typed row per order with its golden name, without reorder label."""
-    return mastering.name_orders(parsed_orders(raw, rules), aliases, traffic=raw)
-
-
-def traceable_orders(raw: DataFrame, aliases: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
-    """The whole model, still with the ``source_id`` and ``cells`` that each order came from."""
-    return mastering.name_orders(labelled_orders(raw, rules), aliases, traffic=raw)
-
-
 def clean_orders(raw: DataFrame, aliases: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
     """The model in its ten published columns, with golden names from the alias rules."""
-    return traceable_orders(raw, aliases, rules).select(*MODEL_COLUMNS)
+    return mastering.name_orders(labelled_orders(raw, rules), aliases, traffic=raw).select(*MODEL_COLUMNS)
 
 
 def clean_orders_from_master(raw: DataFrame, master: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFrame:

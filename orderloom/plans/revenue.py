@@ -15,7 +15,7 @@ from orderloom.functions.measures import sum_rupees, to_paise
 from orderloom.functions.parsing import parse_money
 from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import running_total
-from orderloom.plans import mastering, quality
+from orderloom.plans import mastering, model, quality
 from orderloom.sources.scratch import materialize
 
 # The kinds of load in a reconciliation, each with the title of its count.
@@ -72,6 +72,12 @@ def top_restaurants(orders: DataFrame, count: int = 10) -> DataFrame:
     return totals.orderBy(F.desc_nulls_last("revenue_inr"), F.asc_nulls_last("restaurant")).limit(count)
 
 
+def top_restaurants_from_raw(raw: DataFrame, aliases: DataFrame, count: int = 10) -> DataFrame:
+    """``top_restaurants`` without building the whole model first."""
+    named = mastering.name_spellings(spelling_totals(model.kept_loads(raw)), aliases)
+    return top_restaurants(named.select("golden_name", F.col("paise") / 100).toDF("restaurant", "amount_inr"), count)
+
+
 def rank_shift(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each golden name's revenue rank, beside the best rank that any of its spellings had alone."""
     totals = spelling_totals(raw.where(F.col("restaurant_name").isNotNull()))

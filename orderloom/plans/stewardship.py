@@ -116,7 +116,7 @@ def cluster_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 def _cluster(names: DataFrame) -> DataFrame:
     cores = names.where(F.col("core") != "").select(F.col("core").alias("text")).distinct()
     components = connected_components(one_edit_links(cores)).withColumnRenamed("node", "core")
-    # A name without a core stands alone. It cannot equal a core, for it has no letter or number.
+    # A name with an empty core is a cluster of its own. Such a name is never the core of another.
     cluster = F.coalesce("component", F.nullif("core", F.lit("")), "golden_name")
     members = lookup(names, components, ["core"]).select("golden_name", "loads", cluster.alias("cluster"))
     members = materialize(members, "clusters")

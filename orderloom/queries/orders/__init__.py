@@ -92,8 +92,7 @@ def merge_new_loads(
 def restated_orders(spark: SparkSession, data_dir: str, last_published: date = date(2026, 6, 15)) -> DataFrame:
     """The orders that loads since ``last_published`` have added, corrected or relabelled."""
     raw, aliases = read_orders_and_aliases(spark, data_dir)
-    old = model.traceable_orders(_loaded_between(raw, None, last_published), aliases)
-    return incremental.restatements(old, model.traceable_orders(raw, aliases))
+    return incremental.restatements(_loaded_between(raw, None, last_published), raw, aliases)
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans import mastering, model, revenue, stewardship
+from orderloom.plans import mastering, revenue, stewardship
 from orderloom.sources.tables import read_orders_and_aliases, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -58,7 +58,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_restaurants(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The restaurants with the most revenue when each order counts once."""
-    return revenue.top_restaurants(model.named_orders(*read_orders_and_aliases(spark, data_dir)), count)
+    return revenue.top_restaurants_from_raw(*read_orders_and_aliases(spark, data_dir), count)
 
 
 def audit_alias_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_after_late(spark: SparkSession, data_dir: str, quiet_since: date = DEFAULT_RULES.label_cutoff) -> DataFrame:
     """A win-back list: customers whose last delivery was late, with what they had spent."""
-    return customers.lapsed_after_late(model.named_orders(*read_orders_and_aliases(spark, data_dir)), quiet_since)
+    aliases = read_table(spark, data_dir, "restaurant_aliases")
+    return customers.lapsed_after_late(_parsed(spark, data_dir), aliases, quiet_since)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

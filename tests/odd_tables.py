@@ -123,7 +123,7 @@ def _typed_orders(chance):
             number,
             chance.choice([_day(chance)] * 8 + [None, date(26, 3, 7)]),
             _customer(chance),
-            chance.choice(AREAS),
+            chance.choice([*AREAS, "İsle", "İsle"]),
             chance.choice(names),
             chance.choice([None, 0, -40, 340, 2**31 - 1]),
             chance.choice([None, -1, 45, 46, -(2**31)]),

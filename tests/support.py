@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
@@ -56,6 +57,17 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, list(rows)), schema)
 
 
+def call_log(spark, responses):
+    """A made-up log of calls from ``(backend, body)`` pairs. The first call is shipped twice."""
+    rows = [(n, 1, datetime(2026, 1, 1), *response, "small", "Why?", 10, None) for n, response in enumerate(responses)]
+    return frame(spark, "model_calls", rows + rows[:1])
+
+
+def replying(text):
+    """A response with this reply, 400 tokens in and 50 out."""
+    return "ollama", json.dumps({"response": text, "prompt_eval_count": 400, "eval_count": 50})
+
+
 def add_file(folder, table, rows):
     """Add one Parquet file to an input table."""
     parts = Path(folder, f"{table}.parquet")

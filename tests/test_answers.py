@@ -2,15 +2,23 @@
 
 import json
 from collections import Counter
+from datetime import date
 
 from orderloom.plans import answers, model
 from orderloom.plans.approved_queries import APPROVED_QUERIES
 from orderloom.queries import assistant, plain_sql
-from tests.support import assert_matches_sql, frame
-from tests.test_calls import call_log, replying
-from tests.test_model import MODEL
+from tests.support import assert_matches_sql, call_log, frame, replying
 
-ORDERS = [*MODEL, ("Q1", None, "2026-05", "C9", None, "Noa's", 7.25, None, 0, 0), ("Q2", *MODEL[-1][1:])]
+ORDERS = [
+    ("1", date(2026, 1, 10), "2026-01", "C1", "NORTH", "Fig Tree", 300.0, 45, 0, 1),
+    ("2", date(2026, 1, 29), "2026-01", "C1", "NORTH", "Fig Tree", 200.5, 46, 1, 0),
+    ("3", date(2026, 3, 12), "2026-03", "C1", "NORTH", "Fig Tree", None, None, 0, 0),
+    ("4", date(2026, 5, 31), "2026-05", "C2", "SOUTH", "Fig Tree", 150.0, 60, 1, 1),
+    ("5", date(2026, 5, 31), "2026-05", "C2", "SOUTH", "Noa's", 7.25, 20, 0, 1),
+    ("6", date(2026, 6, 1), "2026-06", "C2", "SOUTH", "Noa's", -0.5, 50, 1, None),
+    ("7", None, None, "C3", None, "Leaf Bar", None, None, 0, 0),
+    ("8", date(2026, 4, 1), "2026-04", None, "NORTH", "Fig Tree", 90.0, 25, 0, 0),
+]
 PLACEHOLDERS = ("limit", "area", "restaurant", "order_month", "customer_id", "amount")
 EXAMPLE_VALUES = [
     (1, "NORTH", "Fig Tree", "2026-01", "C1", 90),

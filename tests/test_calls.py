@@ -1,22 +1,10 @@
 """Reading and costing model calls. All questions and replies here are made up for the tests."""
 
-import json
-from datetime import datetime
-
 import pytest
 
 from orderloom.plans import calls, spend
 from orderloom.settings import TokenPrices
-from tests.support import assert_rows, frame
-
-
-def call_log(spark, responses):
-    rows = [(n, 1, datetime(2026, 1, 1), *response, "small", "Why?", 10, None) for n, response in enumerate(responses)]
-    return frame(spark, "model_calls", rows + rows[:1])
-
-
-def replying(text):
-    return "ollama", json.dumps({"response": text, "prompt_eval_count": 400, "eval_count": 50})
+from tests.support import assert_rows, call_log, frame, replying
 
 
 def test_both_response_shapes_and_their_defects(spark):

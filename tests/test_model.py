@@ -122,3 +122,12 @@ def test_reports_come_in_reading_order(clean):
 def test_the_model_is_offered_as_a_view(spark, small_dir):
     built = orders.clean_orders(spark, small_dir)
     assert spark.table("orders_clean").sameSemantics(built)
+
+
+def test_constant_days_or_times_give_no_trend_however_the_rows_are_split(spark):
+    groups = [(f"{count}", count) for count in range(2, 120)]
+    one_day = [(f"day {area}", date(2026, 3, 7), 20 + n) for area, count in groups for n in range(count)]
+    one_time = [(f"time {area}", date(2026, 3, 1 + n % 28), 29) for area, count in groups for n in range(count)]
+    table = frame(spark, "area string, order_date date, delivery_minutes int", one_day + one_time)
+    for area, _, slope, correlation in delivery.slowing_areas(table.repartition(3)).collect():
+        assert (slope, correlation) == (None if area.startswith("day") else 0.0, None)
