@@ -24,9 +24,11 @@ COEFFICIENT_DIGITS = 10
 # Beyond this, a probability would be rounded to exactly 0 or 1.
 MAX_LOG_ODDS = 30.0
 
-# The error left after a step is about its square. Only separable examples use up all the steps.
-FINAL_STEP_SIZE = 1e-7
-MAX_STEPS = 25
+# The error left after a step is about its square. An ordinary fit needs fewer than ten steps;
+# extreme values and separable examples need more.
+FINAL_STEP_SHARE = 1e-7
+NEGLIGIBLE = 1e-11
+MAX_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -56,42 +58,42 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     """
     merged = examples.groupBy(*features).agg(F.count("*").alias("_cases"), F.sum(label).alias("_positives"))
     merged = materialize(merged, "examples")
-    count, positives, scales = _summarize(merged, features)
+    count, positives, variances = _summarize(merged, features)
     intercept, weights = math.log((positives + 0.5) / (count - positives + 0.5)), dict.fromkeys(features, 0.0)
-
     if 0 < positives < count:
-        standard = merged.withColumns({name: (F.col(name) - mean) / spread for name, (mean, spread) in scales.items()})
-        intercept, *slopes = _minimize(standard, list(scales), intercept, penalty * count).tolist()
-        for (name, (mean, spread)), slope in zip(scales.items(), slopes):
-            weights[name] = round(slope / spread, COEFFICIENT_DIGITS)
-            intercept -= slope * mean / spread
-    return LogisticModel(round(intercept, COEFFICIENT_DIGITS), weights, count)
+        ridge = {name: penalty * count * variance for name, variance in variances.items()}
+        intercept, *slopes = _minimize(merged, intercept, ridge).round(COEFFICIENT_DIGITS).tolist()
+        weights.update(zip(ridge, slopes))
+    return LogisticModel(intercept, weights, count)
 
 
-def _summarize(merged: DataFrame, features: Sequence[str]) -> tuple[int, int, dict[str, list[float]]]:
-    """The number of examples and of positive ones, and the mean and spread of each usable feature."""
+def _summarize(merged: DataFrame, features: Sequence[str]) -> tuple[int, int, dict[str, float]]:
+    """The number of examples and of positive ones, and the variance of each usable feature."""
     totals = (F.zeroifnull(F.sum(name)) for name in ("_cases", "_positives"))
-    moments = (F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name))) for name in features)
-    count, positives, *found = merged.agg(*totals, *moments).first()
-    return count, positives, {name: scale for name, scale in zip(features, found) if scale and 0 < scale[1] < math.inf}
+    spreads = (F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0) for name in features)
+    count, positives, *variances = merged.agg(*totals, *spreads).first()
+    return count, positives, {name: value for name, value in zip(features, variances) if 0 < value < math.inf}
 
 
-def _minimize(merged: DataFrame, features: Sequence[str], intercept: float, ridge: float) -> np.ndarray:
+def _minimize(merged: DataFrame, intercept: float, ridge: dict[str, float]) -> np.ndarray:
     """The intercept and slopes with the least penalized loss. A step that makes the loss worse is halved."""
-    derivatives = _loss_derivatives(merged, features)
-    shrinkage = np.diag([0.0] + [ridge] * len(features))
-    best, least_loss = np.array([intercept] + [0.0] * len(features)), math.inf
+    derivatives = _loss_derivatives(merged, list(ridge))
+    shrinkage = np.diag([0.0, *ridge.values()])
+    best, least_loss = np.array([intercept] + [0.0] * len(ridge)), math.inf
     step = np.zeros_like(best)
     for _ in range(MAX_STEPS):
         trial = best + step
         loss, gradient, curvature = derivatives(trial)
         loss += trial @ shrinkage @ trial / 2
-        if loss > least_loss and not math.isclose(loss, least_loss):
+        if not (loss < least_loss or math.isclose(loss, least_loss)):
             step /= 2
             continue
         best, least_loss = trial, loss
-        step = -np.linalg.pinv(curvature + shrinkage) @ (gradient + shrinkage @ best)
-        if np.abs(step).max() < FINAL_STEP_SIZE:
+        # Solving in units of each term's own curvature keeps features of any size equally precise.
+        curvature += shrinkage
+        units = np.sqrt(np.diag(curvature)).clip(min=NEGLIGIBLE)
+        step = -np.linalg.pinv(curvature / np.outer(units, units)) @ ((gradient + shrinkage @ best) / units) / units
+        if loss < NEGLIGIBLE or np.all(np.abs(step) <= FINAL_STEP_SHARE * np.abs(best) + NEGLIGIBLE / units):
             return best + step
     return best
 

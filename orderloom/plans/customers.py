@@ -71,7 +71,7 @@ def gap_counts(orders: DataFrame) -> DataFrame:
 
 
 def horizon_sweep(orders: DataFrame, horizons: Sequence[int] = REORDER_HORIZONS) -> DataFrame:
-    """The monthly reorder rate under each horizon, over the orders old enough to be judged by it."""
+    """The monthly reorder rate under each horizon, over the orders old enough to have had that long."""
     horizon = F.col("horizon_days")
     days = (
         gap_counts(orders)

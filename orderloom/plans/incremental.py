@@ -126,18 +126,18 @@ def restatements(
     )
     compared = version(raw, "new").join(version(earlier_raw, "old").hint("merge"), [KEY_HASH, "source_id"], "left")
     changed, respelled = F.col("change_kind").isNotNull(), F.col("respelled")
-    judged = compared.withColumns(
+    marked = compared.withColumns(
         {
             "change_kind": change_kind,
             "respelled": (F.col("old.restaurant_name") != F.col("new.restaurant_name")).eqNullSafe(True),
         }
     )
-    differing = materialize(judged.where(changed | respelled), "restated")
+    differing = materialize(marked.where(changed | respelled), "restated")
 
     named = differing.where(respelled)
     for side in ("old", "new"):
         named = mastering.name_orders(named, aliases, spelling=f"{side}.restaurant_name", name=f"{side}_name")
     renamed = F.when(F.col("old_name") != F.col("new_name"), "corrected").otherwise(F.col("change_kind"))
-    changes = differing.where(~respelled).unionByName(named.withColumn("change_kind", renamed).select(*judged.columns))
+    changes = differing.where(~respelled).unionByName(named.withColumn("change_kind", renamed).select(*marked.columns))
     labels = (F.col(f"{side}.label").alias(f"{side}_label") for side in ("old", "new"))
     return changes.where(changed).select("source_id", "change_kind", "new.order_month", *labels)

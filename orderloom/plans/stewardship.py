@@ -35,8 +35,8 @@ def audit_rules(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         .when(F.col("golden_name") == F.col("ruled_name"), "redundant")
         .otherwise("contradicting")
     )
-    judged = lookup(aliases.withColumn("match_key", match_key("alias_name")), keys, ["match_key"], "inner")
-    return judged.select("rule_id", "match_key", "winning_rule_id", status.alias("status"), "spellings", "loads")
+    ranked = lookup(aliases.withColumn("match_key", match_key("alias_name")), keys, ["match_key"], "inner")
+    return ranked.select("rule_id", "match_key", "winning_rule_id", status.alias("status"), "spellings", "loads")
 
 
 def resolve_chains(aliases: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def account_model_calls(spark: SparkSession, data_dir: str, prices: TokenPrices
 
 
 def screen_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the SQL texts that models wrote keep to the assistant's rules, judged without running them."""
+    """Which of the SQL texts that models wrote keep to the assistant's rules, checked without running them."""
     return calls.screen_sql(_log(spark, data_dir))
 
 

@@ -62,6 +62,12 @@ def test_fitting_ends_where_no_unique_fit_exists(spark, examples):
     assert fitted.examples == len(examples) and all(map(math.isfinite, [fitted.intercept, *fitted.weights.values()]))
 
 
+def test_an_extreme_value_that_agrees_with_the_fit_does_not_move_it(spark):
+    examples = [(0.0, 1), *[(0.0, 0)] * 3, (1.0, 0), *[(1.0, 1)] * 3, (1e9, 1)]
+    fitted = fit_logistic(frame(spark, "x double, label int", examples), ["x"], "label")
+    assert (fitted.intercept, fitted.weights["x"]) == pytest.approx((-math.log(3), math.log(9)))
+
+
 def test_reorder_scores_beat_the_baseline_without_seeing_the_future(orders):
     scores = reorder.predict_reorder(orders, APRIL, MAY)
     labels, chances = known(scores)

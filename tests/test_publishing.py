@@ -1,6 +1,7 @@
 """The gate, the full refresh and the command line."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -106,3 +107,5 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     listed = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in listed] == list(cli.JOBS)
     assert all(len(line.split()) > 4 for line in listed)
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in cli.JOBS if f"`{name}`" not in guide] == []
