@@ -1,4 +1,4 @@
-"""Reading a language model's responses: the JSON envelope, the SQL inside the reply, and the price."""
+"""Reading a language model's responses: the JSON body, the SQL inside the reply, and the price."""
 
 from __future__ import annotations
 
@@ -32,6 +32,7 @@ _REASONING = r"<think>.*?</think>"
 _UNCLOSED_REASONING = r"<think>.*"
 _FENCED_CODE = r"```(?iu:sql)?(.*?)```"
 _FROM_FIRST_KEYWORD = r"(?:\A|[^\p{L}\p{N}_])((?iu:WITH|SELECT)(?![\p{L}\p{N}_]).*)"
+_CLOSING_SEMICOLONS = r"(?<!;);++\z"
 
 # The characters with Unicode's White_Space property.
 _WHITE_SPACE = "\t\n\v\f\r " + "".join(
@@ -103,7 +104,7 @@ def sql_in_reply(reply: Column) -> Column:
     answer = F.regexp_replace(reply, f"(?s){_REASONING}|({_UNCLOSED_REASONING})", "$1")
     statement = _narrow_to(_narrow_to(answer, _FENCED_CODE), _FROM_FIRST_KEYWORD)
     blanks = F.lit(_WHITE_SPACE)
-    return F.trim(F.rtrim(F.trim(statement, blanks), F.lit(";")), blanks)
+    return F.btrim(F.regexp_replace(F.btrim(statement, blanks), _CLOSING_SEMICOLONS, ""), blanks)
 
 
 def token_cost(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.stored import VersionedFolder
-from orderloom.sources.tables import RAW_CELLS, RAW_CELLS_SCHEMA
+from orderloom.sources.tables import RAW_CELLS
 
 # The feed's column titles, in the order of RAW_CELLS.
 FEED_HEADER = ("Order ID", "Order Date", "Customer", "Area", "Restaurant Name", "Amount", "Delivery Time")
@@ -33,11 +33,12 @@ def write_feed(raw: DataFrame, target: VersionedFolder) -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, mode: str = "FAILFAST", line_end: str | None = "\n") -> DataFrame:
-    """Read a feed as the seven raw text columns; an empty field is null.
+    """Read a feed as the seven raw text columns. An empty field is null; another header is an error.
 
     Quoted fields may span lines, so each file is read by one task. Naming ``line_end`` keeps
     carriage returns inside fields as they are; ``None`` detects each file's line end.
     """
     # Left unset, the parser takes NUL for the character that escapes an escape, and drops it before a quote.
     reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    return reader.csv(folder, RAW_CELLS_SCHEMA, multiLine=True, mode=mode, lineSep=line_end)
+    titles = ", ".join(f"`{title}` string" for title in FEED_HEADER)
+    return reader.csv(folder, titles, enforceSchema=False, multiLine=True, mode=mode, lineSep=line_end).toDF(*RAW_CELLS)

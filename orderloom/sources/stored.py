@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import first_per_key
-from orderloom.operators.key_filter import without_keys
+from orderloom.operators.key_filter import without_keys, worth_filtering
 from orderloom.sources import filesystem
 
 RELEASE_MARKER = "_RELEASED"
-FULL = "full"
-CHANGES = "changes"
-_VERSION_NAME = re.compile(rf"\d{{10}}-({FULL}|{CHANGES})")
 
-# An upsert folds the pending change sets into a new full version once there are this many.
+# A version holds all rows, the rows of one upsert, or those of all upserts since the last full version.
+FULL, CHANGES, ROLLUP = "full", "changes", "rollup"
+_VERSION_NAME = re.compile(rf"\d{{10}}-({FULL}|{CHANGES}|{ROLLUP})")
+
+# An upsert compacts the table once it has this many change sets.
 COMPACT_AFTER = 16
 
 
@@ -58,18 +59,21 @@ class VersionedFolder:
     def current(self) -> list[str]:
         """The folders that make up the content, the full version first; none before the first write."""
         folders: list[str] = []
+        wanted = (FULL, CHANGES, ROLLUP)
         for name in reversed(self._version_names()):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/{RELEASE_MARKER}"):
+            if name.endswith(wanted) and filesystem.exists(self.spark, f"{self.path}/{name}/{RELEASE_MARKER}"):
                 folders.insert(0, f"{self.path}/{name}")
                 if name.endswith(FULL):
                     return folders
+                if name.endswith(ROLLUP):
+                    wanted = (FULL,)
         return []
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         current = self.current()
         folders = (f"{self.path}/{name}" for name in self._version_names())
-        return [folder for folder in folders if current and folder < current[0]]
+        return [folder for folder in folders if current and folder < current[-1] and folder not in current]
 
     def _version_names(self) -> list[str]:
         return [name for name in filesystem.child_names(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
@@ -110,11 +114,11 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        versions = self.folder.current()
-        if not versions:
-            raise FileNotFoundError(f"no released version under {self.folder.path}")
-        full, *change_sets = map(self._scan, versions)
-        return self._apply(full, change_sets)
+        full, *change_sets = self._scan_current()
+        if not change_sets:
+            return full
+        unchanged = without_keys(full, reduce(DataFrame.unionByName, change_sets), self.key)
+        return unchanged.unionByName(self._latest(change_sets))
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write ``rows`` as a replacement that takes effect only when it is released."""
@@ -140,8 +144,14 @@ class StoredTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the change sets into a new full version, which makes reading a plain scan again."""
-        self.replace(self.read())
+        """Roll the change sets up into one while they are small beside the table; after that, rewrite it."""
+        full, *change_sets = self._scan_current()
+        if not change_sets:
+            return
+        if worth_filtering(full, reduce(DataFrame.unionByName, change_sets)):
+            self.folder.save(self._writer(self._latest(change_sets)), ROLLUP)
+        else:
+            self.replace(self.read())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.partition_by)
@@ -154,10 +164,15 @@ class StoredTable:
         # A scan puts partition columns last, so the declared order is restored.
         return reader.schema(declared).parquet(version).select(*declared.names)
 
-    def _apply(self, full: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
-        if not change_sets:
-            return full
-        numbered = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        latest = changes if len(numbered) == 1 else first_per_key(changes, self.key, [F.desc("_version")])
-        return without_keys(full, changes, self.key).unionByName(latest.select(*full.columns))
+    def _scan_current(self) -> list[DataFrame]:
+        versions = self.folder.current()
+        if not versions:
+            raise FileNotFoundError(f"no released version under {self.folder.path}")
+        return [self._scan(version) for version in versions]
+
+    def _latest(self, change_sets: Sequence[DataFrame]) -> DataFrame:
+        if len(change_sets) == 1:
+            return change_sets[0]
+        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets))
+        latest = first_per_key(reduce(DataFrame.unionByName, numbered), self.key, [F.desc("_version")])
+        return latest.select(*change_sets[0].columns)

@@ -65,6 +65,12 @@ def test_export_loses_nothing(spark, warehouse):
     assert sorted(read_elsewhere) == sorted([cell or "" for cell in row] for row in rows)
 
 
+def test_a_feed_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(",".join(reversed(csv_feed.FEED_HEADER)) + "\na,b,c,d,e,f,g\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_feed.read_feed(spark, str(tmp_path)).collect()
+
+
 def test_a_new_export_replaces_the_last(spark, small_dir, odd_dir, empty_dir, warehouse):
     for data_dir in (small_dir, odd_dir, empty_dir):
         expected = as_loaded(rows_of(read_table(spark, data_dir, "orders_raw").select(*RAW_CELLS)))

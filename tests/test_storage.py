@@ -53,6 +53,18 @@ def test_upserts_win_in_order_and_are_compacted(spark, warehouse, monkeypatch):
     assert len(table.folder.current()) == 2
 
 
+def test_small_changes_are_rolled_up_without_rewriting_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
+    table = warehouse.table("t", SCHEMA, key=["name"])
+    table.replace(spark.range(50_000).select(F.col("id").cast("string").alias("name"), F.lit(0).alias("value")))
+    for value, name in enumerate(["1", "2", "1", "new", "2", "3"], start=1):
+        table.upsert(frame(spark, SCHEMA, [(name, value)]))
+    assert [Path(folder).name.lstrip("0") for folder in table.folder.current()] == ["1-full", "8-rollup", "9-changes"]
+    assert len(table.folder.superseded()) == 6
+    assert table.read().count() == 50_001
+    assert_rows(table.read().where("value > 0"), [("1", 3), ("new", 4), ("2", 5), ("3", 6)])
+
+
 def session_on(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
