@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.draws import random_bits, uniform
 from orderloom.operators.dedup import first_per_key
 
-# The tickets of ``sample_rows`` pass through one task and a broadcast.
+# The most tickets that are ranked in a single task.
 MAX_SAMPLE_ROWS = 10_000
 
 _DIGIT_BITS = 12
@@ -61,18 +61,18 @@ def flag_one_in(rows: DataFrame, key: Sequence[str], one_in: int, seed: int, nam
             wanted = sum(count for _, count in histogram) // one_in
         if wanted == 0:
             return rows.withColumn(name, F.lit(False))
-        closing_bucket, wanted = _locate(histogram, wanted)
+        closing_bucket, in_bucket, wanted = _locate(histogram, wanted)
         undecided = rows.where(bucket == closing_bucket)
-        if wanted <= MAX_SAMPLE_ROWS:
+        if in_bucket <= MAX_SAMPLE_ROWS:
             break
     closing = undecided.select(ticket.alias("ticket")).orderBy("ticket").limit(wanted).agg(F.max("ticket"))
     return rows.withColumn(name, ticket <= closing.scalar())
 
 
-def _locate(histogram: Sequence[tuple[int, int]], position: int) -> tuple[int, int]:
-    """The bucket that holds the row at ``position``, counted from 1, and the row's position inside it."""
+def _locate(histogram: Sequence[tuple[int, int]], position: int) -> tuple[int, int, int]:
+    """The bucket that holds the row at ``position``, counted from 1, its size, and the position inside it."""
     for bucket, count in histogram:
         if position <= count:
-            return bucket, position
+            return bucket, count, position
         position -= count
     raise ValueError("the rows changed while they were being sampled")

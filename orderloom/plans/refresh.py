@@ -14,6 +14,7 @@ from orderloom.concurrency import run_together
 from orderloom.plans import delivery, landing, mastering, model, profiling, publishing, reorders, revenue
 from orderloom.plans.publishing import Publication
 from orderloom.settings import DEFAULT_RULES, ModelRules
+from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -27,13 +28,15 @@ def refresh(
     what is wrong with the feed.
     """
     raw = landing.land_feed(feed_dir, warehouse).raw()
-    master = mastering.master_table(warehouse).replace(mastering.build_master(raw, aliases))
+    # One pass over the raw rows serves the master and both revenue listings.
+    totals = materialize(revenue.spelling_totals(raw), "spellings")
+    master = mastering.master_table(warehouse).replace(mastering.name_spellings(totals.select("source_name"), aliases))
     _store(
         warehouse,
         {
             "diagnostics/raw_profile": profiling.profile_defects(raw),
-            "diagnostics/revenue_by_raw_name": revenue.by_raw_name(raw),
-            "diagnostics/revenue_by_golden_name": revenue.by_golden_name(raw, aliases),
+            "diagnostics/revenue_by_raw_name": revenue.list_spellings(totals),
+            "diagnostics/revenue_by_golden_name": revenue.roll_up_spellings(totals, aliases),
         },
     )
     outcome = publishing.publish(model.clean_orders_from_master(raw, master, rules), warehouse, rules, gate)

@@ -52,7 +52,7 @@ def spelling_totals(raw: DataFrame) -> DataFrame:
 
 def by_raw_name(raw: DataFrame) -> DataFrame:
     """Restaurants by revenue under their names as typed. Every raw row counts, double loads too."""
-    return _listing(spelling_totals(raw), "source_name")
+    return list_spellings(spelling_totals(raw))
 
 
 def by_golden_name(raw: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -60,6 +60,11 @@ def by_golden_name(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return roll_up_spellings(spelling_totals(raw), aliases)
 
 
+def list_spellings(totals: DataFrame) -> DataFrame:
+    """Turn ``spelling_totals`` into the listing by raw name."""
+    return _listing(totals, "source_name")
+
+
 def roll_up_spellings(totals: DataFrame, aliases: DataFrame) -> DataFrame:
     """Turn ``spelling_totals`` into the listing by golden name, rounding only at the end."""
     named = mastering.name_spellings(totals.where(F.col("source_name").isNotNull()), aliases)

@@ -10,10 +10,12 @@ WITH documents AS (
             WHEN backend = 'ollama' THEN coalesce(document ->> '$.response', '')
         END AS reply,
         CASE backend
-            WHEN 'lmstudio' THEN document -> '$.usage.prompt_tokens' WHEN 'ollama' THEN document -> '$.prompt_eval_count'
+            WHEN 'lmstudio' THEN document -> '$.usage.prompt_tokens'
+            WHEN 'ollama' THEN document -> '$.prompt_eval_count'
         END::VARCHAR AS count_in,
         CASE backend
-            WHEN 'lmstudio' THEN document -> '$.usage.completion_tokens' WHEN 'ollama' THEN document -> '$.eval_count'
+            WHEN 'lmstudio' THEN document -> '$.usage.completion_tokens'
+            WHEN 'ollama' THEN document -> '$.eval_count'
         END::VARCHAR AS count_out
     FROM documents
 )

@@ -1,7 +1,8 @@
 -- uses: sequenced_orders, typed_loads
 WITH earlier AS (
     SELECT *, if(order_date > '2026-05-31', NULL, coalesce(
-        lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id, source_id) - order_date <= 30, false
+        lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id, source_id) - order_date <= 30,
+        false
     )::INTEGER) AS old_label
     FROM (
         FROM typed_loads WHERE loaded_at < '2026-06-15'

@@ -1,6 +1,8 @@
 -- uses: similar_name_pairs, revenue_by_golden_name
 WITH RECURSIVE links AS (
-    SELECT name_a AS one, name_b AS other FROM similar_name_pairs UNION ALL SELECT name_b, name_a FROM similar_name_pairs
+    SELECT name_a AS one, name_b AS other FROM similar_name_pairs
+    UNION ALL
+    SELECT name_b, name_a FROM similar_name_pairs
 ), reach AS (
     SELECT restaurant AS golden_name, orders AS loads, restaurant AS member FROM revenue_by_golden_name
     UNION

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 START_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Recording the Python line of every expression doubles the time that it takes to build a plan.
+    # Recording the Python line of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their generated code. These two let it be compiled once and then reused.
     "spark.sql.artifact.isolation.enabled": "false",
