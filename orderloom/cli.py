@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans import adhoc, incremental, publishing, refresh
+from orderloom.plans import adhoc, incremental, publishing, refresh, reports
 from orderloom.queries import assistant, defects, delivery, feed, orders, predictions, restaurants, retention, streams
 from orderloom.session import build_session
 from orderloom.settings import DEFAULT_PRICES, DEFAULT_RULES, DEFAULT_USAGE, ModelRules, TokenPrices, UsagePlan
@@ -69,6 +69,12 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    rules = ModelRules(late_over_minutes=options.late_over)
+    reports.deliver(Warehouse.open(spark, options.warehouse), options.only or reports.model_reports(), rules)
+    return SUCCESS
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     publishing.open_model(Warehouse.open(spark, options.warehouse))
     return _deliver(adhoc.checked_query(spark, options.query), options)
@@ -100,9 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
-    modelled = argparse.ArgumentParser(add_help=False, parents=[stored])
+    labelled = argparse.ArgumentParser(add_help=False, parents=[stored])
+    labelled.add_argument("--late-over", type=int, default=DEFAULT_RULES.late_over_minutes, metavar="MINUTES")
+
+    modelled = argparse.ArgumentParser(add_help=False, parents=[labelled])
     modelled.add_argument("--aliases", required=True, help="Parquet table of alias rules")
-    modelled.add_argument("--late-over", type=int, default=DEFAULT_RULES.late_over_minutes, metavar="MINUTES")
     modelled.add_argument("--reorder-days", type=int, default=DEFAULT_RULES.reorder_days, metavar="DAYS")
     modelled.add_argument("--label-cutoff", type=_cutoff, default=DEFAULT_RULES.label_cutoff, metavar="DATE|auto")
     modelled.add_argument("--areas", type=int, default=DEFAULT_RULES.expected_areas, help="areas that the tests expect")
@@ -130,6 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command.set_defaults(action=_watch)
 
+    command = commands.add_parser("report", parents=[labelled], help="store the reports on the published model")
+    command.add_argument("--only", nargs="+", choices=reports.model_reports(), metavar="REPORT", help="%(choices)s")
+    command.set_defaults(action=_report)
+
     command = commands.add_parser("sql", parents=[stored, output], help="query the published model")
     command.add_argument("query", help="one read-only Spark SQL query over orders_clean")
     command.set_defaults(action=_sql)

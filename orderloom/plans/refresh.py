@@ -6,12 +6,10 @@ that stopped at any step is therefore repaired by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from orderloom.concurrency import run_together
-from orderloom.plans import delivery, landing, mastering, model, profiling, publishing, reorders, revenue
+from orderloom.plans import landing, mastering, model, profiling, publishing, reports, revenue
 from orderloom.plans.publishing import Publication
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize
@@ -31,27 +29,13 @@ def refresh(
     # One pass over the raw rows serves the master and both revenue listings.
     totals = materialize(revenue.spelling_totals(raw), "spellings")
     master = mastering.master_table(warehouse).replace(mastering.name_spellings(totals.select("source_name"), aliases))
-    _store(
-        warehouse,
-        {
-            "diagnostics/raw_profile": profiling.profile_defects(raw),
-            "diagnostics/revenue_by_raw_name": revenue.list_spellings(totals),
-            "diagnostics/revenue_by_golden_name": revenue.roll_up_spellings(totals, aliases),
-        },
-    )
+    diagnostics = {
+        "diagnostics/raw_profile": profiling.profile_defects(raw),
+        "diagnostics/revenue_by_raw_name": revenue.list_spellings(totals),
+        "diagnostics/revenue_by_golden_name": revenue.roll_up_spellings(totals, aliases),
+    }
+    run_together(warehouse.spark, lambda name: warehouse.table(name).replace(diagnostics[name]), diagnostics)
     outcome = publishing.publish(model.clean_orders_from_master(raw, master, rules), warehouse, rules, gate)
     if outcome.published:
-        published = publishing.open_model(warehouse)
-        _store(
-            warehouse,
-            {
-                "reports/reorder_trend": reorders.trend(published),
-                "reports/reorder_by_lateness": reorders.by_lateness(published, rules),
-                "reports/lateness_by_area": delivery.lateness_by_area(published),
-            },
-        )
+        reports.deliver(warehouse, reports.HEADLINE_REPORTS, rules)
     return outcome
-
-
-def _store(warehouse: Warehouse, outputs: Mapping[str, DataFrame]) -> None:
-    run_together(warehouse.spark, lambda name: warehouse.table(name).replace(outputs[name]), outputs)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from orderloom import cli
-from orderloom.plans import incremental, mastering, publishing
+from orderloom.plans import incremental, mastering, publishing, reports
 from orderloom.queries import orders
 from orderloom.sources.csv_feed import FEED_HEADER
 from orderloom.sources.stored import Draft
@@ -79,6 +79,13 @@ def test_the_gate_lets_a_sound_model_through(spark, tmp_path):
     assert rows_of(orders.gated_publish(spark, write_tables(tmp_path, orders_raw=loads))) == [(0, True, 4, 8, 8)]
 
 
+def test_reports_on_the_published_model_equal_those_from_raw_rows(spark, odd_dir, warehouse):
+    orders.publish_clean_orders(spark, odd_dir, warehouse.root)
+    assert cli.main(["report", "--warehouse", warehouse.root], spark) == cli.SUCCESS
+    for name in reports.model_reports():
+        assert_rows(report(warehouse, name), cli.JOBS[name](spark, odd_dir).collect())
+
+
 def test_run_passes_options_to_the_job(spark, small_dir, tmp_path):
     out = str(tmp_path / "out")
     assert cli.main(["run", "most_late_areas", "--data", small_dir, "--count", "2", "--out", out], spark) == cli.SUCCESS
