@@ -38,24 +38,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
-) -> DataFrame:
-    """Join each fact to the one dimension row with its key; null matches null.
-
-    A dimension within the session's broadcast limit is broadcast. A larger one goes through
-    ``spread_join``.
-
-    Args:
-        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        key_counts: The keys with roughly their ``count`` of facts, where that is cheaper to get than
-            by counting ``facts``.
-    """
-    if fits_in_broadcast(dimension):
-        return join_null_safe(facts, F.broadcast(dimension), on, how)
-    return spread_join(facts, dimension, on, how, key_counts)
-
-
-def spread_join(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
@@ -63,11 +45,16 @@ def spread_join(
     key_counts: DataFrame | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """A shuffle join that salts the common keys only.
+    """Join each fact to the one dimension row with its key, salting the common keys only; null matches null.
 
     Each common key gets lanes in proportion to its rows, and its dimension row is copied to each
     lane. A fact's lane follows from the partition it is in, which separates even identical rows and
-    stays the same when a lost task is run again.
+    stays the same when a lost task is run again. Whether the dimension is broadcast is left to Spark.
+
+    Args:
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        key_counts: The keys with roughly their ``count`` of facts, where that is cheaper to get than
+            by counting ``facts``.
     """
     if key_counts is None:
         key_counts = facts.groupBy(*on).count()

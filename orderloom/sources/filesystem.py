@@ -24,6 +24,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that code outside Spark can open it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder with its parents, unless it is there."""
+    system, location = _resolve(spark, folder)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {folder}")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = _resolve(spark, path)
@@ -35,8 +48,7 @@ def create_until_exit(spark: SparkSession, folder: str) -> None:
     system, location = _resolve(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
-    if not system.mkdirs(location):
-        raise OSError(f"cannot create {folder}")
+    create_folder(spark, folder)
     system.deleteOnExit(location)
 
 

@@ -12,7 +12,7 @@ from orderloom.operators.dedup import repeat_rows
 from orderloom.operators.edit_distance import one_edit_pairs
 from orderloom.operators.gaps import last_before_gap
 from orderloom.operators.graphs import connected_components, follow_pointers
-from orderloom.operators.joins import lookup, spread_join
+from orderloom.operators.joins import lookup
 from orderloom.operators.key_filter import mark_candidates, without_keys
 from orderloom.operators.ordered import position_and_lead, running_total
 from orderloom.operators.sampling import flag_one_in, sample_rows
@@ -32,7 +32,7 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_spread_join_equals_a_plain_join(spark, no_broadcasts, how):
+def test_lookup_equals_a_plain_join(spark, no_broadcasts, how):
     keys = ["hot"] * 50 + [None] * 30 + ["unknown"] * 20 + ["", "cold"]
     values = {"hot": 1, None: 2, "cold": 3, "unused": 4}
     expected = {
@@ -42,14 +42,14 @@ def test_spread_join_equals_a_plain_join(spark, no_broadcasts, how):
         "left_anti": [(key,) for key in keys if key not in values],
     }
     facts, dimension = frame(spark, "key string", zip(keys)), frame(spark, "key string, value int", values.items())
-    assert_rows(spread_join(facts.repartition(6), dimension, ["key"], how, rows_per_lane=4), expected[how])
+    assert_rows(lookup(facts.repartition(6), dimension, ["key"], how, rows_per_lane=4), expected[how])
 
 
-def test_spread_join_splits_identical_rows_of_a_hot_key(spark, no_broadcasts, fixed_partitions):
+def test_lookup_splits_identical_rows_of_a_hot_key(spark, no_broadcasts, fixed_partitions):
     facts = spark.range(12_000, numPartitions=32).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("id"))
     dimension = spark.range(12_000).withColumn("value", F.lit(1))
     assert largest_share(facts.join(dimension, "id", "left")) > 0.66
-    assert largest_share(spread_join(facts, dimension, ["id"], rows_per_lane=100)) < 0.25
+    assert largest_share(lookup(facts, dimension, ["id"], rows_per_lane=100)) < 0.25
 
 
 def test_lookup_broadcasts_only_within_the_limit(spark):
