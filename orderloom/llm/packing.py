@@ -128,21 +128,29 @@ def balance(lengths: Sequence[int], windows: int) -> list[int]:
 
 
 def _relieved(window: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Let overfull windows trade a piece for a slightly shorter one from a window with room for the difference.
+    """Let overfull windows trade a piece for a slightly shorter one.
 
-    Differencing leaves loads a few dozen tokens apart, which would otherwise all become padding.
+    Differencing leaves loads a hundred or so tokens apart, which would otherwise all become padding. A
+    partner with room for the difference is preferred. Failing that, the overflow is passed on to a
+    window of shorter pieces, which has more trades open to it.
     """
     room = capacity - np.bincount(window, lengths).astype(np.int64)
-    for full in np.argsort(room)[: np.count_nonzero(room < 0)]:
+    longest = np.zeros_like(room)
+    np.maximum.at(longest, window, lengths)
+    for full in np.argsort(-longest):
         while room[full] < 0:
             own = np.flatnonzero(window == full)
             gains = lengths[own, None] - lengths
-            possible = np.flatnonzero((gains > 0) & (gains <= room[window]))
-            if not len(possible):
+            possible, cost = (gains > 0) & (gains <= room[window]), np.abs(gains + room[full])
+            if not possible.any():
+                possible, cost = (gains >= -room[full]) & (longest[window] < longest[full]), cost + longest[window]
+            if not possible.any():
                 break
-            mine, theirs = divmod(possible[np.abs(gains.ravel()[possible] + room[full]).argmin()], len(lengths))
-            room[[full, window[theirs]]] += gains[mine, theirs], -gains[mine, theirs]
-            window[[own[mine], theirs]] = window[theirs], full
+            mine, theirs = divmod(np.where(possible, cost, np.inf).argmin(), len(lengths))
+            partner = window[theirs]
+            room[[full, partner]] += gains[mine, theirs], -gains[mine, theirs]
+            window[[own[mine], theirs]] = partner, full
+            full = full if room[full] < 0 else partner
     return window
 
 
