@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands after scheme and user, and before port and path.
+_HOST = r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # A top-level domain, with the second level under which some countries register names.
 _PUBLIC_SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)"
 
 
 def host_of(address: Column) -> Column:
     """The host in lower case. A bare name is its own host, and a null address has the empty one."""
-    return F.lower(F.regexp_extract(F.coalesce(address, F.lit("")), r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    return F.lower(F.regexp_extract(F.coalesce(address, F.lit("")), _HOST, 1))
 
 
 def domain_of(host: Column) -> Column:

@@ -116,7 +116,9 @@ def common_subsequence_length(one: Sequence[int], other: Sequence[int]) -> int:
     return len(one) - unmatched.bit_count()
 
 
-def _fit_shard(texts: DataFrame, items: pa.Table, idf: np.ndarray, passage_count: int, rules: LeakRules) -> _Shard | None:
+def _fit_shard(
+    texts: DataFrame, items: pa.Table, idf: np.ndarray, passage_count: int, rules: LeakRules
+) -> _Shard | None:
     passages = Passages.cut(items["text"].combine_chunks(), ITEM_PASSAGE_WORDS, ITEM_PASSAGE_STRIDE)
     counts = passages.term_counts()
     if not counts.height or not passage_count:
@@ -137,7 +139,8 @@ def _fit_shard(texts: DataFrame, items: pa.Table, idf: np.ndarray, passage_count
 
 def _search(texts: DataFrame, shard: _Shard, rules: LeakRules) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(shard)
-    leaks = store(map_batches(texts, lambda batch: columns_of(_leaks_in(batch, shared.value, rules), 6), LEAKS), "leaks")
+    found = map_batches(texts, lambda batch: columns_of(_leaks_in(batch, shared.value, rules), 6), LEAKS)
+    leaks = store(found, "leaks")
     shared.destroy()
     return leaks
 
@@ -157,7 +160,8 @@ def _leaks_in(batch: pa.RecordBatch, shard: _Shard, rules: LeakRules) -> Iterato
     ids, items = batch["id"].to_pylist(), shard.passages
     passages = Passages.cut(batch["text"], rules.passage_words, rules.passage_words // 2)
     for passage, target, cosine in _candidates(passages, shard, rules):
-        text, item, wanted = passages.text[passage], items.text[target], items.words[items.start[target] : items.end[target]]
+        text, item = passages.text[passage], items.text[target]
+        wanted = items.words[items.start[target] : items.end[target]]
         start = max(passages.offsets[text], passages.start[passage] - len(wanted))
         end = min(passages.offsets[text + 1], passages.end[passage] + len(wanted))
         common = common_subsequence_length(wanted.tolist(), passages.words[start:end].tolist())

@@ -83,7 +83,7 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """Parse in linear time. Scripts, styles and comments are skipped, and missing end tags are supplied."""
-    reader, done = _Reader(), int(html.startswith("﻿"))
+    reader, done = _Reader(), int(html.startswith("\ufeff"))
     for markup in _MARKUP.finditer(html):
         start, end = markup.span()
         if start > done:

@@ -57,7 +57,8 @@ def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, word for word or paraphrased, with that item."""
-    return decontamination.find_leaks(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         return batch["page_id"], batch["url"], texts
 
     templates = deduce_templates(pages) if templates is None else templates
-    return map_batches(_hosted(pages).join(templates, "host", "left"), extract, "page_id bigint, url string, text string")
+    with_templates = _hosted(pages).join(templates, "host", "left")
+    return map_batches(with_templates, extract, "page_id bigint, url string, text string")
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:

@@ -105,7 +105,8 @@ class _Memory:
         results = [self.results]
         for start in range(0, len(new), CHUNKS_PER_CALL):
             some = new.slice(start, CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
-            results.append(pa.array(self.work_out([chunk.decode(errors="replace") for chunk in some]), self.results.type))
+            worked_out = self.work_out([chunk.decode(errors="replace") for chunk in some])
+            results.append(pa.array(worked_out, self.results.type))
         self.chunks, self.results = pa.concat_arrays([self.chunks, new]), pa.concat_arrays(results)
         return self.results.take(entries).take(chunks.indices)
 

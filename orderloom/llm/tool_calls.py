@@ -42,7 +42,8 @@ def format_chats(events: DataFrame, tools: DataFrame) -> DataFrame:
     events = events.where(F.col("conv_id").isNotNull()).fillna("", "text")
     is_result, names_tool = F.col("role").eqNullSafe("tool"), F.col("tool").isNotNull()
     calls = store(_checked_calls(events.where(~is_result & names_tool), tools), "tool-calls")
-    results = _earliest(events.where(is_result), "result", "turn", "text").toDF(*_CALL, "result_turn", "text", "disputed")
+    results = _earliest(events.where(is_result), "result", "turn", "text")
+    results = results.withColumnsRenamed({"turn": "result_turn", "conflicting": "disputed"})
 
     linked = calls.join(_dependencies(calls), _CALL, "left").join(results.hint("shuffle_hash"), _CALL, "full")
     messages = _tool_messages(linked).unionByName(_plain_messages(events.where(~is_result & ~names_tool)))
@@ -154,7 +155,8 @@ def _plain_messages(events: DataFrame) -> DataFrame:
 
 
 def _message(role: Column, text: str, problems: Column, *later_keys: Column) -> Column:
-    body = F.to_json(F.struct(F.col(text).alias("content"), role.alias("role"), *later_keys), {"ignoreNullFields": False})
+    fields = F.struct(F.col(text).alias("content"), role.alias("role"), *later_keys)
+    body = F.to_json(fields, {"ignoreNullFields": False})
     place = F.array_position(F.lit(["system", "user", "assistant", "tool"]), role)
     return F.struct(role.alias("role"), place.alias("place"), problems.alias("problems"), body.alias("message"))
 

@@ -16,7 +16,9 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 def brute_force(rows, is_query, k):
     vectors = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in rows}
     for query in filter(is_query, vectors):
-        scores = [(-sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in vectors if other != query]
+        scores = [
+            (-sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in vectors if other != query
+        ]
         yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1))
 
 

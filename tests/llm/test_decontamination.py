@@ -55,7 +55,10 @@ def test_randomised_svd_captures_nearly_what_an_exact_one_does(spark):
 @pytest.mark.parametrize("items, shard_bytes", [(1500, 10**6), (60, 6_000)])
 def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, items, shard_bytes):
     texts = [prose(f"item {number}", 12 + number % 100) for number in range(items)]
-    docs = [planted(number, text.upper().replace(" ", ",\n") if number % 2 else reworded(text, 5)) for number, text in enumerate(texts)]
+    docs = [
+        planted(number, text.upper().replace(" ", ",\n") if number % 2 else reworded(text, 5))
+        for number, text in enumerate(texts)
+    ]
     docs += [planted(number, " ".join(reversed(text.split()))) for number, text in enumerate(texts)]
     leaks = find_leaks(documents(spark, docs), benchmark(spark, texts), shard_bytes=shard_bytes)
     expected = [(number, number, "verbatim" if number % 2 else "paraphrase") for number in range(items)]

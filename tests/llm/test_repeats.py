@@ -45,7 +45,9 @@ def test_ranks_order_suffixes_to_the_given_depth(spark, many_slices, depth):
     sequences = [draw.choices([0, 1], [5, 1], k=draw.randint(1, 45)) for _ in range(60)] + [[7] * 40] * 5
     table = spark.createDataFrame(list(enumerate(sequences)), "seq bigint, symbols array<bigint>")
     ranked = suffix_array.sort_suffixes(table, depth).collect()
-    order = sorted((rank, draw.random(), row.symbols[pos : pos + depth]) for row in ranked for pos, rank in enumerate(row.ranks))
+    order = sorted(
+        (rank, draw.random(), row.symbols[pos : pos + depth]) for row in ranked for pos, rank in enumerate(row.ranks)
+    )
     assert [prefix for *_, prefix in order] == sorted(s[pos : pos + depth] for s in sequences for pos in range(len(s)))
 
 

@@ -40,7 +40,9 @@ def components(nodes, edges):
 
 
 def plain_components(prints, distance):
-    return components(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance))
+    return components(
+        prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance)
+    )
 
 
 @pytest.mark.parametrize("distance", [0, 1, 4, 7])
@@ -48,7 +50,9 @@ def test_links_connect_what_all_pairs_connect(spark, distance):
     draw = random.Random(distance)
     values = [draw.getrandbits(64) for _ in range(40)] + [0, 2**64 - 1]
     for _ in range(700):
-        values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), distance + draw.randint(0, 1))))
+        values.append(
+            draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), distance + draw.randint(0, 1)))
+        )
     values += [draw.getrandbits(24) for _ in range(200)]
     prints = dict(enumerate(set(values)))
     nodes = frame(spark, "fingerprint bigint, node bigint", [(signed(value), node) for node, value in prints.items()])
@@ -82,7 +86,7 @@ def test_correlated_bits_share_a_partition():
 def test_odd_rows(spark):
     long = prose(1, 70_000)
     rows = [(1, None), (2, ""), (3, " \t\n\v\f\r"), (4, "One TWO"), (5, "one\ntwo "), (6, "É a b c"), (7, "é a b c")]
-    rows += [(8, long), (9, long + " more"), (9, long + " more"), (None, long), (10, "one two")]
+    rows += [(8, long), (9, long + " more"), (9, long + " more"), (None, long), (10, "one\u00a0two")]
     docs = with_extra_columns(documents(spark, rows), "id", "node", "fingerprint", "component_id")
     groups = {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10}
     expected = [(doc, signed(plain_fingerprint(text)), groups[doc]) for doc, text in rows if doc]
@@ -94,6 +98,10 @@ def test_empty_table(spark):
 
 
 def test_job_groups_the_sample_corpus(spark, small_dir):
-    prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in read_corpus_table(spark, small_dir, "documents").collect()}
+    prints = {
+        doc.doc_id: plain_fingerprint(doc.text) for doc in read_corpus_table(spark, small_dir, "documents").collect()
+    }
     groups = plain_components(prints, 4)
-    assert_rows(queries.near_duplicates(spark, small_dir), [(doc, f"{prints[doc]:016x}", groups[doc]) for doc in prints])
+    assert_rows(
+        queries.near_duplicates(spark, small_dir), [(doc, f"{prints[doc]:016x}", groups[doc]) for doc in prints]
+    )

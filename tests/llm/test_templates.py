@@ -15,7 +15,9 @@ from tests.support import assert_rows, frame
 
 def unmarked_page(number):
     """A page and its article. Nothing in the markup tells the article from the rest."""
-    blocks = [prose(f"title {number}", 4), *(prose(f"{number} {p}", 3 if number == 5 else 40) for p in range(1 + number % 4))]
+    blocks = [
+        prose(f"title {number}", 4), *(prose(f"{number} {p}", 3 if number == 5 else 40) for p in range(1 + number % 4))
+    ]
     remarks = "".join(f'<div class="r"><p>{prose(f"{number} r{r}", 15)}</p></div>' for r in range(number % 7))
     seasonal = '<div class="s"><p>Our summer offer ends soon</p></div>' if number % 2 else ""
     body = "".join(f"<p>{block}</p>" for block in blocks[1:])
@@ -28,7 +30,9 @@ def unmarked_page(number):
 
 def test_the_template_alone_finds_the_article(spark):
     made = [unmarked_page(number) for number in range(12)]
-    pages = frame(spark, SCHEMAS["pages"], [(n, f"https://Site.example:80/{n}", page) for n, (page, _) in enumerate(made)])
+    pages = frame(
+        spark, SCHEMAS["pages"], [(n, f"https://Site.example:80/{n}", page) for n, (page, _) in enumerate(made)]
+    )
     extracted = templates.extract_main_text(pages.repartition(3))
     assert_rows(extracted.select("page_id", "text"), enumerate(text for _, text in made))
     assert all(article_text(parse_page(page)) != text for page, text in made)
@@ -54,14 +58,20 @@ def test_classes_must_be_ordered_and_nested():
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p>and the text", "a\nb\nc\nd\nand the text"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
         (
-            "<header><h1>Site</h1></header><div class='cookie-bar'>a long notice</div><article><header><h1>T</h1></header>"
+            "<header><h1>Site</h1></header><div class='cookie-bar'>a long notice</div>"
+            "<article><header><h1>T</h1></header>"
             "<p>a <span class=ad>buy <span>it</span></span><a>link</a></p><aside>more</aside><form>join</form>"
             "<div id=comments><article>a much longer remark</article></div><p hidden>x</p></article>",
             "T\na link",
         ),
-        ("<form><div class='has-sidebar'><main><h1>T</h1><section>one</section><section>two</section></main>", "T\none\ntwo"),
+        (
+            "<form><div class='has-sidebar'><main><h1>T</h1><section>one</section><section>two</section></main>",
+            "T\none\ntwo",
+        ),
         ("<div><a>Home</a> | <a>News</a></div><h1>T</h1><div class=text><p>the story</p></div>", "T\nthe story"),
-        pytest.param("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";" + "<a href='" * 20_000, "deep �", id="hostile"),
+        pytest.param(
+            "<div>" * 20_000 + "deep &#" + "9" * 5000 + ";" + "<a href='" * 20_000, "deep \ufffd", id="hostile"
+        ),
     ],
 )
 def test_single_pages(page, text):
@@ -70,7 +80,10 @@ def test_single_pages(page, text):
 
 def test_odd_rows_and_copied_articles(spark):
     long = prose(1, 200_000)
-    copied = [(n, "http://copies/", f"<div>{n}</div><article><p>same</p><p>story</p></article>", "same\nstory") for n in range(9)]
+    copied = [
+        (n, "http://copies/", f"<div>{n}</div><article><p>same</p><p>story</p></article>", "same\nstory")
+        for n in range(9)
+    ]
     rows = [(10, None, None, ""), (11, "", "", ""), (None, "x", f"<p>{long}", long), *copied, copied[0]]
     pages = with_extra_columns(frame(spark, SCHEMAS["pages"], rows), "host", "text", "slots")
     assert_rows(templates.extract_main_text(pages), [(page, url, text) for page, url, _, text in rows])

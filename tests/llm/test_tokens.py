@@ -11,7 +11,7 @@ from orderloom.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, prose, with_extra_columns
 from tests.support import assert_rows
 
-PIECES = [*" \n\t\r\v\x1c\x85   　᠎\0'sS.,1٣éàİΣ漢😀́", "  ", "'ll", " the", "<|endoftext|>"]
+PIECES = [*" \n\t\r\v\x1c\x85\u00a0\u2003\u2028\u3000\u180e\0'sS.,1٣éàİΣ漢😀\u0301", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 def awkward_texts(count):

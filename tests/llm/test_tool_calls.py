@@ -36,7 +36,9 @@ def said(turn, role, text, conv=1):
 
 
 def formatted(spark, rows):
-    tools = frame(spark, tool_calls.TOOLS, [("any", "{}"), ("any", "{}"), ("weather", json.dumps(SCHEMA)), (None, None)])
+    tools = frame(
+        spark, tool_calls.TOOLS, [("any", "{}"), ("any", "{}"), ("weather", json.dumps(SCHEMA)), (None, None)]
+    )
     events = with_extra_columns(frame(spark, tool_calls.EVENTS, rows), "position", "depth", "name").repartition(3)
     return tool_calls.format_chats(events, tools).orderBy("conv_id", "position").collect()
 
@@ -84,7 +86,9 @@ def test_calls_follow_what_they_need_and_json_is_canonical(spark):
     assert json.loads(messages[3].message)["tool_calls"] == [{"function": function, "id": "a", "type": "function"}]
     assert json.loads(messages[4].message) == {"content": 'say "é"\n', "role": "tool", "tool_call_id": "a"}
     for row in messages:
-        assert row.message == json.dumps(json.loads(row.message), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        assert row.message == json.dumps(
+            json.loads(row.message), sort_keys=True, separators=(",", ":"), ensure_ascii=False
+        )
 
 
 def test_a_random_graph_comes_out_level_by_level(spark):
@@ -100,7 +104,9 @@ def test_a_random_graph_comes_out_level_by_level(spark):
 def test_faults_are_named_and_nothing_is_dropped(spark):
     long = "x" * 1_000_000
     rows = [call(1, "a", "b"), call(1, "b", "a"), call(1, "c", "a"), call(1, "d", "e"), call(1, "e"), call(2, "f", "g")]
-    rows += [call(3, "g", tool="lost", arguments="{"), call(4, "g"), call(5, "h", tool="weather", arguments=f'"{long}"')]
+    rows += [
+        call(3, "g", tool="lost", arguments="{"), call(4, "g"), call(5, "h", tool="weather", arguments=f'"{long}"')
+    ]
     rows += [result(6, name) for name in "abcdefgx"] + [result(7, "e", "again"), result(0, "h", conv=2)]
     rows += [said(None, None, None), said(0, "user", long), said(0, "user", "no conversation", conv=None)]
     cycle = ["it waits for a cycle of calls"]

@@ -38,7 +38,9 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     pages = with_extra_columns(frame(spark, SCHEMAS["pages"], rows), "payload", "refers_to").repartition(2)
     manifest = warc.write_archives(pages, folder, archive_bytes=500).collect()
     records = warc.read_archives(spark, folder).select(
-        warc.page_id_of("record_id"), "record_type", warc.page_id_of("refers_to"), "payload_bytes", "payload_digest", "payload"
+        warc.page_id_of(
+            "record_id"
+        ), "record_type", warc.page_id_of("refers_to"), "payload_bytes", "payload_digest", "payload"
     )
     originals = {9: 2, 4: 3, 6: -5}
     expected = [
@@ -93,7 +95,9 @@ def test_damaged_frames_stop_a_strict_read_only(spark, tmp_path):
     sound = zstandard.compress(RECORD)
     (tmp_path / "cut.warc.zst").write_bytes(sound + b"junk" * 5000 + sound + sound[:-9])
     lenient = warc.read_archives(spark, str(tmp_path), strict=False).selectExpr("offset", "error IS NULL")
-    assert_rows(lenient, [(0, True), (len(sound), False), (len(sound) + 20_000, True), (2 * len(sound) + 20_000, False)])
+    assert_rows(
+        lenient, [(0, True), (len(sound), False), (len(sound) + 20_000, True), (2 * len(sound) + 20_000, False)]
+    )
     with pytest.raises(Exception, match="cut.warc.zst, byte"):
         warc.read_archives(spark, str(tmp_path)).collect()
 
@@ -108,7 +112,12 @@ def test_job_reads_back_every_sample_page(spark, small_dir):
     pages = read_corpus_table(spark, small_dir, "pages").orderBy("page_id").collect()
     firsts = {page.html: page.page_id for page in reversed(pages)}
     expected = [
-        (page, len(html.encode()), digest(html), *(("response", None) if firsts[html] == page else ("revisit", firsts[html])))
+        (
+            page,
+            len(html.encode()),
+            digest(html),
+            *(("response", None) if firsts[html] == page else ("revisit", firsts[html])),
+        )
         for page, _, html in pages
     ]
     assert_rows(queries.archive_pages(spark, small_dir), expected)
