@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 
 class ResponseShape(NamedTuple):
@@ -42,10 +45,18 @@ _WHITE_SPACE = "\t\n\v\f\r " + "".join(
 TOKENS_PER_PRICE_UNIT = 1e6
 
 
-def _split_path(path: str) -> tuple[str, str]:
-    """A JSON path as its top-level field and the path below that field."""
-    field = re.match(r"\w+", path).group()
-    return field, "$" + path.removeprefix(field)
+def _steps(path: str) -> list[str]:
+    return re.findall(r"\w+", path)
+
+
+def _type_holding(paths: Sequence[Sequence[str]]) -> DataType:
+    """The type that reads just these paths. Only the values at their ends are variants, which reject repeated keys."""
+    if not paths[0]:
+        return VariantType()
+    below = {step: _type_holding([rest for first, *rest in paths if first == step]) for step, *_ in paths}
+    if paths[0][0].isdigit():
+        return ArrayType(*below.values())
+    return StructType([StructField(name, kind) for name, kind in below.items()])
 
 
 def parse_body(body: Column) -> Column:
@@ -55,10 +66,9 @@ def parse_body(body: Column) -> Column:
     as the first item of a list whose second item is a checksum of the body: the checksum is found
     in that place only if the body was one complete value.
     """
-    fields = {_split_path(getattr(shape, name))[0] for shape in RESPONSE_SHAPES.values() for name in _VALUES}
-    item = ", ".join(f"{field}: variant" for field in sorted(fields))
+    paths = [_steps(getattr(shape, name)) for shape in RESPONSE_SHAPES.values() for name in _VALUES]
     listed = F.concat(F.lit("["), body, F.lit(',{"_checksum":'), F.xxhash64(body).cast("string"), F.lit("}]"))
-    return F.from_json(listed, f"array<struct<{item}, _checksum: bigint>>", _STRICT_JSON)
+    return F.from_json(listed, ArrayType(_type_holding(paths).add("_checksum", "long")), _STRICT_JSON)
 
 
 def pick_values(backend: Column, body: Column, parsed: Column) -> Column:
@@ -69,8 +79,11 @@ def pick_values(backend: Column, body: Column, parsed: Column) -> Column:
     response = F.get(parsed, 0)
 
     def value(path: str) -> Column:
-        field, below = _split_path(path)
-        return response[field] if below == "$" else F.try_variant_get(response[field], below, "variant")
+        found = reduce(lambda at, step: F.get(at, int(step)) if step.isdigit() else at[step], _steps(path), response)
+        if "[" not in path:
+            return found
+        # One item of another type makes a typed list null. Only then is the body parsed again.
+        return F.coalesce(found, F.try_variant_get(F.try_parse_json(body), f"$.{path}", "variant"))
 
     def values(shape: ResponseShape) -> Column:
         found = (value(getattr(shape, name)).alias(name) for name in _VALUES)

@@ -12,6 +12,14 @@ def test_both_response_shapes_and_their_defects(spark):
     cases = {
         ("lmstudio", chat % '{"prompt_tokens": 3, "completion_tokens": 4}'): (" a\n", 3, 4),
         ("lmstudio", chat % '{"prompt_tokens": "3", "completion_tokens": 4.0}'): (" a\n", 0, 0),
+        ("lmstudio", chat % '{"prompt_tokens": 3, "k": 1, "k": 2, "completion_tokens": 4}'): (" a\n", 3, 4),
+        ("lmstudio", '{"choices": [{"k": 1, "k": 2, "message": {"k": 1, "k": 2, "content": "a"}}]}'): ("a", 0, 0),
+        ("lmstudio", chat % '"none"'): (" a\n", 0, 0),
+        ("lmstudio", chat % '[1, {"prompt_tokens": 3}]'): (" a\n", 0, 0),
+        ("lmstudio", '{"choices": [{"message": {"content": "a"}}, 7, []], "usage": {"prompt_tokens": 3}}'): ("a", 3, 0),
+        ("lmstudio", '{"choices": [7, {"message": {"content": "a"}}], "usage": {"prompt_tokens": 3}}'): (None, 3, 0),
+        ("lmstudio", '{"choices": [{"message": ["a"]}], "usage": {"prompt_tokens": 3}}'): (None, 3, 0),
+        ("ollama", '{"choices": {"a": [1]}, "usage": 5, "response": "a", "eval_count": 4}'): ("a", 0, 4),
         ("lmstudio", '{"choices": [], "usage": {"prompt_tokens": 3}}'): (None, 3, 0),
         ("ollama", '{"eval_count": 9223372036854775807, "prompt_eval_count": 9223372036854775808}'): ("", 0, 2**63 - 1),
         ("ollama", '{"response": "a", "other": 1, "other": 2}'): ("a", 0, 0),
