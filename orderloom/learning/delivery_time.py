@@ -6,6 +6,7 @@ one aggregation, however many areas there are.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,6 @@ from orderloom.learning.scores import Scores
 from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.sources.scratch import materialize
 
-# Times outside this range are typing errors or stalled trackers; training counts them as its ends.
-PLAUSIBLE_MINUTES = (0, 120)
-
-# A day's weight halves with each such period of age, so a mistyped year cannot tilt a trend.
-HALF_LIFE_DAYS = 120
-
-# Trends are extended this far past the training period, and stay level from there.
-FORECAST_DAYS = 90
-
 # An area with few orders is pulled toward the overall level, and toward no trend, by this many orders.
 PRIOR_ORDERS = 3
 _PRIOR_DAY_VARIANCE = 45.0**2
@@ -33,7 +25,26 @@ _PRIOR_DAY_VARIANCE = 45.0**2
 UNTRAINED_MINUTES = 30.0
 
 
-def predict_delivery_minutes(orders: DataFrame, train_before: date) -> Scores:
+@dataclass(frozen=True)
+class TrendSettings:
+    """The parameters of the model. Its predictions have no upper bound.
+
+    Attributes:
+        outlier_factor: Training counts a time above this multiple of the median as that multiple, and a
+            negative one as zero. Such times are typing errors or stalled trackers.
+        half_life_days: A day's weight halves with each such period of age, so a mistyped year cannot
+            tilt a trend.
+        trend_days: Trends are extended this far past the training period, and stay level from there.
+    """
+
+    outlier_factor: float = 4.0
+    half_life_days: float = 120
+    trend_days: int = 90
+
+
+def predict_delivery_minutes(
+    orders: DataFrame, train_before: date, settings: TrendSettings = TrendSettings()
+) -> Scores:
     """Learn from the timed orders before ``train_before`` and predict for all orders from that day on.
 
     The baseline in ``quality`` predicts each area's training mean.
@@ -43,16 +54,17 @@ def predict_delivery_minutes(orders: DataFrame, train_before: date) -> Scores:
         {"day": F.datediff("order_date", F.lit(train_before)), "weekday": F.weekday("order_date")}
     )
     minutes = F.col("delivery_minutes")
-    daily = materialize(_daily_means(slim.where((F.col("order_date") < train_before) & minutes.isNotNull())), "days")
+    training = slim.where((F.col("order_date") < train_before) & minutes.isNotNull())
+    daily = materialize(_daily_means(training, settings), "days")
     level, plain_mean = daily.agg(_weighted_mean(F.col("minutes")), _plain_mean()).first()
     level = UNTRAINED_MINUTES if level is None else level
     trends = materialize(_area_trends(daily, level), "trends")
 
-    on_trend = F.col("level") + F.col("slope") * (F.least("day", F.lit(FORECAST_DAYS)) - F.col("centre"))
+    on_trend = F.col("level") + F.col("slope") * (F.least("day", F.lit(settings.trend_days)) - F.col("centre"))
     weekday_effects = _weekday_effects(join_null_safe(daily, trends, ["area"]), on_trend)
     expected = F.coalesce(on_trend, F.lit(level)) + F.get(F.lit(weekday_effects), "weekday")
     scored = lookup(slim.where(F.col("order_date") >= train_before), trends, ["area"]).withColumn(
-        "predicted_minutes", F.round(clamp(expected, *PLAUSIBLE_MINUTES), 3)
+        "predicted_minutes", F.round(F.greatest(expected, F.lit(0.0)), 3)
     )
     quality = scored.agg(
         F.count(minutes).alias("timed_orders"),
@@ -62,12 +74,13 @@ def predict_delivery_minutes(orders: DataFrame, train_before: date) -> Scores:
     return Scores(scored.select("source_id", "delivery_minutes", "predicted_minutes"), quality.first().asDict())
 
 
-def _daily_means(training: DataFrame) -> DataFrame:
+def _daily_means(training: DataFrame, settings: TrendSettings) -> DataFrame:
+    longest = settings.outlier_factor * (training.agg(F.median("delivery_minutes")).first()[0] or 0)
     return training.groupBy("area", "day", "weekday").agg(
         F.count("*").alias("orders"),
         F.sum("delivery_minutes").alias("plain_sum"),
-        F.avg(clamp(F.col("delivery_minutes"), *PLAUSIBLE_MINUTES)).alias("minutes"),
-        (F.count("*") * F.pow(2.0, F.col("day") / HALF_LIFE_DAYS)).alias("weight"),
+        F.avg(clamp(F.col("delivery_minutes"), 0, longest)).alias("minutes"),
+        (F.count("*") * F.pow(2.0, F.col("day") / settings.half_life_days)).alias("weight"),
     )
 
 

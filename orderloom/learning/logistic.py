@@ -7,6 +7,7 @@ the same scores however they are partitioned.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import clamp
 from orderloom.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # Partial sums arrive in any order, which stirs the last bits of a fit. Rounding hides that from the scores.
 COEFFICIENT_DIGITS = 10
 
@@ -33,11 +36,15 @@ MAX_STEPS = 60
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept and one weight per feature column, learned from ``examples`` rows."""
+    """An intercept and one weight per feature column, learned from ``examples`` rows.
+
+    ``converged`` is false if the fit was still moving after ``MAX_STEPS`` steps.
+    """
 
     intercept: float
     weights: dict[str, float]
     examples: int
+    converged: bool = True
 
     def probability(self) -> Column:
         """The predicted chance, strictly between 0 and 1."""
@@ -60,11 +67,15 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, penal
     merged = materialize(merged, "examples")
     count, positives, variances = _summarize(merged, features)
     intercept, weights = math.log((positives + 0.5) / (count - positives + 0.5)), dict.fromkeys(features, 0.0)
+    converged = True
     if 0 < positives < count:
         ridge = {name: penalty * count * variance for name, variance in variances.items()}
-        intercept, *slopes = _minimize(merged, intercept, ridge).round(COEFFICIENT_DIGITS).tolist()
+        coefficients, converged = _minimize(merged, intercept, ridge)
+        intercept, *slopes = coefficients.round(COEFFICIENT_DIGITS).tolist()
         weights.update(zip(ridge, slopes))
-    return LogisticModel(intercept, weights, count)
+    if not converged:
+        log.warning("the fit of %s has not converged after %d steps", label, MAX_STEPS)
+    return LogisticModel(intercept, weights, count, converged)
 
 
 def _summarize(merged: DataFrame, features: Sequence[str]) -> tuple[int, int, dict[str, float]]:
@@ -75,8 +86,11 @@ def _summarize(merged: DataFrame, features: Sequence[str]) -> tuple[int, int, di
     return count, positives, {name: value for name, value in zip(features, variances) if 0 < value < math.inf}
 
 
-def _minimize(merged: DataFrame, intercept: float, ridge: dict[str, float]) -> np.ndarray:
-    """The intercept and slopes with the least penalized loss. A step that makes the loss worse is halved."""
+def _minimize(merged: DataFrame, intercept: float, ridge: dict[str, float]) -> tuple[np.ndarray, bool]:
+    """The intercept and slopes with the least penalized loss, and whether they have settled.
+
+    A step that makes the loss worse is halved.
+    """
     derivatives = _loss_derivatives(merged, list(ridge))
     shrinkage = np.diag([0.0, *ridge.values()])
     best, least_loss = np.array([intercept] + [0.0] * len(ridge)), math.inf
@@ -94,8 +108,8 @@ def _minimize(merged: DataFrame, intercept: float, ridge: dict[str, float]) -> n
         units = np.sqrt(np.diag(curvature)).clip(min=NEGLIGIBLE)
         step = -np.linalg.pinv(curvature / np.outer(units, units)) @ ((gradient + shrinkage @ best) / units) / units
         if loss < NEGLIGIBLE or np.all(np.abs(step) <= FINAL_STEP_SHARE * np.abs(best) + NEGLIGIBLE / units):
-            return best + step
-    return best
+            return best + step, True
+    return best, False
 
 
 def _loss_derivatives(merged: DataFrame, features: Sequence[str]) -> Callable[[np.ndarray], tuple]:

@@ -12,12 +12,9 @@ from orderloom.learning.logistic import LogisticModel, fit_logistic
 from orderloom.learning.scores import Scores, verdict_quality
 from orderloom.sources.scratch import materialize
 
-PAIR_FEATURES = ("edit_share", "first_word_edits", "later_word_edits", "bigram_overlap", "unshared_letters")
+PAIR_FEATURES = ("bigram_overlap", "trigram_overlap", "first_word_changes", "later_word_changes", "unshared_letters")
 MATCHER_PENALTY = 1e-3
 
-# Texts further apart than this are simply different. The bound keeps comparing long texts linear.
-_MAX_EDITS = 10
-
 
 def _words(name: Column) -> Column:
     """The name in lower case with single spaces, without branch and punctuation, and ``&`` spelled out."""
@@ -26,22 +23,23 @@ def _words(name: Column) -> Column:
     return F.trim(spaced)
 
 
-def _edits(a: Column, b: Column) -> Column:
-    distance = F.levenshtein(a, b, _MAX_EDITS)
-    return F.when(distance < 0, _MAX_EDITS + 1).otherwise(distance)
+def _grams(text: Column, size: int) -> Column:
+    """The overlapping runs of ``size`` characters, with a space for the start and the end."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(f"(?=(.{{{size}}}))."), 1)
 
 
 def with_pair_features(pairs: DataFrame) -> DataFrame:
-    """Add ``PAIR_FEATURES`` for ``name_a`` and ``name_b``. Swapping the two changes none of them."""
+    """Add ``PAIR_FEATURES`` for ``name_a`` and ``name_b``. Swapping the two changes none of them.
+
+    They compare the n-grams of the whole names, which takes linear time however long those are.
+    """
 
     def parts(words: str) -> Column:
         first, joined = F.substring_index(words, " ", 1), F.replace(words, F.lit(" "))
         return F.struct(
-            joined.alias("joined"),
-            first.alias("first"),
-            F.substr(joined, F.length(first) + 1).alias("later"),
-            F.regexp_extract_all(joined, F.lit("(?=(..))."), 1).alias("bigrams"),
-            F.split(joined, "").alias("letters"),
+            _grams(first, 2).alias("first"),
+            _grams(F.substr(joined, F.length(first) + 1), 2).alias("later"),
+            *(_grams(joined, size).alias(name) for size, name in enumerate(("letters", "bigrams", "trigrams"), 1)),
         )
 
     names = ("name_a", "name_b")
@@ -54,13 +52,12 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
     def in_either(part: str) -> Column:
         return F.size(F.array_union(a[part], b[part]))
 
-    longest = F.least(F.greatest(F.length(a["joined"]), F.length(b["joined"])), F.lit(3 * _MAX_EDITS))
     features = {
-        "edit_share": F.zeroifnull(F.try_divide(_edits(a["joined"], b["joined"]), longest)),
-        "first_word_edits": _edits(a["first"], b["first"]),
-        "later_word_edits": _edits(a["later"], b["later"]),
         "bigram_overlap": F.zeroifnull(F.try_divide(shared("bigrams"), in_either("bigrams"))),
-        "unshared_letters": F.least(in_either("letters") - shared("letters"), F.lit(_MAX_EDITS)),
+        "trigram_overlap": F.zeroifnull(F.try_divide(shared("trigrams"), in_either("trigrams"))),
+        "first_word_changes": F.sqrt(in_either("first") - shared("first")),
+        "later_word_changes": F.sqrt(in_either("later") - shared("later")),
+        "unshared_letters": F.sqrt(in_either("letters") - shared("letters")),
     }
     return worded.withColumns({"_a": parts("_a"), "_b": parts("_b")}).withColumns(features).drop("_a", "_b")
 
@@ -79,6 +76,8 @@ def score_pairs(pairs: DataFrame, matcher: LogisticModel) -> DataFrame:
 def score_newer_reviews(reviews: DataFrame, train_before: date) -> Scores:
     """Train on the pairs queued before ``train_before`` and score the later ones, open ones too."""
     is_earlier = F.col("queued_at") < train_before
-    scored = score_pairs(reviews.where(~is_earlier), train_matcher(reviews.where(is_earlier)))
+    matcher = train_matcher(reviews.where(is_earlier))
+    scored = score_pairs(reviews.where(~is_earlier), matcher)
     scored = materialize(scored.select("review_id", "same_restaurant", "match_probability"), "scores")
-    return Scores(scored, verdict_quality(scored, "same_restaurant", "match_probability"))
+    quality = verdict_quality(scored, "same_restaurant", "match_probability")
+    return Scores(scored, quality | {"converged": matcher.converged})

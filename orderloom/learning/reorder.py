@@ -17,9 +17,7 @@ from orderloom.sources.scratch import materialize
 HISTORY_DAYS = 30
 REORDER_FEATURES = ("is_late", "has_recent_order", "recent_orders")
 REORDER_PENALTY = 1e-4
-
-# From this many orders in HISTORY_DAYS on, more of them say nothing new about a customer.
-_DAILY_HABIT = 30
+HABIT_ORDERS = 30
 
 
 def odds_ratios(orders: DataFrame, origin: date) -> DataFrame:
@@ -39,8 +37,12 @@ def odds_ratios(orders: DataFrame, origin: date) -> DataFrame:
     return listed.withColumn("training_orders", F.lit(fitted.examples).cast("bigint"))
 
 
-def with_history_features(orders: DataFrame) -> DataFrame:
-    """Add ``REORDER_FEATURES`` to dated orders, using nothing but each order and those of earlier days."""
+def with_history_features(orders: DataFrame, habit_orders: int = HABIT_ORDERS) -> DataFrame:
+    """Add ``REORDER_FEATURES`` to dated orders, using nothing but each order and those of earlier days.
+
+    From ``habit_orders`` in ``HISTORY_DAYS`` on, more orders are taken to say nothing new about a
+    customer. That keeps shared accounts from setting the weight of this feature.
+    """
     daily = orders.groupBy(F.xxhash64("customer_id").alias("hash"), "customer_id", "order_date").count()
     month_before = (
         Window.partitionBy("hash", "customer_id").orderBy(F.unix_date("order_date")).rangeBetween(-HISTORY_DAYS, -1)
@@ -49,11 +51,13 @@ def with_history_features(orders: DataFrame) -> DataFrame:
     known = lookup(orders, history.where(F.col("recent_orders") > 0), ["customer_id", "order_date"])
     recent = F.zeroifnull("recent_orders")
     return known.withColumns(
-        {"has_recent_order": (recent > 0).cast("int"), "recent_orders": F.least(recent, F.lit(_DAILY_HABIT))}
+        {"has_recent_order": (recent > 0).cast("int"), "recent_orders": F.least(recent, F.lit(habit_orders))}
     )
 
 
-def predict_reorder(orders: DataFrame, train_before: date, score_from: date) -> Scores:
+def predict_reorder(
+    orders: DataFrame, train_before: date, score_from: date, habit_orders: int = HABIT_ORDERS
+) -> Scores:
     """Learn from the orders before ``train_before`` and score those from ``score_from`` on.
 
     Leave the reorder horizon between the two dates, or training labels would tell of scored orders.
@@ -61,7 +65,7 @@ def predict_reorder(orders: DataFrame, train_before: date, score_from: date) ->
     """
     day, label = F.col("order_date"), F.col(LABEL)
     dated = materialize(orders.select("source_id", "customer_id", "order_date", "is_late", LABEL), "orders")
-    featured = with_history_features(dated.where(day.isNotNull()))
+    featured = with_history_features(dated.where(day.isNotNull()), habit_orders)
     featured = materialize(featured.select("source_id", "order_date", LABEL, *REORDER_FEATURES), "features")
     training = featured.where((day < train_before) & label.isNotNull())
     fitted = fit_logistic(training, REORDER_FEATURES, LABEL, REORDER_PENALTY)
@@ -71,7 +75,8 @@ def predict_reorder(orders: DataFrame, train_before: date, score_from: date) ->
         log_loss(label, F.col("reorder_probability")).alias("log_loss"),
         log_loss(label, _rate_by_lateness(training)).alias("baseline_log_loss"),
     )
-    return Scores(scored.select("source_id", LABEL, "reorder_probability"), quality.first().asDict())
+    quality = quality.first().asDict() | {"converged": fitted.converged}
+    return Scores(scored.select("source_id", LABEL, "reorder_probability"), quality)
 
 
 def _rate_by_lateness(training: DataFrame) -> Column:

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from orderloom.operators.ordered import running_total
 
-ROC_STEPS = 10_000
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -27,20 +27,17 @@ class Scores:
 
 
 def verdict_quality(scored: DataFrame, label: str, probability: str) -> dict[str, float | None]:
-    """The number of 0/1 verdicts, the accuracy at even odds, and the area under the ROC curve.
-
-    Scores are counted in ``ROC_STEPS`` steps, and pairs within one step count half.
-    """
-    step = F.floor(F.col(probability) * ROC_STEPS)
-    steps = scored.groupBy(step).agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1))
-    negatives = positives = correct = ordered_pairs = 0
-    for level, no, yes in sorted(steps.collect()):
-        ordered_pairs += yes * (negatives + no / 2)
-        correct += yes if 2 * level >= ROC_STEPS else no
-        negatives, positives = negatives + no, positives + yes
-    verdicts = negatives + positives
-    return {
-        "verdicts": verdicts,
-        "accuracy": correct / verdicts if verdicts else None,
-        "roc_auc": ordered_pairs / (negatives * positives) if negatives and positives else None,
-    }
+    """The number of 0/1 verdicts, the accuracy at even odds, and the exact area under the ROC curve."""
+    no, yes = F.col("no"), F.col("yes")
+    levels = scored.groupBy(probability).agg(
+        F.count_if(F.col(label) == 0).alias("no"), F.count_if(F.col(label) == 1).alias("yes")
+    )
+    # Each positive beats the negatives below it, and half of those level with it.
+    ordered_pairs = F.sum(yes * (F.col("no_so_far") - no / 2))
+    correct = F.sum(F.when(F.col(probability) >= 0.5, yes).otherwise(no))
+    quality = running_total(levels, [], [probability], "no", "no_so_far").agg(
+        F.zeroifnull(F.sum(no + yes)).alias("verdicts"),
+        F.try_divide(correct, F.sum(no + yes)).alias("accuracy"),
+        F.try_divide(ordered_pairs, F.sum(no).cast("double") * F.sum(yes)).alias("roc_auc"),
+    )
+    return quality.first().asDict()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.learning import delivery_time, name_matcher, reorder
 from orderloom.learning.logistic import fit_logistic
+from orderloom.learning.scores import verdict_quality
 from orderloom.plans import model
 from orderloom.plans.model import LABEL
 from orderloom.queries import plain_sql, predictions
@@ -62,6 +63,32 @@ def test_fitting_ends_where_no_unique_fit_exists(spark, examples):
     assert fitted.examples == len(examples) and all(map(math.isfinite, [fitted.intercept, *fitted.weights.values()]))
 
 
+def test_a_fit_that_has_not_settled_says_so(spark, monkeypatch, caplog):
+    examples = frame(spark, "x double, y int", [(0.0, 0), (0.0, 1), (1.0, 1), (1.0, 1), (1.0, 0)])
+    assert fit_logistic(examples, ["x"], "y").converged
+    monkeypatch.setattr("orderloom.learning.logistic.MAX_STEPS", 1)
+    assert not fit_logistic(examples, ["x"], "y").converged and "has not converged" in caplog.text
+
+
+def test_the_area_under_the_curve_separates_the_closest_scores(spark):
+    scored = frame(spark, "p double, y int", [(0.5, 0), (0.500000001, 1), (0.2, 0), (0.2, 1), (0.9, None)])
+    assert verdict_quality(scored, "y", "p") == {"verdicts": 4, "accuracy": 0.5, "roc_auc": 0.625}
+
+
+def test_forecasts_have_no_upper_bound(spark):
+    rows = [(str(day), "FAR", date(2026, 5, day), 300) for day in range(1, 32)]
+    slow = frame(spark, "source_id string, area string, order_date date, delivery_minutes int", rows)
+    assert rows_of(delivery_time.predict_delivery_minutes(slow, date(2026, 5, 31)).rows) == [("31", 300, 300.0)]
+
+
+def test_long_names_with_a_few_typos_look_alike(spark):
+    name, other = ("".join(np.random.default_rng(seed).choice(list("abcdefghijklmnopqrst"), 1000)) for seed in (1, 2))
+    mistyped = "".join("z" if place % 90 == 0 else letter for place, letter in enumerate(name))
+    pairs = frame(spark, "name_a string, name_b string", [(name, mistyped), (name, other)])
+    close, unrelated = (row.trigram_overlap for row in name_matcher.with_pair_features(pairs).collect())
+    assert close > 0.9 and unrelated < 0.1
+
+
 def test_an_extreme_value_that_agrees_with_the_fit_does_not_move_it(spark):
     examples = [(0.0, 1), *[(0.0, 0)] * 3, (1.0, 0), *[(1.0, 1)] * 3, (1e9, 1)]
     fitted = fit_logistic(frame(spark, "x double, label int", examples), ["x"], "label")
