@@ -8,21 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.draws import random_bits, uniform
-from orderloom.operators.dedup import first_per_key
+from orderloom.sources.scratch import materialize
 
 # The most tickets that are ranked in a single task.
 MAX_SAMPLE_ROWS = 10_000
 
 _DIGIT_BITS = 12
+# No exponential draw from 64 random bits is higher.
+_HIGHEST_DRAW = 45
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
+def sample_rows(rows: DataFrame, size: int, seed: int, heavy_share: float = 1e-4) -> DataFrame:
     """A small sample without replacement in which every row has the same chance, repeated rows too.
 
     Each row holds an exponentially distributed ticket and the lowest tickets win. Equal rows have no
     identity to hash, so they are counted and their lowest tickets drawn directly: among ``c`` tickets,
     the k-th lowest exceeds the one before by an exponential draw divided by ``c - k + 1`` (Rényi).
-    Only fingerprints and counts are shuffled.
+
+    A sketch lists the heavily repeated rows. Any other row can win only with a very low first draw, so
+    nearly all are filtered out before they are counted. The filter is widened until no row that it
+    stops could have won; the sample does not depend on it.
     """
     if not 0 < size <= MAX_SAMPLE_ROWS:
         raise ValueError(f"size must be from 1 to {MAX_SAMPLE_ROWS}; use flag_one_in for large samples")
@@ -30,17 +35,26 @@ def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     cells = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
     marked = rows.withColumn("_print", random_bits(seed, "row", *cells))
 
-    def spacing(copy: Column) -> Column:
-        return -F.log1p(-uniform(seed, "ticket", "_print", copy)) / (F.col("count") - copy)
-
-    # A row that wins at all wins with its lowest ticket, so only these rows need their others.
-    contenders = marked.groupBy("_print").count().orderBy(spacing(F.lit(0)), "_print").limit(size)
-    copies = F.sequence(F.lit(0), F.least("count", F.lit(size)).cast("int") - 1)
-    ticket = F.sum(spacing(F.col("_copy"))).over(Window.partitionBy("_print").orderBy("_copy"))
-    tickets = contenders.withColumn("_copy", F.explode(copies)).withColumn("_ticket", ticket)
-    wins = tickets.orderBy("_ticket", "_print").limit(size).groupBy("_print").agg(F.count("*").alias("_wins"))
-    drawn = first_per_key(marked.join(F.broadcast(wins), "_print"), ["_print"], rows.columns)
-    return drawn.withColumn("_win", F.explode(F.sequence(F.lit(1), "_wins"))).select(*rows.columns)
+    def draw(copy: Column) -> Column:
+        return -F.log1p(-uniform(seed, "ticket", "_print", copy))
+
+    listed = ", ".join(map(str, marked.freqItems(["_print"], heavy_share).first()[0]))
+    is_heavy = F.expr(f"_print IN ({listed})" if listed else "false")
+    total = max(1, rows.count())
+    most_copies = max(1.0, total * heavy_share)
+    limit = 3 * size * most_copies / total
+    copy, count = F.col("_copy"), F.col("_count")
+    last_copy = F.least(count, F.lit(size)).cast("int") - 1
+    ticket = F.sum(draw(copy) / (count - copy)).over(Window.partitionBy("_print").orderBy("_copy"))
+    while True:
+        counted = marked.where(is_heavy | (draw(F.lit(0)) <= limit)).groupBy(*marked.columns)
+        # A row that wins at all wins with its lowest ticket, so only these rows need their others.
+        contenders = counted.agg(F.count("*").alias("_count")).orderBy(draw(F.lit(0)) / count, "_print").limit(size)
+        copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
+        winners = materialize(copies.withColumn("_ticket", ticket).orderBy("_ticket", "_print").limit(size), "sample")
+        if limit > _HIGHEST_DRAW or winners.where(F.col("_ticket") <= limit / most_copies).count() == size:
+            return winners.select(*rows.columns)
+        limit *= 32
 
 
 def flag_one_in(rows: DataFrame, key: Sequence[str], one_in: int, seed: int, name: str) -> DataFrame:
