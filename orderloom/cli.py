@@ -12,7 +12,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans import adhoc, incremental, publishing, refresh, reports
+from orderloom.plans import adhoc, incremental, named_tables, publishing, refresh, reports
+from orderloom.plans.model import MODEL_VIEW
 from orderloom.queries import assistant, defects, delivery, feed, orders, predictions, restaurants, retention, streams
 from orderloom.session import build_session
 from orderloom.settings import DEFAULT_PRICES, DEFAULT_RULES, DEFAULT_USAGE, ModelRules, TokenPrices, UsagePlan
@@ -57,9 +58,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, rules = Warehouse.open(spark, options.warehouse), _rules(options)
     loads, aliases = _read(spark, options.loads, "orders_raw"), _read(spark, options.aliases, "restaurant_aliases")
-    table = incremental.merged_table(warehouse)
-    incremental.merge_loads(table, loads, aliases, rules)
-    if options.publish and not publishing.publish(table.read(), warehouse, rules).published:
+    stored = incremental.merged_model(warehouse)
+    incremental.merge_loads(stored, loads, aliases, rules)
+    if options.publish and not publishing.publish(stored.read(), warehouse, rules).published:
         return TESTS_FAILED
     return SUCCESS
 
@@ -70,14 +71,19 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    rules = ModelRules(late_over_minutes=options.late_over)
-    reports.deliver(Warehouse.open(spark, options.warehouse), options.only or reports.model_reports(), rules)
+    reports.deliver(Warehouse.open(spark, options.warehouse), options.only or reports.model_reports())
     return SUCCESS
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    publishing.open_model(Warehouse.open(spark, options.warehouse))
-    return _deliver(adhoc.checked_query(spark, options.query), options)
+    if options.parquet:
+        return _deliver(adhoc.query_parquet(spark, options.parquet, options.view, options.query), options)
+    warehouse = Warehouse.open(spark, options.warehouse)
+    readable = named_tables.register_stored(warehouse)
+    if publishing.model_table(warehouse).exists():
+        publishing.open_model(warehouse)
+        readable.append(MODEL_VIEW)
+    return _deliver(adhoc.checked_query(spark, options.query, readable), options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -106,10 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
-    labelled = argparse.ArgumentParser(add_help=False, parents=[stored])
-    labelled.add_argument("--late-over", type=int, default=DEFAULT_RULES.late_over_minutes, metavar="MINUTES")
-
-    modelled = argparse.ArgumentParser(add_help=False, parents=[labelled])
+    modelled = argparse.ArgumentParser(add_help=False, parents=[stored])
+    modelled.add_argument("--late-over", type=int, default=DEFAULT_RULES.late_over_minutes, metavar="MINUTES")
     modelled.add_argument("--aliases", required=True, help="Parquet table of alias rules")
     modelled.add_argument("--reorder-days", type=int, default=DEFAULT_RULES.reorder_days, metavar="DAYS")
     modelled.add_argument("--label-cutoff", type=_cutoff, default=DEFAULT_RULES.label_cutoff, metavar="DATE|auto")
@@ -138,12 +142,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     command.set_defaults(action=_watch)
 
-    command = commands.add_parser("report", parents=[labelled], help="store the reports on the published model")
+    command = commands.add_parser("report", parents=[stored], help="store the reports on the published model")
     command.add_argument("--only", nargs="+", choices=reports.model_reports(), metavar="REPORT", help="%(choices)s")
     command.set_defaults(action=_report)
 
-    command = commands.add_parser("sql", parents=[stored, output], help="query the published model")
-    command.add_argument("query", help="one read-only Spark SQL query over orders_clean")
+    command = commands.add_parser("sql", parents=[output], help="query a warehouse or any Parquet data")
+    command.add_argument("query", help="one read-only Spark SQL query")
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", help=f"folder whose {', '.join(named_tables.NAMES)} the query reads")
+    source.add_argument("--parquet", help="Parquet file or folder that the query reads")
+    command.add_argument("--view", default=MODEL_VIEW, help="the name of --parquet in the query")
     command.set_defaults(action=_sql)
 
     command = commands.add_parser("run", parents=[output], help="run one job over a folder of input tables")

@@ -20,16 +20,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, which follows from the sizes of the files that are read."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The key columns appear once, from the left side."""
     twins = {name: f"_right_{name}" for name in on}

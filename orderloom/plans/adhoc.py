@@ -1,4 +1,4 @@
-"""Analysts' own Spark SQL over the view ``orders_clean``.
+"""Analysts' own Spark SQL over the view ``orders_clean``, or over any Parquet path.
 
 ``spark.sql`` carries out a write as soon as it is called, and keywords are no guide to what a text
 does. So Spark's parser must first accept the text as a single query, and the analyzed plan must read
@@ -8,13 +8,15 @@ nothing but the view. This guards against mistakes; it does not replace the clus
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
@@ -31,9 +33,12 @@ _GENERATED_ROWS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Ra
 # Plan nodes and expressions that run shell commands or arbitrary Java methods.
 _OUTSIDE_CODE = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
 
+# The SQLSTATE classes of errors in a statement or its data, as opposed to those of storage or cluster.
+_QUERY_FAULTS = ("0A", "21", "22", "42", "54", "P0")
+
 
 class QueryRefused(ValueError):
-    """The text is not one read-only query over the clean model."""
+    """The text is not one read-only query over the tables that it may read."""
 
 
 @dataclass(frozen=True)
@@ -44,17 +49,23 @@ class QueryOutcome:
     error: str | None = None
 
 
-def checked_query(spark: SparkSession, sql_text: str | None) -> DataFrame:
+def checked_query(spark: SparkSession, sql_text: str | None, readable: Collection[str] = (MODEL_VIEW,)) -> DataFrame:
     """The query as a lazy DataFrame. Raises ``QueryRefused``, or Spark's own parse or analysis error."""
     if sql_text is None:
         raise QueryRefused("there is no SQL text")
     if not _is_one_query(spark, sql_text):
         raise QueryRefused("only a read-only query may be run")
     query = spark.sql(sql_text)
-    _check_plan(query._jdf.queryExecution().analyzed())
+    _check_plan(query._jdf.queryExecution().analyzed(), [name.lower() for name in readable])
     return query
 
 
+def query_parquet(spark: SparkSession, path: str, view: str, sql_text: str | None) -> DataFrame:
+    """Open a Parquet file or folder, flat or partitioned, in place as ``view``, and run a checked query on it."""
+    spark.read.parquet(path, mergeSchema=True).createOrReplaceTempView(view)
+    return checked_query(spark, sql_text, [view])
+
+
 def _is_one_query(spark: SparkSession, sql_text: str) -> bool:
     """Whether a statement is a query. Only the parser sees the text; a syntax error is raised as it is."""
     parser = spark._jsparkSession.sessionState().sqlParser()
@@ -70,16 +81,16 @@ def _items(sequence) -> Iterator:
     return (sequence.apply(place) for place in range(sequence.size()))
 
 
-def _check_plan(plan) -> None:
+def _check_plan(plan, readable: Collection[str]) -> None:
     """Refuse an analyzed plan that reads another table or runs outside code, also in a subquery."""
     steps, expressions = [plan], []
     while steps:
         step = steps.pop()
         kind = _checked_kind(step)
-        if kind == "View" and step.desc().identifier().unquotedString().lower() == MODEL_VIEW:
+        if _name_read(step, kind) in readable:
             continue
         if kind == "View" or (step.children().isEmpty() and kind not in _GENERATED_ROWS):
-            raise QueryRefused(f"only {MODEL_VIEW} may be read")
+            raise QueryRefused(f"only {', '.join(readable)} may be read")
         steps += [*_items(step.children()), *_items(step.subqueries())]
         expressions += _items(step.expressions())
     while expressions:
@@ -88,6 +99,12 @@ def _check_plan(plan) -> None:
         expressions += _items(expression.children())
 
 
+def _name_read(step, kind: str) -> str | None:
+    if kind == "LogicalRelation" and step.catalogTable().isDefined():
+        return step.catalogTable().get().identifier().table().lower()
+    return step.desc().identifier().unquotedString().lower() if kind == "View" else None
+
+
 def _checked_kind(node) -> str:
     kind = node.nodeName()
     if kind in _OUTSIDE_CODE:
@@ -95,17 +112,43 @@ def _checked_kind(node) -> str:
     return kind
 
 
-def run_query(spark: SparkSession, sql_text: str | None) -> QueryOutcome:
-    """Run a query to its end, giving each result row as JSON in ``answer``. A failure is returned, not raised.
+def as_json(row: Column) -> Column:
+    """A result row as ``answer``, a JSON object with its nulls."""
+    return F.to_json(row, {"ignoreNullFields": "false"}).alias("answer")
+
+
+def run_query(spark: SparkSession, sql_text: str | None, *labels: Column) -> QueryOutcome:
+    """Run a query to its end, giving ``labels`` and each result row as JSON. Its failure is returned, not raised.
 
     The result goes to scratch space, so that it may have any size and errors at run time show here.
     """
+    answer = as_json(F.struct("*"))
+    return attempt(lambda: materialize(checked_query(spark, sql_text).select(*labels, answer), "answers"))
+
+
+def attempt(query: Callable[[], DataFrame]) -> QueryOutcome:
+    """Call ``query`` and catch what is wrong with the query. Failures of storage or cluster are raised."""
     try:
-        answer = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer")
-        return QueryOutcome(rows=materialize(checked_query(spark, sql_text).select(answer), "answers"))
-    except (QueryRefused, PySparkException, Py4JJavaError) as error:
-        message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        return QueryOutcome(error=message.strip().partition("\n")[0])
+        return QueryOutcome(rows=query())
+    except (QueryRefused, PySparkException) as error:
+        message = str(error)
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        if not _is_query_fault(cause):
+            raise
+        message = cause.toString()
+    return QueryOutcome(error=message.strip().partition("\n")[0])
+
+
+def _is_query_fault(cause) -> bool:
+    gateway = SparkContext._gateway
+    if is_instance_of(gateway, cause, "org.apache.spark.SparkThrowable"):
+        return (cause.getSqlState() or "").startswith(_QUERY_FAULTS)
+    return any(
+        is_instance_of(gateway, cause, f"java.lang.{kind}Exception") for kind in ("Arithmetic", "IllegalArgument")
+    )
 
 
 def run_saved(saved: DataFrame) -> DataFrame:

@@ -1,100 +1,134 @@
-"""Answering the assistant's questions on the published model, for a whole call log at once.
+"""Answering logged questions by running the approved form of their SQL on the view ``orders_clean``.
 
-SQL that a model wrote is never executed: it can write, and a Spark job per question would not scale.
-Most of it is one of a few queries with different values filled in. A person approves such a query
-once, as a template beside a DataFrame version of it. Each call whose SQL fits a template is then
-answered by one aggregation and one join per template; any other SQL is marked for review.
+The logged text itself is never run: only its literals are put into a template, as plain values.
+
+Questions that differ only in the names they look up, as in ``customer_id = ?``, can be many. They are
+answered together: the template becomes a lateral subquery over a table of those values, which Spark
+plans as an equi-join. Other values, such as that of ``LIMIT ?``, get a run each.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import run_together
 from orderloom.operators.joins import lookup
-from orderloom.plans import calls
+from orderloom.plans import adhoc, approvals, calls
+from orderloom.plans.calls import ANSWERED, NO_REPLY
 from orderloom.settings import DEFAULT_PRICES, TokenPrices
 from orderloom.sources.scratch import materialize
 
-NEEDS_REVIEW = "needs_review"
-
-# What each kind of placeholder accepts. A listing of a thousand rows or more is no answer to a question.
-_VALUE_PATTERNS = {
-    "text": r"'([^']*+(?:''[^']*+)*+)'",
-    "number": r"(-?[0-9]{1,15}(?:\.[0-9]+)?)",
-    "rows": r"([0-9]{1,3})",
-}
-MAX_LISTED_ROWS = 999
-
-_TEMPLATE_PART = re.compile(r"\{(\w+):(\w+)\}|\w+|\S")
-
-
-@dataclass(frozen=True)
-class ApprovedQuery:
-    """A query that the assistant may ask.
-
-    Attributes:
-        solve: Takes the model and one row per fitting ``sql_text`` with its values as columns. Returns
-            ``sql_text`` and ``rows``, the result as an array of structs. Its name is the query's name.
-        template: The SQL, with ``{name:text}``, ``{name:number}`` or ``{name:rows}`` for values. Spacing
-            and the case of words do not matter.
-    """
-
-    solve: Callable[[DataFrame, DataFrame], DataFrame]
-    template: str
-
-    def instances(self, texts: DataFrame) -> DataFrame:
-        """The ``sql_text`` values that fit the template as a whole, with a column per placeholder."""
-        parts = list(_TEMPLATE_PART.finditer(self.template))
-        pattern = r"(?i)\A" + r"\s*+".join(map(_part_pattern, parts)) + r"\z"
-        placeholders = [part.groups() for part in parts if part.lastindex]
-        values = (
-            _value(F.regexp_extract("sql_text", pattern, group), kind).alias(name)
-            for group, (name, kind) in enumerate(placeholders, start=1)
-        )
-        return texts.where(F.col("sql_text").rlike(pattern)).select("sql_text", *values)
-
-
-def _part_pattern(part: re.Match) -> str:
-    if part.lastindex:
-        return _VALUE_PATTERNS[part.group(2)]
-    return rf"\b{part.group()}\b" if re.match(r"\w", part.group()) else re.escape(part.group())
+log = logging.getLogger(__name__)
 
+NO_SQL, REFUSED, AWAITING_APPROVAL, FAILED = "no_sql", "refused", "awaiting_approval", "failed"
 
-def _value(text: Column, kind: str) -> Column:
-    if kind == "text":
-        return F.replace(text, F.lit("''"), F.lit("'"))
-    return text.try_cast("double" if kind == "number" else "int")
+# Passes over quoted text, and finds each placeholder with the equals sign before it, if there is one.
+_PLACEHOLDER = re.compile(r"'[^']*'|((?<![<>!])=\s*)?(\?)")
 
 
-def answer_calls(
-    log: DataFrame, orders: DataFrame, approved: Sequence[ApprovedQuery], prices: TokenPrices = DEFAULT_PRICES
-) -> DataFrame:
-    """One row per call: its question and SQL, the ``answer`` as a JSON list of rows, and what it cost.
+def answer_calls(call_log: DataFrame, approved: DataFrame, prices: TokenPrices = DEFAULT_PRICES) -> DataFrame:
+    """Each call with its status, its cost, and one row per row of its answer.
 
-    ``outcome`` is ``answered``, ``needs_review`` or ``no_reply``; the call is costed in every case.
-    No SQL text may fit two of the ``approved`` queries.
+    A call without an answer, or with an empty one, has a single row. ``error`` says why one failed.
     """
-    ledger = materialize(calls.ledger(log, ["question", "sql_text", "tokens_total", "cost_usd"], prices), "calls")
-    texts = materialize(ledger.select("sql_text").distinct(), "texts")
-
-    def solved(query: ApprovedQuery) -> DataFrame:
-        answer = F.to_json("rows", {"ignoreNullFields": "false"}).alias("answer")
-        results = query.solve(orders, query.instances(texts))
-        return results.select("sql_text", F.lit(query.solve.__name__).alias("approved_query"), answer)
-
-    answers = materialize(reduce(DataFrame.union, map(solved, approved)), "answers")
-    outcome = (
-        F.when(F.col("sql_text").isNull(), calls.NO_REPLY)
-        .when(F.col("approved_query").isNull(), NEEDS_REVIEW)
-        .otherwise(calls.ANSWERED)
+    spark = call_log.sparkSession
+    ledger = materialize(calls.ledger(call_log, ["sql_text", "tokens_total", "cost_usd"], prices), "ledger")
+    texts = approvals.match_templates(ledger, approved)
+    runs = F.col("passes") & F.col("approval_id").isNotNull()
+    texts = texts.withColumn("statement", F.when(runs, F.sha2(F.to_json(F.struct("approval_id", "literals")), 256)))
+    statements = texts.where(runs).select("statement", "approval_id", "sql_template", "literals").distinct()
+
+    results = spark.createDataFrame([], "statement string, answer string, error string").limit(0)
+    results = reduce(DataFrame.union, _run_statements(statements), results)
+    sizes = results.groupBy("statement").agg(F.count("answer").alias("size"))
+    status = (
+        F.when(F.col("sql_text").isNull(), NO_REPLY)
+        .when(~F.col("starts_as_query") & ~F.col("has_write_word"), NO_SQL)
+        .when(~F.col("passes"), REFUSED)
+        .when(~runs, AWAITING_APPROVAL)
+        .when(F.col("error").isNotNull(), FAILED)
+        .otherwise(ANSWERED)
     )
-    answered = lookup(ledger, answers, ["sql_text"]).withColumn("outcome", outcome)
-    return answered.select(
-        "call_id", "question", "sql_text", "outcome", "approved_query", "answer", "tokens_total", "cost_usd"
+    outcomes = lookup(texts, results.join(sizes, "statement"), ["statement"]).select(
+        "sql_text",
+        status.alias("status"),
+        F.when(runs, F.col("approval_id")).alias("approval_id"),
+        F.when(status == ANSWERED, F.zeroifnull("size")).alias("result_rows"),
+        "answer",
+        "error",
     )
+    answered = lookup(ledger, outcomes, ["sql_text"], "inner", key_counts=texts)
+    return answered.select("call_id", *outcomes.columns[:-1], "tokens_total", "cost_usd", "error")
+
+
+def _run_statements(statements: DataFrame) -> list[DataFrame]:
+    """Run each template once for each combination of its ``constants``, the literals that are not looked up."""
+    constants = F.col("literals")
+    for approval_id, template in statements.select("approval_id", "sql_template").distinct().collect():
+        compared = F.lit([bool(found[1]) for found in _PLACEHOLDER.finditer(template) if found[2]])
+        kept = F.zip_with("literals", compared.cast("array<boolean>"), lambda a, b: F.when(~(b & a.startswith("'")), a))
+        constants = F.when(F.col("approval_id") == approval_id, kept).otherwise(constants)
+    statements = statements.withColumn("constants", constants)
+    statements = statements.withColumn("run", F.sha2(F.to_json(F.struct("approval_id", "constants")), 256))
+    statements = materialize(statements, "statements")
+
+    def run(entry: Row) -> DataFrame:
+        return _answers(statements.where(F.col("run") == entry.run), entry, entry.size)
+
+    example = F.min(F.struct(*statements.columns)).alias("example")
+    runs = statements.groupBy("run").agg(example, F.count("*").alias("size")).select("example.*", "size")
+    return run_together(statements.sparkSession, run, runs.toLocalIterator())
+
+
+def _answers(statements: DataFrame, example: Row, count: int, bit: int = 0) -> DataFrame:
+    """The answers to statements of one run. If they fail together, they are halved until the culprits stand alone."""
+    spark, alone = statements.sparkSession, _filled(example.sql_template, [*map(_as_value, example.literals)])
+    outcome = adhoc.attempt(lambda: adhoc.checked_query(spark, alone))
+    if outcome.error is None and count == 1:
+        outcome = adhoc.run_query(spark, alone, F.lit(example.statement))
+    elif outcome.error is None:
+        outcome = adhoc.attempt(lambda: materialize(_lateral_answers(statements, example), "answers"))
+        if outcome.error is not None:
+            halves = [statements.where(F.getbit(F.xxhash64("statement"), F.lit(bit)) == side) for side in (0, 1)]
+            answers = [_answers(half, half.first(), size, bit + 1) for half in halves if (size := half.count())]
+            return reduce(DataFrame.union, answers)
+    if outcome.error is None:
+        return outcome.rows.withColumn("error", F.lit(None))
+    log.warning("approved query %d failed: %s", example.approval_id, outcome.error)
+    return statements.select("statement", F.lit(None), F.lit(outcome.error))
+
+
+def _lateral_answers(statements: DataFrame, example: Row) -> DataFrame:
+    spark, view = statements.sparkSession, f"asked_{uuid.uuid4().hex}"
+    values, looked_up = [], {}
+    for place, constant in enumerate(example.constants):
+        values.append(f"{view}._value_{place}" if constant is None else _as_value(constant))
+        quoted = F.col("literals")[place]
+        looked_up[f"_value_{place}"] = F.replace(F.substring(quoted, 2, F.length(quoted) - 2), F.lit("''"), F.lit("'"))
+    statements.withColumns(looked_up).select(F.col("statement").alias("_statement"), *looked_up).createTempView(view)
+    try:
+        subquery = _filled(example.sql_template, values)
+        joined = spark.sql(f"SELECT _statement, struct(result.*) AS row FROM {view}, LATERAL ({subquery}\n) result")
+    finally:
+        spark.catalog.dropTempView(view)
+    return joined.select("_statement", adhoc.as_json(F.col("row")))
+
+
+def _filled(template: str, values: Sequence[str]) -> str:
+    unused = iter(values)
+    return _PLACEHOLDER.sub(lambda found: f"{found[1] or ''} {next(unused)} " if found[2] else found[0], template)
+
+
+def _as_value(literal: str) -> str:
+    """A logged literal as Spark SQL. In a string all but letters and digits is escaped, so nothing in it is code."""
+    if not literal.startswith("'"):
+        return literal
+    text = literal[1:-1].replace("''", "'")
+    return "'{}'".format(re.sub("[^A-Za-z0-9 ]", lambda found: f"\\U{ord(found[0]):08X}", text))

@@ -59,11 +59,16 @@ def ledger(log: DataFrame, columns: Sequence[str], prices: TokenPrices = DEFAULT
 
 
 def screen_sql(log: DataFrame) -> DataFrame:
-    """Check each distinct SQL text against the assistant's rules: one query, no writes, the clean model.
+    """Each distinct SQL text with its ``calls`` and the checks of ``with_screening``."""
+    texts = ledger(log, ["sql_text"]).groupBy("sql_text").agg(F.count("sql_text").alias("calls"))
+    return with_screening(texts.where(F.col("calls") > 0))
+
+
+def with_screening(texts: DataFrame) -> DataFrame:
+    """Check ``sql_text`` against the assistant's rules: one query, no writes, the clean model.
 
     Text between single quotes is ignored. This looks at words only and is no proof that a text is safe.
     """
-    texts = ledger(log, ["sql_text"]).groupBy("sql_text").agg(F.count("sql_text").alias("calls"))
     code = F.col("code")
 
     def word(*choices: str) -> str:
@@ -75,6 +80,6 @@ def screen_sql(log: DataFrame) -> DataFrame:
         "has_write_word": code.rlike(word(*WRITE_WORDS)),
         "names_model": code.rlike(word(MODEL_VIEW)),
     }
-    unquoted = texts.where(F.col("calls") > 0).withColumn("code", F.regexp_replace("sql_text", "'[^']*+'", " "))
+    unquoted = texts.withColumn("code", F.regexp_replace("sql_text", "'[^']*+'", " "))
     passes = F.col("starts_as_query") & F.col("names_model") & ~F.col("several_statements") & ~F.col("has_write_word")
     return unquoted.withColumns(checks).drop("code").withColumn("passes", passes)

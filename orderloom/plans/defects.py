@@ -15,7 +15,7 @@ from orderloom.functions.text import null_if_empty, standard_area
 from orderloom.operators.sampling import flag_one_in
 from orderloom.plans import model
 from orderloom.sources import csv_feed
-from orderloom.sources.stored import VersionedFolder
+from orderloom.sources.stored import OutputFolder
 from orderloom.sources.tables import RAW_CELLS
 
 DEFAULT_SEED = 42
@@ -94,7 +94,7 @@ def reuniting_rules(spark: SparkSession, restaurant: str, spellings: Mapping[str
 
 
 def round_trip(
-    typed: DataFrame, restaurant: str, spellings: Mapping[str, float], feed: VersionedFolder, seed: int = DEFAULT_SEED
+    typed: DataFrame, restaurant: str, spellings: Mapping[str, float], feed: OutputFolder, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Dirty the orders without blanks, write them as CSV, and clean what is read back.
 

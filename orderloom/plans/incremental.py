@@ -1,108 +1,79 @@
-"""Keeping a stored clean model current as batches of loads arrive.
+"""Keeping a stored clean model current as batches of loads arrive and rules change.
 
-The stored model remembers the raw cells of each kept load. A batch is compared with those, so raw
-history is never read again, and a batch that is merged twice finds nothing to change. All that a
-batch changes goes into one upsert, so a stop leaves the model either before or after that batch.
+The stored model remembers the raw cells of each kept load and the rules it was built under, so raw
+history is never read again. A batch that is merged twice finds nothing to change. All that one call
+changes is swapped in together, so a stop leaves the model either before or after it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.parsing import parse_date
+from orderloom.functions.measures import threshold_flag
 from orderloom.operators.dedup import KEY_HASH
-from orderloom.operators.gaps import gap_period
-from orderloom.operators.key_filter import mark_candidates, worth_filtering
-from orderloom.plans import mastering, model
-from orderloom.plans.model import COMPARED_CELLS, LABEL, MODEL_COLUMNS, MODEL_SCHEMA
+from orderloom.plans import mastering, model, weekly
+from orderloom.plans.model import LABEL, MODEL_SCHEMA
+from orderloom.plans.weekly import WeeklyOrders
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize, scratch_scope
-from orderloom.sources.stored import StoredTable
-from orderloom.sources.tables import RAW_CELLS
 from orderloom.sources.warehouse import Warehouse
 
-CELLS_TYPE = "struct<{}>".format(", ".join(f"{name}: string" for name in COMPARED_CELLS))
-
 
-def merged_table(warehouse: Warehouse, name: str = "orders_merged") -> StoredTable:
+def merged_model(warehouse: Warehouse, name: str = "orders_merged") -> WeeklyOrders:
     """A stored model that batches can be merged into."""
-    return warehouse.table(name, f"source_id string, {MODEL_SCHEMA}, cells {CELLS_TYPE}", key=["source_id"])
+    return WeeklyOrders.at(warehouse, name, MODEL_SCHEMA)
 
 
 @scratch_scope()
 def merge_loads(
-    table: StoredTable,
-    loads: DataFrame,
-    aliases: DataFrame | None,
-    rules: ModelRules = DEFAULT_RULES,
-    small_batch: bool | None = None,
+    stored: WeeklyOrders, loads: DataFrame, aliases: DataFrame | None, rules: ModelRules = DEFAULT_RULES
 ) -> None:
     """Merge raw rows into a stored model, so that it equals the clean model of all rows merged so far.
 
-    The stored loads compete with the batch under the model's own rules, and only the orders that
-    come out new, replaced or relabelled are written.
+    If the rules or aliases differ from the stored ones, the model is restated first. Without aliases a
+    restaurant keeps its trimmed spelling.
 
-    Args:
-        aliases: The same rules for every batch. Without them a restaurant keeps its trimmed spelling.
-        small_batch: Whether to pick out the stored orders that the batch can affect, and leave the
-            rest unshuffled. By default their sizes decide. The result is the same either way.
+    An order that enters or leaves a week can change labels within the reorder horizon before it. Those
+    weeks are rewritten, the horizon after them is read, and all other weeks are left alone.
     """
+    if not stored.table.exists():
+        stored.create(_named(model.labelled_orders(loads, rules), aliases, loads), _notes(aliases, rules))
+        return
+    apply_rules(stored, aliases, rules)
+    winners = stored.winners(model.parsed_orders(loads, rules))
+    if touched := weekly.touched_weeks(winners):
+        horizon = range(math.ceil(rules.reorder_days / weekly.DAYS_PER_WEEK) + 1)
+        written = touched | {week - back for week in touched - {None} for back in horizon}
+        needed = written | {week + ahead for week in touched - {None} for ahead in horizon}
+        named = materialize(_named(winners, aliases, winners).withColumn(LABEL, F.lit(0)), "named-winners")
+        stored.rewrite(model.with_reorder_label(stored.with_winners(named, needed), rules), written, winners)
+
+
+def apply_rules(stored: WeeklyOrders, aliases: DataFrame | None, rules: ModelRules = DEFAULT_RULES) -> bool:
+    """Restate a stored model unless it was built under these aliases and rules, and tell whether it was restated."""
+    notes = _notes(aliases, rules)
+    if stored.table.notes() == notes:
+        return False
+    is_late = threshold_flag(F.col("delivery_minutes"), rules.late_over_minutes)
+    orders = stored.read().drop("restaurant")
+    orders = orders.withColumns({"restaurant_name": F.col("cells.restaurant_name"), "is_late": is_late})
+    stored.restate(_named(model.with_reorder_label(orders, rules), aliases, orders), notes)
+    return True
+
+
+def _notes(aliases: DataFrame | None, rules: ModelRules) -> dict:
     if rules.label_cutoff is None:
         raise ValueError("a merged model needs a fixed label cutoff")
-    contenders = loads.where(model.is_usable()).select(*RAW_CELLS, F.lit(True).alias("is_new"))
-    changed = F.col("is_new")
-    if table.exists():
-        stored = table.read()
-        if small_batch is None:
-            small_batch = worth_filtering(stored, loads)
-        rivals = _within_reach(stored, contenders, rules) if small_batch else stored.withColumn("is_open", F.lit(True))
-        contenders = contenders.unionByName(_as_loads(rivals), allowMissingColumns=True)
-        changed |= F.col("is_open") & ~F.col(LABEL).eqNullSafe(F.col("stored_label"))
-
-    # Among equal loads the stored one wins, because is_new is the first tie-breaker.
-    changes = model.labelled_orders(contenders, rules).where(changed)
-    if aliases is None:
-        named = changes.withColumn("restaurant", F.trim("restaurant_name"))
-    else:
-        named = mastering.name_orders(changes, aliases, traffic=loads)
-    table.upsert(named.select("source_id", *MODEL_COLUMNS, "cells"))
-
-
-def _as_loads(stored: DataFrame) -> DataFrame:
-    return stored.select(
-        F.col("source_id").alias("order_id"),
-        "cells.*",
-        F.lit(False).alias("is_new"),
-        F.col(LABEL).alias("stored_label"),
-        "is_open",
-    )
+    return {"rules": rules.to_json(), "aliases": None if aliases is None else mastering.rules_digest(aliases)}
 
 
-def _within_reach(stored: DataFrame, batch: DataFrame, rules: ModelRules) -> DataFrame:
-    """The stored orders that the batch can change, marked ``is_open``, and those that their labels depend on.
-
-    The batch contests the orders with its ids. An order that enters or leaves one of a customer's
-    periods can change labels in that period and the one before, and labels depend on the period
-    after. Of the uncontested orders in those periods only the first and the last matter: the others
-    are repeated whatever happens. So even the guest account adds just a few rows.
-    """
-    marked = mark_candidates(stored, ["source_id"], batch.select("order_id"), "is_open")
-    row = ("order_date", *model.SAME_DAY_ORDER, "customer_id", "cells", LABEL, "is_open")
-    contested = materialize(marked.where("is_open").select(*row), "contested")
-
-    period = gap_period("order_date", rules.reorder_days)
-    touched = contested.select("customer_id", "order_date").union(batch.select("customer_id", parse_date("order_date")))
-    open_periods = touched.select("customer_id", F.explode(F.array(period - 1, period)))
-    others = marked.where(~F.col("is_open") & F.col("order_date").isNotNull())
-    others = mark_candidates(others, ["customer_id", period], open_periods, "is_open")
-    others = mark_candidates(others, ["customer_id", period - 1], open_periods, "follows_open")
-    ends = (
-        others.where(F.col("is_open") | F.col("follows_open"))
-        .groupBy("customer_id", period)
-        .agg(F.array(F.min(F.struct(*row)), F.max(F.struct(*row))).alias("ends"))
-    )
-    return contested.unionByName(ends.select(F.inline("ends")))
+def _named(orders: DataFrame, aliases: DataFrame | None, traffic: DataFrame) -> DataFrame:
+    if aliases is None:
+        return orders.withColumn("restaurant", F.trim("restaurant_name"))
+    return mastering.name_orders(orders, aliases, traffic)
 
 
 def restatements(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.functions import csv_lines
 from orderloom.sources.csv_feed import FEED_HEADER
@@ -16,6 +17,7 @@ from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RAW_TABLE = "orders_raw"
 LANDED_SCHEMA = f"{SCHEMAS['orders_raw']}, file_name string, rejected_text string, line_kind string"
 
 
@@ -43,15 +45,15 @@ class LandedFeed:
 
 def raw_table(warehouse: Warehouse) -> StoredTable:
     """The stored raw table."""
-    return warehouse.table("orders_raw", LANDED_SCHEMA, partition_by=["line_kind"])
+    return warehouse.table(RAW_TABLE, LANDED_SCHEMA, partition_by="line_kind")
 
 
-def file_lines(text_files: DataFrame) -> DataFrame:
-    """``file_name``, ``loaded_at`` and ``line_text`` from a batch or streaming read of text files."""
-    return text_files.select(
+def read_lines(reader: DataFrameReader | DataStreamReader, feed_dir: str) -> DataFrame:
+    """``file_name``, ``loaded_at`` and ``line_text``. A line ends at LF or CRLF; a lone CR stays in its line."""
+    return reader.text(feed_dir, lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_name",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-        F.col("value").alias("line_text"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
 
 
@@ -75,13 +77,19 @@ def land_feed(feed_dir: str, warehouse: Warehouse) -> LandedFeed:
     Files are read line by line, so Spark splits a large one over many tasks and a broken line
     never affects its neighbours.
     """
-    lines = file_lines(warehouse.spark.read.text(feed_dir, recursiveFileLookup=True))
+    lines = read_lines(warehouse.spark.read, feed_dir)
     landed = LandedFeed(raw_table(warehouse).replace(split_lines(lines)))
     counts = dict(landed.lines.groupBy("line_kind").count().collect())
     log.info("rows loaded: %d, lines rejected: %d", counts.get(csv_lines.GOOD, 0), counts.get(csv_lines.REJECTED, 0))
     return landed
 
 
+def land_loads(loads: DataFrame, warehouse: Warehouse) -> LandedFeed:
+    """Replace the stored raw table by rows that are already split into cells."""
+    good = loads.select(*RAW_CELLS, "loaded_at", F.lit(csv_lines.GOOD).alias("line_kind"))
+    return LandedFeed(raw_table(warehouse).replace(good))
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per ``file_name``: its lines of each kind, its first rejected line, and whether a header opens it."""
     kind, line_no = F.col("line_kind"), F.col("line_no")

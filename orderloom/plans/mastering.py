@@ -15,12 +15,13 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.warehouse import Warehouse
 
+MASTER_TABLE = "restaurant_master"
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 def master_table(warehouse: Warehouse) -> StoredTable:
     """The stored restaurant master."""
-    return warehouse.table("restaurant_master", "source_name string, golden_name string", key=["source_name"])
+    return warehouse.table(MASTER_TABLE, "source_name string, golden_name string", key=["source_name"])
 
 
 def winning_rules(aliases: DataFrame) -> DataFrame:
@@ -47,9 +48,9 @@ def name_orders(
 ) -> DataFrame:
     """Add ``name``, the golden name of the column ``spelling``, to any number of rows.
 
-    The rules are applied directly, which spares building the master first. If they are too large to
-    broadcast, common names are spread over tasks. They are counted in ``orders``, or in the raw rows
-    given as ``traffic`` where ``orders`` is costly to compute.
+    The rules are applied directly, which spares building the master first. Common names are spread over
+    tasks. They are counted in ``orders``, or in the raw rows given as ``traffic`` where ``orders`` is
+    costly to compute.
     """
     if traffic is None:
         traffic = orders.select(F.col(spelling).alias("restaurant_name"))
@@ -74,19 +75,28 @@ def list_master(master: DataFrame) -> DataFrame:
     return master.orderBy(F.asc_nulls_last("golden_name"), F.asc_nulls_last("source_name"))
 
 
-def apply_master(rows: DataFrame, master: DataFrame) -> DataFrame:
-    """Add ``restaurant`` from a master with one row per spelling. Null and unknown spellings drop out."""
+def apply_master(rows: DataFrame, master: DataFrame, spelling_counts: DataFrame | None = None) -> DataFrame:
+    """Add ``restaurant`` from a master with one row per spelling. Null and unknown spellings drop out.
+
+    ``spelling_counts`` has roughly the ``count`` of each ``restaurant_name``, if that is already known.
+    """
     known = master.where(F.col("source_name").isNotNull()).select(
         F.col("source_name").alias("restaurant_name"), F.col("golden_name").alias("restaurant")
     )
-    return lookup(rows, known, ["restaurant_name"], "inner")
+    return lookup(rows, known, ["restaurant_name"], "inner", spelling_counts)
+
+
+def rules_digest(aliases: DataFrame) -> str:
+    """A checksum that changes whenever the rules would give some spelling another golden name."""
+    checksum = F.bit_xor(F.xxhash64("match_key", F.length("match_key"), "ruled_name"))
+    return "{} rules, {}".format(*winning_rules(aliases).agg(F.count("*"), checksum).first())
 
 
 def upsert_master(table: StoredTable, new_loads: DataFrame, aliases: DataFrame) -> DataFrame:
     """Bring a stored master up to date with new loads and the full, current set of rules.
 
     Earlier loads are not read again: the stored spellings stand for them, so a new rule also
-    reaches spellings that have no new load. Only inserted and updated rows are written.
+    reaches spellings that have no new load.
 
     Returns:
         Every spelling with its ``golden_name``, ``previous_golden_name`` and ``change_kind``.
@@ -110,5 +120,5 @@ def upsert_master(table: StoredTable, new_loads: DataFrame, aliases: DataFrame)
     outcome = materialize(
         named.select("source_name", "golden_name", "previous_golden_name", change_kind.alias("change_kind")), "master"
     )
-    table.upsert(outcome.where(F.col("change_kind") != UNCHANGED).select("source_name", "golden_name"))
+    table.replace(outcome.select("source_name", "golden_name"))
     return outcome

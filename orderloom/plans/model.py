@@ -126,6 +126,17 @@ def clean_orders(raw: DataFrame, aliases: DataFrame, rules: ModelRules = DEFAULT
     return mastering.name_orders(labelled_orders(raw, rules), aliases, traffic=raw).select(*MODEL_COLUMNS)
 
 
+def clean_orders_from_own_master(
+    raw: DataFrame, master: DataFrame, rules: ModelRules = DEFAULT_RULES, spelling_counts: DataFrame | None = None
+) -> DataFrame:
+    """The model with golden names from a master that knows every spelling of ``raw``.
+
+    No load can drop out, so only the kept ones are joined. ``spelling_counts`` is as for ``apply_master``.
+    """
+    counts = raw.groupBy("restaurant_name").count() if spelling_counts is None else spelling_counts
+    return mastering.apply_master(labelled_orders(raw, rules), master, counts).select(*MODEL_COLUMNS)
+
+
 def clean_orders_from_master(raw: DataFrame, master: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
-    """The model with golden names from a given master. Loads that it does not know are dropped first."""
+    """The model with golden names from any master. Loads that it does not know are dropped first."""
     return labelled_orders(mastering.apply_master(raw, master), rules).select(*MODEL_COLUMNS)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from orderloom.functions.measures import sum_rupees
 from orderloom.plans import quality
 from orderloom.plans.model import LABEL, MODEL_COLUMNS, MODEL_SCHEMA, MODEL_VIEW
 from orderloom.settings import DEFAULT_RULES, ModelRules
-from orderloom.sources.stored import StoredTable
+from orderloom.sources.stored import Draft, StoredTable
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,8 +43,8 @@ class Publication:
 
 
 def model_table(warehouse: Warehouse) -> StoredTable:
-    """The published model, with a subfolder per month."""
-    return warehouse.table(MODEL_VIEW, MODEL_SCHEMA, partition_by=["order_month"])
+    """The published model: a plain Parquet folder with a subfolder per month."""
+    return warehouse.table(MODEL_VIEW, MODEL_SCHEMA, partition_by="order_month")
 
 
 def open_model(warehouse: Warehouse) -> DataFrame:
@@ -55,39 +54,51 @@ def open_model(warehouse: Warehouse) -> DataFrame:
     return published
 
 
-def publish_untested(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+def published_rules(warehouse: Warehouse) -> ModelRules:
+    """The rules that the published model was built under."""
+    notes = model_table(warehouse).notes()
+    return ModelRules.from_json(notes["rules"]) if notes else DEFAULT_RULES
+
+
+def publish_untested(orders: DataFrame, warehouse: Warehouse, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
     """Replace the published model without running the tests, and return it as stored."""
-    return model_table(warehouse).replace(orders.select(*MODEL_COLUMNS))
+    return _draft(orders, warehouse, rules).release()
 
 
 def publish(
     orders: DataFrame, warehouse: Warehouse, rules: ModelRules = DEFAULT_RULES, gate: bool = True
 ) -> Publication:
-    """Write the model as a draft, test the written files, and make them the published version.
+    """Write the model as a draft outside the published folder, test the written files, and swap them in.
 
     The model is computed and written once, and what was tested is exactly what readers get. With
-    ``gate``, a failed test leaves the draft unreleased and the earlier version in place.
+    ``gate``, a failed test leaves the published folder untouched.
     """
-    draft = model_table(warehouse).draft(orders.select(*MODEL_COLUMNS))
+    draft = _draft(orders, warehouse, rules)
     tests = quality.data_tests(draft.rows, rules).first().asDict()
-    outcome = Publication(draft.rows, tests, published=not (gate and any(tests.values())))
     log.info("data tests: %s", tests)
-    if outcome.published:
-        draft.release()
-        log.info("published %s", draft.path)
-    else:
-        log.warning("withheld %s, which fails %s", draft.path, ", ".join(outcome.failed_tests))
-    return outcome
+    if gate and any(tests.values()):
+        withheld = Publication(draft.rows, tests, published=False)
+        log.warning("withheld %s, which fails %s", draft.path, ", ".join(withheld.failed_tests))
+        return withheld
+    published = Publication(draft.release(), tests, published=True)
+    log.info("published %s", warehouse.path(MODEL_VIEW))
+    return published
+
+
+def _draft(orders: DataFrame, warehouse: Warehouse, rules: ModelRules) -> Draft:
+    # Without the rebalance, every task would write a small file for every month.
+    by_month = orders.select(*MODEL_COLUMNS).hint("rebalance", "order_month")
+    return model_table(warehouse).draft(by_month, {"rules": rules.to_json()})
 
 
-def gate_report(outcome: Publication, before: DataFrame, after: DataFrame) -> DataFrame:
+def gate_report(outcome: Publication, rows_before: int, after: DataFrame) -> DataFrame:
     """One row on an attempt to publish: its verdict, and the rows before, offered and after."""
-    versions = {"rows_before": before, "rows_candidate": outcome.rows, "rows_after": after}
-    tagged = reduce(DataFrame.union, (rows.select(F.lit(name).alias("version")) for name, rows in versions.items()))
-    return tagged.agg(
+    return after.agg(
         F.lit(len(outcome.failed_tests)).alias("failed_tests"),
         F.lit(outcome.published).alias("published"),
-        *(F.count_if(F.col("version") == name).alias(name) for name in versions),
+        F.lit(rows_before).cast("bigint").alias("rows_before"),
+        F.lit(outcome.rows.count()).cast("bigint").alias("rows_candidate"),
+        F.count("*").alias("rows_after"),
     )
 
 

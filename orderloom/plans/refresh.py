@@ -7,9 +7,10 @@ that stopped at any step is therefore repaired by running it again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.concurrency import run_together
-from orderloom.plans import landing, mastering, model, profiling, publishing, reports, revenue
+from orderloom.plans import landing, mastering, model, named_tables, profiling, publishing, reports, revenue
 from orderloom.plans.publishing import Publication
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize
@@ -23,19 +24,21 @@ def refresh(
 
     If the gate withholds the model, the published model and the tables under ``reports`` stay as they
     were. The raw table, the master and the ``diagnostics`` are replaced either way, since they show
-    what is wrong with the feed.
+    what is wrong with the feed. The first two can then be queried by name.
     """
     raw = landing.land_feed(feed_dir, warehouse).raw()
-    # One pass over the raw rows serves the master and both revenue listings.
+    # One pass over the raw rows serves the master, both revenue listings and the salting of the name join.
     totals = materialize(revenue.spelling_totals(raw), "spellings")
     master = mastering.master_table(warehouse).replace(mastering.name_spellings(totals.select("source_name"), aliases))
+    named_tables.register_stored(warehouse)
     diagnostics = {
         "diagnostics/raw_profile": profiling.profile_defects(raw),
         "diagnostics/revenue_by_raw_name": revenue.list_spellings(totals),
         "diagnostics/revenue_by_golden_name": revenue.roll_up_spellings(totals, aliases),
     }
     run_together(warehouse.spark, lambda name: warehouse.table(name).replace(diagnostics[name]), diagnostics)
-    outcome = publishing.publish(model.clean_orders_from_master(raw, master, rules), warehouse, rules, gate)
+    counts = totals.select(F.col("source_name").alias("restaurant_name"), F.col("orders").alias("count"))
+    outcome = publishing.publish(model.clean_orders_from_own_master(raw, master, rules, counts), warehouse, rules, gate)
     if outcome.published:
-        reports.deliver(warehouse, reports.HEADLINE_REPORTS, rules)
+        reports.deliver(warehouse, reports.HEADLINE_REPORTS)
     return outcome

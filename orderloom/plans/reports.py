@@ -37,9 +37,9 @@ def model_reports(rules: ModelRules = DEFAULT_RULES) -> dict[str, Callable[[Data
     }
 
 
-def deliver(warehouse: Warehouse, names: Iterable[str], rules: ModelRules = DEFAULT_RULES) -> None:
-    """Replace the table ``reports/<name>`` for each name, from the published model."""
-    published, reports = publishing.open_model(warehouse), model_reports(rules)
+def deliver(warehouse: Warehouse, names: Iterable[str]) -> None:
+    """Replace the table ``reports/<name>`` for each name, from the published model and under its rules."""
+    published, reports = publishing.open_model(warehouse), model_reports(publishing.published_rules(warehouse))
 
     def store(name: str) -> None:
         warehouse.table(f"reports/{name}").replace(reports[name](published))

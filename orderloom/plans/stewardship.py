@@ -78,8 +78,8 @@ def similar_pairs(raw: DataFrame, aliases: DataFrame, names_per_tile: int = NAME
 
     The search runs on distinct cores and finds nothing but true matches; names come in only to spell
     out the result. The names of a crowded core, such as the branches of a chain, are cut into tiles,
-    so that those result rows are written by many tasks. ``cluster_names`` gives the same advice in
-    one row per name.
+    so that those result rows are written by many tasks. ``similar_cores`` and ``cluster_names`` give the
+    same advice in linear size.
     """
     names = _golden_names(_named_spellings(raw, aliases)).where(F.col("core") != "")
     cores = names.groupBy("core").agg(F.ceil(F.count("*") / names_per_tile).alias("tiles"), F.count("*").alias("names"))
@@ -104,6 +104,54 @@ def similar_pairs(raw: DataFrame, aliases: DataFrame, names_per_tile: int = NAME
     )
 
 
+def similar_cores(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The advice of ``similar_pairs`` with one row per pair of cores, however many branches a chain has.
+
+    A core that several names share is paired with itself. Each side has the number of its names, their
+    loads, and the busiest name as an example.
+    """
+    names = _golden_names(_named_spellings(raw, aliases)).where(F.col("core") != "")
+    busiest = F.min(F.struct(-F.col("loads"), "golden_name"))["golden_name"]
+    cores = names.groupBy("core").agg(
+        F.count("*").alias("names"), F.sum("loads").alias("loads"), busiest.alias("example")
+    )
+    cores = materialize(cores, "cores")
+    shared = cores.where(F.col("names") > 1).select("core", "core")
+    pairs = one_edit_pairs(cores.select(F.col("core").alias("text"))).select(F.least("a", "b"), F.greatest("a", "b"))
+    pairs = pairs.union(shared).toDF("core_a", "core_b")
+    for side in "ab":
+        pairs = pairs.join(cores.toDF(*(f"{name}_{side}" for name in cores.columns)), f"core_{side}")
+    distance = (F.col("core_a") != F.col("core_b")).cast("int").alias("distance")
+    return pairs.select(
+        "core_a", "core_b", distance, *(f"{name}_{side}" for name in cores.columns[1:] for side in "ab")
+    )
+
+
+def audit_matching(reviews: DataFrame, raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Hold the alias rules against stewards' verdicts, with one row per reviewed pair of spellings."""
+    verdict, names = F.col("same_restaurant"), ("name_a", "name_b")
+    votes = (
+        reviews.where(verdict.isin(0, 1))
+        .groupBy(F.least(*names).alias("name_a"), F.greatest(*names).alias("name_b"))
+        .agg(F.count_if(verdict == 1).alias("yes_votes"), F.count_if(verdict == 0).alias("no_votes"))
+    )
+    pairs = votes = materialize(votes, "votes")
+    reviewed = votes.select(F.explode(F.array(*names)).alias("source_name")).groupBy("source_name").count()
+    loads = raw.groupBy(F.col("restaurant_name").alias("source_name")).agg(F.count("*").alias("loads"))
+    spellings = materialize(mastering.name_spellings(reviewed.join(loads, "source_name", "left"), aliases), "spellings")
+    for side in "ab":
+        own = spellings.toDF(f"name_{side}", "count", f"loads_{side}", f"golden_{side}")
+        pairs = lookup(pairs, own.drop("count"), [f"name_{side}"], "inner", key_counts=own)
+    merged, lead = F.col("golden_a") == F.col("golden_b"), F.col("yes_votes") - F.col("no_votes")
+    outcome = (
+        F.when(lead == 0, "disputed")
+        .when(lead > 0, F.when(merged, "right_merge").otherwise("missed_merge"))
+        .otherwise(F.when(merged, "wrong_merge").otherwise("right_split"))
+    )
+    either = F.zeroifnull("loads_a") + F.zeroifnull(F.when(F.col("name_a") != F.col("name_b"), F.col("loads_b")))
+    return pairs.select(*votes.columns, "golden_a", "golden_b", outcome.alias("outcome"), either.alias("loads"))
+
+
 def cluster_names(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Group golden names that a path of similar pairs joins, and propose the busiest name of each group.
 

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans import adhoc, answers, calls, model, publishing, spend
-from orderloom.plans.approved_queries import APPROVED_QUERIES
+from orderloom.plans import adhoc, answers, approvals, calls, model, publishing, spend
 from orderloom.settings import DEFAULT_PRICES, DEFAULT_USAGE, TokenPrices, UsagePlan
 from orderloom.sources.tables import read_orders_and_aliases, read_table
 from orderloom.sources.warehouse import Warehouse
 
+DELIVERY_TIME_BY_AREA_AND_MONTH = """
+SELECT area, date_format(order_date, 'yyyy-MM') AS order_month,
+       count(*) AS orders, avg(delivery_minutes) AS avg_delivery_min
+FROM typed_orders
+GROUP BY area, order_month
+"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_calls")
@@ -34,10 +40,23 @@ def answer_questions(
 ) -> DataFrame:
     """Each logged question with the SQL that a model wrote, its answer on the published model, and its cost.
 
-    No model is contacted and no logged SQL is executed. SQL that is not an approved query gets no answer.
+    No model is contacted and no logged SQL is executed; its template in ``approved_queries`` runs instead.
     """
-    orders = _published_model(spark, data_dir, warehouse_dir)
-    return answers.answer_calls(_log(spark, data_dir), orders, APPROVED_QUERIES, prices)
+    _published_model(spark, data_dir, warehouse_dir)
+    approved = read_table(spark, data_dir, "approved_queries")
+    return answers.answer_calls(_log(spark, data_dir), approved, prices).drop("error")
+
+
+def unapproved_sql_shapes(spark: SparkSession, data_dir: str, prices: TokenPrices = DEFAULT_PRICES) -> DataFrame:
+    """The queue for approval: model-written SQL that fits no template, by shape and with the costliest first."""
+    return approvals.approval_queue(_log(spark, data_dir), read_table(spark, data_dir, "approved_queries"), prices)
+
+
+def query_parquet_path(
+    spark: SparkSession, data_dir: str, sql_text: str = DELIVERY_TIME_BY_AREA_AND_MONTH
+) -> DataFrame:
+    """One ad hoc query straight on the app's Parquet files, by default for each area's delivery time by month."""
+    return adhoc.query_parquet(spark, f"{data_dir}/typed_orders.parquet", "typed_orders", sql_text)
 
 
 def parse_model_responses(spark: SparkSession, data_dir: str) -> DataFrame:

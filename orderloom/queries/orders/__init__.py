@@ -10,12 +10,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans import dashboard, incremental, model, publishing, quality
+from orderloom.plans import dashboard, incremental, model, named_tables, orphans, publishing, quality
+from orderloom.settings import DEFAULT_RULES, ModelRules
+from orderloom.sources import catalog
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_orders_and_aliases, read_table
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+EARLIER_RULES = ModelRules(late_over_minutes=40, reorder_days=14, label_cutoff=date(2026, 4, 30))
+
 
 def _loaded_between(raw: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The rows loaded from ``start`` on and before ``end``; ``None`` leaves that side open."""
@@ -70,7 +75,7 @@ def gated_publish(
     raw, aliases = read_orders_and_aliases(spark, data_dir)
     warehouse = Warehouse.open(spark, warehouse_dir)
     earlier = model.clean_orders(_loaded_between(raw, None, last_published), aliases)
-    before = publishing.publish_untested(earlier, warehouse)
+    before = publishing.publish_untested(earlier, warehouse).count()
     outcome = publishing.publish(model.clean_orders(raw, aliases), warehouse)
     return publishing.gate_report(outcome, before, publishing.model_table(warehouse).read())
 
@@ -83,10 +88,44 @@ def merge_new_loads(
 ) -> DataFrame:
     """Merge the raw table into a stored model batch by batch, in the order of loading, and return it."""
     raw, aliases = read_orders_and_aliases(spark, data_dir)
-    table = incremental.merged_table(Warehouse.open(spark, warehouse_dir))
+    stored = incremental.merged_model(Warehouse.open(spark, warehouse_dir))
     for start, end in pairwise([None, *batch_starts, None]):
-        incremental.merge_loads(table, _loaded_between(raw, start, end), aliases)
-    return table.read().drop("cells")
+        incremental.merge_loads(stored, _loaded_between(raw, start, end), aliases)
+    return stored.read().drop("cells")
+
+
+def apply_rule_changes(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    old_rules: ModelRules = EARLIER_RULES,
+    old_aliases_before: date = date(2026, 4, 1),
+    new_rules: ModelRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Store the model under old rules, restate it under the new ones, and show each order's old and new values."""
+    raw, aliases = read_orders_and_aliases(spark, data_dir)
+    stored = incremental.merged_model(Warehouse.open(spark, warehouse_dir))
+    incremental.merge_loads(stored, raw, aliases.where(F.col("added_at") < old_aliases_before), old_rules)
+    old = stored.read().select("source_id", "restaurant", "is_late", model.LABEL)
+    old = materialize(old.toDF("source_id", "old_restaurant", "old_is_late", "old_label"), "old-values")
+    incremental.apply_rules(stored, aliases, new_rules)
+    return stored.read().drop("cells").join(old, "source_id")
+
+
+def catalog_named_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, first_built: date = date(2026, 6, 1)
+) -> DataFrame:
+    """Build the named raw table, master and clean view, rebuild them from all loads, and describe their columns."""
+    raw, aliases = read_orders_and_aliases(spark, data_dir)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    for loads in (_loaded_between(raw, None, first_built), raw):
+        named_tables.build(loads, aliases, warehouse)
+    return catalog.data_dictionary(spark, named_tables.NAMES)
+
+
+def link_loads_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each load without an order id is a known order or a lost one, and whether it hides a repeat."""
+    return orphans.link_loads(*read_orders_and_aliases(spark, data_dir))
 
 
 def restated_orders(spark: SparkSession, data_dir: str, last_published: date = date(2026, 6, 15)) -> DataFrame:

@@ -76,6 +76,17 @@ def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stewardship.similar_pairs(*read_orders_and_aliases(spark, data_dir))
 
 
+def similar_name_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same suspects with all branches of a chain in one row, so that the list grows only with the chains."""
+    return stewardship.similar_cores(*read_orders_and_aliases(spark, data_dir))
+
+
+def audit_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where stewards' verdicts show that the rules leave a restaurant split, or merge two different ones."""
+    reviews = read_table(spark, data_dir, "name_reviews")
+    return stewardship.audit_matching(reviews, *read_orders_and_aliases(spark, data_dir))
+
+
 def cluster_golden_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar golden names gathered into clusters, each with the name proposed for all its members."""
     return stewardship.cluster_names(*read_orders_and_aliases(spark, data_dir))

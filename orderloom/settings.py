@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 
@@ -24,6 +24,15 @@ class ModelRules:
     label_cutoff: date | None = date(2026, 5, 31)
     expected_areas: int = 8
 
+    def to_json(self) -> dict:
+        """The rules as JSON values, to be stored with a model."""
+        return asdict(self) | {"label_cutoff": self.label_cutoff and self.label_cutoff.isoformat()}
+
+    @classmethod
+    def from_json(cls, values: dict) -> ModelRules:
+        """The rules that ``to_json`` wrote."""
+        return cls(**values | {"label_cutoff": values["label_cutoff"] and date.fromisoformat(values["label_cutoff"])})
+
 
 @dataclass(frozen=True)
 class TokenPrices:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.stored import VersionedFolder
+from orderloom.sources.stored import OutputFolder
 from orderloom.sources.tables import RAW_CELLS
 
 # The feed's column titles, in the order of RAW_CELLS.
@@ -23,8 +23,8 @@ _DIALECT = {
 }
 
 
-def write_feed(raw: DataFrame, target: VersionedFolder) -> str:
-    """Replace ``target`` by the seven text columns of ``raw`` and return the folder of the new files.
+def write_feed(raw: DataFrame, target: OutputFolder) -> str:
+    """Replace ``target`` by the seven text columns of ``raw`` and return its path.
 
     Null and empty text are both written as an empty field.
     """

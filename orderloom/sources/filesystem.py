@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_OWN_MARK = f"_written-by-{uuid.uuid4().hex}"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,8 +29,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """A path with its scheme and authority, so that code outside Spark can open it."""
+    """A qualified path as an escaped URI, which code outside Spark can open."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
@@ -37,10 +48,39 @@ def create_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it is already there."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    system, old = _resolve(spark, source)
+    new = _resolve(spark, target)[1]
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"cannot rename {source} to {target}")
+    system.cancelDeleteOnExit(old)
+
+
+def mark_as_own(spark: SparkSession, folder: str) -> None:
+    """Note in a new folder that this run made it. Readers skip the note, whose name starts with ``_``."""
+    write_text(spark, f"{folder}/{_OWN_MARK}", "")
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this very run made and marked. Any other is left alone."""
+    if exists(spark, f"{folder}/{_OWN_MARK}"):
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
 
 
 def create_until_exit(spark: SparkSession, folder: str) -> None:

@@ -1,178 +1,180 @@
-"""Outputs that readers never see half written.
+"""Outputs that are plain folders, which any tool can read and which never hold half a write.
 
-Spark's overwrite mode deletes the old files before it writes new ones, so a job that stops in
-between leaves nothing to read. Here every write goes to a new numbered subfolder and counts only
-once an empty ``_RELEASED`` file is put there. Nothing is renamed or deleted, which keeps this safe
-on object stores and for queries still reading an older version. A table has one writer at a time.
+Spark's overwrite mode deletes the old files before it writes new ones. Here new content is written
+under ``_drafts`` beside the outputs, accepted by one rename into ``_accepted``, and then swapped in by
+renames. Whoever opens the folder next finishes a swap that was stopped. This needs a file system that
+renames folders in one step, and one writer per output.
+
+What a swap replaces is removed if this very run wrote it. Content from earlier runs is kept under
+``_retired``, to roll back to and for the storage's retention policy to expire.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import first_per_key
-from orderloom.operators.key_filter import without_keys, worth_filtering
 from orderloom.sources import filesystem
 
-RELEASE_MARKER = "_RELEASED"
-
-# A version holds all rows, the rows of one upsert, or those of all upserts since the last full version.
-FULL, CHANGES, ROLLUP = "full", "changes", "rollup"
-_VERSION_NAME = re.compile(rf"\d{{10}}-({FULL}|{CHANGES}|{ROLLUP})")
-
-# An upsert compacts the table once it has this many change sets.
-COMPACT_AFTER = 16
+DRAFTS, ACCEPTED, RETIRED = "_drafts", "_accepted", "_retired"
+NOTES_FILE = "_notes.json"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE, _SUBFOLDERS = "whole", "subfolders"
 
 
 @dataclass(frozen=True)
-class VersionedFolder:
-    """A folder whose content is its latest released full version, plus the change sets after it."""
+class OutputFolder:
+    """The folder ``name`` under ``root``, whose content is replaced as a whole or by subfolders."""
 
     spark: SparkSession
-    path: str
-
-    def stage(self, writer: DataFrameWriter, kind: str = FULL) -> str:
-        """Run ``writer`` into the next version, which readers ignore for now, and return its folder."""
-        taken = self._version_names()
-        number = int(taken[-1].partition("-")[0]) + 1 if taken else 1
-        version = f"{self.path}/{number:010d}-{kind}"
-        writer.save(version)
-        return version
-
-    def release(self, version: str) -> None:
-        """Make a staged version count."""
-        filesystem.create_marker(self.spark, f"{version}/{RELEASE_MARKER}")
-
-    def save(self, writer: DataFrameWriter, kind: str = FULL) -> str:
-        """Stage and release a version, and return its folder."""
-        version = self.stage(writer, kind)
-        self.release(version)
-        return version
-
-    def current(self) -> list[str]:
-        """The folders that make up the content, the full version first; none before the first write."""
-        folders: list[str] = []
-        wanted = (FULL, CHANGES, ROLLUP)
-        for name in reversed(self._version_names()):
-            if name.endswith(wanted) and filesystem.exists(self.spark, f"{self.path}/{name}/{RELEASE_MARKER}"):
-                folders.insert(0, f"{self.path}/{name}")
-                if name.endswith(FULL):
-                    return folders
-                if name.endswith(ROLLUP):
-                    wanted = (FULL,)
-        return []
-
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
-        current = self.current()
-        folders = (f"{self.path}/{name}" for name in self._version_names())
-        return [folder for folder in folders if current and folder < current[-1] and folder not in current]
-
-    def _version_names(self) -> list[str]:
-        return [name for name in filesystem.child_names(self.spark, self.path) if _VERSION_NAME.fullmatch(name)]
+    root: str
+    name: str
+
+    def open(self) -> str:
+        """The folder's path, after finishing a swap that was stopped."""
+        path, waiting = f"{self.root}/{self.name}", f"{self.root}/{ACCEPTED}/{self.name}"
+        for entry in filesystem.child_names(self.spark, waiting):
+            if entry.endswith(_WHOLE):
+                self._swap(f"{waiting}/{entry}", path)
+            elif entry.endswith(_SUBFOLDERS):
+                for part in self._subfolders(f"{waiting}/{entry}"):
+                    self._swap(f"{waiting}/{entry}/{part}", f"{path}/{part}")
+                self._retire(f"{waiting}/{entry}")
+        return path
+
+    def draft(self, writer: DataFrameWriter, subfolders: Collection[str] = ()) -> str:
+        """Run ``writer`` into a new folder that no reader sees. It gets the given subfolders, if only empty."""
+        draft = f"{self.root}/{DRAFTS}/{self.name}/{_stamp()}"
+        filesystem.create_until_exit(self.spark, draft)
+        writer.mode("append").save(draft)
+        for folder in (draft, *(f"{draft}/{part}" for part in {*subfolders, *self._subfolders(draft)})):
+            filesystem.mark_as_own(self.spark, folder)
+        return draft
+
+    def release(self, draft: str, only_subfolders: bool = False) -> str:
+        """Make a draft the content, or its subfolders those of the same names, and return the folder's path."""
+        entry = f"{_stamp()}-{_SUBFOLDERS if only_subfolders else _WHOLE}"
+        filesystem.rename(self.spark, draft, f"{self.root}/{ACCEPTED}/{self.name}/{entry}")
+        return self.open()
+
+    def save(self, writer: DataFrameWriter) -> str:
+        """Replace the content by what ``writer`` writes, and return the folder's path."""
+        return self.release(self.draft(writer))
+
+    def _swap(self, new: str, target: str) -> None:
+        replaced = self._set_aside(target) if filesystem.exists(self.spark, target) else None
+        filesystem.rename(self.spark, new, target)
+        if replaced:
+            filesystem.remove_if_own(self.spark, replaced)
+
+    def _retire(self, folder: str) -> None:
+        filesystem.remove_if_own(self.spark, self._set_aside(folder))
+
+    def _set_aside(self, folder: str) -> str:
+        aside = f"{self.root}/{RETIRED}/{self.name}/{_stamp()}-{folder.rpartition('/')[2]}"
+        filesystem.rename(self.spark, folder, aside)
+        return aside
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [name for name in filesystem.child_names(self.spark, folder) if "=" in name]
 
 
 @dataclass(frozen=True)
 class Draft:
-    """A new full version that can be read and checked before anyone else sees it."""
+    """A table's next content, which can be read and checked before anyone else sees it.
+
+    One that is never released goes away when the application ends.
+    """
 
-    folder: VersionedFolder
+    table: StoredTable
     path: str
     rows: DataFrame
 
-    def release(self) -> None:
-        """Make these rows the table's content."""
-        self.folder.release(self.path)
+    def release(self) -> DataFrame:
+        """Make these rows the table's content, and return them from there."""
+        return self.table.scan(self.table.folder.release(self.path), self.rows.schema)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table with all-or-nothing ``replace`` and ``upsert``.
+    """A folder of Parquet files with all-or-nothing writes. After a write, earlier scans must be opened anew.
 
     Attributes:
-        folder: Where its versions lie.
+        folder: Where it lies.
         schema: Its columns as DDL. Without it they are read from the files.
         key: The columns that identify a row, null being a value. Needed for ``upsert`` only.
-        partition_by: Columns that become subfolders, so that filters on them skip files.
+        partition_by: A column that becomes subfolders, so that filters on it skip files.
     """
 
-    folder: VersionedFolder
+    folder: OutputFolder
     schema: str | None = None
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
 
     def exists(self) -> bool:
-        """Whether a version has been released."""
-        return bool(self.folder.current())
+        """Whether it has been written."""
+        return filesystem.exists(self.folder.spark, self.folder.open())
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        full, *change_sets = self._scan_current()
-        if not change_sets:
-            return full
-        unchanged = without_keys(full, reduce(DataFrame.unionByName, change_sets), self.key)
-        return unchanged.unionByName(self._latest(change_sets))
-
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write ``rows`` as a replacement that takes effect only when it is released."""
-        version = self.folder.stage(self._writer(rows))
-        return Draft(self.folder, version, self._scan(version, rows.schema))
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+        """The rows as of now."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing is stored at {self.folder.open()}")
+        return self.scan(self.folder.open())
+
+    def notes(self) -> dict:
+        """What was noted with the content, such as the rules it was built under."""
+        spark, path = self.folder.spark, f"{self.folder.open()}/{NOTES_FILE}"
+        return json.loads(filesystem.read_text(spark, path)) if filesystem.exists(spark, path) else {}
+
+    def draft(self, rows: DataFrame, notes: dict | None = None) -> Draft:
+        """Write ``rows`` as a replacement that takes effect, with its ``notes``, only when it is released."""
+        path = self.folder.draft(self._writer(rows))
+        if notes:
+            filesystem.write_text(self.folder.spark, f"{path}/{NOTES_FILE}", json.dumps(notes))
+        return Draft(self, path, self.scan(path, rows.schema))
+
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        draft = self.draft(rows)
-        draft.release()
-        return draft.rows
+        return self.draft(rows, notes).release()
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[int | None]) -> None:
+        """Make ``rows`` the whole content of the partitions with these values. No other file is touched."""
+        names = [f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in values]
+        self.folder.release(self.folder.draft(self._writer(rows), names), only_subfolders=True)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows`` (one per key), replacing stored rows with the same key.
+        """Insert ``rows``, one per key, in place of stored rows with the same key.
 
-        Only ``rows`` are written, so the cost follows the size of the change and not of the table.
+        This rewrites the table, so it is meant for totals and master data.
         """
         if not self.key:
-            raise ValueError(f"{self.folder.path} has no key to upsert by")
-        versions = self.folder.current()
-        self.folder.save(self._writer(rows), CHANGES if versions else FULL)
-        if len(versions) >= COMPACT_AFTER:
-            self.compact()
-
-    def compact(self) -> None:
-        """Roll the change sets up into one while they are small beside the table; after that, rewrite it."""
-        full, *change_sets = self._scan_current()
-        if not change_sets:
-            return
-        if worth_filtering(full, reduce(DataFrame.unionByName, change_sets)):
-            self.folder.save(self._writer(self._latest(change_sets)), ROLLUP)
-        else:
-            self.replace(self.read())
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
-
-    def _scan(self, version: str, written_schema: StructType | None = None) -> DataFrame:
+            raise ValueError(f"{self.folder.name} has no key to upsert by")
+        if self.exists():
+            both = rows.withColumn("_age", F.lit(0)).unionByName(self.read().withColumn("_age", F.lit(1)))
+            rows = first_per_key(both, self.key, ["_age"]).select(*rows.columns)
+        self.replace(rows)
+
+    def scan(self, path: str, written_schema: StructType | None = None) -> DataFrame:
+        """Read files that were written for this table."""
         reader = self.folder.spark.read
         if self.schema is None:
-            return reader.load(version, format="parquet", schema=written_schema)
+            return reader.load(path, format="parquet", schema=written_schema)
         declared = StructType.fromDDL(self.schema)
         # A scan puts partition columns last, so the declared order is restored.
-        return reader.schema(declared).parquet(version).select(*declared.names)
-
-    def _scan_current(self) -> list[DataFrame]:
-        versions = self.folder.current()
-        if not versions:
-            raise FileNotFoundError(f"no released version under {self.folder.path}")
-        return [self._scan(version) for version in versions]
-
-    def _latest(self, change_sets: Sequence[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets))
-        latest = first_per_key(reduce(DataFrame.unionByName, numbered), self.key, [F.desc("_version")])
-        return latest.select(*change_sets[0].columns)
+        return reader.schema(declared).parquet(path).select(*declared.names)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("parquet")
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+
+
+def _stamp() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -24,6 +24,7 @@ SCHEMAS = {
     "delivery_areas": "area string, display_name string",
     "price_plans": "plan_id bigint, plan_name string, price_in double, price_out double, usd_inr double",
     "saved_queries": "query_id bigint, title string, sql_text string",
+    "approved_queries": "approval_id bigint, title string, sql_template string",
 }
 
 # A backlog is worked off in batches of about this much input, so a failure repeats only one of them.

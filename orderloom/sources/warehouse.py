@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from orderloom.sources.scratch import scratch_folder
-from orderloom.sources.stored import StoredTable, VersionedFolder
+from orderloom.sources.stored import OutputFolder, StoredTable
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,12 @@ class Warehouse:
         """Where the output of that name lies."""
         return f"{self.root}/{name}"
 
-    def folder(self, name: str) -> VersionedFolder:
+    def folder(self, name: str) -> OutputFolder:
         """A replaceable folder of files in any format."""
-        return VersionedFolder(self.spark, self.path(name))
+        return OutputFolder(self.spark, self.root, name)
 
     def table(
-        self, name: str, schema: str | None = None, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self, name: str, schema: str | None = None, key: Sequence[str] = (), partition_by: str | None = None
     ) -> StoredTable:
         """A stored Parquet table."""
         return StoredTable(self.folder(name), schema, key, partition_by)

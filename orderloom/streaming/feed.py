@@ -20,7 +20,7 @@ FEED_PROFILE = "feed_profile"
 
 def start_landing(feed_dir: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Land each CSV file that appears under ``feed_dir`` once, keeping rejected lines aside."""
-    lines = landing.file_lines(watch_files(warehouse.spark).text(feed_dir, recursiveFileLookup=True))
+    lines = landing.read_lines(watch_files(warehouse.spark), feed_dir)
     return sinks.append_files(landing.split_lines(lines), warehouse, LANDED, every, partition_by=["line_kind"])
 
 

@@ -1,22 +1,20 @@
 """Streams on the clean model, in which a late copy can replace an order that was already counted.
 
 Streaming aggregations cannot take a row back. These jobs keep the winning load of each order in a
-stored table instead, and work out from it what each batch adds and removes.
+table partitioned by week instead, and work out from it what each batch adds and removes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.measures import percent
-from orderloom.operators.dedup import nulls_last_key
 from orderloom.operators.joins import join_null_safe
-from orderloom.operators.key_filter import mark_candidates, worth_filtering
-from orderloom.plans import incremental, model
+from orderloom.plans import incremental, model, weekly
+from orderloom.plans.weekly import WeeklyOrders
 from orderloom.settings import DEFAULT_RULES, ModelRules
-from orderloom.sources.scratch import materialize
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import sinks
@@ -30,8 +28,8 @@ _WINDOW_KEY = ("area", "window_start")
 _WINDOW_SUMS = ("orders", "late_orders", "timed_orders", "minutes")
 
 
-def _labels_table(warehouse: Warehouse) -> StoredTable:
-    return incremental.merged_table(warehouse, REORDER_LABELS)
+def _labels_table(warehouse: Warehouse) -> WeeklyOrders:
+    return incremental.merged_model(warehouse, REORDER_LABELS)
 
 
 def start_reorder_labels(
@@ -51,9 +49,9 @@ def current_labels(warehouse: Warehouse) -> DataFrame:
     return _labels_table(warehouse).read().select("source_id", "customer_id", "order_date", model.LABEL)
 
 
-def _deliveries_table(warehouse: Warehouse) -> StoredTable:
-    schema = "source_id string, area string, order_date date, delivery_minutes int, is_late int"
-    return warehouse.table("counted_deliveries", f"{schema}, cells {incremental.CELLS_TYPE}", key=["source_id"])
+def _deliveries(warehouse: Warehouse) -> WeeklyOrders:
+    columns = "area string, order_date date, delivery_minutes int, is_late int"
+    return WeeklyOrders.at(warehouse, "counted_deliveries", columns)
 
 
 def _windows_table(warehouse: Warehouse) -> StoredTable:
@@ -70,39 +68,26 @@ def start_area_lateness(
     replayed between the two, the stamp keeps its changes from being added twice; if it is replayed
     after both, none of its loads wins any more.
     """
-    deliveries, windows = _deliveries_table(warehouse), _windows_table(warehouse)
+    deliveries, windows = _deliveries(warehouse), _windows_table(warehouse)
 
     def count(batch: DataFrame, number: int) -> None:
-        winners = model.parsed_orders(batch, rules).select("source_id", *_DELIVERY, "cells")
-        if deliveries.exists():
-            stored = deliveries.read()
-            if worth_filtering(stored, batch):
-                stored = mark_candidates(stored, ["source_id"], batch.select("order_id"), "rival").where("rival")
-            winners = _new_winners(winners, stored)
-        winners = materialize(winners, "winners")
+        challengers = model.parsed_orders(batch, rules).select("source_id", *_DELIVERY, "cells")
+        if not deliveries.table.exists():
+            deliveries.create(challengers.limit(0), {"late_over_minutes": rules.late_over_minutes})
+        if deliveries.table.notes()["late_over_minutes"] != rules.late_over_minutes:
+            raise ValueError("the stored windows count lateness by another limit; start in a new warehouse")
+        winners = deliveries.winners(challengers)
         windows.upsert(_add_to_stored(_window_changes(winners), windows, number))
-        deliveries.upsert(winners.drop("replaced"))
+        if touched := weekly.touched_weeks(winners):
+            deliveries.rewrite(deliveries.with_winners(winners, touched), touched, winners)
 
     return sinks.for_each_batch(loads, count, warehouse, AREA_WINDOWS, every)
 
 
-def _new_winners(challengers: DataFrame, stored: DataFrame) -> DataFrame:
-    """The orders that are new or beat the stored load of their id, with the beaten one in ``replaced``."""
-    holders = stored.select("source_id", F.col("cells").alias("held_cells"), F.struct(*_DELIVERY).alias("replaced"))
-
-    def precedence(cells: str) -> Column:
-        return nulls_last_key([F.col(cells)[name] for name in model.COMPARED_CELLS])
-
-    wins = F.col("replaced").isNull() | (precedence("cells") < precedence("held_cells"))
-    return challengers.join(holders, "source_id", "left").where(wins).drop("held_cells")
-
-
 def _window_changes(winners: DataFrame) -> DataFrame:
     """What the winners add to each window, less what the orders that they replace had added."""
-    entries = winners.select(*_DELIVERY, F.lit(1).alias("sign"))
-    if "replaced" in winners.columns:
-        taken_back = winners.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1).alias("sign"))
-        entries = entries.unionByName(taken_back)
+    replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
+    entries = winners.select(*_DELIVERY, F.lit(1).alias("sign")).union(replaced.select(*_DELIVERY, F.lit(-1)))
     sign, minutes = F.col("sign").cast("bigint"), F.col("delivery_minutes")
     amounts = (F.lit(1), F.col("is_late"), minutes.isNotNull().cast("int"), F.zeroifnull(minutes))
     days = (

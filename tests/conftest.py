@@ -11,6 +11,12 @@ from tests import odd_tables
 from tests.support import BROADCAST_LIMIT, session_setting, write_tables
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -27,12 +33,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +56,12 @@ def warehouse(spark, tmp_path):
     return Warehouse.open(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Runs a job on the given input tables, all others being empty."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path / "tables", **tables))
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every dimension count as too large to broadcast, as it would on a large cluster."""

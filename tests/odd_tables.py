@@ -18,7 +18,19 @@ AREAS = [None, "", " ", "Oskerby", "OSKERBY", " oskerby ", "Oskerby\t", "Zéphra
 NAMES = [
     *(None, "", " ", "???", "!!!", "Fig Tree", "FIG TREE", " fig tree ", "Fig Tree\t", "Fig Tree\xa0", "Fig Tre"),
     *("Fig Tree - Pier", "Fig Tree - Mall - East", "Fgi Tree", "Big Tree", "Big Free", "Fig Treee", "Café Noa"),
-    *("CAFÉ NOA", "Cafe Noa", 'The "Best", Ever', "back\\slash", "दाल घर", "दाल घरे", "𠮷 Hut", "𠮸 Hut", "A", "B", "AB"),
+    *(
+        "CAFÉ NOA",
+        "Cafe Noa",
+        'The "Best", Ever',
+        "back\\slash",
+        "द\u093eल घर",
+        "द\u093eल घर\u0947",
+        "𠮷 Hut",
+        "𠮸 Hut",
+        "A",
+        "B",
+        "AB",
+    ),
     *("Long " + "tasty " * 300, "Long " + "tasty " * 299 + "pasty", " - only a branch"),
 ]
 AMOUNTS = [

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 
 from orderloom.sources.tables import SCHEMAS
@@ -95,6 +96,16 @@ def run_sql(data_dir, sql):
         return list(zip(result.columns, kinds)), result.fetchall()
 
 
+def rows_for_other_tools(spark, folder):
+    """The number of rows that plain Spark, PyArrow and a recursive DuckDB read all find in a folder."""
+    (found,) = {
+        spark.read.parquet(folder).count(),
+        ds.dataset(folder).count_rows(),
+        duckdb.sql(f"SELECT count(*) FROM '{folder}/**/*.parquet'").fetchall()[0][0],
+    }
+    return found
+
+
 def rows_of(result):
     """The rows of a DataFrame as tuples, in its order."""
     return [tuple(row) for row in result.collect()]

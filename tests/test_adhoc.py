@@ -3,7 +3,10 @@
 import json
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from orderloom.plans import adhoc
 from orderloom.queries import assistant, plain_sql
@@ -63,6 +66,24 @@ def test_everything_else_fails_and_changes_nothing(spark, model_files, tmp_path)
     assert spark.table("orders_clean").count() == 2
 
 
+def test_a_storage_failure_is_not_blamed_on_the_query(spark, model_files):
+    for file in model_files.glob("*.parquet"):
+        file.write_bytes(b"?" * file.stat().st_size)
+    with pytest.raises(Py4JJavaError):
+        adhoc.run_query(spark, "SELECT * FROM orders_clean")
+
+
+def test_any_parquet_file_or_folder_can_be_queried(spark, tmp_path):
+    table = pa.table({"area": ["a", "a", "b"], "minutes": [1, 2, 3]})
+    pq.write_table(table, tmp_path / "one.parquet")
+    pq.write_to_dataset(table, tmp_path / "split", partition_cols=["area"])
+    for path in (str(tmp_path / "one.parquet"), str(tmp_path / "split")):
+        totals = adhoc.query_parquet(spark, path, "Trips", "SELECT area, sum(minutes) FROM trips GROUP BY 1")
+        assert_rows(totals, [("a", 3), ("b", 3)])
+        with pytest.raises(adhoc.QueryRefused, match="only trips"):
+            adhoc.query_parquet(spark, path, "Trips", f"SELECT * FROM parquet.`{path}`")
+
+
 def test_results_failures_and_empty_results_are_listed_together(spark, model_files, caplog):
     texts = ["SELECT nonsense(", "SELECT * FROM orders_clean", "SELECT * FROM orders_clean WHERE false"]
     listed = adhoc.run_saved(frame(spark, "query_id bigint, sql_text string", enumerate(texts)))

@@ -1,70 +1,126 @@
-"""An approved query must give what its SQL gives. The model replies are made up for the tests."""
+"""Approved templates answer logged questions. The replies, harmful ones too, are made up for the tests."""
 
 import json
-from collections import Counter
-from datetime import date
-
-from orderloom.plans import answers, model
-from orderloom.plans.approved_queries import APPROVED_QUERIES
-from orderloom.queries import assistant, plain_sql
-from tests.support import assert_matches_sql, call_log, frame, replying
-
-ORDERS = [
-    ("1", date(2026, 1, 10), "2026-01", "C1", "NORTH", "Fig Tree", 300.0, 45, 0, 1),
-    ("2", date(2026, 1, 29), "2026-01", "C1", "NORTH", "Fig Tree", 200.5, 46, 1, 0),
-    ("3", date(2026, 3, 12), "2026-03", "C1", "NORTH", "Fig Tree", None, None, 0, 0),
-    ("4", date(2026, 5, 31), "2026-05", "C2", "SOUTH", "Fig Tree", 150.0, 60, 1, 1),
-    ("5", date(2026, 5, 31), "2026-05", "C2", "SOUTH", "Noa's", 7.25, 20, 0, 1),
-    ("6", date(2026, 6, 1), "2026-06", "C2", "SOUTH", "Noa's", -0.5, 50, 1, None),
-    ("7", None, None, "C3", None, "Leaf Bar", None, None, 0, 0),
-    ("8", date(2026, 4, 1), "2026-04", None, "NORTH", "Fig Tree", 90.0, 25, 0, 0),
-]
-PLACEHOLDERS = ("limit", "area", "restaurant", "order_month", "customer_id", "amount")
-EXAMPLE_VALUES = [
-    (1, "NORTH", "Fig Tree", "2026-01", "C1", 90),
-    (3, "SOUTH", "Noa's", "2026-05", "C3", -0.5),
-    (0, "north", "'; --", "2026-01", "", 0),
-]
-
-
-class Literal:
-    """Formats a value for a template's placeholder."""
-
-    def __init__(self, value):
-        self.value = value
-
-    def __format__(self, kind):
-        return "'{}'".format(self.value.replace("'", "''")) if kind == "text" else str(self.value)
-
-
-def test_approved_queries_give_what_their_sql_gives_and_nothing_else_is_answered(spark):
-    examples = {
-        query.template.format(**dict(zip(PLACEHOLDERS, map(Literal, values)))): query.solve.__name__
-        for query in APPROVED_QUERIES
-        for values in EXAMPLE_VALUES
+from collections import defaultdict
+
+import duckdb
+import pytest
+
+from orderloom.plans import answers, approvals, model
+from orderloom.queries import assistant
+from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import read_table
+from tests.support import assert_rows, call_log, frame, load, replying
+
+ODD_NAME = "O'Neil\\ ${x} --?\n😀"
+
+
+@pytest.fixture
+def ask(spark):
+    loads = [
+        load("1", time="50"), load("2", "2026-02-01", amount="7"), load("3", customer="C2", area="South", name=ODD_NAME)
+    ]
+    orders = model.clean_orders(frame(spark, "orders_raw", loads), frame(spark, "restaurant_aliases", []))
+    materialize(orders, "test").createOrReplaceTempView("orders_clean")
+
+    def run(templates, replies):
+        log = call_log(spark, [("ollama", None) if reply is None else replying(reply) for reply in replies])
+        approved = frame(spark, "approved_queries", [(number, "", text) for number, text in enumerate(templates)])
+        return answers.answer_calls(log, approved)
+
+    return run
+
+
+def answers_by_call(result):
+    found = defaultdict(list)
+    for row in result.orderBy("call_id", "answer").collect():
+        found[row.call_id] += [list(json.loads(row.answer).values())] if row.answer else []
+    return list(found.values())
+
+
+def test_every_call_is_costed_and_has_a_reason(ask, caplog):
+    templates = [
+        None,
+        "SELECT rider FROM orders_clean",
+        *["SELECT 1 AS n FROM orders_clean LIMIT ?"] * 2,
+        "DROP VIEW orders_clean",
+    ]
+    outcomes = {
+        None: ("no_reply", None, None, None),
+        "I cannot tell.": ("no_sql", None, None, None),
+        "DROP VIEW orders_clean": ("refused", None, None, None),
+        "SELECT 2 AS n FROM orders_clean LIMIT 1": ("awaiting_approval", None, None, None),
+        "SELECT rider FROM orders_clean": ("failed", 1, None, None),
+        "select 1 as N\nfrom orders_clean limit 1": ("answered", 2, 1, '{"n":1}'),
+        "SELECT 1 AS n FROM orders_clean LIMIT 0": ("answered", 2, 0, None),
+        "SELECT 1 AS n FROM orders_clean LIMIT 'x'": ("failed", 2, None, None),
     }
-    first = next(iter(examples))
-    examples[first.lower().replace(" ", "\n ").replace("(", " ( ")] = examples[first]
-    unapproved = ["", "DROP VIEW orders_clean", f"{first}; DELETE FROM orders_clean", first.replace("DESC", "ASC")]
-    log = call_log(spark, [*map(replying, [*examples, *unapproved]), ("ollama", None)])
-    orders = frame(spark, model.MODEL_SCHEMA, ORDERS)
-    orders.createOrReplaceTempView("orders_clean")
-
-    answered = {row.sql_text: row for row in answers.answer_calls(log, orders, APPROVED_QUERIES).collect()}
-    for text, name in examples.items():
-        expected = json.loads(json.dumps([row.asDict() for row in spark.sql(text).collect()], default=str))
-        if "order" not in text.lower().split():
-            expected.sort(key=str)
-        assert (answered[text].approved_query, json.loads(answered[text].answer)) == (name, expected)
-    for text in unapproved:
-        row = answered[text]
-        assert (row.outcome, row.answer, row.tokens_total) == ("needs_review", None, 450)
-    assert answered[None].outcome == "no_reply"
-
-
-def test_every_logged_call_is_costed_and_most_are_answered(spark, small_dir):
+    expected = [
+        (
+            number, text, *outcome, *((450, 0.00006) if text else (0, 0.0))
+        ) for number, (text, outcome) in enumerate(outcomes.items())
+    ]
+    assert_rows(ask(templates, outcomes).drop("error"), expected)
+    assert "approved query 1 failed: [UNRESOLVED_COLUMN" in caplog.text
+
+
+def test_new_templates_need_no_code_and_answers_have_any_length(ask):
+    questions = {
+        "SELECT area, sum(is_late) AS late FROM orders_clean GROUP BY area ORDER BY late DESC LIMIT ?": (
+            "1", [["NORTH", 1]]
+        ),
+        "SELECT is_late, avg(reordered_within_30_days) * ? FROM orders_clean GROUP BY 1": ("100", [[0, 0], [1, 100]]),
+        "SELECT restaurant FROM orders_clean GROUP BY 1 HAVING sum(amount_inr) >= ?": ("106.5", [["Fig Tree"]]),
+        "SELECT order_month, avg(delivery_minutes) FROM orders_clean WHERE area = ? GROUP BY 1": (
+            "'NORTH'",
+            [["2026-01", 50], ["2026-02", 30]],
+        ),
+        "SELECT explode(array_repeat(0, 2000)) FROM orders_clean LIMIT ?": ("5000", [[0]] * 5000),
+    }
+    result = ask(questions, [template.replace("?", value) for template, (value, _) in questions.items()])
+    assert answers_by_call(result) == [rows for _, rows in questions.values()]
+
+
+def test_lookups_run_together_and_take_literals_as_plain_values(ask, monkeypatch):
+    runs = []
+    monkeypatch.setattr(
+        answers, "materialize", lambda rows, purpose: runs.append(purpose) or materialize(rows, purpose)
+    )
+    total = "SELECT count(*), sum(amount_inr) FROM orders_clean WHERE area <> 'Who''s?' AND restaurant = ?"
+    latest = "WITH c AS (FROM orders_clean WHERE customer_id=?) SELECT order_date FROM c ORDER BY 1 DESC LIMIT 1"
+    alone = "SELECT order_id FROM orders_clean WHERE ? = restaurant"
+    odd, names = "'" + ODD_NAME.replace("'", "''") + "'", [
+        "'Fig Tree'", "'x\\'' OR true --'", *(f"'{n}'" for n in range(300))
+    ]
+    replies = [total[:-1] + name for name in [odd, *names]] + [latest.replace("?", f"'C{n}'") for n in (1, 2, 3)]
+    expected = [[[1, 100]], [[2, 107]], *[[[0, None]]] * 301, [["2026-02-01"]], [["2026-01-10"]], [], [["3"]]]
+    assert answers_by_call(ask([total, latest, alone], [*replies, alone.replace("?", odd)])) == expected
+    assert runs.count("answers") == 2
+
+
+def test_a_value_that_fails_spares_the_others(ask):
+    template = "SELECT count(*) FROM orders_clean WHERE order_date = ?"
+    result = ask(
+        [template], [template.replace("?", f"'{day}'") for day in ("2026-01-10", "soon", "2026-02-01", "2026-03-01")]
+    )
+    assert answers_by_call(result) == [[[2]], [], [[1]], [[0]]]
+    assert_rows(result.where("error LIKE '%CAST_INVALID_INPUT%'").select("call_id", "status"), [(1, "failed")])
+
+
+def test_answers_agree_with_the_templates_run_by_duckdb(spark, small_dir):
+    approved = read_table(spark, small_dir, "approved_queries")
     result = assistant.answer_questions(spark, small_dir)
-    costs = f"SELECT call_id, sql_text, cost_usd FROM ({plain_sql.load('account_model_calls')})"
-    assert_matches_sql(result.select("call_id", "sql_text", "cost_usd"), small_dir, costs)
-    outcomes = Counter(row.outcome for row in result.collect())
-    assert outcomes["answered"] > 0.75 * outcomes.total()
+    exact = result.where("status = 'answered' AND sql_text NOT RLIKE '(?is)group.*limit'")
+    calls = exact.select("call_id", "sql_text").distinct()
+    fitted = calls.join(approvals.match_templates(calls, approved), "sql_text").orderBy("call_id").collect()
+    assert len(fitted) > 50
+    with duckdb.connect() as connection:
+        connection.register("orders_clean", spark.table("orders_clean").toArrow())
+        for call, rows in zip(fitted, answers_by_call(exact)):
+            values = [text[1:-1].replace("''", "'") if text[0] == "'" else json.loads(text) for text in call.literals]
+            expected = connection.execute(call.sql_template, values).fetchall()
+            assert sorted([*map(str, row)] for row in rows) == sorted([*map(str, row)] for row in expected)
+
+
+def test_an_empty_log_has_no_answers(spark, empty_dir):
+    assert assistant.answer_questions(spark, empty_dir).count() == 0

@@ -39,6 +39,7 @@ def test_landing_reads_what_a_csv_writer_wrote(tmp_path, warehouse, quoting, lin
 
 def test_broken_lines_are_kept_aside_and_spare_their_neighbours(tmp_path, warehouse, caplog):
     broken = {'1,b,c,d,"open,f,g': "broken_quotes", " ": "too_few_fields", "2,b,c,d,e,f,g,h": "too_many_fields"}
+    broken["3,b,c,d,e,f,2\r7 min"] = "line_break"
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "a.csv").write_text("\n".join(["a,b,c,d,e,f,g", *broken, "", HEADER, "a,b,c,d,e,f,g"]))
     (tmp_path / "feed" / "b.csv").write_text(HEADER)
@@ -48,7 +49,7 @@ def test_broken_lines_are_kept_aside_and_spare_their_neighbours(tmp_path, wareho
     landed = landing.LandedFeed(landing.raw_table(warehouse).read())
     assert rows_of(landed.raw()) == [tuple("abcdefg")] * 2
     assert_rows(landed.rejected(), [("a.csv", *line) for line in broken.items()])
-    assert "rows loaded: 2, lines rejected: 3" in caplog.text
+    assert "rows loaded: 2, lines rejected: 4" in caplog.text
 
 
 def test_export_loses_nothing(spark, warehouse):

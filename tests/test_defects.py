@@ -42,7 +42,8 @@ def test_cell_defect_rates(spark, uniform_dir):
 
 def test_spelling_rates(spark, uniform_dir):
     names = [row.restaurant_name for row in jobs.split_name_spellings(spark, uniform_dir).collect()]
-    assert_shares(names, jobs.SPLIT_SPELLINGS)
+    spellings = ["Dadi Vembo's Rasoi", "DADI VEMBOS RASOI", "Dadi Vembo's Rasoi - Central", "dadi vembos rasoi "]
+    assert_shares(names, dict(zip(spellings, [0.34, 0.26, 0.24, 0.16])))
 
 
 def test_other_restaurants_keep_their_name(spark, odd_dir):

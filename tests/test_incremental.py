@@ -2,10 +2,11 @@
 
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
-from orderloom.plans import incremental, mastering
+from orderloom.plans import incremental, mastering, model
 from orderloom.plans.model import LABEL
 from orderloom.queries import plain_sql
 from orderloom.settings import ModelRules
@@ -15,62 +16,100 @@ from tests.support import add_file, assert_matches_sql, assert_rows, frame, load
 RULES = [rule(1, "fig tre", "Fig Tree")]
 
 
-def last_change(spark, table):
-    return spark.read.parquet(table.folder.current()[-1])
+def stored_files(warehouse):
+    return set(Path(warehouse.path("orders_merged")).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("small_batch", [True, False])
-def test_merging_odd_batches(spark, tmp_path, warehouse, small_batch):
+def week_in(file):
+    return int(file.parent.name.partition("=")[2])
+
+
+def test_merging_odd_batches(spark, tmp_path, warehouse):
     loads = odd_tables.raw_orders(random.Random(8))
     data_dir = write_tables(tmp_path / "data", restaurant_aliases=RULES)
-    table, aliases = incremental.merged_table(warehouse), frame(spark, "restaurant_aliases", RULES)
+    stored, aliases = incremental.merged_model(warehouse), frame(spark, "restaurant_aliases", RULES)
 
     def merge(batch):
-        incremental.merge_loads(table, frame(spark, "orders_raw", batch), aliases, small_batch=small_batch)
+        incremental.merge_loads(stored, frame(spark, "orders_raw", batch), aliases)
         add_file(data_dir, "orders_raw", batch)
-        assert_matches_sql(table.read().drop("cells"), data_dir, plain_sql.load("merge_new_loads"))
+        assert_matches_sql(stored.read().drop("cells"), data_dir, plain_sql.load("merge_new_loads"))
 
-    for batch in (loads[:400], loads[400:430], [], loads[430:], loads[400:]):
+    for batch in (loads[:400], loads[400:430], [], loads[430:]):
         merge(batch)
-    assert last_change(spark, table).isEmpty()
+    files = stored_files(warehouse)
+    merge(loads[400:])
+    assert stored_files(warehouse) == files
 
 
-@pytest.mark.parametrize("small_batch", [True, False])
-def test_a_correction_moves_labels_between_customers(spark, warehouse, small_batch):
-    stored = [
+def test_a_correction_moves_labels_between_customers_and_empties_its_week(spark, warehouse):
+    earlier = [
         load("loses", "2026-01-01", "C2"),
         load("moved", "2026-01-31", "C2"),
         load("too far", "2026-02-01", "C2"),
         load("gains", "2026-01-01", "C1"),
         load("context", "2026-03-02", "C1"),
         load("beyond", "2026-03-20", "C1"),
-        load("bystander", "2026-01-15", "C3"),
         load("undated", None, "C4"),
     ]
-    table = incremental.merged_table(warehouse)
-    for batch in (stored, [load("moved", "2026-01-31", "C1"), load("undated", None, "C5")]):
-        incremental.merge_loads(table, frame(spark, "orders_raw", batch), None, small_batch=small_batch)
-    assert_rows(last_change(spark, table).select("source_id", LABEL), [("loses", 0), ("gains", 1), ("moved", 1)])
+    stored = incremental.merged_model(warehouse)
+    for batch in (earlier, [load("moved", "2026-01-31", "C1"), load("undated", "2026-01-02", "C5")]):
+        incremental.merge_loads(stored, frame(spark, "orders_raw", batch), None)
+    labels = {"loses": 0, "moved": 1, "too far": 0, "gains": 1, "context": 1, "beyond": 0, "undated": 0}
+    assert_rows(stored.read().select("source_id", LABEL), labels.items())
 
 
-def test_small_batches_stay_exact_when_the_key_filter_passes_strangers(spark, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr("orderloom.operators.key_filter._WORD_NUMBER_BITS", 4)
+def test_small_batches_stay_exact(spark, tmp_path, warehouse, no_broadcasts):
     chance = random.Random(9)
 
     def some_load():
-        day = date(2026, 1, 1) + timedelta(days=chance.randrange(170))
-        return load(f"K{chance.randrange(3_000)}", day.isoformat(), f"C{chance.randrange(chance.randint(1, 500))}")
+        day = date(2025, 1, 1) + timedelta(days=chance.randrange(535))
+        return load(f"K{chance.randrange(600)}", day.isoformat(), f"C{chance.randrange(20)}")
 
-    data_dir, table = write_tables(tmp_path / "data"), incremental.merged_table(warehouse)
-    for size in (3_000, 100, 100):
+    data_dir, stored = write_tables(tmp_path / "data"), incremental.merged_model(warehouse)
+    for size in (600, 2, 3, 100):
         batch = [some_load() for _ in range(size)]
-        incremental.merge_loads(table, frame(spark, "orders_raw", batch), None, small_batch=True)
+        incremental.merge_loads(stored, frame(spark, "orders_raw", batch), None)
         add_file(data_dir, "orders_raw", batch)
-    assert_matches_sql(table.read().drop("cells"), data_dir, plain_sql.load("merge_new_loads"))
+        assert_matches_sql(stored.read().drop("cells"), data_dir, plain_sql.load("merge_new_loads"))
+
+
+def test_one_day_reads_and_writes_only_the_weeks_around_it(spark, warehouse):
+    history = [load(f"K{n}", (date(2026, 1, 1) + timedelta(days=n)).isoformat(), f"C{n % 40}") for n in range(180)]
+    stored, week = incremental.merged_model(warehouse), (date(2026, 4, 1) - date(1970, 1, 1)).days // 7
+    incremental.merge_loads(stored, frame(spark, "orders_raw", history), None)
+    before = stored_files(warehouse)
+    # Files that are made unreadable for the test would fail the merge if it opened them.
+    distant = {file: file.read_bytes() for file in before if abs(week_in(file) - week) > 5}
+    for file in distant:
+        file.write_bytes(b"unreadable")
+    incremental.merge_loads(stored, frame(spark, "orders_raw", [load("new", "2026-04-01", "C30")]), None)
+    assert len(distant) > 10
+    assert {week_in(file) for file in before ^ stored_files(warehouse)} == set(range(week - 5, week + 1))
+    for file, content in distant.items():
+        file.write_bytes(content)
+    assert_rows(stored.read().where(f"{LABEL} = 1").select("source_id"), [("K70",), ("new",)])
+
+
+@pytest.mark.parametrize(
+    "rules, alias_rules",
+    [
+        (ModelRules(late_over_minutes=20, reorder_days=7), []),
+        (ModelRules(label_cutoff=date(2026, 6, 30)), []),
+        (ModelRules(), RULES),
+    ],
+)
+def test_a_merge_under_new_rules_equals_a_fresh_build(spark, warehouse, rules, alias_rules):
+    loads = [load("K", name="Fig Tre"), *odd_tables.raw_orders(random.Random(8))]
+    stored, aliases = incremental.merged_model(warehouse), frame(spark, "restaurant_aliases", alias_rules)
+    incremental.merge_loads(stored, frame(spark, "orders_raw", loads[:-1]), aliases.limit(0))
+    incremental.merge_loads(stored, frame(spark, "orders_raw", loads[-1:]), aliases, rules)
+    fresh = model.clean_orders(frame(spark, "orders_raw", loads), aliases, rules)
+    assert_rows(stored.read().select(*fresh.columns), fresh.collect())
+    assert not incremental.apply_rules(stored, aliases, rules)
 
 
 def test_a_moving_cutoff_cannot_be_merged(spark, warehouse):
-    table, loads = incremental.merged_table(warehouse), frame(spark, "orders_raw", [])
+    table, loads = incremental.merged_model(warehouse), frame(spark, "orders_raw", [])
     with pytest.raises(ValueError, match="fixed label cutoff"):
         incremental.merge_loads(table, loads, None, ModelRules(label_cutoff=None))
 

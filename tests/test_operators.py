@@ -13,7 +13,6 @@ from orderloom.operators.edit_distance import one_edit_pairs
 from orderloom.operators.gaps import last_before_gap
 from orderloom.operators.graphs import connected_components, follow_pointers
 from orderloom.operators.joins import lookup
-from orderloom.operators.key_filter import mark_candidates, without_keys
 from orderloom.operators.ordered import position_and_lead, running_total
 from orderloom.operators.sampling import flag_one_in, sample_rows
 from tests.support import assert_rows, final_plan, frame, rows_of, session_setting
@@ -52,27 +51,10 @@ def test_lookup_splits_identical_rows_of_a_hot_key(spark, no_broadcasts, fixed_p
     assert largest_share(lookup(facts, dimension, ["id"], rows_per_lane=100)) < 0.25
 
 
-def test_lookup_broadcasts_only_within_the_limit(spark):
-    def plan(dimension_rows):
-        dimension = spark.range(dimension_rows).withColumn("value", F.col("id"))
-        return str(lookup(spark.range(10**10), dimension, ["id"])._jdf.queryExecution().sparkPlan())
-
-    assert "SortMergeJoin" not in plan(100)
-    assert "SortMergeJoin" in plan(10**9)
-
-
-def test_the_key_filter_misses_no_key_and_passes_few_others(spark):
-    marked = mark_candidates(spark.range(400_000), ["id"], spark.range(200_000), "passed")
-    passed = dict(marked.groupBy(F.col("id") < 200_000).agg(F.count_if("passed")).collect())
-    assert passed[True] == 200_000 and passed[False] < 20
-
-
-def test_without_keys_is_exact_even_when_the_filter_is_crowded(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr("orderloom.operators.key_filter._WORD_NUMBER_BITS", 2)
-    rows, others = (spark.range(count).select(F.nullifzero("id").alias("key")) for count in (3_000, 100))
-    remaining = without_keys(rows, others, ["key"])
-    assert_rows(remaining, zip(range(100, 3_000)))
-    assert "bit_or" in final_plan(remaining)
+def test_lookup_forces_no_broadcast_but_that_of_its_bounded_list_of_busy_keys(spark, no_broadcasts):
+    plan = final_plan(lookup(spark.range(1000), spark.range(3).withColumn("value", F.col("id")), ["id"]))
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert all("_busy_hash" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
 def test_repeat_rows_spreads_a_large_count(spark, fixed_partitions):
@@ -162,6 +144,26 @@ def test_sample_depends_on_rows_and_seed_only(spark):
     assert set(rows_of(sample_rows(rows, 10, seed=8))) != set(drawn)
 
 
+def test_sample_counts_few_rows_and_does_not_depend_on_its_filter(spark, monkeypatch):
+    rows, shuffled = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("value")), []
+
+    def run_and_measure(winners, _):
+        winners.collect()
+        steps = [winners._jdf.queryExecution().executedPlan().executedPlan()]
+        while steps:
+            step = steps.pop()
+            if step.nodeName() == "Exchange":
+                shuffled.append(step.metrics().apply("shuffleRecordsWritten").value())
+            children = step.children()
+            steps += [step.plan()] if "QueryStage" in step.nodeName() else map(children.apply, range(children.size()))
+        return winners
+
+    unfiltered = rows_of(sample_rows(rows, 10, seed=7, heavy_share=1.0))
+    monkeypatch.setattr("orderloom.operators.sampling.materialize", run_and_measure)
+    assert_rows(sample_rows(rows, 10, seed=7), unfiltered)
+    assert 0 < sum(shuffled) < 300_000 / 10
+
+
 def test_sample_of_a_short_table_is_the_table(spark):
     rows = [(None, 1), (1, None), (None, None), (None, None), (2, 2), (2, 2), (2, 2)]
     assert_rows(sample_rows(frame(spark, "a int, b int", rows), 10, seed=7), rows)

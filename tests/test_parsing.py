@@ -57,7 +57,9 @@ def test_only_plain_spaces_are_trimmed(spark):
 
 
 def test_name_core_keeps_letters_marks_and_numbers(spark):
-    expected = {"Noa's Café 24 - Pier - East": "noascafé24", "Well-Fed": "wellfed", "दाल घर": "दालघर", "&!": ""}
+    expected = {
+        "Noa's Café 24 - Pier - East": "noascafé24", "Well-Fed": "wellfed", "द\u093eल घर": "द\u093eलघर", "&!": ""
+    }
     assert readings(spark, name_core, expected) == expected
 
 

@@ -24,10 +24,15 @@ def test_the_model_scans_and_shuffles_whole_rows_once(spark, small_dir, job):
     assert len(re.findall(r"- Exchange hashpartitioning\(key_hash", plan)) == 2
 
 
-def test_the_model_from_a_stored_master_also_shares_its_shuffle(spark, small_dir):
+def test_a_stored_master_is_joined_to_kept_loads_only_and_never_forced_into_a_broadcast(
+    spark, small_dir, no_broadcasts
+):
     raw, aliases = read_orders_and_aliases(spark, small_dir)
     master = materialize(mastering.build_master(raw, aliases), "test")
-    assert len(raw_scans(final_plan(model.clean_orders_from_master(raw, master)))) == 1
+    plan = final_plan(model.clean_orders_from_own_master(raw, master))
+    assert len(raw_scans(plan)) == 1
+    assert plan.index("Exchange hashpartitioning(coalesce(restaurant_name") < plan.index("WindowGroupLimit")
+    assert all("_busy_hash" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
 
 
 def test_double_loads_are_dropped_before_the_shuffle(spark, small_dir):

@@ -11,7 +11,7 @@ from orderloom.queries import orders
 from orderloom.sources.csv_feed import FEED_HEADER
 from orderloom.sources.stored import Draft
 from orderloom.streaming.feed import landed_so_far
-from tests.support import assert_rows, load, rows_of, rule, write_tables
+from tests.support import assert_rows, load, rows_for_other_tools, rows_of, rule, session_setting, write_tables
 
 GOOD_LINES = [f"K{n},2026-01-1{n},C{n % 4},Area {n},figtree,₹100,{30 + 5 * n} min" for n in range(8)]
 UNDATED_LINE = "K9,pending,C1,Area 1,Clay Oven,50,30"
@@ -37,7 +37,7 @@ def diagnostic(warehouse, name):
     return warehouse.table(f"diagnostics/{name}").read()
 
 
-def test_a_bad_feed_never_reaches_readers(run_refresh, warehouse):
+def test_a_bad_feed_never_reaches_readers(spark, run_refresh, warehouse):
     assert run_refresh(GOOD_LINES + GOOD_LINES[:1]) == cli.SUCCESS
     published = rows_of(publishing.open_model(warehouse))
     assert len(published) == 8
@@ -49,15 +49,19 @@ def test_a_bad_feed_never_reaches_readers(run_refresh, warehouse):
 
     assert run_refresh([*GOOD_LINES, UNDATED_LINE]) == cli.TESTS_FAILED
     assert_rows(publishing.open_model(warehouse), published)
+    assert rows_for_other_tools(spark, warehouse.path("orders_clean")) == 8
+    assert spark.sql("SELECT * FROM orders_raw JOIN restaurant_master ON restaurant_name = source_name").count() == 9
     assert_rows(report(warehouse, "reorder_trend"), [("2026-01", 50.0)])
     assert_rows(diagnostic(warehouse, "revenue_by_raw_name"), [("figtree", 8, 800.0), ("Clay Oven", 1, 50.0)])
 
 
 def test_a_stopped_refresh_is_repaired_by_running_it_again(spark, run_refresh, warehouse, monkeypatch, capsys):
+    release = Draft.release
+
     def stop_at_the_model(draft):
-        if draft.folder == publishing.model_table(warehouse).folder:
+        if draft.table == publishing.model_table(warehouse):
             raise OSError("stopped")
-        draft.folder.release(draft.path)
+        return release(draft)
 
     with monkeypatch.context() as patch:
         patch.setattr(Draft, "release", stop_at_the_model)
@@ -70,6 +74,42 @@ def test_a_stopped_refresh_is_repaired_by_running_it_again(spark, run_refresh, w
     assert capsys.readouterr().out.count("Clay Oven") == 1
 
 
+def test_reports_and_sql_use_what_is_stored_with_the_model(spark, run_refresh, warehouse, capsys):
+    assert run_refresh(GOOD_LINES, "--late-over", "40") == cli.SUCCESS
+    assert cli.main(["report", "--warehouse", warehouse.root, "--only", "reorder_by_lateness"], spark) == cli.SUCCESS
+    assert_rows(report(warehouse, "reorder_by_lateness"), [("On time", 3, 100.0), ("Late (over 40 min)", 5, 20.0)])
+    query = "SELECT golden_name FROM orders_raw JOIN restaurant_master ON restaurant_name = source_name"
+    assert cli.main(["sql", "--warehouse", warehouse.root, query], spark) == cli.SUCCESS
+    assert cli.main(["sql", "--parquet", warehouse.path("orders_clean"), "FROM orders_clean"], spark) == cli.SUCCESS
+    assert capsys.readouterr().out.count("Fig Tree") == 16
+
+
+def test_publishing_again_replaces_every_month_with_one_file(spark, tmp_path, warehouse):
+    for months in ("123", "23"):
+        loads = [load(f"{month}{n}", f"2026-0{month}-10") for month in months for n in range(50)]
+        with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            orders.publish_clean_orders(spark, write_tables(tmp_path / months, orders_raw=loads), warehouse.root)
+    assert rows_for_other_tools(spark, warehouse.path("orders_clean")) == 100
+    folders = sorted(file.parent.name for file in Path(warehouse.root).rglob("*.parquet"))
+    assert folders == ["order_month=2026-02", "order_month=2026-03"]
+
+
+@pytest.mark.parametrize(
+    "loads, rows", [([load("1"), load("1", amount=None, at=datetime(2026, 6, 1))], (2, 1, 1)), ([], (0, 0, 0))]
+)
+def test_named_tables_can_be_queried_and_described(spark, tmp_path, loads, rows):
+    dictionary = orders.catalog_named_tables(spark, write_tables(tmp_path / "in", orders_raw=loads), f"{tmp_path}/a b")
+    sizes = dict(zip(("orders_raw", "restaurant_master", "orders_clean"), rows))
+    assert {name: spark.sql(f"SELECT * FROM {name}").count() for name in sizes} == sizes
+    assert dictionary.count() == 19
+    expected = [
+        ("orders_raw", "table", "amount", 6, "string", rows[0], rows[0] // 2),
+        ("restaurant_master", "table", "golden_name", 2, "string", rows[1], 0),
+        ("orders_clean", "view", "amount_inr", 7, "double", rows[2], 0),
+    ]
+    assert_rows(dictionary.where("column_name RLIKE 'amount|golden'"), expected)
+
+
 def test_a_missing_feed_fails_the_first_step(run_refresh, tmp_path):
     assert run_refresh([], "--feed", str(tmp_path / "nowhere")) == cli.STEP_FAILED
 
@@ -99,7 +139,7 @@ def test_merge_and_watch_commands(spark, tmp_path, warehouse):
     tables = ["--loads", f"{data_dir}/orders_raw.parquet", "--aliases", f"{data_dir}/restaurant_aliases.parquet"]
     merge = ["merge", *tables, "--warehouse", warehouse.root, "--publish"]
     assert cli.main(merge, spark) == cli.TESTS_FAILED
-    assert incremental.merged_table(warehouse).read().count() == 2 and not publishing.model_table(warehouse).exists()
+    assert incremental.merged_model(warehouse).read().count() == 2 and not publishing.model_table(warehouse).exists()
     assert cli.main([*merge, "--areas", "1"], spark) == cli.SUCCESS
     assert publishing.open_model(warehouse).count() == 2
 

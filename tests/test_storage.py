@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,18 +9,46 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.sources import filesystem, scratch, stored
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_for_other_tools
 
 SCHEMA = "name string, value int"
 
 
-def test_replace_hides_old_rows_from_new_readers_only(spark, warehouse):
-    table = warehouse.table("t", SCHEMA, partition_by=["name"])
-    old = table.replace(frame(spark, SCHEMA, [("2026-01", 1), (None, 2)]))
-    table.replace(frame(spark, SCHEMA, [("007", 3)]))
+def test_replace_leaves_a_plain_folder_and_no_copy(spark, warehouse):
+    table = warehouse.table("t", SCHEMA, partition_by="name")
+    table.replace(frame(spark, SCHEMA, [("2026-01", 1), (None, 2)]), {"limit": 1})
+    table.replace(frame(spark, SCHEMA, [("007", 3)]), {"limit": 2})
     assert_rows(table.read(), [("007", 3)])
-    assert_rows(old, [("2026-01", 1), (None, 2)])
-    assert [Path(folder).name for folder in table.folder.superseded()] == ["0000000001-full"]
+    assert table.notes() == {"limit": 2} and rows_for_other_tools(spark, warehouse.path("t")) == 1
+    assert len(list(Path(warehouse.root).rglob("*.parquet"))) == 1
+
+
+def test_what_another_run_wrote_is_retired_and_never_removed(spark, warehouse):
+    Path(warehouse.path("t")).mkdir(parents=True)
+    Path(warehouse.path("t"), "earlier.parquet").write_text("earlier")
+    warehouse.table("t", SCHEMA).replace(frame(spark, SCHEMA, [("a", 1)]))
+    assert rows_for_other_tools(spark, warehouse.path("t")) == 1
+    assert [file.read_text() for file in Path(warehouse.path(stored.RETIRED)).rglob("*.parquet")] == ["earlier"]
+
+
+@pytest.mark.parametrize("whole, renames", [(True, 3), (False, 6)])
+def test_a_stop_at_any_rename_leaves_one_complete_version(spark, warehouse, monkeypatch, whole, renames):
+    table, rename = warehouse.table("t", SCHEMA, partition_by="value"), filesystem.rename
+    old, new = [("gone", 1), ("old", None), ("same", 2)], [("new", None)]
+    for stop_at in range(renames):
+        table.replace(frame(spark, SCHEMA, old))
+        attempts = count()
+
+        def rename_or_stop(*paths):
+            if next(attempts) == stop_at:
+                raise OSError("stopped")
+            rename(*paths)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(filesystem, "rename", rename_or_stop)
+            rows = frame(spark, SCHEMA, new)
+            table.replace(rows) if whole else table.replace_partitions(rows, [1, None])
+        assert_rows(table.read(), old if stop_at == 0 else new if whole else [*new, ("same", 2)])
 
 
 def test_a_table_is_missing_until_its_first_release(spark, warehouse):
@@ -43,26 +72,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, write):
     assert_rows(table.read(), [("a", 2)])
 
 
-def test_upserts_win_in_order_and_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
+def test_upserts_win_in_order(spark, warehouse):
     table, expected = warehouse.table("t", SCHEMA, key=["name"]), {}
     for change in [{"a": 1, None: 1, "": 1}, {None: 2, "b": 2}, {"b": None, "a": 3}, {}, {None: 5}]:
         table.upsert(frame(spark, SCHEMA, change.items()))
         expected |= change
         assert_rows(table.read(), expected.items())
-    assert len(table.folder.current()) == 2
-
-
-def test_small_changes_are_rolled_up_without_rewriting_the_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
-    table = warehouse.table("t", SCHEMA, key=["name"])
-    table.replace(spark.range(50_000).select(F.col("id").cast("string").alias("name"), F.lit(0).alias("value")))
-    for value, name in enumerate(["1", "2", "1", "new", "2", "3"], start=1):
-        table.upsert(frame(spark, SCHEMA, [(name, value)]))
-    assert [Path(folder).name.lstrip("0") for folder in table.folder.current()] == ["1-full", "8-rollup", "9-changes"]
-    assert len(table.folder.superseded()) == 6
-    assert table.read().count() == 50_001
-    assert_rows(table.read().where("value > 0"), [("1", 3), ("new", 4), ("2", 5), ("3", 6)])
 
 
 def session_on(master, checkpoint_dir):

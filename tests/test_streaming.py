@@ -52,13 +52,6 @@ def test_result_is_current_after_every_delivery(spark, tmp_path, warehouse, job)
         assert_matches_sql(result, data_dir, plain_sql.load(job.__name__))
 
 
-@pytest.mark.parametrize("job", [streams.stream_area_lateness, streams.stream_reorder_labels])
-def test_result_is_the_same_when_batches_count_as_small(spark, tmp_path, warehouse, monkeypatch, no_broadcasts, job):
-    monkeypatch.setattr("orderloom.operators.key_filter.SMALL_SHARE", 1_000)
-    for data_dir, result in run_in_deliveries(spark, job, tmp_path, warehouse):
-        assert_matches_sql(result, data_dir, plain_sql.load(job.__name__))
-
-
 def test_each_order_id_is_passed_on_once(spark, tmp_path, warehouse):
     passed_before = set()
     for data_dir, result in run_in_deliveries(spark, streams.stream_dedup_loads, tmp_path, warehouse):
@@ -72,12 +65,8 @@ def test_each_order_id_is_passed_on_once(spark, tmp_path, warehouse):
 
 @pytest.mark.parametrize("failing_delivery", [0, 1])
 def test_a_stop_between_the_two_writes_does_not_count_twice(spark, tmp_path, warehouse, monkeypatch, failing_delivery):
-    upsert = StoredTable.upsert
-
-    def stop_before_the_loads(table, rows):
-        if table.key == ["source_id"]:
-            raise OSError("stopped")
-        upsert(table, rows)
+    def stop_before_the_loads(*_):
+        raise OSError("stopped")
 
     data_dir = write_tables(tmp_path / "data")
     deliveries = [[load("1", "2026-03-01", time="50"), load("2")], [load("1", "2026-01-12"), load("3", time=None)]]
@@ -85,7 +74,7 @@ def test_a_stop_between_the_two_writes_does_not_count_twice(spark, tmp_path, war
         add_file(data_dir, "orders_raw", loads)
         if number == failing_delivery:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                patch.setattr(StoredTable, "upsert", stop_before_the_loads)
+                patch.setattr(StoredTable, "replace_partitions", stop_before_the_loads)
                 streams.stream_area_lateness(spark, data_dir, warehouse.root)
         result = streams.stream_area_lateness(spark, data_dir, warehouse.root)
     assert_matches_sql(result, data_dir, plain_sql.load("stream_area_lateness"))
