@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from orderloom.llm.html_blocks import HEADING_TAGS, TEXT_TAGS, Block, Element, Page
 
+# The slot of the first paragraph after the title counts manifold, against remarks that outgrow an article.
+OPENING_WEIGHT = 3
+
 
 def slots_of_blocks(page: Page) -> dict[Block, Element]:
     """The slot of each block outside furniture: the nearest container around it."""
@@ -15,52 +18,80 @@ def slots_of_blocks(page: Page) -> dict[Block, Element]:
 
 
 def article_text(page: Page, fixed: Collection[int] = (), usual_sizes: Mapping[int, float] | None = None) -> str:
-    """The blocks of the main slot, one per line.
+    """The title and the blocks of the main slot, one per line.
 
     The main slot is the container that usually holds the most text on this site. One that
-    ``usual_sizes`` does not know is judged by its text on this page. Where a page marks up
-    ``article`` or ``main``, the slot is sought there, and widened to the whole ``article``. Template
-    text is dropped, except for the title, or if the article has nothing else: then the site's pages
-    are copies of one another.
+    ``usual_sizes`` does not know is judged by its text on this page. Where a page marks up ``article``
+    or ``main``, the slot is sought there, and widened to the whole ``article``. The template's
+    ``fixed`` texts are dropped, except for the title, or if the article has nothing else: then the
+    site's pages are copies of one another.
     """
     slots = _slots(page)
-    visible = [block for block in page.blocks if block.element in slots]
-    sizes = Counter(dict.fromkeys(slots.values(), 0))
-    for block in visible:
-        sizes[slots[block.element]] += 0 if block.token in fixed else block.unlinked_chars
-    region = _widened(page, _main_slot(page, sizes, usual_sizes or {}))
-    inside = _under(page, lambda element: element is region)
-    blocks = [block for block in visible if block.element in inside and not _is_link_list_entry(block)]
-    if any(block.token not in fixed for block in blocks):
-        blocks = [block for block in blocks if block.token not in fixed or block.element.tag == "h1"]
-    if blocks and all(block.element.tag != "h1" for block in blocks):
-        earlier = visible[: visible.index(blocks[0])]
-        blocks[:0] = [b for b in earlier if b.element.tag == "h1" and b.unlinked_chars and b.token not in fixed][-1:]
+    visible = {block: slots[block.element] for block in page.blocks if block.element in slots and not _is_link(block)}
+    varying = {block: slot for block, slot in visible.items() if block.token not in fixed}
+    main = _main_slot(page, list(dict.fromkeys(slots.values())), varying, usual_sizes or {})
+    blocks = _with_title(page, _blocks_around(page, main, visible), varying)
+    if any(block in varying for block in blocks):
+        blocks = [block for block in blocks if block in varying or block.element.tag == "h1"]
     return "\n".join(block.text for block in blocks)
 
 
 def _slots(page: Page) -> dict[Element, Element]:
+    """Like containers side by side that each hold just one block are paragraphs, whatever their tag."""
+    blocks, parents = Counter(block.element for block in page.blocks), {element.parent for element in page.elements}
+    leaves = {element for element, count in blocks.items() if count == 1 and element not in parents}
+    alike = Counter((leaf.parent, leaf.label) for leaf in leaves if leaf.tag != "article")
     slots, furniture = {}, _furniture(page)
     for element in page.elements:
         if element not in furniture:
-            slots[element] = slots[element.parent] if element.tag in TEXT_TAGS else element
+            is_text = element.tag in TEXT_TAGS or (element in leaves and alike[element.parent, element.label] > 1)
+            slots[element] = slots[element.parent] if is_text else element
     return slots
 
 
-def _main_slot(page: Page, sizes: Counter[Element], usual_sizes: Mapping[int, float]) -> Element:
+def _main_slot(
+    page: Page, slots: Sequence[Element], varying: Mapping[Block, Element], usual_sizes: Mapping[int, float]
+) -> Element:
+    sizes, opening, after_title = Counter(), None, False
+    for block, slot in varying.items():
+        sizes[slot] += block.unlinked_chars
+        if after_title and not opening and block.element is not slot:
+            opening = slot
+        after_title |= block.element.tag == "h1"
+
+    def weight(slot: Element) -> tuple[float, int]:
+        return usual_sizes.get(slot.token, sizes[slot]) * (OPENING_WEIGHT if slot is opening else 1), sizes[slot]
+
     marked = _under(page, lambda element: element.tag in ("article", "main"))
-    slots = [slot for slot in sizes if slot in marked] or list(sizes)
-    return max(slots, key=lambda slot: (usual_sizes.get(slot.token, sizes[slot]), sizes[slot]))
+    return max([slot for slot in slots if slot in marked] or slots, key=weight)
+
+
+def _blocks_around(page: Page, main: Element, visible: Mapping[Block, Element]) -> list[Block]:
+    """The whole ``article`` around the main slot, or else all from the first to the last block of its sections."""
+    article = main
+    while article and article.tag != "article":
+        article = article.parent
+    if article:
+        inside = _under(page, lambda element: element is article)
+        return [block for block in visible if block.element in inside]
+
+    def is_section(slot: Element) -> bool:
+        return slot.token == main.token or (slot.parent is main.parent and slot.tag == main.tag == "section")
+
+    places = [place for place, slot in enumerate(visible.values()) if is_section(slot)]
+    return list(visible)[places[0] : places[-1] + 1] if places else []
 
 
-def _widened(page: Page, slot: Element) -> Element:
-    """The ``article`` around a slot, or the parent of a slot that is one of several like sections."""
-    outer = slot
-    while outer and outer.tag != "article":
-        outer = outer.parent
-    siblings = (element for element in page.elements if element.parent is slot.parent and element is not slot)
-    is_section = any(other.token == slot.token or other.tag == slot.tag == "section" for other in siblings)
-    return outer or (slot.parent if is_section else slot)
+def _with_title(page: Page, blocks: list[Block], varying: Collection[Block]) -> list[Block]:
+    """Put the nearest earlier title in front, with the paragraphs beside it, unless the blocks have one."""
+    if not blocks or any(block.element.tag == "h1" for block in blocks):
+        return blocks
+    earlier = [block for block in page.blocks[: page.blocks.index(blocks[0])] if block in varying]
+    titles = [place for place, block in enumerate(earlier) if block.element.tag == "h1" and block.unlinked_chars]
+    if not titles:
+        return blocks
+    title, *between = earlier[titles[-1] :]
+    return [title, *(b for b in between if b.element.tag == "p" and b.element.parent is title.element.parent), *blocks]
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -85,5 +116,6 @@ def _under(page: Page, is_top: Callable[[Element], bool]) -> set[Element]:
     return found
 
 
-def _is_link_list_entry(block: Block) -> bool:
+def _is_link(block: Block) -> bool:
+    """Whether a block is an entry of a list or bar of links."""
     return not block.unlinked_chars and block.element.tag not in HEADING_TAGS and block.element.tag != "p"

@@ -33,10 +33,12 @@ IMPLIED_ENDS = {
 # Tags, and words in a class, id or role, by which a page says that something is not its article.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+LINK_SEPARATORS = " \t\r\n\xa0,/>|-·•›»"
 # Anonymous containers are told apart by their place among their siblings, up to this place.
 PLACES_TOLD_APART = 8
 
@@ -54,10 +56,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its token stands for its role: its tag and names, and those of its ancestors."""
+    """A block element. Its label is its tag with its names, and its token stands for the labels from the root."""
 
     parent: Element | None
     tag: str
+    label: str
     token: int
     furniture: bool
 
@@ -100,18 +103,19 @@ def parse_page(html: str) -> Page:
 
 class _Reader:
     def __init__(self) -> None:
-        self.open = [Element(None, "", START, False)]
+        self.open = [Element(None, "", "", START, False)]
         self.page = Page(self.open[:], [], [START])
         self.open_tags: Counter[str] = Counter()
         self.places: Counter[tuple[Element, str]] = Counter()
         self.pieces: list[str] = []
-        self.unlinked_chars, self.in_link = 0, False
+        self.unlinked_chars, self.in_link, self.has_link = 0, False, False
         self.muting: list[str] = []
 
     def add_text(self, source: str) -> None:
         if not self.muting:
             self.pieces.append(text := _decoded(source) if "&" in source else source)
-            self.unlinked_chars += 0 if self.in_link else len(text.strip(" \t\r\n|·•›»"))
+            self.unlinked_chars += 0 if self.in_link else len(text.strip(LINK_SEPARATORS))
+            self.has_link |= self.in_link
 
     def start(self, tag: str, attributes: str) -> None:
         names, furniture = _names_in(attributes) if attributes else ("", False)
@@ -129,10 +133,11 @@ class _Reader:
         parent = self.open[-1]
         if tag == "header" or "header" in names.split():
             furniture |= not (self.open_tags["article"] or self.open_tags["main"])
+        role = label = f"{tag} {names}"
         if not names and tag not in TEXT_TAGS:
             self.places[parent, tag] += 1
-            names = str(min(self.places[parent, tag], PLACES_TOLD_APART))
-        element = Element(parent, tag, _token(parent, f"{tag} {names}", START), furniture or tag in FURNITURE_TAGS)
+            role += str(min(self.places[parent, tag], PLACES_TOLD_APART))
+        element = Element(parent, tag, label, _token(parent, role, START), furniture or tag in FURNITURE_TAGS)
         self.open.append(element)
         self.open_tags[tag] += 1
         self.page.elements.append(element)
@@ -167,9 +172,10 @@ class _Reader:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
                 token = _token(self.open[-1], text, TEXT)
-                self.page.blocks.append(Block(self.open[-1], text, token, self.unlinked_chars))
+                unlinked_chars = self.unlinked_chars if self.has_link else len(text)
+                self.page.blocks.append(Block(self.open[-1], text, token, unlinked_chars))
                 self.page.tokens.append(token)
-            self.pieces, self.unlinked_chars = [], 0
+            self.pieces, self.unlinked_chars, self.has_link = [], 0, False
 
 
 def _token(within: Element, text: str, kind: int) -> int:

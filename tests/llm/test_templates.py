@@ -56,6 +56,10 @@ def test_classes_must_be_ordered_and_nested():
         ("<P>o<B>n</b>e<br>two<p title='a>b'>three</div><!-- <p>no --><script>'</p>'</SCRIPT>", "one\ntwo\nthree"),
         ("<title>no</title><p>yes<style>unclosed", "yes"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p>and the text", "a\nb\nc\nd\nand the text"),
+        ("<div><p>offer</p></div><div><div>the first</div><div>the second</div></div>", "the first\nthe second"),
+        ("<div>offer</div><h1>T</h1><p>the story</p><p>|</p><div class=x>legal</div>", "T\nthe story\n|"),
+        ("<h1>T</h1><div><p>the story</p></div><div><p>one remark<p>and another</div>", "T\nthe story"),
+        ("<h1>T</h1><p>lead</p><div><p>the very much longer story</div>", "T\nlead\nthe very much longer story"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
         (
             "<header><h1>Site</h1></header><div class='cookie-bar'>a long notice</div>"
