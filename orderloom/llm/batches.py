@@ -29,6 +29,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str) -> Column:
+    """Like ``text_or_empty``, with bytes that are not UTF-8 replaced, for steps that work on characters."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import latent
-from orderloom.llm.batches import columns_of, map_batches, store, text_or_empty
+from orderloom.llm.batches import columns_of, map_batches, store, valid_text
 from orderloom.llm.passages import Passages, hashed_words
 
 # A benchmark is fetched and broadcast in shards of about this much text, each searched by itself.
@@ -86,9 +86,9 @@ def find_leaks(
         and the best passage's ``cosine``, ``common_share`` and ``answer_found``.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).dropna(subset="id")
-    answer = text_or_empty(answer_col) if answer_col else F.lit("")
-    items = benchmark.select("item_id", text_or_empty("text").alias("text"), answer.alias("answer")).distinct()
+    texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text")).dropna(subset="id")
+    answer = valid_text(answer_col) if answer_col else F.lit("")
+    items = benchmark.select("item_id", valid_text("text").alias("text"), answer.alias("answer")).distinct()
     shards = math.ceil((items.agg(F.sum(F.octet_length(F.concat("text", "answer")))).first()[0] or 0) / shard_bytes)
     idf, passage_count = latent.inverse_frequencies(texts, rules.passage_words)
 
@@ -138,9 +138,13 @@ def _fit_shard(
 
 
 def _search(texts: DataFrame, shard: _Shard, rules: LeakRules) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(shard)
-    found = map_batches(texts, lambda batch: columns_of(_leaks_in(batch, shared.value, rules), 6), LEAKS)
-    leaks = store(found, "leaks")
+    shared, width = texts.sparkSession.sparkContext.broadcast(shard), rules.passage_words
+
+    def search(batch: pa.RecordBatch) -> Sequence:
+        ids, passages = batch["id"].to_pylist(), Passages.cut(batch["text"], width, width // 2)
+        return columns_of((row for some in passages.in_steps() for row in _leaks_in(some, ids, shared.value, rules)), 6)
+
+    leaks = store(map_batches(texts, search, LEAKS), "leaks")
     shared.destroy()
     return leaks
 
@@ -156,9 +160,8 @@ def _candidates(passages: Passages, shard: _Shard, rules: LeakRules) -> Iterator
         yield from zip(rows.tolist(), (first + columns).tolist(), np.minimum(cosines[rows, columns], 1).tolist())
 
 
-def _leaks_in(batch: pa.RecordBatch, shard: _Shard, rules: LeakRules) -> Iterator[tuple]:
-    ids, items = batch["id"].to_pylist(), shard.passages
-    passages = Passages.cut(batch["text"], rules.passage_words, rules.passage_words // 2)
+def _leaks_in(passages: Passages, ids: Sequence[int], shard: _Shard, rules: LeakRules) -> Iterator[tuple]:
+    items = shard.passages
     for passage, target, cosine in _candidates(passages, shard, rules):
         text, item = passages.text[passage], items.text[target]
         wanted = items.words[items.start[target] : items.end[target]]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.addresses import domain_of, host_of, suffix_of
 from orderloom.llm.article import article_text
-from orderloom.llm.batches import map_batches, store, text_or_empty
+from orderloom.llm.batches import map_batches, store, valid_text
 from orderloom.llm.html_blocks import parse_page
 from orderloom.llm.trigram_model import TrigramModel
 
@@ -52,14 +52,14 @@ def text_evidence(
     docs: DataFrame, model: TrigramModel, id_col: str = "doc_id", text_col: str = "text", address_col: str = "source"
 ) -> DataFrame:
     """The evidence on plain texts, which declare nothing. The address is a url or the name of a source."""
-    columns = F.col(id_col), host_of(F.col(address_col)), F.lit(None).cast("string"), text_or_empty(text_col)
+    columns = F.col(id_col), host_of(F.col(address_col)), F.lit(None).cast("string"), valid_text(text_col)
     return _evidence(docs.select(*columns), model, is_html=False).withColumnRenamed("id", id_col)
 
 
 def page_evidence(pages: DataFrame, model: TrigramModel) -> DataFrame:
     """The evidence on web pages: their article, the language that their markup declares, and their url."""
     declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
-    columns = "page_id", host_of(F.col("url")), F.lower(declared), text_or_empty("html")
+    columns = "page_id", host_of(F.col("url")), F.lower(declared), valid_text("html")
     return _evidence(pages.select(*columns), model, is_html=True).withColumnRenamed("id", "page_id")
 
 

@@ -85,8 +85,8 @@ def _corpus_gram_times(texts: DataFrame, passage_words: int, weighting: TfIdf, d
 
     def multiply(batch: pa.RecordBatch) -> np.ndarray:
         weights, matrix = shared.value
-        counts = Passages.cut(batch["text"], passage_words, passage_words).term_counts()
-        return weights.unit_vectors(counts).gram_times(matrix)
+        steps = Passages.cut(batch["text"], passage_words, passage_words).in_steps()
+        return sum(weights.unit_vectors(passages.term_counts()).gram_times(matrix) for passages in steps)
 
     product = sum_arrays(texts, multiply, dense.shape)
     shared.destroy()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ TERM_BITS = 18
 TERMS = 1 << TERM_BITS
 # So many rows of a dense matrix are gathered at once, which keeps them in the processor's cache.
 ENTRIES_PER_STEP = 512
+PASSAGES_PER_STEP = 16_384
 
 _WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -77,6 +79,12 @@ class Passages:
         start = offsets[text] + np.minimum(number * stride, slack[text])
         return cls(words, offsets, text, start, np.minimum(start + width, offsets[text + 1]))
 
+    def in_steps(self) -> Iterator[Passages]:
+        """The passages in runs whose matrices fit in memory, however long a text is."""
+        for first in range(0, max(len(self.text), 1), PASSAGES_PER_STEP):
+            run = slice(first, first + PASSAGES_PER_STEP)
+            yield replace(self, text=self.text[run], start=self.start[run], end=self.end[run])
+
     def term_counts(self) -> Sparse:
         """How often each passage holds each of ``TERMS`` hashed terms."""
         width = int((self.end - self.start).max(initial=1))

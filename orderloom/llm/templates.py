@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.addresses import host_of
 from orderloom.llm.article import article_text, slots_of_blocks
-from orderloom.llm.batches import columns_of, map_batches, rows_in, store, store_outcome, text_or_empty
+from orderloom.llm.batches import columns_of, map_batches, rows_in, store, store_outcome, valid_text
 from orderloom.llm.html_blocks import END, START, TEXT, parse_page
 
 _TOKENISED = (
@@ -109,7 +109,7 @@ def check_classes(tokens: Sequence[int], classes: Sequence[Sequence[int]]) -> di
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", host_of(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
+    return pages.select("page_id", "url", host_of(F.col("url")).alias("host"), valid_text("html").alias("html"))
 
 
 def _tokenise(batch: pa.RecordBatch) -> Sequence:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import bytes_and_offsets, map_batches, text_or_empty
+from orderloom.llm.batches import bytes_and_offsets, map_batches, valid_text
 
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
@@ -48,14 +48,18 @@ class TrigramModel:
 
 
 def fit_trigram_model(
-    labelled: DataFrame, texts_per_language: int = 2000, text_col: str = "text", label_col: str = "lang"
+    labelled: DataFrame,
+    texts_per_language: int = 2000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "lang",
 ) -> TrigramModel:
-    """Fit on a sample of about ``texts_per_language`` whole texts per label, drawn by a hash of the row.
+    """Fit on a sample of about ``texts_per_language`` whole texts per label, drawn by a hash of their id.
 
     Rows without a label or a text are skipped. With none left, the model finds nothing familiar.
     """
-    draw = (F.pmod(F.xxhash64("*"), F.lit(1 << 40)) / (1 << 40)).alias("draw")
-    rows = labelled.select(F.col(label_col).cast("string").alias("label"), text_or_empty(text_col).alias("text"), draw)
+    draw = (F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) / (1 << 40)).alias("draw")
+    rows = labelled.select(F.col(label_col).cast("string").alias("label"), valid_text(text_col).alias("text"), draw)
     sizes = dict(rows.dropna().groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{label_col} has more than {MAX_LANGUAGES} languages")

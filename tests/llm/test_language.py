@@ -15,7 +15,7 @@ GERMAN, FRENCH, EITHER = "zug zeit platz " * 5, "eau beau peau. " * 5, "taxi"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(f"zug zeit platz {EITHER}", "de"), (f"eau beau peaux {EITHER}", "fr"), (None, "fr"), ("unlabelled", None)]
-    return fit_trigram_model(frame(spark, "text string, lang string", rows))
+    return fit_trigram_model(frame(spark, "text string, lang string", rows), id_col="text")
 
 
 def test_held_out_documents(spark, medium_dir):
