@@ -57,14 +57,15 @@ def hamming_links(nodes: DataFrame, max_distance: int, tile_side: int = TILE_SID
         "probe.part = bucket.part AND probe.key = bucket.key AND probe.greatest > bucket.least AND "
         f"bit_count(probe.in_all & ~bucket.in_any | bucket.in_all & ~probe.in_any) <= {max_distance}"
     )
-    candidates = probes.join(_tiles(tiled).alias("bucket"), may_match).select("probe.members", "bucket.members")
+    candidates = probes.join(_tiles(tiled).alias("bucket"), may_match).repartition("probe.least", "bucket.least")
+    members = candidates.select(F.col("probe.members").alias("asking"), F.col("bucket.members").alias("found"))
 
     def verify(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
             yield from _verified_links(batch, max_distance)
 
-    spread = candidates.toDF("asking", "found").repartition("asking", "found")
-    return map_partitions(spread, verify, "a bigint, b bigint")
+    # A task that is run again may pick another forest, so no shuffle may mix the output of two attempts.
+    return store(map_partitions(members, verify, "a bigint, b bigint"), "links")
 
 
 def group_bits(set_together: np.ndarray, count: int) -> list[list[int]]:
