@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from orderloom.llm.batches import Batches, expand, map_partitions, text_or_empty
 from orderloom.llm.tokens import TEXT_BATCH_BYTES, encode_texts, read_chunkable_tokenizer
 
-# A task balances about this many sequences at a time, which bounds its memory.
+# A task balances about this many sequences, or documents, at a time, which bounds its memory.
 SEQUENCES_PER_POOL = 1024
+DOCUMENTS_PER_POOL = 32_768
+# The share by which the number of windows rises at least.
 LEAST_RISE = 0.001
 PIECES = "id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -30,14 +32,16 @@ def pack_documents(
     tokenizer_path: str,
     capacity: int = 2048,
     end_id: int = 1,
+    max_padding: float = 0.02,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Tokenize documents, end each with ``end_id``, and lay them out in sequences of at most ``capacity`` ids.
 
-    A document is cut only after each full ``capacity`` of its ids, so one that fits stays whole. Each
-    task packs the documents that it reads, pool by pool; no text and no token is shuffled. A task sorts
-    its rows first, so that running it again gives the same layout.
+    A document is cut after each full ``capacity`` of its ids. One that fits stays whole, unless the
+    lengths in its pool are so awkward that padding would exceed ``max_padding``. Each task packs the
+    documents that it reads, pool by pool; no text and no token is shuffled. A task sorts its rows first,
+    so that running it again gives the same layout.
 
     Every row is packed, repeated rows and null ids included. A null or empty text is just the end id.
     Other columns are ignored, and an empty table gives no pieces.
@@ -58,13 +62,11 @@ def pack_documents(
     def pack(batches: Batches) -> Iterator[Sequence]:
         next_sequence = TaskContext.get().partitionId() << 32
         for doc_ids, tokens, sizes in _pools(map(encode, batches), SEQUENCES_PER_POOL * capacity):
-            doc, number = expand(-(-sizes // capacity))
-            lengths = np.minimum(sizes[doc] - number * capacity, capacity)
-            window = assign_windows(lengths, capacity)
+            doc, lengths, window = lay_out(sizes, capacity, max_padding)
             buffers = [None, pa.py_buffer(4 * np.append(0, np.cumsum(lengths))), pa.py_buffer(tokens)]
             ids = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
-            offsets = _offsets_in_windows(window, lengths)
-            yield doc_ids.take(doc), number * capacity, lengths, sizes[doc], next_sequence + window, offsets, ids
+            starts, offsets = _lengths_before(doc, lengths), _lengths_before(window, lengths)
+            yield doc_ids.take(doc), starts, lengths, sizes[doc], next_sequence + window, offsets, ids
             next_sequence += int(window.max()) + 1
 
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
@@ -84,6 +86,24 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     return sequences.withColumn("ids", F.call_function("rpad", joined, 4 * size, F.lit(pad_id.to_bytes(4, "little"))))
 
 
+def lay_out(sizes: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut documents of these sizes into pieces, and give each piece's document, length and window.
+
+    What follows a document's full windows is cut at half the capacity, then a quarter, and so on, only
+    while the pieces would need more padding than allowed, plus one window.
+    """
+    full, rest = np.divmod(sizes, capacity)
+    longest = capacity
+    while True:
+        doc, number = expand(full - (-rest // longest))
+        in_rest = number - full[doc]
+        lengths = np.where(in_rest < 0, capacity, np.minimum(rest[doc] - in_rest * longest, longest))
+        window = assign_windows(lengths, capacity)
+        if window.max() <= math.ceil((1 + max_padding) * sizes.sum() / capacity):
+            return doc, lengths, window
+        longest //= 2
+
+
 def assign_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The window of each piece, numbered from 0.
 
@@ -140,6 +160,7 @@ def _relieved(window: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndar
     for full in np.argsort(-longest):
         while room[full] < 0:
             own = np.flatnonzero(window == full)
+            own = own[np.unique(lengths[own], return_index=True)[1]]
             gains = lengths[own, None] - lengths
             possible, cost = (gains > 0) & (gains <= room[window]), np.abs(gains + room[full])
             if not possible.any():
@@ -155,12 +176,13 @@ def _relieved(window: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndar
 
 
 def _pools(batches: Iterable[Encoded], least_tokens: int) -> Iterator[Encoded]:
-    """Join batches into pools of at least ``least_tokens``. A short rest goes into the last pool."""
+    """Join batches into pools of ``least_tokens`` or ``DOCUMENTS_PER_POOL``. A short rest goes into the last pool."""
     full: list[Encoded] = []
     filling: list[Encoded] = []
     for batch in batches:
         filling.append(batch)
-        if sum(len(tokens) for _, tokens, _ in filling) >= least_tokens:
+        sizes = np.concatenate([sizes for _, _, sizes in filling])
+        if sizes.sum() >= least_tokens or len(sizes) >= DOCUMENTS_PER_POOL:
             if full:
                 yield _joined(full)
             full, filling = filling, []
@@ -173,9 +195,10 @@ def _joined(batches: Sequence[Encoded]) -> Encoded:
     return pa.concat_arrays(doc_ids), np.concatenate(tokens), np.concatenate(sizes)
 
 
-def _offsets_in_windows(window: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    order = np.argsort(window, kind="stable")
+def _lengths_before(group: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each piece, the total length of the earlier pieces of its group."""
+    order = np.argsort(group, kind="stable")
     before = np.cumsum(lengths[order]) - lengths[order]
-    offsets = np.empty_like(before)
-    offsets[order] = before - before[np.searchsorted(window[order], window[order])]
-    return offsets
+    within = np.empty_like(before)
+    within[order] = before - before[np.searchsorted(group[order], group[order])]
+    return within

@@ -43,6 +43,14 @@ def test_window_count_rises_until_nothing_overflows(lengths, windows):
     assert len(loads) == windows and 0 < loads.min() and loads.max() <= 10
 
 
+@pytest.mark.parametrize("sizes", [[1100] * 500, [700] * 500, [3] * 30_000, [2048 + 1500] * 100])
+def test_awkward_lengths_are_cut_rather_than_padded(sizes):
+    doc, lengths, window = packing.lay_out(np.array(sizes), 2048, max_padding=0.02)
+    loads = np.bincount(window, lengths)
+    assert np.bincount(doc, lengths).tolist() == sizes
+    assert loads.max() <= 2048 and loads.mean() > 0.97 * 2048
+
+
 def test_odd_texts_in_many_pools(spark):
     draw = random.Random(1)
     texts = dict(enumerate([None, "", " \n", "<|endoftext|>", prose(0, 400_000), "a " * 15, "a " * 16]))
