@@ -1,4 +1,4 @@
-"""Matching model-written SQL with the templates that reviewers approved. Nothing is run here.
+"""Matching model-written SQL with the templates that analysts have approved. Nothing is run here.
 
 Texts are compared as tokens, so case and layout do not matter. A ``?`` in a template stands for one literal.
 """
