@@ -115,7 +115,11 @@ def sum_arrays(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray],
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space, free the shuffle files behind them, and return a scan."""
+    """Write ``rows`` to shared scratch space, free the shuffle files behind them, and return a scan.
+
+    Totals are also stored before they are joined back to their rows: Spark splits a hot key of a join
+    over many tasks only if neither side comes straight from an aggregation.
+    """
     with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
 

@@ -132,7 +132,7 @@ def _host_priors(rows: DataFrame, languages: Sequence[str]) -> DataFrame:
         if language in COUNTRY_SUFFIXES:
             prior = F.when(F.col("suffix").isin(COUNTRY_SUFFIXES[language].split()), leaning).otherwise(prior)
 
-    levels = hosts.join(domains, "domain").join(suffixes, "suffix")
+    levels = hosts.join(store(domains, "domains"), "domain").join(store(suffixes, "suffixes"), "suffix")
     levels = levels.withColumn("suffix_prior", _smoothed(_without(F.col("suffix_votes"), F.col("domain_votes")), prior))
     domain_prior = _smoothed(_without(F.col("domain_votes"), F.col("host_votes")), F.col("suffix_prior"))
     return store(levels.select("host", "host_votes", domain_prior.alias("domain_prior")), "host-priors")

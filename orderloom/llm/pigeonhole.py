@@ -45,7 +45,7 @@ def hamming_links(nodes: DataFrame, max_distance: int, tile_side: int = TILE_SID
     together = sum_arrays(nodes, lambda batch: _co_occurrences(_bits(batch)), (BITS, BITS))
     partitions = group_bits(together / max(total, 1), max_distance // 2 + (total < CROWDED or max_distance < 4))
     entries = _with_thresholds(nodes, partitions, max_distance)
-    sizes = entries.groupBy("part", "key").count().where(F.col("count") > tile_side)
+    sizes = store(entries.groupBy("part", "key").count().where(F.col("count") > tile_side), "large-buckets")
     tile = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tile_side))
     tiled = entries.join(sizes, ["part", "key"], "left").withColumn("tile", tile)
 

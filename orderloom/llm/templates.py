@@ -128,7 +128,8 @@ def _frequent_classes(tokenised: DataFrame, min_pages: int, min_share: float) ->
     vectors = occurrences.groupBy("host", "token").agg(
         F.count("*").alias("support"), F.sum(F.hash("page", "times")).alias("vector")
     )
-    frequent = vectors.where(F.col("support") >= min_pages).join(tokenised.groupBy("host").count(), "host")
+    host_sizes = store(tokenised.groupBy("host").count(), "host-sizes")
+    frequent = vectors.where(F.col("support") >= min_pages).join(host_sizes, "host")
     return (
         frequent.where(F.col("support") >= min_share * F.col("count"))
         .groupBy("host", "support", "vector")

@@ -115,7 +115,7 @@ def _dependencies(calls: DataFrame) -> DataFrame:
     levels = [edges.select(*_CALL, "dangling", F.lit(0).alias("depth"))]
     while (size := waiting.count()) not in (0, size_before):
         levels.append(waiting.select(*_CALL, "dangling", F.lit(len(levels))))
-        blocking = waiting.select("conv_id", F.col("call_id").alias("need")).distinct()
+        blocking = waiting.select("conv_id", F.col("call_id").alias("need"))
         waiting, size_before = store(waiting.join(blocking, ["conv_id", "need"], "left_semi"), "waiting-calls"), size
     cyclic = F.lit(size > 0) & (F.max("depth") == len(levels) - 1)
     return (

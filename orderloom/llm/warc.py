@@ -107,9 +107,10 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     keys = pages.where(F.length("payload") >= min_bytes).select("page_id", _content_key().alias("content"))
     keys = store(keys, "payload-digests")
     shared = keys.groupBy("content").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-    later = keys.join(shared.where(F.col("first") < F.col("last")), "content").where(F.col("page_id") > F.col("first"))
-    originals = F.map_from_entries(F.array_distinct(F.collect_list(F.struct("content", "first"))))
-    return store(later.distinct().groupBy("page_id").agg(originals.alias("originals")), "revisits")
+    shared = store(shared.where(F.col("first") < F.col("last")), "shared-payloads")
+    later = keys.join(shared, "content").where(F.col("page_id") > F.col("first"))
+    originals = F.map_from_entries(F.collect_set(F.struct("content", "first")))
+    return store(later.groupBy("page_id").agg(originals.alias("originals")), "revisits")
 
 
 def _page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
