@@ -39,6 +39,10 @@ from orderloom.llm.batches import (
 WINDOWS_PER_REGION = 1 << 16
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+# The smaller side of these joins grows with the corpus, so it is never broadcast. Hashing it partition by
+# partition spares sorting the texts.
+_HASH_JOIN = "shuffle_hash"
+
 # A stretch of a document that is repeated if its digest occurs twice, or in any case if it has none.
 _EVIDENCE = "doc bigint, start int, end int, digest binary"
 _REGIONS = "doc bigint, start int, text binary, digest binary"
@@ -82,26 +86,15 @@ def find_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id",
     """
     if min_bytes < 20:
         raise ValueError("min_bytes must be at least 20")
-    spark, scale = docs.sparkSession, _Scale(min_bytes)
+    scale = _Scale(min_bytes)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), text_or_empty(text_col).cast("binary").alias("text"))
     texts = texts.where(F.col("doc").isNotNull() & (F.length("text") >= min_bytes))
 
-    def suspects() -> DataFrame:
-        return _as_spans(_repeated(map_batches(texts, partial(_samples, scale), _EVIDENCE)), min_bytes)
-
-    def repeats() -> DataFrame:
-        suspected = texts.join(store_outcome(spark, suspects, "suspects"), "doc")
-        regions = store(map_batches(suspected, partial(_regions, scale), _REGIONS), "regions")
-        distinct = map_batches(regions.dropDuplicates(["digest"]), partial(_phrases, scale), _PHRASES)
-        parsed = store(distinct.withColumn("seq", F.monotonically_increasing_id()), "phrases")
-        matches = suffix_array.compare_adjacent(suffix_array.sort_suffixes(parsed, scale.depth), scale.depth)
-        by_region = matches.groupBy("seq").agg(F.collect_list(F.struct(*matches.columns[1:])).alias("matches"))
-        matched = parsed.drop("symbols").join(by_region, "seq", "left")
-        # The extra byte keeps a region of exactly one window from being taken for that window's partner.
-        whole = regions.select("doc", "start", F.col("start") + F.length("text"), F.concat("digest", F.lit(b"R")))
-        return _as_spans(_repeated(map_batches(matched, partial(_windows, scale), _EVIDENCE).union(whole)), min_bytes)
+    def spans() -> DataFrame:
+        evidence = store_outcome(docs.sparkSession, lambda: _suffix_evidence(texts, scale), "evidence")
+        return _as_spans(_repeated(evidence), min_bytes)
 
-    return store_outcome(spark, repeats, "repeats").withColumnRenamed("doc", id_col)
+    return store_outcome(docs.sparkSession, spans, "repeats").withColumnRenamed("doc", id_col)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -114,7 +107,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id"
     """
     rows = docs.select(F.struct("*").alias("row"))
     found = find_repeats(docs, min_bytes, id_col, text_col).toDF("doc", "spans")
-    joined = rows.join(found, rows["row"][id_col] == found["doc"], "left")
+    joined = rows.join(found.hint(_HASH_JOIN), rows["row"][id_col] == found["doc"], "left")
     spans = F.coalesce("spans", F.array().cast(SPANS))
     text = F.coalesce(F.col("row")[text_col], F.lit("")).cast("binary")
     return joined.select(
@@ -125,6 +118,23 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id"
     )
 
 
+def _suffix_evidence(texts: DataFrame, scale: _Scale) -> DataFrame:
+    def suspects() -> DataFrame:
+        samples = store(map_batches(texts, partial(_samples, scale), _EVIDENCE), "samples")
+        return _as_spans(_repeated(samples), scale.window)
+
+    suspected = texts.join(store_outcome(texts.sparkSession, suspects, "suspects").hint(_HASH_JOIN), "doc")
+    regions = store(map_batches(suspected, partial(_regions, scale), _REGIONS), "regions")
+    distinct = map_batches(regions.dropDuplicates(["digest"]), partial(_phrases, scale), _PHRASES)
+    parsed = store(distinct.withColumn("seq", F.monotonically_increasing_id()), "phrases")
+    matches = suffix_array.compare_adjacent(suffix_array.sort_suffixes(parsed, scale.depth), scale.depth)
+    by_region = matches.groupBy("seq").agg(F.collect_list(F.struct(*matches.columns[1:])).alias("matches"))
+    matched = parsed.drop("symbols").join(by_region.hint(_HASH_JOIN), "seq", "left")
+    # The extra byte keeps a region of exactly one window from being taken for that window's partner.
+    whole = regions.select("doc", "start", F.col("start") + F.length("text"), F.concat("digest", F.lit(b"R")))
+    return map_batches(matched, partial(_windows, scale), _EVIDENCE).union(whole)
+
+
 def _samples(scale: _Scale, batch: pa.RecordBatch) -> Sequence:
     """Each sampled string, standing for the stretch in which it is the only whole one."""
     data, offsets = bytes_and_offsets(batch["text"])
@@ -218,9 +228,9 @@ def _evidence(
 
 
 def _repeated(evidence: DataFrame) -> DataFrame:
-    evidence = store(evidence, "evidence")
     is_open = F.col("digest").isNotNull()
     twice = evidence.where(is_open).groupBy("digest").count().where(F.col("count") > 1)
+    twice = store(twice.select("digest"), "repeated-digests").hint(_HASH_JOIN)
     return evidence.where(~is_open).unionByName(evidence.join(twice, "digest", "left_semi"))
 
 
