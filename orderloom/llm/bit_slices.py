@@ -31,17 +31,14 @@ NONE, ALL = np.uint64(0), ~np.uint64(0)
 def quantise(rows: DataFrame, scale: int = 1024, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id`` and ``vector``, with each component ``x`` turned into ``floor(scale * x)``.
 
-    Rows without an id or a vector are left out, and so are vectors with a null or non-finite component
-    and those so long that a score could overflow 64 bits. Of rows that share an id, the least vector
+    Rows without an id or a vector are left out, and so are vectors with a null or non-finite component.
+    A value beyond 64 bits becomes the nearest that fits. Of rows that share an id, the least vector
     stays. Other columns are ignored.
     """
-    scaled = F.transform(F.col(vector_col).cast("array<double>"), lambda x: scale * x)
-    vectors = rows.select(F.col(id_col).cast("bigint").alias("id"), scaled.alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = vectors.where(F.col("id").isNotNull() & (squared_length < 2.0**63))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn(
-        "vector", F.transform("vector", lambda x: F.floor(x))
-    )
+    vector = F.col(vector_col).cast("array<double>").alias("vector")
+    vectors = rows.select(F.col(id_col).cast("bigint").alias("id"), vector)
+    usable = vectors.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
+    return usable.groupBy("id").agg(F.transform(F.min("vector"), lambda x: F.floor(scale * x)).alias("vector"))
 
 
 def build_index(vectors: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
@@ -63,8 +60,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each quantised query, the ``k`` indexed rows with the highest integer inner product.
 
     A row with the query's own id is no candidate. Ties go to the smaller id, and a query with fewer
-    than ``k`` candidates gets them all. A shorter vector counts as filled up with zeros. Without
-    queries or rows the result is empty.
+    than ``k`` candidates gets them all. A shorter vector counts as filled up with zeros. A score
+    beyond 64 bits is given as the nearest that fits. Without queries or rows the result is empty.
 
     Groups of queries meet blocks of the index in tiles, so neither side is broadcast, and each tile
     passes on only its own best ``k`` rows per query.
@@ -145,7 +142,7 @@ def _weighted_sums(tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
     zero = np.zeros_like(sums[:1, 0])
     scores = _add(zero, ~sums[:, -1], len(sums) + 1, carry=ALL)
     for bit in reversed(range(weight_depth - 1)):
-        scores = _add(np.concatenate([zero, scores]), sums[:, bit], min(len(scores) + 1, 64))
+        scores = _add(np.concatenate([zero, scores]), sums[:, bit], len(scores) + 1)
     return scores
 
 
@@ -166,7 +163,8 @@ def _top_rows(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.nd
 def _read_values(scores: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
     bits = scores[:, query, row // 64].view(np.int64) >> (row % 64) & 1
     bits[-1] *= -1
-    return (bits << np.arange(len(scores))[:, None]).sum(axis=0)
+    values = np.array([1 << bit for bit in range(len(scores))], object) @ bits
+    return values.clip(-(2**63), 2**63 - 1).astype(np.int64)
 
 
 def _matrix(vectors: pa.ListArray, least_width: int = 1) -> np.ndarray:

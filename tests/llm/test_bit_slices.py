@@ -36,12 +36,17 @@ def test_ties_signs_and_large_values_are_exact(spark, size, spread):
 
 
 def test_unusable_vectors_take_no_part(spark):
-    usable = [(1, [0.5, -1.0]), (2, [-0.0001]), (3, []), (4, [1.0, 2.0, 3.0, 4.0, 5.0]), (5, [0.5, -1.0])]
-    unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [math.inf]), (10, [-math.inf]), (11, [1e30])]
+    usable = [(1, [0.5, -1.0]), (2, [-0.0001]), (3, []), (4, [1.0, 2.0, 3.0, 4.0, 5.0]), (5, [0.5, -1.0]), (11, [1e12])]
+    unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [math.inf]), (10, [-math.inf])]
     result = search_all(spark, [*usable, *unusable, usable[0], (None, [1.0])], 10, rows_per_block=2)
     assert_rows(result, brute_force(usable, lambda _: True, 10))
 
 
+def test_scores_beyond_64_bits_keep_their_sign(spark):
+    result = search_all(spark, [(1, [1e30]), (2, [1e20]), (3, [-1e308]), (4, [0.0])], 3).where("query_id = 1")
+    assert_rows(result, [(1, 1, 2, 2**63 - 1), (1, 2, 4, 0), (1, 3, 3, -(2**63))])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert search_all(spark, rows, 10).count() == 0
