@@ -23,15 +23,17 @@ def article_text(page: Page, fixed: Collection[int] = (), usual_sizes: Mapping[i
     The main slot is the container that usually holds the most text on this site. One that
     ``usual_sizes`` does not know is judged by its text on this page. Where a page marks up ``article``
     or ``main``, the slot is sought there, and widened to the whole ``article``. The template's
-    ``fixed`` texts are dropped, except for the title, or if the article has nothing else: then the
-    site's pages are copies of one another.
+    ``fixed`` texts are dropped, except for the title, or if they outweigh what is filled in: then the
+    site's pages are copies or near copies of one another.
     """
-    slots = _slots(page)
+    slots, usual_sizes = _slots(page), usual_sizes or {}
     visible = {block: slots[block.element] for block in page.blocks if block.element in slots and not _is_link(block)}
     varying = {block: slot for block, slot in visible.items() if block.token not in fixed}
-    main = _main_slot(page, list(dict.fromkeys(slots.values())), varying, usual_sizes or {})
+    main = _main_slot(page, list(dict.fromkeys(slots.values())), varying, usual_sizes)
     blocks = _with_title(page, _blocks_around(page, main, visible), varying)
-    if any(block in varying for block in blocks):
+    filled_in = sum(len(block.text) for block in blocks if block in varying)
+    repeated = sum(len(block.text) for block in blocks) - filled_in
+    if filled_in and repeated <= max(filled_in, usual_sizes.get(main.token, 0)):
         blocks = [block for block in blocks if block in varying or block.element.tag == "h1"]
     return "\n".join(block.text for block in blocks)
 

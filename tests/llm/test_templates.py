@@ -89,6 +89,7 @@ def test_odd_rows_and_copied_articles(spark):
         for n in range(9)
     ]
     rows = [(10, None, None, ""), (11, "", "", ""), (None, "x", f"<p>{long}", long), *copied, copied[0]]
+    rows += [(n, "http://near/", f"<p>the same story<p>{n}", f"the same story\n{n}") for n in range(20, 29)]
     pages = with_extra_columns(frame(spark, SCHEMAS["pages"], rows), "host", "text", "slots")
     assert_rows(templates.extract_main_text(pages), [(page, url, text) for page, url, _, text in rows])
 
