@@ -33,7 +33,8 @@ class LeakRules:
     Attributes:
         passage_words: The width of corpus passages. The search moves on by half of it.
         rank: The dimensions of the latent space.
-        min_cosine: A candidate needs this share of the cosine that a word-for-word copy would have.
+        min_cosine: A candidate needs this share of the cosine that a word-for-word copy would have. It
+            is low enough to retrieve an excerpt of ``verbatim_words``.
         verbatim_words: So many consecutive words of an item are a leak, or all of a shorter item.
         min_common_words: A paraphrase needs a common subsequence of at least so many words,
         min_common_share: and of this share of the item's passage,
@@ -42,7 +43,7 @@ class LeakRules:
 
     passage_words: int = 32
     rank: int = 256
-    min_cosine: float = 0.35
+    min_cosine: float = 0.2
     verbatim_words: int = 13
     min_common_words: int = 8
     min_common_share: float = 0.7

@@ -65,6 +65,13 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, items,
     assert_rows(leaks.select("doc_id", "item_id", "kind"), expected)
 
 
+def test_an_excerpt_is_a_leak_from_thirteen_words_on(spark):
+    items = [words(f"item {number}", 60) for number in range(100)]
+    docs = [planted(number, f"1 {' '.join(item[20 : 32 + number % 2])} 2") for number, item in enumerate(items)]
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, map(" ".join, items)))
+    assert_rows(leaks.select("doc_id", "item_id"), [(number, number) for number in range(1, 100, 2)])
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question = prose("question", 30)
     items = frame(spark, "item_id bigint, text string, solution string", [(7, question, "Forty-two")])
