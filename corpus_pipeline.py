@@ -7,8 +7,6 @@ the first two stages, and an empty table stays empty.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +63,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store_outcome(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_corpus_table(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        # Made inside the next stage's scope, each table is removed as soon as its successor is written.
+        return store_outcome(spark, lambda: stage(spark, after(count - 1), sf_dir), name)
+
+    return after(len(STAGES))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
