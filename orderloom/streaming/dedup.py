@@ -15,12 +15,16 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     There is no watermark, so the state store keeps every key; use the RocksDB store for that.
 
     Streaming deduplication has no map-side step: all copies of a key would be sent to one task.
-    So copies are first dropped within each Arrow batch, which needs neither a shuffle nor state.
+    So each task first drops its own, which needs neither a shuffle nor state. It remembers the keys
+    that were repeated in its last Arrow batch, and so sends a common key on just once.
     """
 
-    def drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drop_own_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = None
         for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
+            keys, counts = pc.value_counts(batch.column(key)).flatten()
+            unsent = keys if common is None else keys.filter(pc.invert(pc.is_in(keys, common)))
+            common = keys.filter(pc.greater(counts, 1))
+            yield batch.take(pc.index_in(unsent, value_set=batch.column(key)))
 
-    return stream.mapInArrow(drop_neighbouring_copies, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(drop_own_copies, stream.schema).dropDuplicates([key])

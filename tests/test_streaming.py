@@ -10,6 +10,7 @@ from orderloom.queries import plain_sql, streams
 from orderloom.sources.stored import StoredTable
 from orderloom.sources.tables import stream_table
 from orderloom.streaming import feed
+from orderloom.streaming.dedup import first_arrivals
 from tests import odd_tables
 from tests.support import add_file, assert_matches_sql, assert_rows, load, rows_of, write_tables
 
@@ -63,6 +64,11 @@ def test_each_order_id_is_passed_on_once(spark, tmp_path, warehouse):
         passed_before = set(passed)
 
 
+def test_thinning_a_common_key_loses_no_other(spark):
+    keys = spark.range(45_000, numPartitions=1).selectExpr("if(id % 3 = 0, id, 0) AS key")
+    assert_rows(first_arrivals(keys, "key"), zip(range(0, 45_000, 3)))
+
+
 @pytest.mark.parametrize("failing_delivery", [0, 1])
 def test_a_stop_between_the_two_writes_does_not_count_twice(spark, tmp_path, warehouse, monkeypatch, failing_delivery):
     def stop_before_the_loads(*_):
