@@ -20,6 +20,9 @@ Batches = Iterable[pa.RecordBatch]
 
 # NumPy steps make temporaries many times the size of their input, so they get small batches.
 BATCH_BYTES = 2 * 1024**2
+# Each batch on its way to Python is held several times outside the executor's heap.
+TRANSFER_BYTES = 7 * 1024**2
+TRANSFER_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 VALUES_PER_SLOT = 2048
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,14 +40,21 @@ def valid_text(name: str) -> Column:
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Hand ``work`` each partition in batches of about ``batch_bytes``; it yields the columns of ``schema``."""
+    """Hand ``work`` each partition in batches of about ``batch_bytes``; it yields the columns of ``schema``.
+
+    Unless the session sets its own, this lowers the size of Spark's Arrow batches to ``TRANSFER_BYTES``.
+    """
     _let_tasks_import_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(TRANSFER_SIZE, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SIZE, TRANSFER_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(piece for batch in batches for piece in _halved(batch, batch_bytes)):
             arrays = [_as_arrow(column, field.type) for column, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        # Workers outlive their tasks, and Arrow's allocator would keep the peak of each.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import Batches, expand, map_partitions, text_or_empty
-from orderloom.llm.tokens import TEXT_BATCH_BYTES, encode_texts, read_chunkable_tokenizer
+from orderloom.llm.tokens import TEXT_BATCH_BYTES, Encoder
 
 # A task balances about this many sequences, or documents, at a time, which bounds its memory.
 SEQUENCES_PER_POOL = 1024
@@ -53,10 +53,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(read_chunkable_tokenizer(tokenizer_path))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder.from_file(tokenizer_path))
 
     def encode(batch: pa.RecordBatch) -> Encoded:
-        tokens, offsets = encode_texts(batch["text"], definition.value)
+        tokens, offsets = encoder.value.encode(batch["text"])
         return batch["id"], np.insert(tokens, offsets[1:], end_id), np.diff(offsets) + 1
 
     def pack(batches: Batches) -> Iterator[Sequence]:

@@ -10,7 +10,8 @@ import json
 import os
 import re
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -50,12 +51,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_plain_byte_level(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast((definition, whole_tokens(_load(definition))))
+    shared = docs.sparkSession.sparkContext.broadcast(_Counter(definition, whole_tokens(_load(definition))))
 
     def count(batch: pa.RecordBatch) -> Sequence:
-        chunks, firsts = _chunks(batch["text"])
-        running = np.append(0, np.cumsum(_counting_memory(*shared.value).recall(chunks)))
-        return batch["id"], np.diff(bytes_and_offsets(batch["text"])[1]), np.diff(running[firsts])
+        return batch["id"], np.diff(bytes_and_offsets(batch["text"])[1]), shared.value.count(batch["text"])
 
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     counted = map_batches(texts, count, "id bigint, n_bytes bigint, n_tokens bigint", TEXT_BATCH_BYTES)
@@ -72,20 +71,44 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(entry for entry in tokenizer.get_vocab(with_added_tokens=False) if len(merge(entry)) == 1)
 
 
-def encode_texts(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of texts back to back, and where each text's ids start, followed by the end."""
-    chunks, firsts = _chunks(texts)
-    data, offsets = bytes_and_offsets(_encoding_memory(definition).recall(chunks))
-    return data.view("<u4"), offsets[firsts] // 4
+@dataclass
+class Encoder:
+    """Token ids for batches of texts. Broadcast it: a worker then keeps its memory only as long as the job runs."""
 
+    definition: str
 
-def read_chunkable_tokenizer(tokenizer_path: str) -> str:
-    """The definition of a tokenizer for ``encode_texts``. One whose tokens span words is refused."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    whole = _load(definition).encode(_PROBE, add_special_tokens=False).ids
-    if encode_texts(pa.array([_PROBE]), definition)[0].tolist() != whole:
-        raise ValueError(f"{tokenizer_path} does not encode the words of a text independently")
-    return definition
+    @classmethod
+    def from_file(cls, tokenizer_path: str) -> Encoder:
+        """Read a tokenizer. One whose tokens span words is refused."""
+        definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        whole = _load(definition).encode(_PROBE, add_special_tokens=False).ids
+        if cls(definition).encode(pa.array([_PROBE]))[0].tolist() != whole:
+            raise ValueError(f"{tokenizer_path} does not encode the words of a text independently")
+        return cls(definition)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of texts back to back, and where each text's ids start, followed by the end."""
+        chunks, firsts = _chunks(texts)
+        data, offsets = bytes_and_offsets(self._memory.recall(chunks))
+        return data.view("<u4"), offsets[firsts] // 4
+
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _encoding_memory(self.definition)
+
+
+@dataclass
+class _Counter:
+    definition: str
+    whole: frozenset[str]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        chunks, firsts = _chunks(texts)
+        return np.diff(np.append(0, np.cumsum(self._memory.recall(chunks)))[firsts])
+
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _counting_memory(self.definition, self.whole)
 
 
 class _Memory:
@@ -111,7 +134,6 @@ class _Memory:
         return self.results.take(entries).take(chunks.indices)
 
 
-@lru_cache(maxsize=1)
 def _counting_memory(definition: str, whole: frozenset[str]) -> _Memory:
     tokenizer = _load(definition)
     split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
@@ -129,7 +151,6 @@ def _counting_memory(definition: str, whole: frozenset[str]) -> _Memory:
     return _Memory(lambda chunks: list(map(count, chunks)), pa.int64())
 
 
-@lru_cache(maxsize=1)
 def _encoding_memory(definition: str) -> _Memory:
     tokenizer = _load(definition)
     ignores_spaces = not tokenizer.encode(" \n", add_special_tokens=False).ids

@@ -1,9 +1,14 @@
-"""Made-up texts and small corpus tables."""
+"""Made-up texts, small corpus tables, and checks on token ids."""
 
 import random
+import zlib
+from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from orderloom.llm import queries, tokens
 from tests.support import frame
 
 SYLLABLES = "ka lo mi ne ru sa ti vo bel dor fen gal hum jor lin mar nor pel qui ras é ü".split()
@@ -29,3 +34,26 @@ def documents(spark, texts, partitions=3):
 def with_extra_columns(rows, *names):
     """Add columns whose names an operator uses for itself."""
     return rows.withColumns({name: F.lit("extra") for name in names})
+
+
+def library_ids(name, texts):
+    """The token ids of each text, straight from the tokenizers library."""
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def checked_loads(pieces, texts, capacity):
+    """Check that pieces tile the documents and the sequences, and return the length of each sequence."""
+    expected = {doc: [*ids, 1] for doc, ids in zip(texts, library_ids(queries.PACKING_TOKENIZER, texts.values()))}
+    covered, loads = defaultdict(int), defaultdict(int)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids = np.array(expected[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(expected[piece.doc_id]))
+        assert piece.ids_crc32 == zlib.crc32(ids.tobytes())
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == loads[piece.sequence_id]
+        loads[piece.sequence_id] += piece.length
+    assert covered == {doc: len(ids) for doc, ids in expected.items()}
+    assert max(loads.values()) <= capacity
+    return list(loads.values())

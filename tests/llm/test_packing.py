@@ -1,8 +1,6 @@
 """Packing, by an exact round trip and against textbook differencing."""
 
 import random
-import zlib
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,25 +8,7 @@ import pytest
 from orderloom.llm import packing, queries
 from orderloom.llm.tables import read_corpus_table
 from orderloom.llm.tokens import tokenizer_file
-from tests.llm.corpus import documents, prose, with_extra_columns
-from tests.llm.test_tokens import library_ids
-
-
-def checked_loads(pieces, texts, capacity):
-    """Check that pieces tile the documents and the sequences, and return the length of each sequence."""
-    expected = {doc: [*ids, 1] for doc, ids in zip(texts, library_ids(queries.PACKING_TOKENIZER, texts.values()))}
-    covered, loads = defaultdict(int), defaultdict(int)
-    for piece in sorted(pieces, key=lambda piece: piece.start):
-        ids = np.array(expected[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
-        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(expected[piece.doc_id]))
-        assert piece.ids_crc32 == zlib.crc32(ids.tobytes())
-        covered[piece.doc_id] += piece.length
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == loads[piece.sequence_id]
-        loads[piece.sequence_id] += piece.length
-    assert covered == {doc: len(ids) for doc, ids in expected.items()}
-    assert max(loads.values()) <= capacity
-    return list(loads.values())
+from tests.llm.corpus import checked_loads, documents, library_ids, prose, with_extra_columns
 
 
 @pytest.mark.parametrize("windows, loads", [(2, [14, 16]), (3, [8, 11, 11]), (1, [30]), (5, [4, 5, 6, 7, 8])])

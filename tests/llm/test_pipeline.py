@@ -8,8 +8,7 @@ import pytest
 import corpus_pipeline
 from orderloom.llm.batches import store
 from orderloom.llm.tables import SCHEMAS
-from tests.llm.corpus import prose, with_extra_columns
-from tests.llm.test_packing import checked_loads
+from tests.llm.corpus import checked_loads, prose, with_extra_columns
 from tests.support import arrow_table, frame
 
 ITEM, PASSAGE = prose("item", 30), "#" + prose("passage", 100) + "#"

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from orderloom.llm import queries, tokens
 from orderloom.llm.tables import read_corpus_table
-from tests.llm.corpus import documents, prose, with_extra_columns
+from tests.llm.corpus import documents, library_ids, prose, with_extra_columns
 from tests.support import assert_rows
 
 PIECES = [*" \n\t\r\v\x1c\x85\u00a0\u2003\u2028\u3000\u180e\0'sS.,1٣éàİΣ漢😀\u0301", "  ", "'ll", " the", "<|endoftext|>"]
@@ -19,11 +19,6 @@ def awkward_texts(count):
     return ["".join(draw.choices(PIECES, k=draw.randint(0, 14))) for _ in range(count)]
 
 
-def library_ids(name, texts):
-    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-
-
 def test_counts_equal_the_librarys_on_awkward_texts(spark):
     texts = [None, "", " ", "x" * 50_000, prose(1, 50_000), *awkward_texts(4000)]
     rows = [*enumerate(texts), (None, "no id"), (2, " ")]
@@ -36,9 +31,9 @@ def test_counts_equal_the_librarys_on_awkward_texts(spark):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
 def test_ids_equal_the_librarys_while_the_memory_fills_and_empties(name, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 200_000)
-    definition = tokens.read_chunkable_tokenizer(tokens.tokenizer_file(name))
+    encoder = tokens.Encoder.from_file(tokens.tokenizer_file(name))
     for texts in ([""], *map(awkward_texts, range(2000, 2005))):
-        ids, offsets = tokens.encode_texts(pa.array(texts), definition)
+        ids, offsets = encoder.encode(pa.array(texts))
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == library_ids(name, texts)
 
 
