@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import latent
 from orderloom.llm.batches import columns_of, map_batches, store, valid_text
-from orderloom.llm.passages import Passages, hashed_words
+from orderloom.llm.passages import Passages, Sparse, hashed_words
 
 # A benchmark is fetched and broadcast in shards of about this much text, each searched by itself.
 SHARD_BYTES = 4 * 1024**2
 ITEM_PASSAGE_WORDS = 64
 ITEM_PASSAGE_STRIDE = 48
-ITEMS_PER_STEP = 512
+ITEMS_PER_STEP = 128
 CLOSING_WORDS = 4
 
 LEAKS = "id bigint, item_id bigint, kind string, cosine double, common_share double, answer_found boolean"
@@ -54,10 +54,11 @@ class LeakRules:
 class _Shard:
     """Benchmark passages with the latent space in which they are searched."""
 
-    item_ids: np.ndarray
+    item_ids: list[int]
     passages: Passages
     answers: list[bytes]
     weighting: latent.TfIdf
+    vectors: Sparse
     basis: np.ndarray
     targets: np.ndarray
 
@@ -135,7 +136,7 @@ def _fit_shard(
     given, given_at = hashed_words(items["answer"].combine_chunks())
     own = zip(np.split(given, given_at[1:-1]), np.split(passages.words, passages.offsets[1:-1]))
     answers = [(answer if len(answer) else words[-CLOSING_WORDS:]).tobytes() for answer, words in own]
-    return _Shard(np.array(items["item_id"].to_pylist(), object), passages, answers, weighting, basis, targets)
+    return _Shard(items["item_id"].to_pylist(), passages, answers, weighting, vectors, basis, targets)
 
 
 def _search(texts: DataFrame, shard: _Shard, rules: LeakRules) -> DataFrame:
@@ -151,14 +152,21 @@ def _search(texts: DataFrame, shard: _Shard, rules: LeakRules) -> DataFrame:
 
 
 def _candidates(passages: Passages, shard: _Shard, rules: LeakRules) -> Iterator[tuple[int, int, float]]:
-    """Corpus passage, item passage and cosine. Of two nested passages, the shorter limits the cosine."""
-    projected = shard.weighting.unit_vectors(passages.term_counts()).times(shard.basis)
+    """Corpus passage, item passage and cosine. Of two nested passages, the shorter limits the cosine.
+
+    With more items than dimensions, latent cosines are noisy, so hits are confirmed on the full vectors.
+    """
+    vectors = shard.weighting.unit_vectors(passages.term_counts())
+    projected = vectors.times(shard.basis)
     ratio = (shard.passages.end - shard.passages.start) / rules.passage_words
     needed = (rules.min_cosine * np.sqrt(np.minimum(ratio, 1 / ratio))).astype(np.float32)
     for first in range(0, len(needed), ITEMS_PER_STEP):
-        cosines = projected @ shard.targets[first : first + ITEMS_PER_STEP].T
-        rows, columns = np.divmod(np.flatnonzero(cosines >= needed[first : first + ITEMS_PER_STEP]), cosines.shape[1])
-        yield from zip(rows.tolist(), (first + columns).tolist(), np.minimum(cosines[rows, columns], 1).tolist())
+        step = slice(first, first + ITEMS_PER_STEP)
+        hits = np.flatnonzero(shard.targets[step] @ projected.T >= needed[step, None])
+        targets, rows = first + hits // len(projected), hits % len(projected)
+        cosines = vectors.row_products(rows, shard.vectors, targets)
+        confirmed = cosines >= needed[targets]
+        yield from zip(rows[confirmed].tolist(), targets[confirmed].tolist(), cosines[confirmed].tolist())
 
 
 def _leaks_in(passages: Passages, ids: Sequence[int], shard: _Shard, rules: LeakRules) -> Iterator[tuple]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ TERM_BITS = 18
 TERMS = 1 << TERM_BITS
 # So many rows of a dense matrix are gathered at once, which keeps them in the processor's cache.
 ENTRIES_PER_STEP = 512
-PASSAGES_PER_STEP = 16_384
+PASSAGES_PER_STEP = 6000
 
 _WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -45,6 +46,20 @@ class Sparse:
                 product[rows[some]] = (values[some] @ dense.take(columns[some], axis=0))[:, 0]
         return product
 
+    def row_products(self, rows: np.ndarray, other: Sparse, other_rows: np.ndarray) -> np.ndarray:
+        """The inner product of each of ``rows`` with its partner among the rows of another, non-empty matrix."""
+        firsts = np.searchsorted(self.rows, rows)
+        pair, place = expand(np.searchsorted(self.rows, rows, side="right") - firsts)
+        own, (cells, values) = firsts[pair] + place, other._by_cell
+        wanted = other_rows[pair] * TERMS + self.columns[own]
+        found = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+        return np.bincount(pair, self.values[own] * values[found] * (cells[found] == wanted), len(rows))
+
+    @cached_property
+    def _by_cell(self) -> tuple[np.ndarray, np.ndarray]:
+        cells, entries = np.unique(self.rows * TERMS + self.columns, return_inverse=True)
+        return cells, np.bincount(entries, self.values)
+
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """``self.T @ self @ dense``."""
         order = np.argsort(self.columns, kind="stable")
