@@ -87,7 +87,10 @@ def test_lookups_run_together_and_take_literals_as_plain_values(ask, monkeypatch
         answers, "materialize", lambda rows, purpose: runs.append(purpose) or materialize(rows, purpose)
     )
     total = "SELECT count(*), sum(amount_inr) FROM orders_clean WHERE area <> 'Who''s?' AND restaurant = ?"
-    latest = "WITH c AS (FROM orders_clean WHERE customer_id=?) SELECT order_date FROM c ORDER BY 1 DESC LIMIT 1"
+    latest = (
+        "WITH own AS (SELECT * FROM orders_clean WHERE customer_id=?) "
+        "SELECT order_date FROM own ORDER BY 1 DESC LIMIT 1"
+    )
     alone = "SELECT order_id FROM orders_clean WHERE ? = restaurant"
     odd, names = "'" + ODD_NAME.replace("'", "''") + "'", [
         "'Fig Tree'", "'x\\'' OR true --'", *(f"'{n}'" for n in range(300))
