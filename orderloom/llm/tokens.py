@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 from orderloom.llm.batches import bytes_and_offsets, map_batches, text_or_empty
 
 # Larger batches hold fewer distinct chunks per byte.
-TEXT_BATCH_BYTES = 8 * 1024**2
-MEMORY_BYTES = 64 * 1024**2
+TEXT_BATCH_BYTES = 4 * 1024**2
+MEMORY_BYTES = 48 * 1024**2
 CHUNKS_PER_CALL = 512
 
 # The last but one byte of every non-ASCII white space character in UTF-8.
@@ -112,26 +112,29 @@ class _Counter:
 
 
 class _Memory:
-    """Results by chunk, in two compact columns. It starts afresh when they outgrow ``MEMORY_BYTES``."""
+    """Results by chunk, in two compact columns. Beyond ``MEMORY_BYTES`` it keeps only what is in use."""
 
     def __init__(self, work_out: Callable[[list[str]], list], kind: pa.DataType) -> None:
-        self.work_out, self.chunks, self.results = work_out, pa.array([], pa.large_binary()), pa.array([], kind)
+        self.work_out, self.kind = work_out, kind
+        self.known = pa.schema({"chunk": pa.binary(), "result": kind}).empty_table()
 
     def recall(self, chunks: pa.DictionaryArray) -> pa.Array:
-        if self.chunks.nbytes + self.results.nbytes > MEMORY_BYTES:
-            self.chunks, self.results = self.chunks[:0], self.results[:0]
-        wanted_as = pc.index_in(self.chunks, chunks.dictionary)
-        entries = np.full(len(chunks.dictionary), -1)
-        entries[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
-        new = chunks.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self.chunks) + np.arange(len(new))
-        results = [self.results]
-        for start in range(0, len(new), CHUNKS_PER_CALL):
-            some = new.slice(start, CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
-            worked_out = self.work_out([chunk.decode(errors="replace") for chunk in some])
-            results.append(pa.array(worked_out, self.results.type))
-        self.chunks, self.results = pa.concat_arrays([self.chunks, new]), pa.concat_arrays(results)
-        return self.results.take(entries).take(chunks.indices)
+        wanted = chunks.dictionary.cast(pa.binary())
+        wanted_as = pc.index_in(self.known["chunk"], wanted)
+        in_use, is_new = self.known.filter(wanted_as.is_valid()), np.ones(len(wanted), bool)
+        places = wanted_as.drop_null().to_numpy()
+        is_new[places] = False
+        new = self._worked_out(wanted.filter(is_new))
+        self.known = pa.concat_tables([self.known if self.known.nbytes <= MEMORY_BYTES else in_use, new])
+        entries = np.argsort(np.append(places, np.flatnonzero(is_new)))
+        return pa.concat_tables([in_use, new])["result"].combine_chunks().take(entries).take(chunks.indices)
+
+    def _worked_out(self, chunks: pa.Array) -> pa.Table:
+        results = []
+        for start in range(0, len(chunks), CHUNKS_PER_CALL):
+            some = chunks.slice(start, CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
+            results.append(pa.array(self.work_out([chunk.decode(errors="replace") for chunk in some]), self.kind))
+        return pa.table([chunks, pa.chunked_array(results, self.kind).combine_chunks()], schema=self.known.schema)
 
 
 def _counting_memory(definition: str, whole: frozenset[str]) -> _Memory:
@@ -167,7 +170,7 @@ def _encoding_memory(definition: str) -> _Memory:
         ids = np.array(encoding.ids, "<u4").tobytes()
         return [ids[start:end] for start, end in pairwise([0, *(4 * ends).tolist()])]
 
-    return _Memory(encode, pa.large_binary())
+    return _Memory(encode, pa.binary())
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
