@@ -199,6 +199,9 @@ def _load(definition: str) -> Tokenizer:
 def _require_plain_byte_level(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
     plain_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    greedy_specials = any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"])
-    if definition["normalizer"] or not plain_split or splitter["add_prefix_space"] or greedy_specials:
+    specials_cross_chunks = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\S\s", token["content"])
+        for token in definition["added_tokens"]
+    )
+    if definition["normalizer"] or not plain_split or splitter["add_prefix_space"] or specials_cross_chunks:
         raise ValueError("token counts need a byte-level BPE tokenizer that neither normalises nor adds spaces")
