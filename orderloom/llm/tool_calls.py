@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import store
+from orderloom.llm.batches import store, store_outcome
 from orderloom.llm.json_schema import schema_violations
 from orderloom.operators.ordered import running_total
 
@@ -40,22 +40,31 @@ def format_chats(events: DataFrame, tools: DataFrame) -> DataFrame:
     """
     events = events.select(*(F.col(name).cast(kind) for name, kind in map(str.split, EVENTS.split(","))))
     events = events.where(F.col("conv_id").isNotNull()).fillna("", "text")
+    messages = store_outcome(events.sparkSession, lambda: _messages(events, tools), "messages")
+    # Only the sort keys are numbered. Plain messages of one turn and role are ordered by their hash.
+    order = {
+        "untimed": F.col("turn").isNull(),
+        "turn": F.col("turn"),
+        "plain": F.col("call_id").isNull(),
+        "depth": F.col("depth"),
+        "call_id": F.col("call_id"),
+        "place": F.col("place"),
+        "content": F.xxhash64("message"),
+    }
+    keys = messages.withColumns(order).select("row_id", "conv_id", *order, F.lit(1).alias("one"))
+    positions = running_total(store(keys, "sort-keys"), ["conv_id"], list(order), "one", "position")
+    numbered = messages.join(positions.select("row_id", "position").hint("shuffle_hash"), "row_id")
+    return numbered.select("conv_id", "position", "turn", "role", "call_id", "problems", "message")
+
+
+def _messages(events: DataFrame, tools: DataFrame) -> DataFrame:
     is_result, names_tool = F.col("role").eqNullSafe("tool"), F.col("tool").isNotNull()
     calls = store(_checked_calls(events.where(~is_result & names_tool), tools), "tool-calls")
     results = _earliest(events.where(is_result), "result", "turn", "text")
     results = results.withColumnsRenamed({"turn": "result_turn", "conflicting": "disputed"})
-
     linked = calls.join(_dependencies(calls), _CALL, "left").join(results.hint("shuffle_hash"), _CALL, "full")
     messages = _tool_messages(linked).unionByName(_plain_messages(events.where(~is_result & ~names_tool)))
-    order = {"_untimed": F.col("turn").isNull(), "_plain": F.col("call_id").isNull(), "_one": F.lit(1)}
-    numbered = running_total(
-        store(messages, "messages").withColumns(order),
-        ["conv_id"],
-        ["_untimed", "turn", "_plain", "depth", "call_id", "place", "message"],
-        "_one",
-        "position",
-    )
-    return numbered.select("conv_id", "position", "turn", "role", "call_id", "problems", "message")
+    return messages.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def _earliest(events: DataFrame, kind: str, *columns: str) -> DataFrame:
