@@ -50,7 +50,10 @@ class QueryOutcome:
 
 
 def checked_query(spark: SparkSession, sql_text: str | None, readable: Collection[str] = (MODEL_VIEW,)) -> DataFrame:
-    """The query as a lazy DataFrame. Raises ``QueryRefused``, or Spark's own parse or analysis error."""
+    """The query as a lazy DataFrame. Raises ``QueryRefused``, or Spark's own parse or analysis error.
+
+    ``readable`` lists views by their names, and tables with their catalog and database.
+    """
     if sql_text is None:
         raise QueryRefused("there is no SQL text")
     if not _is_one_query(spark, sql_text):
@@ -101,7 +104,7 @@ def _check_plan(plan, readable: Collection[str]) -> None:
 
 def _name_read(step, kind: str) -> str | None:
     if kind == "LogicalRelation" and step.catalogTable().isDefined():
-        return step.catalogTable().get().identifier().table().lower()
+        return step.catalogTable().get().qualifiedName().lower()
     return step.desc().identifier().unquotedString().lower() if kind == "View" else None
 
 

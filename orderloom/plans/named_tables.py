@@ -17,14 +17,15 @@ NAMES = (RAW_TABLE, MASTER_TABLE, model.MODEL_VIEW)
 
 
 def register_stored(warehouse: Warehouse) -> list[str]:
-    """Enter the warehouse's raw table and master in the catalog, as far as they exist, and return their names."""
+    """Enter the raw table and the master in the catalog, as far as they exist, and return their full names."""
     spark, raw, master = warehouse.spark, landing.raw_table(warehouse), mastering.master_table(warehouse)
     if raw.exists():
         good_lines = f"{raw.folder.open()}/{raw.partition_by}={csv_lines.GOOD}"
         catalog.register_table(spark, RAW_TABLE, good_lines, RAW_CELLS_SCHEMA)
     if master.exists():
         catalog.register_table(spark, MASTER_TABLE, master.folder.open(), master.schema)
-    return [table.folder.name for table in (raw, master) if table.exists()]
+    database = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
+    return [f"{database}.{table.folder.name}" for table in (raw, master) if table.exists()]
 
 
 def build(loads: DataFrame, aliases: DataFrame, warehouse: Warehouse, rules: ModelRules = DEFAULT_RULES) -> None:
