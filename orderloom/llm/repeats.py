@@ -37,6 +37,8 @@ from orderloom.llm.batches import (
 )
 
 WINDOWS_PER_REGION = 1 << 16
+# Periodic text needs a digest for every byte, so the steps that make digests take little text at a time.
+STEP_BYTES = 1 << 19
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 # The smaller side of these joins grows with the corpus, so it is never broadcast. Hashing it partition by
@@ -120,7 +122,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id"
 
 def _suffix_evidence(texts: DataFrame, scale: _Scale) -> DataFrame:
     def suspects() -> DataFrame:
-        samples = store(map_batches(texts, partial(_samples, scale), _EVIDENCE), "samples")
+        # Very long texts are sampled in parts. Their overlaps become suspects, which the suffix array then clears.
+        starts = F.explode(F.sequence(F.lit(0), F.length("text") - scale.window, F.lit(STEP_BYTES)))
+        part = F.substring("text", F.col("start") + 1, STEP_BYTES + scale.window - 1)
+        parts = texts.withColumn("start", starts).withColumn("text", part)
+        samples = store(map_batches(parts, partial(_samples, scale), _EVIDENCE, STEP_BYTES), "samples")
         return _as_spans(_repeated(samples), scale.window)
 
     suspected = texts.join(store_outcome(texts.sparkSession, suspects, "suspects").hint(_HASH_JOIN), "doc")
@@ -132,7 +138,7 @@ def _suffix_evidence(texts: DataFrame, scale: _Scale) -> DataFrame:
     matched = parsed.drop("symbols").join(by_region.hint(_HASH_JOIN), "seq", "left")
     # The extra byte keeps a region of exactly one window from being taken for that window's partner.
     whole = regions.select("doc", "start", F.col("start") + F.length("text"), F.concat("digest", F.lit(b"R")))
-    return map_batches(matched, partial(_windows, scale), _EVIDENCE).union(whole)
+    return map_batches(matched, partial(_windows, scale), _EVIDENCE, STEP_BYTES).union(whole)
 
 
 def _samples(scale: _Scale, batch: pa.RecordBatch) -> Sequence:
@@ -142,7 +148,7 @@ def _samples(scale: _Scale, batch: pa.RecordBatch) -> Sequence:
     first = np.maximum(np.append(0, starts + 1)[:-1], offsets[text])
     end = np.minimum(np.append(starts + scale.sample - 1, len(data))[1:], offsets[text + 1])
     digests = _digests(xxh3_64_digest, data, starts, starts + scale.sample)
-    return _evidence(batch["doc"], offsets, np.zeros(batch.num_rows, int), np.stack([first, end]), digests)
+    return _evidence(batch["doc"], offsets, batch["start"].to_numpy(), np.stack([first, end]), digests)
 
 
 def _regions(scale: _Scale, batch: pa.RecordBatch) -> Sequence:

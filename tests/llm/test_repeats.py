@@ -72,6 +72,12 @@ def test_odd_texts_are_exact(spark):
     assert_like_brute_force(spark, texts, 400)
 
 
+def test_very_long_texts_are_exact_across_their_parts(spark):
+    long = prose(8, 100_000).encode("ascii", "ignore").decode()
+    across = [long[start : start + 400] for start in (repeats.STEP_BYTES - 1, repeats.STEP_BYTES + 500)]
+    assert_like_brute_force(spark, [long, *across, prose(9, 100_000), "ab " * 400_000], 400)
+
+
 def test_split_characters_repeated_rows_null_ids_and_clashing_columns(spark):
     shared, twice = prose(6, 100), prose(7, 100)
     rows = [(1, f"aé{shared}éa"), (2, f"bĩ{shared}èb"), (3, twice), (3, twice), (None, shared)]
