@@ -13,8 +13,10 @@ def gap_period(day: Column | str, gap_days: int) -> Column:
     return F.floor(F.unix_date(day) / (gap_days + 1))
 
 
-def last_before_gap(events: DataFrame, entity: str, day: str, tiebreak: Sequence[str], gap_days: int) -> DataFrame:
-    """The ``tiebreak`` columns of each dated event that no other follows within ``gap_days``.
+def last_before_gap(
+    events: DataFrame, entity: str, day: str, tiebreak: Sequence[str], gap_days: int, with_day: bool = False
+) -> DataFrame:
+    """The ``tiebreak`` columns, and on request the day, of each dated event that no other follows within ``gap_days``.
 
     Events are ordered by day and then ``tiebreak``; null is one entity.
 
@@ -33,5 +35,5 @@ def last_before_gap(events: DataFrame, entity: str, day: str, tiebreak: Sequence
         periods.where(F.col("_first_day").isNotNull())
         .withColumn("_silence", silence)
         .where(F.col("_silence").isNull() | (F.col("_silence") > gap_days))
-        .select(*(F.col("_last")[name].alias(name) for name in tiebreak))
+        .select(*(F.col("_last")[name].alias(name) for name in ([*tiebreak, day] if with_day else tiebreak)))
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.measures import threshold_flag
 from orderloom.operators.dedup import KEY_HASH
+from orderloom.operators.joins import sort_and_mark
 from orderloom.plans import mastering, model, weekly
 from orderloom.plans.model import LABEL, MODEL_SCHEMA
-from orderloom.plans.weekly import WeeklyOrders
+from orderloom.plans.weekly import WEEK, WeeklyOrders, Weeks, week_of
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.warehouse import Warehouse
@@ -43,13 +44,72 @@ def merge_loads(
         stored.create(_named(model.labelled_orders(loads, rules), aliases, loads), _notes(aliases, rules))
         return
     apply_rules(stored, aliases, rules)
-    winners = stored.winners(model.parsed_orders(loads, rules))
+    winners = stored.winners(model.parsed_orders(loads, rules).select("source_id", "order_date", "cells"), loads)
     if touched := weekly.touched_weeks(winners):
-        horizon = range(math.ceil(rules.reorder_days / weekly.DAYS_PER_WEEK) + 1)
-        written = touched | {week - back for week in touched - {None} for back in horizon}
-        needed = written | {week + ahead for week in touched - {None} for ahead in horizon}
-        named = materialize(_named(winners, aliases, winners).withColumn(LABEL, F.lit(0)), "named-winners")
-        stored.rewrite(model.with_reorder_label(stored.with_winners(named, needed), rules), written, winners)
+        _rewrite(stored, winners, touched, stored.crowded_weeks(touched), aliases, rules)
+
+
+def _rewrite(
+    stored: WeeklyOrders,
+    winners: DataFrame,
+    touched: Weeks,
+    crowded: Weeks,
+    aliases: DataFrame | None,
+    rules: ModelRules,
+) -> None:
+    """Write the touched weeks, and the horizon before them, with the winners in place and all labels current.
+
+    Weeks whose horizon holds a crowded week are rebuilt in one shuffle. In the others only the customers
+    of a few scattered moves can be affected, so their orders are patched on the way from file to file.
+    """
+    horizon = math.ceil(rules.reorder_days / weekly.DAYS_PER_WEEK)
+    rebuilt = weekly.widened(crowded, back=horizon)
+    patched = weekly.widened(touched, back=horizon) - rebuilt
+    scattered = weekly.moves(winners).where(weekly.in_weeks(F.col(WEEK), set(touched) - set(crowded)))
+    beaten, new = weekly.beaten_ids(winners), _as_loaded(winners)
+
+    whole = weekly.widened(rebuilt, ahead=horizon)
+    partial = _of_customers(stored.read(weekly.widened(patched, ahead=horizon) - whole), scattered)
+    slim = "customer_id", "order_date", *model.SAME_DAY_ORDER
+    history = stored.read(whole).union(partial).select(*slim).join(beaten, "source_id", "left_anti")
+    history = history.unionByName(model.parse_cells(new, rules).select(*slim))
+    unrepeated = materialize(model.unrepeated_orders(history, rules), "unrepeated")
+
+    kept = _as_loaded(stored.read(rebuilt), "restaurant").join(beaten.toDF("order_id"), "order_id", "left_anti")
+    orders = _rebuilt(kept.unionByName(_named(new, aliases, new)), unrepeated, rules)
+    if patched:
+        orders = orders.unionByName(_patched(stored.read(patched), scattered, unrepeated, rules))
+    stored.rewrite(orders, rebuilt | patched, winners)
+
+
+def _as_loaded(orders: DataFrame, *further: str) -> DataFrame:
+    """The raw rows behind orders, with their week. They are half the size, and the rest can be parsed again."""
+    return orders.select(week_of().alias(WEEK), F.col("source_id").alias("order_id"), "cells.*", *further)
+
+
+def _rebuilt(loads: DataFrame, unrepeated: DataFrame, rules: ModelRules) -> DataFrame:
+    """Typed and labelled orders from the rows of ``_as_loaded``, sorted by week and id."""
+    marks = unrepeated.select(week_of().alias(WEEK), F.col("source_id").alias("order_id"))
+    orders = model.parse_cells(sort_and_mark(loads, marks, [WEEK, "order_id"], "_unrepeated"), rules)
+    label = model.reorder_label(F.col("_unrepeated"), F.lit(rules.label_cutoff))
+    return orders.withColumn(LABEL, label).drop(WEEK, "restaurant_name", "_unrepeated")
+
+
+def _patched(orders: DataFrame, moves: DataFrame, unrepeated: DataFrame, rules: ModelRules) -> DataFrame:
+    """Stored orders after a bounded number of moves, each of which changes at most one other label."""
+    marks = unrepeated.select("source_id", F.lit(True).alias("_unrepeated"))
+    label = model.reorder_label(F.col("_unrepeated"), F.lit(rules.label_cutoff))
+    changed = _of_customers(orders, moves).join(marks, "source_id", "left").where(label != F.col(LABEL))
+    labels = materialize(changed.select("source_id", label.alias("_label")), "labels")
+    kept = orders.join(F.broadcast(moves.select("source_id")), "source_id", "left_anti")
+    relabelled = kept.join(F.broadcast(labels), "source_id", "left")
+    return relabelled.withColumn(LABEL, F.coalesce("_label", LABEL)).drop("_label")
+
+
+def _of_customers(orders: DataFrame, moves: DataFrame) -> DataFrame:
+    """All orders of the customers in ``moves``, null being one, and on a hash collision all those of another."""
+    customers = F.broadcast(moves.select(F.xxhash64("customer_id").alias("_customer")))
+    return orders.join(customers, F.xxhash64("customer_id") == F.col("_customer"), "left_semi")
 
 
 def apply_rules(stored: WeeklyOrders, aliases: DataFrame | None, rules: ModelRules = DEFAULT_RULES) -> bool:

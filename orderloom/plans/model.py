@@ -91,20 +91,28 @@ def with_reorder_label(orders: DataFrame, rules: ModelRules = DEFAULT_RULES) ->
     Orders after the cutoff still count as repeats of earlier ones. Undated orders get 0 and repeat
     nothing. Orders without a customer count as those of one customer.
     """
-    unrepeated = last_before_gap(orders, "customer_id", "order_date", SAME_DAY_ORDER, rules.reorder_days).select(
+    unrepeated = unrepeated_orders(orders, rules).select(
         F.xxhash64("source_id").alias(KEY_HASH), "source_id", F.lit(True).alias("_unrepeated")
     )
-    label = (
-        F.when(F.col("order_date") > _label_cutoff(orders, rules), None)
-        .when(F.col("order_date").isNull() | F.col("_unrepeated"), 0)
-        .otherwise(1)
-    )
+    label = reorder_label(F.col("_unrepeated"), _label_cutoff(orders, rules))
     hashed = orders if KEY_HASH in orders.columns else orders.withColumn(KEY_HASH, F.xxhash64("source_id"))
     # The orders are already sorted on these keys, and the other side grows with them.
     joined = hashed.join(unrepeated.hint("merge"), [KEY_HASH, "source_id"], "left")
     return joined.withColumn(LABEL, label).drop("_unrepeated")
 
 
+def unrepeated_orders(orders: DataFrame, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
+    """``source_id`` and ``order_date`` of the dated orders that no order of the same customer follows in time."""
+    last = last_before_gap(orders, "customer_id", "order_date", SAME_DAY_ORDER, rules.reorder_days, with_day=True)
+    return last.select("source_id", "order_date")
+
+
+def reorder_label(is_unrepeated: Column, cutoff: Column) -> Column:
+    """An order's label, given whether it is one of ``unrepeated_orders``; null counts as no."""
+    day = F.col("order_date")
+    return F.when(day > cutoff, None).when(day.isNull() | is_unrepeated, 0).otherwise(1)
+
+
 def _label_cutoff(orders: DataFrame, rules: ModelRules) -> Column:
     if rules.label_cutoff is not None:
         return F.lit(rules.label_cutoff)

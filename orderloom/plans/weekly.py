@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,11 @@ WEEK = "order_week"
 DAYS_PER_WEEK = 7
 CELLS_TYPE = "struct<{}>".format(", ".join(f"{name}: string" for name in COMPARED_CELLS))
 
+# A week is crowded once the orders that enter or leave it exceed this share of those it holds.
+CROWDED_SHARE = 0.05
+# Bounds what is broadcast about the other weeks. Those that do not fit count as crowded, too.
+MAX_SCATTERED_MOVES = 500_000
+
 # Weeks are numbered from 1970. ``None`` is the partition of the undated orders.
 Weeks = Collection[int | None]
 
@@ -58,19 +63,23 @@ class WeeklyOrders:
 
     def create(self, orders: DataFrame, notes: dict | None = None) -> None:
         """Store the first orders."""
-        draft = self.table.draft(self._by_week(orders), notes)
+        draft = self.table.draft(self.by_week(orders), notes)
         self._enter(draft.rows)
         draft.release()
 
     def restate(self, orders: DataFrame, notes: dict) -> None:
         """Replace all orders by versions with the same ids and dates."""
-        self.table.replace(self._by_week(orders), notes)
+        self.table.replace(self.by_week(orders), notes)
+
+    def winners(self, challengers: DataFrame, loads: DataFrame) -> DataFrame:
+        """The challengers that are new or beat the stored load of their id, with the beaten row in ``replaced``.
 
-    def winners(self, challengers: DataFrame) -> DataFrame:
-        """The challengers that are new or beat the stored load of their id, with the beaten row in ``replaced``."""
-        challengers = materialize(challengers, "challengers")
-        directory = challengers.sparkSession.read.schema(f"source_id string, {WEEK} int").parquet(self.directory)
-        held = self.read(_weeks_in(directory.join(challengers, "source_id", "left_semi").select(WEEK)))
+        ``loads`` are the raw rows behind the challengers. Only stored orders with one of their ids are compared.
+        """
+        ids = loads.select(F.col("order_id").alias("source_id")).distinct()
+        directory = loads.sparkSession.read.schema(f"source_id string, {WEEK} int").parquet(self.directory)
+        known = materialize(directory.join(ids, "source_id", "left_semi"), "known-ids")
+        held = materialize(self.read(_rows_by_week(known)).join(known, "source_id", "left_semi"), "held")
 
         def precedence(cells: str) -> Column:
             return nulls_last_key([F.col(cells)[name] for name in COMPARED_CELLS])
@@ -79,30 +88,63 @@ class WeeklyOrders:
         wins = F.col("replaced").isNull() | (precedence("cells") < precedence("replaced.cells"))
         return materialize(contested.where(wins), "winners")
 
+    def crowded_weeks(self, touched: Mapping[int | None, int]) -> set[int | None]:
+        """Those of ``touched_weeks`` that change too much for their moves to be sent to every task."""
+        sizes = _rows_by_week(self.table.read().where(in_weeks(F.col(WEEK), touched)))
+        crowded, room = set(), MAX_SCATTERED_MOVES
+        for week in sorted(touched, key=touched.get):
+            if touched[week] <= min(room, CROWDED_SHARE * sizes.get(week, 0)):
+                room -= touched[week]
+            else:
+                crowded.add(week)
+        return crowded
+
     def with_winners(self, winners: DataFrame, weeks: Weeks) -> DataFrame:
         """The orders of some weeks once the winners have taken their places."""
         stored = self.read(weeks)
-        beaten = winners.where(F.col("replaced").isNotNull()).select("source_id")
-        return stored.join(beaten, "source_id", "left_anti").union(winners.select(*stored.columns))
+        return stored.join(beaten_ids(winners), "source_id", "left_anti").union(winners.select(*stored.columns))
 
     def rewrite(self, orders: DataFrame, weeks: Weeks, winners: DataFrame) -> None:
-        """Replace some weeks, all at once, by their part of ``orders``, in which ``winners`` are new."""
+        """Replace some weeks, all at once, by ``orders``, which lie in no other and in which ``winners`` are new.
+
+        Each task writes one file for each week that it holds.
+        """
         self._enter(winners)
-        self.table.replace_partitions(self._by_week(orders.where(in_weeks(week_of(), weeks))), weeks)
+        self.table.replace_partitions(self._as_stored(orders), weeks)
+
+    def by_week(self, orders: DataFrame) -> DataFrame:
+        """Bring each week's orders together in as few tasks as their size allows."""
+        return self._as_stored(orders).hint("rebalance", WEEK)
 
     def _enter(self, orders: DataFrame) -> None:
-        orders.select("source_id", week_of().alias(WEEK)).write.parquet(self.directory, mode="append")
+        entries = orders.select("source_id", week_of().alias(WEEK))
+        entries.write.parquet(self.directory, mode="append", compression="zstd")
+
+    def _as_stored(self, orders: DataFrame) -> DataFrame:
+        return orders.withColumn(WEEK, week_of()).select(*StructType.fromDDL(self.table.schema).names)
+
+
+def beaten_ids(winners: DataFrame) -> DataFrame:
+    """The ids of the stored orders that winners replace. Being written out, they have a size that Spark knows."""
+    return materialize(winners.where(F.col("replaced").isNotNull()).select("source_id"), "beaten")
+
+
+def moves(winners: DataFrame) -> DataFrame:
+    """The id, customer and week of each winner, and of each order that a winner replaces."""
+    left = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
+    columns = "source_id", "cells.customer_id", week_of().alias(WEEK)
+    return winners.select(*columns).union(left.select(*columns))
+
 
-    def _by_week(self, orders: DataFrame) -> DataFrame:
-        columns = StructType.fromDDL(self.table.schema).names
-        return orders.withColumn(WEEK, week_of()).select(*columns).hint("rebalance", WEEK)
+def touched_weeks(winners: DataFrame) -> dict[int | None, int]:
+    """The weeks that winners enter, and those that the orders they replace leave, with their numbers of moves."""
+    return _rows_by_week(moves(winners))
 
 
-def touched_weeks(winners: DataFrame) -> set[int | None]:
-    """The weeks that winners enter, and those that the orders they replace leave."""
-    left = winners.where(F.col("replaced").isNotNull()).select(week_of("replaced.order_date"))
-    return _weeks_in(winners.select(week_of()).union(left))
+def widened(weeks: Weeks, back: int = 0, ahead: int = 0) -> set[int | None]:
+    """The weeks with so many before and after each. The undated orders have no neighbours."""
+    return {*weeks, *(week + step for week in weeks if week is not None for step in range(-back, ahead + 1))}
 
 
-def _weeks_in(weeks: DataFrame) -> set[int | None]:
-    return {week for (week,) in weeks.distinct().collect()}
+def _rows_by_week(rows: DataFrame) -> dict[int | None, int]:
+    return dict(rows.groupBy(WEEK).count().collect())

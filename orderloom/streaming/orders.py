@@ -76,10 +76,10 @@ def start_area_lateness(
             deliveries.create(challengers.limit(0), {"late_over_minutes": rules.late_over_minutes})
         if deliveries.table.notes()["late_over_minutes"] != rules.late_over_minutes:
             raise ValueError("the stored windows count lateness by another limit; start in a new warehouse")
-        winners = deliveries.winners(challengers)
+        winners = deliveries.winners(challengers, batch)
         windows.upsert(_add_to_stored(_window_changes(winners), windows, number))
         if touched := weekly.touched_weeks(winners):
-            deliveries.rewrite(deliveries.with_winners(winners, touched), touched, winners)
+            deliveries.rewrite(deliveries.by_week(deliveries.with_winners(winners, touched)), touched, winners)
 
     return sinks.for_each_batch(loads, count, warehouse, AREA_WINDOWS, every)
 

@@ -2,8 +2,10 @@
 
 import json
 import math
+import random
+import uuid
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -140,3 +142,30 @@ def final_plan(result):
     """The text of the physical plan as it was run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark, work):
+    """The bytes that the Spark jobs of ``work()`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+
+
+def many_loads(count, days=140):
+    """Made-up raw rows with ids of their own, spread evenly over the first days of 2026."""
+    chance = random.Random(count)
+
+    def some_load(number):
+        day = datetime(2026, 1, 1) + timedelta(days=number * days // count)
+        customer, area, name = (f"{kind}{chance.randrange(n)}" for kind, n in (("C", count // 4), ("A", 8), ("R", 50)))
+        amount, minutes = str(chance.randrange(900)), str(chance.randrange(70))
+        return load(f"K{number:06}", f"{day:%Y-%m-%d}", customer, area, name, amount, minutes, day)
+
+    return [some_load(number) for number in range(count)]

@@ -6,12 +6,22 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.plans import incremental, mastering, model
+from orderloom.plans import incremental, mastering, model, weekly
 from orderloom.plans.model import LABEL
 from orderloom.queries import plain_sql
 from orderloom.settings import ModelRules
 from tests import odd_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, frame, load, rule, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    load,
+    many_loads,
+    rule,
+    shuffled_bytes,
+    write_tables,
+)
 
 RULES = [rule(1, "fig tre", "Fig Tree")]
 
@@ -73,6 +83,24 @@ def test_small_batches_stay_exact(spark, tmp_path, warehouse, no_broadcasts):
         assert_matches_sql(stored.read().drop("cells"), data_dir, plain_sql.load("merge_new_loads"))
 
 
+@pytest.mark.parametrize("room, most_bytes", [(None, 400_000), (20, 1_600_000)])
+def test_scattered_corrections_do_not_shuffle_the_stored_orders(
+    spark, tmp_path, warehouse, monkeypatch, room, most_bytes
+):
+    if room:
+        monkeypatch.setattr(weekly, "MAX_SCATTERED_MOVES", room)
+    history = many_loads(10_000)
+    moved = [load(late[0], early[1], early[2]) for early, late in zip(history[::400], history[3000::400])]
+    history += [load("a", "2026-01-05", None), load("b", "2026-01-06", "X"), load("c", "2026-02-05", "X")]
+    batch = [*moved, load("d", "2026-02-04", None), load("c", "2026-02-05", "W"), load("e", None)]
+    data_dir = write_tables(tmp_path / "data", orders_raw=history + batch)
+    stored = incremental.merged_model(warehouse)
+    incremental.merge_loads(stored, frame(spark, "orders_raw", history), None)
+    shuffled = shuffled_bytes(spark, lambda: incremental.merge_loads(stored, frame(spark, "orders_raw", batch), None))
+    assert_matches_sql(stored.read().drop("cells"), data_dir, plain_sql.load("merge_new_loads"))
+    assert 0 < shuffled < most_bytes
+
+
 def test_one_day_reads_and_writes_only_the_weeks_around_it(spark, warehouse):
     history = [load(f"K{n}", (date(2026, 1, 1) + timedelta(days=n)).isoformat(), f"C{n % 40}") for n in range(180)]
     stored, week = incremental.merged_model(warehouse), (date(2026, 4, 1) - date(1970, 1, 1)).days // 7
