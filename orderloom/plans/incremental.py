@@ -12,20 +12,23 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import threshold_flag
 from orderloom.operators.dedup import KEY_HASH
 from orderloom.operators.joins import sort_and_mark
 from orderloom.plans import mastering, model, weekly
 from orderloom.plans.model import LABEL, MODEL_SCHEMA
-from orderloom.plans.weekly import WEEK, WeeklyOrders, Weeks, week_of
+from orderloom.plans.weekly import PREVIOUS, WEEK, WeeklyOrders, Weeks, week_of
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.warehouse import Warehouse
 
+# The columns that depend on aliases and rules.
+RULED = ("restaurant", "is_late", LABEL)
+_RULED_TYPE = f"struct<restaurant: string, is_late: int, {LABEL}: int>"
+
 
 def merged_model(warehouse: Warehouse, name: str = "orders_merged") -> WeeklyOrders:
     """A stored model that batches can be merged into."""
-    return WeeklyOrders.at(warehouse, name, MODEL_SCHEMA)
+    return WeeklyOrders.at(warehouse, name, f"{MODEL_SCHEMA}, {PREVIOUS} {_RULED_TYPE}")
 
 
 @scratch_scope()
@@ -90,9 +93,12 @@ def _as_loaded(orders: DataFrame, *further: str) -> DataFrame:
 def _rebuilt(loads: DataFrame, unrepeated: DataFrame, rules: ModelRules) -> DataFrame:
     """Typed and labelled orders from the rows of ``_as_loaded``, sorted by week and id."""
     marks = unrepeated.select(week_of().alias(WEEK), F.col("source_id").alias("order_id"))
-    orders = model.parse_cells(sort_and_mark(loads, marks, [WEEK, "order_id"], "_unrepeated"), rules)
+    spelling = F.trim("restaurant_name")
+    slim = loads.withColumn("restaurant", F.nullif("restaurant", spelling))
+    orders = model.parse_cells(sort_and_mark(slim, marks, [WEEK, "order_id"], "_unrepeated"), rules)
     label = model.reorder_label(F.col("_unrepeated"), F.lit(rules.label_cutoff))
-    return orders.withColumn(LABEL, label).drop(WEEK, "restaurant_name", "_unrepeated")
+    orders = orders.withColumns({LABEL: label, "restaurant": F.coalesce("restaurant", spelling)})
+    return orders.drop(WEEK, "restaurant_name", "_unrepeated")
 
 
 def _patched(orders: DataFrame, moves: DataFrame, unrepeated: DataFrame, rules: ModelRules) -> DataFrame:
@@ -117,13 +123,24 @@ def apply_rules(stored: WeeklyOrders, aliases: DataFrame | None, rules: ModelRul
     notes = _notes(aliases, rules)
     if stored.table.notes() == notes:
         return False
-    is_late = threshold_flag(F.col("delivery_minutes"), rules.late_over_minutes)
-    orders = stored.read().drop("restaurant")
-    orders = orders.withColumns({"restaurant_name": F.col("cells.restaurant_name"), "is_late": is_late})
-    stored.restate(_named(model.with_reorder_label(orders, rules), aliases, orders), notes)
+    orders = stored.read()
+    # Most orders go by their own spelling, which need not be shuffled twice.
+    spelling, old_name = F.trim("cells.restaurant_name"), F.col(PREVIOUS)["restaurant"]
+    previous = F.struct(*RULED).withField("restaurant", F.nullif("restaurant", spelling))
+    loads = _as_loaded(orders.withColumn(PREVIOUS, previous), PREVIOUS)
+    restated = _rebuilt(_named(loads, aliases, loads), model.unrepeated_orders(orders, rules), rules)
+    previous = F.col(PREVIOUS).withField("restaurant", F.coalesce(old_name, spelling))
+    stored.restate(restated.withColumn(PREVIOUS, previous), notes)
     return True
 
 
+def change_rules(stored: WeeklyOrders, aliases: DataFrame | None, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
+    """Call ``apply_rules``, and return the stored orders with their earlier ``RULED`` columns in ``PREVIOUS``."""
+    if apply_rules(stored, aliases, rules):
+        return stored.table.read().drop(WEEK)
+    return stored.read().withColumn(PREVIOUS, F.struct(*RULED))
+
+
 def _notes(aliases: DataFrame | None, rules: ModelRules) -> dict:
     if rules.label_cutoff is None:
         raise ValueError("a merged model needs a fixed label cutoff")

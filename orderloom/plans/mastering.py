@@ -57,7 +57,8 @@ def name_orders(
     spellings = traffic.groupBy("restaurant_name").count()
     counts = spellings.groupBy(match_key("restaurant_name").alias("match_key")).agg(F.sum("count").alias("count"))
     keyed = orders.withColumn("match_key", match_key(spelling))
-    ruled = lookup(keyed, winning_rules(aliases), ["match_key"], key_counts=counts)
+    rules = winning_rules(aliases).drop("winning_rule_id")
+    ruled = lookup(keyed, rules, ["match_key"], key_counts=counts, store_dimension=True)
     return ruled.select(*orders.columns, _golden_name(spelling).alias(name))
 
 

@@ -16,6 +16,7 @@ from orderloom.sources.stored import StoredTable
 from orderloom.sources.warehouse import Warehouse
 
 WEEK = "order_week"
+PREVIOUS = "previous"
 DAYS_PER_WEEK = 7
 CELLS_TYPE = "struct<{}>".format(", ".join(f"{name}: string" for name in COMPARED_CELLS))
 
@@ -45,6 +46,8 @@ class WeeklyOrders:
     A copy of an order may carry any date, so a slim directory of ids and weeks tells where to look for
     the stored one. The directory is only ever appended to, and before the orders are written. A stale
     or doubled entry merely costs reading a week.
+
+    A table may have a column ``PREVIOUS`` for what a restatement replaced. It is null in weeks written otherwise.
     """
 
     table: StoredTable
@@ -59,7 +62,7 @@ class WeeklyOrders:
     def read(self, weeks: Weeks | None = None) -> DataFrame:
         """All orders, or those of some weeks."""
         orders = self.table.read()
-        return (orders if weeks is None else orders.where(in_weeks(F.col(WEEK), weeks))).drop(WEEK)
+        return (orders if weeks is None else orders.where(in_weeks(F.col(WEEK), weeks))).drop(WEEK, PREVIOUS)
 
     def create(self, orders: DataFrame, notes: dict | None = None) -> None:
         """Store the first orders."""
@@ -68,8 +71,8 @@ class WeeklyOrders:
         draft.release()
 
     def restate(self, orders: DataFrame, notes: dict) -> None:
-        """Replace all orders by versions with the same ids and dates."""
-        self.table.replace(self.by_week(orders), notes)
+        """Replace all orders by versions with the same ids and dates. As in ``rewrite``, they are not shuffled."""
+        self.table.replace(self._as_stored(orders), notes)
 
     def winners(self, challengers: DataFrame, loads: DataFrame) -> DataFrame:
         """The challengers that are new or beat the stored load of their id, with the beaten row in ``replaced``.
@@ -121,7 +124,10 @@ class WeeklyOrders:
         entries.write.parquet(self.directory, mode="append", compression="zstd")
 
     def _as_stored(self, orders: DataFrame) -> DataFrame:
-        return orders.withColumn(WEEK, week_of()).select(*StructType.fromDDL(self.table.schema).names)
+        schema = StructType.fromDDL(self.table.schema)
+        if PREVIOUS in schema.names and PREVIOUS not in orders.columns:
+            orders = orders.withColumn(PREVIOUS, F.lit(None).cast(schema[PREVIOUS].dataType))
+        return orders.withColumn(WEEK, week_of()).select(*schema.names)
 
 
 def beaten_ids(winners: DataFrame) -> DataFrame:

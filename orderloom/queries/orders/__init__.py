@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans import dashboard, incremental, model, named_tables, orphans, publishing, quality
+from orderloom.plans.weekly import PREVIOUS
 from orderloom.settings import DEFAULT_RULES, ModelRules
 from orderloom.sources import catalog
-from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_orders_and_aliases, read_table
 from orderloom.sources.warehouse import Warehouse
 
@@ -106,10 +106,9 @@ def apply_rule_changes(
     raw, aliases = read_orders_and_aliases(spark, data_dir)
     stored = incremental.merged_model(Warehouse.open(spark, warehouse_dir))
     incremental.merge_loads(stored, raw, aliases.where(F.col("added_at") < old_aliases_before), old_rules)
-    old = stored.read().select("source_id", "restaurant", "is_late", model.LABEL)
-    old = materialize(old.toDF("source_id", "old_restaurant", "old_is_late", "old_label"), "old-values")
-    incremental.apply_rules(stored, aliases, new_rules)
-    return stored.read().drop("cells").join(old, "source_id")
+    restated = incremental.change_rules(stored, aliases, new_rules)
+    old = zip(("old_restaurant", "old_is_late", "old_label"), incremental.RULED)
+    return restated.withColumns({name: F.col(PREVIOUS)[field] for name, field in old}).drop("cells", PREVIOUS)
 
 
 def catalog_named_tables(

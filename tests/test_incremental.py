@@ -8,13 +8,14 @@ import pytest
 
 from orderloom.plans import incremental, mastering, model, weekly
 from orderloom.plans.model import LABEL
-from orderloom.queries import plain_sql
+from orderloom.queries import orders, plain_sql
 from orderloom.settings import ModelRules
 from tests import odd_tables
 from tests.support import (
     add_file,
     assert_matches_sql,
     assert_rows,
+    final_plan,
     frame,
     load,
     many_loads,
@@ -136,6 +137,23 @@ def test_a_merge_under_new_rules_equals_a_fresh_build(spark, warehouse, rules, a
     assert not incremental.apply_rules(stored, aliases, rules)
 
 
+def test_a_change_of_rules_shuffles_little_and_reads_old_values_without_a_join(spark, tmp_path):
+    data_dir = write_tables(tmp_path, orders_raw=many_loads(10_000), restaurant_aliases=[rule(1, "r1", "R2")])
+    results = []
+    shuffled = shuffled_bytes(spark, lambda: results.append(orders.apply_rule_changes(spark, data_dir)))
+    assert_matches_sql(results[0], data_dir, plain_sql.load("apply_rule_changes"))
+    assert "Join" not in final_plan(results[0])
+    assert 0 < shuffled < 3_000_000
+
+
+def test_old_values_are_the_current_ones_if_the_rules_stay(spark, warehouse):
+    stored, aliases = incremental.merged_model(warehouse), frame(spark, "restaurant_aliases", RULES)
+    incremental.merge_loads(stored, frame(spark, "orders_raw", [load("K", name=" Fig Tre")]), None)
+    for old_name in ("Fig Tre", "Fig Tree"):
+        changed = incremental.change_rules(stored, aliases)
+        assert_rows(changed.select("restaurant", "previous.*"), [("Fig Tree", old_name, 0, 0)])
+
+
 def test_a_moving_cutoff_cannot_be_merged(spark, warehouse):
     table, loads = incremental.merged_model(warehouse), frame(spark, "orders_raw", [])
     with pytest.raises(ValueError, match="fixed label cutoff"):
