@@ -11,6 +11,11 @@ KEY_HASH = "key_hash"
 COPIES_PER_CHUNK = 10_000
 
 
+def key_hash(*key: str) -> Column:
+    """A 24-bit hash. That tells a task's rows apart, and any further random byte would be shuffled uncompressed."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 40)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order, with the key's hash added as ``KEY_HASH``.
 
@@ -22,7 +27,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     ids like ``ORD-0000001234`` hardly differ there.
     """
     place = F.row_number().over(Window.partitionBy(KEY_HASH, *key).orderBy(*order))
-    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*key))
+    hashed = rows.withColumn(KEY_HASH, key_hash(*key))
     return hashed.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

@@ -25,11 +25,10 @@ def last_before_gap(
     an entity that owns most of the events.
     """
     period = gap_period(day, gap_days)
-    # The hash leads both sorts, which compare it far faster than ids with a long common prefix.
-    periods = events.groupBy(F.xxhash64(entity).alias("_hash"), entity, period.alias("_period")).agg(
+    periods = events.groupBy(entity, period.alias("_period")).agg(
         F.min(day).alias("_first_day"), F.max(F.struct(day, *tiebreak)).alias("_last")
     )
-    resumes = F.lead("_first_day").over(Window.partitionBy("_hash", entity).orderBy("_period"))
+    resumes = F.lead("_first_day").over(Window.partitionBy(entity).orderBy("_period"))
     silence = F.datediff(resumes, F.col("_last")[day])
     return (
         periods.where(F.col("_first_day").isNotNull())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.measures import threshold_flag
 from orderloom.functions.parsing import month_key, parse_date, parse_money, parse_quantity
 from orderloom.functions.text import standard_area
-from orderloom.operators.dedup import KEY_HASH, first_per_key
+from orderloom.operators.dedup import KEY_HASH, first_per_key, key_hash
 from orderloom.operators.gaps import last_before_gap
 from orderloom.plans import mastering
 from orderloom.settings import DEFAULT_RULES, ModelRules
@@ -92,10 +92,10 @@ def with_reorder_label(orders: DataFrame, rules: ModelRules = DEFAULT_RULES) ->
     nothing. Orders without a customer count as those of one customer.
     """
     unrepeated = unrepeated_orders(orders, rules).select(
-        F.xxhash64("source_id").alias(KEY_HASH), "source_id", F.lit(True).alias("_unrepeated")
+        key_hash("source_id").alias(KEY_HASH), "source_id", F.lit(True).alias("_unrepeated")
     )
     label = reorder_label(F.col("_unrepeated"), _label_cutoff(orders, rules))
-    hashed = orders if KEY_HASH in orders.columns else orders.withColumn(KEY_HASH, F.xxhash64("source_id"))
+    hashed = orders if KEY_HASH in orders.columns else orders.withColumn(KEY_HASH, key_hash("source_id"))
     # The orders are already sorted on these keys, and the other side grows with them.
     joined = hashed.join(unrepeated.hint("merge"), [KEY_HASH, "source_id"], "left")
     return joined.withColumn(LABEL, label).drop("_unrepeated")

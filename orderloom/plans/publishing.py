@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.measures import sum_rupees
+from orderloom.operators.blocks import gather_by
 from orderloom.plans import quality
 from orderloom.plans.model import LABEL, MODEL_COLUMNS, MODEL_SCHEMA, MODEL_VIEW
 from orderloom.settings import DEFAULT_RULES, ModelRules
@@ -86,8 +87,8 @@ def publish(
 
 
 def _draft(orders: DataFrame, warehouse: Warehouse, rules: ModelRules) -> Draft:
-    # Without the rebalance, every task would write a small file for every month.
-    by_month = orders.select(*MODEL_COLUMNS).hint("rebalance", "order_month")
+    # Unless the months are gathered, every task would write a small file for every month.
+    by_month = gather_by(orders.select(*MODEL_COLUMNS), "order_month", "order_id")
     return model_table(warehouse).draft(by_month, {"rules": rules.to_json()})
 
 

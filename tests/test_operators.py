@@ -8,6 +8,7 @@ from itertools import combinations, groupby, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators.blocks import gather_by
 from orderloom.operators.dedup import repeat_rows
 from orderloom.operators.edit_distance import one_edit_pairs
 from orderloom.operators.gaps import last_before_gap
@@ -185,3 +186,15 @@ def test_flag_one_in_is_exact_and_repeatable(spark, monkeypatch, count, one_in):
     first = chosen(1)
     monkeypatch.setattr("orderloom.operators.sampling.MAX_SAMPLE_ROWS", 1)
     assert first[0] == count // one_in and chosen(7) == first
+
+
+@pytest.mark.parametrize("count, held_bytes", [(0, 1), (50_000, 1), (500, 10**6)])
+def test_gathering_keeps_every_row_and_brings_values_together(spark, count, held_bytes):
+    # The text that is not UTF-8 is made up for the test.
+    text = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN '' WHEN 2 THEN string(X'FF41') ELSE string(id % 70) END AS text"
+    rows = spark.range(count, numPartitions=2).selectExpr("nullif(id % 3, 0) AS part", text, "struct(id % 9) AS cells")
+    gathered = gather_by(rows, "part", "text", held_bytes)
+    assert gathered.dtypes == rows.dtypes
+    readable = "part", "hex(text)", "cells.*"
+    assert_rows(gathered.selectExpr(*readable), rows.selectExpr(*readable).collect())
+    assert gathered.selectExpr("part", "spark_partition_id()").distinct().count() == min(count, 3)

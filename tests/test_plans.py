@@ -6,16 +6,35 @@ from itertools import combinations
 import pytest
 
 from orderloom.plans import mastering, model, stewardship
-from orderloom.queries import assistant, delivery, feed, orders, restaurants, retention
+from orderloom.queries import assistant, delivery, feed, orders, plain_sql, restaurants, retention
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import read_orders_and_aliases
-from tests.support import assert_rows, final_plan, frame, load
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    frame,
+    load,
+    many_loads,
+    shuffled_bytes,
+    write_tables,
+)
 
 
 def raw_scans(plan):
     return re.findall(r"FileScan parquet \[order_id#", plan)
 
 
+def shuffled_per_load(spark, folder, job, count=10_000):
+    """The bytes that a job shuffles for each raw row, on the way to the result that its SQL states."""
+    data_dir, sql = write_tables(folder, orders_raw=many_loads(count)), plain_sql.load(job.__name__)
+    return shuffled_bytes(spark, lambda: assert_matches_sql(job(spark, data_dir), data_dir, sql)) / count
+
+
+def test_publishing_two_versions_shuffles_little_for_each_load(spark, tmp_path):
+    assert 0 < shuffled_per_load(spark, tmp_path, orders.gated_publish) < 260
+
+
 @pytest.mark.parametrize("job", [orders.clean_orders, retention.reorder_by_lateness, orders.dashboard_summary])
 def test_the_model_scans_and_shuffles_whole_rows_once(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
