@@ -1,8 +1,8 @@
-"""Bringing rows together by a column of few values, such as the one that a table is partitioned by."""
+"""Arrow steps of bounded memory that make rows smaller or fewer before Spark shuffles them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,3 +46,20 @@ def gather_by(rows: DataFrame, column: str, order: str, held_bytes: int = HELD_B
                 yield from pq.ParquetFile(pa.BufferReader(block.as_buffer())).iter_batches(use_threads=False)
 
     return rows.mapInArrow(pack, schema).hint("rebalance", "value").mapInArrow(unpack, rows.schema)
+
+
+def sum_within_batches(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the other columns, bigints or doubles, over the rows of one Arrow batch that have equal keys.
+
+    This thins out common keys like Spark's partial aggregation, but never spills when most keys are rare.
+    Each batch is sorted by the keys, the last one first, as similar neighbours compress better in a shuffle.
+    """
+    names, terms = rows.columns, [name for name in rows.columns if name not in keys]
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in terms])
+            sums = sums.sort_by([(name, "ascending") for name in reversed(keys)])
+            yield from pa.table({name: sums[name if name in keys else f"{name}_sum"] for name in names}).to_batches()
+
+    return rows.mapInArrow(add_up, rows.schema)

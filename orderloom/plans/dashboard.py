@@ -5,39 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.measures import flag_pct, sum_rupees
+from orderloom.functions.measures import percent, to_paise
+from orderloom.operators.blocks import sum_within_batches
+from orderloom.operators.joins import shuffle_partitions
 from orderloom.plans.model import LABEL
 
 DIMENSIONS = ("order_month", "area", "restaurant")
-GRAINS = {
-    "total": (),
-    "month": ("order_month",),
-    "area": ("area",),
-    "restaurant": ("restaurant",),
-    "month_area": ("order_month", "area"),
-    "month_restaurant": ("order_month", "restaurant"),
-}
+# Each grain over all months, and the same grain month by month.
+GRAINS = {"total": "month", "area": "month_area", "restaurant": "month_restaurant"}
 
 
 def summarize(orders: DataFrame) -> DataFrame:
     """Orders, exact customers, revenue, delivery time, late share and reorder rate for each grain.
 
-    ``grain`` tells a subtotal's null from a null month or area. The distinct count shuffles by
-    group and customer together, so even the grand total is spread over all tasks.
+    ``grain`` tells a subtotal's null from a null month or area. Sums are shuffled without customers, at
+    the finest level. Customers are shuffled without sums, once per grain of ``GRAINS`` with the set of
+    their months, so even the grand total is spread over all tasks.
     """
-    grain = F.coalesce(*(F.when(F.grouping_id() == _grouping_id(used), name) for name, used in GRAINS.items()))
-    groups = orders.groupingSets([list(used) for used in GRAINS.values()], *DIMENSIONS).agg(
-        grain.alias("grain"),
-        F.count("*").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        sum_rupees("amount_inr").alias("revenue_inr"),
-        F.avg("delivery_minutes").alias("avg_delivery_min"),
-        flag_pct("is_late").alias("late_pct"),
-        flag_pct(LABEL).alias("reorder_rate_pct"),
+    month, area, restaurant = map(F.col, DIMENSIONS)
+    grain, customer = F.col("grain"), F.col("customer_id")
+    is_sum = grain.isNull()
+    measures = {
+        "paise": to_paise(F.col("amount_inr")),
+        "minutes": F.col("delivery_minutes"),
+        "late": F.col("is_late"),
+        "repeats": F.col(LABEL),
+    }
+    entries = orders.select(*DIMENSIONS, customer, *(value.alias(name) for name, value in measures.items()))
+    entries = entries.withColumn("grain", F.explode(F.lit([*GRAINS, None]))).where(is_sum | customer.isNotNull())
+    terms = {name: F.col(name).cast("double") for name in measures} | {"orders": F.lit(1).cast("bigint")}
+    terms |= {f"{name}_known": F.col(name).isNotNull().cast("bigint") for name in measures}
+    keys = {
+        "customer": F.when(~is_sum, customer),
+        "own_restaurant": F.when(is_sum | (grain == "restaurant"), restaurant),
+        "own_area": F.when(is_sum | (grain == "area"), area),
+        "grain": grain,
+    }
+    entries = entries.withColumns(keys | {name: F.when(is_sum, term) for name, term in terms.items()})
+    thinned = sum_within_batches(entries.select(*keys, month, *terms), [*keys, "order_month"])
+    # Each order makes several entries, so they get as many times the tasks.
+    parts = (
+        thinned.repartition((len(GRAINS) + 1) * shuffle_partitions(orders), *keys)
+        .groupBy(*keys, F.when(is_sum, month).alias("own_month"))
+        .agg(F.collect_set(F.struct(month)).alias("months"), *(F.sum(name).alias(name) for name in terms))
     )
-    return groups.select("grain", *(name for name in groups.columns if name != "grain"))
 
-
-def _grouping_id(used: tuple[str, ...]) -> int:
-    """Spark's number for a grouping set: one bit per dimension, set where it is summed over."""
-    return sum(1 << place for place, name in enumerate(reversed(DIMENSIONS)) if name not in used)
+    # A part counts once for each of its months and once, under a null ``period``, for all of them together.
+    level, period = F.col("level"), F.col("period")
+    spread = parts.withColumn("level", F.explode(F.when(is_sum, F.lit([*GRAINS])).otherwise(F.array(grain))))
+    spread = spread.withColumn("period", F.explode(F.concat("months", F.array(F.lit(None)))))
+    monthly = F.coalesce(*(F.when(level == name, by_month) for name, by_month in GRAINS.items()))
+    return spread.groupBy(
+        F.when(period.isNull(), level).otherwise(monthly).alias("grain"),
+        period["order_month"].alias("order_month"),
+        F.when(level == "area", F.col("own_area")).alias("area"),
+        F.when(level == "restaurant", F.col("own_restaurant")).alias("restaurant"),
+    ).agg(
+        F.sum("orders").alias("orders"),
+        F.count("customer").alias("customers"),
+        (F.sum("paise") / 100).alias("revenue_inr"),
+        F.try_divide(F.sum("minutes"), F.sum("minutes_known")).alias("avg_delivery_min"),
+        percent(F.sum("late"), F.sum("late_known")).alias("late_pct"),
+        percent(F.sum("repeats"), F.sum("repeats_known")).alias("reorder_rate_pct"),
+    )

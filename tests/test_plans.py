@@ -35,6 +35,10 @@ def test_publishing_two_versions_shuffles_little_for_each_load(spark, tmp_path):
     assert 0 < shuffled_per_load(spark, tmp_path, orders.gated_publish) < 260
 
 
+def test_the_dashboard_does_not_shuffle_sums_for_each_customer_and_grain(spark, tmp_path):
+    assert 0 < shuffled_per_load(spark, tmp_path, orders.dashboard_summary) < 200
+
+
 @pytest.mark.parametrize("job", [orders.clean_orders, retention.reorder_by_lateness, orders.dashboard_summary])
 def test_the_model_scans_and_shuffles_whole_rows_once(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
