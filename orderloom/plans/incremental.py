@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.blocks import gather_by
 from orderloom.operators.dedup import KEY_HASH
 from orderloom.operators.joins import sort_and_mark
 from orderloom.plans import mastering, model, weekly
@@ -44,7 +45,8 @@ def merge_loads(
     weeks are rewritten, the horizon after them is read, and all other weeks are left alone.
     """
     if not stored.table.exists():
-        stored.create(_named(model.labelled_orders(loads, rules), aliases, loads), _notes(aliases, rules))
+        named = _named(_as_loaded(model.labelled_orders(loads, rules), LABEL), aliases, loads)
+        stored.create(model.parse_cells(gather_by(named, WEEK, "order_id"), rules), _notes(aliases, rules))
         return
     apply_rules(stored, aliases, rules)
     winners = stored.winners(model.parsed_orders(loads, rules).select("source_id", "order_date", "cells"), loads)

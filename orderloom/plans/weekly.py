@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.blocks import gather_by
 from orderloom.operators.dedup import nulls_last_key
 from orderloom.plans.model import COMPARED_CELLS
 from orderloom.sources.scratch import materialize
@@ -65,8 +66,8 @@ class WeeklyOrders:
         return (orders if weeks is None else orders.where(in_weeks(F.col(WEEK), weeks))).drop(WEEK, PREVIOUS)
 
     def create(self, orders: DataFrame, notes: dict | None = None) -> None:
-        """Store the first orders."""
-        draft = self.table.draft(self.by_week(orders), notes)
+        """Store the first orders. As in ``rewrite``, they are not shuffled."""
+        draft = self.table.draft(self._as_stored(orders), notes)
         self._enter(draft.rows)
         draft.release()
 
@@ -117,7 +118,7 @@ class WeeklyOrders:
 
     def by_week(self, orders: DataFrame) -> DataFrame:
         """Bring each week's orders together in as few tasks as their size allows."""
-        return self._as_stored(orders).hint("rebalance", WEEK)
+        return gather_by(self._as_stored(orders), WEEK, "source_id")
 
     def _enter(self, orders: DataFrame) -> None:
         entries = orders.select("source_id", week_of().alias(WEEK))

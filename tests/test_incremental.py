@@ -52,6 +52,14 @@ def test_merging_odd_batches(spark, tmp_path, warehouse):
     assert stored_files(warehouse) == files
 
 
+def test_a_first_batch_is_not_shuffled_at_the_width_of_the_stored_rows(spark, tmp_path, warehouse):
+    loads, stored = many_loads(10_000), incremental.merged_model(warehouse)
+    shuffled = shuffled_bytes(spark, lambda: incremental.merge_loads(stored, frame(spark, "orders_raw", loads), None))
+    labels = stored.read().select("source_id", "customer_id", "order_date", LABEL)
+    assert_matches_sql(labels, write_tables(tmp_path / "in", orders_raw=loads), plain_sql.load("stream_reorder_labels"))
+    assert 0 < shuffled < 1_450_000
+
+
 def test_a_correction_moves_labels_between_customers_and_empties_its_week(spark, warehouse):
     earlier = [
         load("loses", "2026-01-01", "C2"),
