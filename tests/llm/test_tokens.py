@@ -1,6 +1,7 @@
 """Token counts and ids, against the tokenizers library."""
 
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,22 @@ def test_ids_equal_the_librarys_while_the_memory_fills_and_empties(name, monkeyp
         assert [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])] == library_ids(name, texts)
 
 
+def test_plain_words_are_merged_without_being_normalised_and_split(monkeypatch):
+    path = tokens.tokenizer_file(queries.PACKING_TOKENIZER)
+    encoder, tokenizer = tokens.Encoder.from_file(path), Mock(wraps=Tokenizer.from_file(path))
+    monkeypatch.setattr(tokens, "_load", lambda _: tokenizer)
+    text = "Plain WORDS, then?!\n  it's naïve unheardofword."
+    assert [encoder.encode(pa.array([text]))[0].tolist()] == library_ids(queries.PACKING_TOKENIZER, [text])
+    assert [call.args[0].split() for call in tokenizer.encode.call_args_list[1:]] == [["it's", "naïve"]]
+
+
+def test_an_added_token_inside_a_plain_word_is_still_found(tmp_path):
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_file(queries.PACKING_TOKENIZER))
+    tokenizer.add_tokens(["zqz"])
+    tokenizer.save(path := str(tmp_path / "added.json"))
+    assert tokens.Encoder.from_file(path).encode(pa.array(["azqzb"]))[0].tolist() == tokenizer.encode("azqzb").ids
+
+
 def test_a_vocabulary_string_that_merges_cannot_reach_is_no_shortcut(spark, tmp_path):
     vocabulary = {"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4, "abc": 5}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
