@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and drop the documents of which nothing is left."""
-    cut = repeats.remove_repeats(docs, min_bytes=400)
+    """Cut out every passage of 400 bytes or 50 words that occurs twice, and drop the documents with nothing left."""
+    cut = repeats.remove_repeats(docs, min_bytes=400, min_words=50)
     untouched, row, text = F.size("spans") == 0, F.col("row"), F.col("kept_text")
     shortened = row.withField("text", text).withField("n_chars", F.length(text).cast("bigint"))
     remaining = cut.where(untouched | text.rlike(r"\S"))
@@ -43,8 +43,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return _without(docs, decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item, or held one before they were shortened.
+
+    An item that several documents quote may have been cut as a repeat, while its answer still stands nearby.
+    """
+    texts = docs.select("doc_id", "text")
+    texts = texts.union(_originals_of_changed(texts, read_corpus_table(spark, sf_dir, "documents")))
+    return _without(docs, decontamination.find_leaks(texts, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +79,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def _originals_of_changed(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    now, before = (rows.select("doc_id", F.xxhash64("text").alias("digest")) for rows in (docs, originals))
+    changed = store(now.join(before, now.columns, "left_anti").select("doc_id"), "changed")
+    return store(originals.select("doc_id", "text").join(changed, "doc_id", "left_semi"), "originals")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     # Stored, the ids have a known size, so Spark shuffles the documents only if there are many.
     ids = store(rejected.select("doc_id"), "rejected")

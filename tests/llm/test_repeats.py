@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -33,6 +34,18 @@ def brute_force(texts, size):
         yield [(run[0], run[-1] + 1) for run in runs], bytes(b for b, gone in zip(data, covered) if not gone)
 
 
+def bytes_of_repeated_words(texts, count):
+    """Per text, the places of the bytes in runs of words that repeated windows of ``count`` words cover."""
+    found = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    windows = [list(zip(*([word[0] for word in own[shift:]] for shift in range(count)))) for own in found]
+    counts = Counter(window for own in windows for window in own)
+    for own, own_windows in zip(found, windows):
+        starts = [start for start, window in enumerate(own_windows) if counts[window] > 1]
+        covered = {start + shift for start in starts for shift in range(count)}
+        runs = [list(run) for gone, run in groupby(range(len(own)), covered.__contains__) if gone]
+        yield {place for run in runs for place in range(own[run[0]].start(), own[run[-1]].end())}
+
+
 def assert_like_brute_force(spark, texts, size):
     result = repeats.remove_repeats(documents(spark, texts), size).collect()
     found = {row.row.doc_id: ([tuple(span) for span in row.spans], bytes(row.kept_bytes)) for row in result}
@@ -62,6 +75,27 @@ def test_overlapping_excerpts_of_every_length_are_exact(spark, many_slices, size
     assert_like_brute_force(spark, ["".join(excerpt() for _ in range(draw.randint(1, 3))) for _ in range(45)], size)
 
 
+@pytest.mark.parametrize("count", [3, 50])
+def test_repeats_by_words_are_added_exactly_to_those_by_bytes(spark, many_slices, count):
+    draw, source = random.Random(count), [word[:4] for word in prose(count, 60 * count).split()]
+
+    def excerpt():
+        start = draw.randrange(len(source))
+        chosen = source[start : start + draw.randint(count // 2, 2 * count)]
+        return "".join(word + draw.choice([" ", " ", " ", "\n", "\t ", "\r\n"]) for word in chosen)
+
+    texts = ["".join(excerpt() for _ in range(draw.randint(1, 3))) for _ in range(45)]
+    texts += [None, "", " " * 300, "a " * count, "b " * (count + 1), "c d " * 9000, "é" * 300]
+    texts += [prose(10, 70_000), "start " + prose(10, 70_000), prose(10, count), prose(10, count - 1)]
+    result = repeats.find_repeats(documents(spark, texts), 400, min_words=count).collect()
+    expected = {}
+    for doc, ((spans, _), places) in enumerate(zip(brute_force(texts, 400), bytes_of_repeated_words(texts, count))):
+        if places := places.union(*(range(*span) for span in spans)):
+            edges = sorted(places ^ {place + 1 for place in places})
+            expected[doc] = list(zip(edges[::2], edges[1::2]))
+    assert {row.doc_id: [tuple(span) for span in row.spans] for row in result} == expected
+
+
 def test_odd_texts_are_exact(spark):
     passage, plain = prose(1, 90), prose(2, 400).encode("ascii", "ignore").decode()
     texts = [None, "", "short", "short", "a" * 400, "b" * 401, "cd" * 700, "é" * 300, (prose(3, 9) + "\n") * 30]
